@@ -1,0 +1,75 @@
+"""Synthetic readings for load tests, expanded on the executors from a table of city profiles."""
+
+from __future__ import annotations
+
+import math
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from airlytics.functions.exact import rounded_mean
+
+PROFILE_SCHEMA = "city string, mean_aqi double, stddev_aqi double"
+
+# The shape of a synthetic reading: the lowest index, the share of rows without one, each particle
+# measure as a range of fractions of the index, and the mean and deviation of NO2.
+LOWEST_AQI = 10.0
+MISSING_SHARE = 0.05
+PARTICLE_FRACTIONS = {"pm25": (0.35, 0.55), "pm10": (0.60, 0.90)}
+NO2_MEAN, NO2_STDDEV = 40.0, 15.0
+
+
+def city_profiles(readings: DataFrame) -> DataFrame:
+    """The ``mean_aqi`` and ``stddev_aqi`` of each city that has measured its index."""
+    return (
+        readings.dropna(subset=["city", "aqi"])
+        .groupBy("city")
+        .agg(
+            rounded_mean("aqi").alias("mean_aqi"),
+            F.round(F.stddev_pop("aqi"), 3).alias("stddev_aqi"),
+        )
+    )
+
+
+def synthesize_readings(profiles: DataFrame, start: date, days: int, seed: int = 42) -> DataFrame:
+    """One reading per profile and day, with a normally distributed index.
+
+    Each random draw is a hash of the seed, city and date, so the result does not depend on the
+    partitioning and a retried task repeats it.
+    """
+    if days < 1:
+        raise ValueError("days must be at least 1")
+
+    def uniform(draw: str) -> Column:
+        bits = F.xxhash64(F.lit(seed), "city", "reading_date", F.lit(draw))
+        return (F.shiftrightunsigned(bits, 12) + 0.5) / float(2**52)
+
+    def standard_normal(draw: str) -> Column:
+        radius = F.sqrt(-2 * F.log(uniform(f"{draw} radius")))
+        return radius * F.cos(2 * math.pi * uniform(f"{draw} angle"))
+
+    # The profiles are few bytes but many output rows, so they are spread out first.
+    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = F.col("mean_aqi") + F.col("stddev_aqi") * standard_normal("aqi")
+    levels = (
+        profiles.repartition(partitions, "city")
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("reading_date", F.date_add(F.lit(start), "day"))
+        .withColumn("level", F.greatest(_one_decimal(drawn), F.lit(LOWEST_AQI)))
+    )
+    particles = [
+        _one_decimal(F.col("level") * (low + (high - low) * uniform(name))).alias(name)
+        for name, (low, high) in PARTICLE_FRACTIONS.items()
+    ]
+    return levels.select(
+        "city",
+        "reading_date",
+        F.when(uniform("missing") >= MISSING_SHARE, F.col("level")).alias("aqi"),
+        *particles,
+        _one_decimal(NO2_MEAN + NO2_STDDEV * standard_normal("no2")).alias("no2"),
+    )
+
+
+def _one_decimal(value: Column) -> Column:
+    return F.rint(value * 10) / 10
