@@ -37,10 +37,12 @@ def season_profile_clusters(days: DataFrame, clusters: int = 4, seed: int = 42)
     """
     variance = sum(F.var_pop(F.col("profile")[month]) for month in range(MONTHS))
     profiles, found = materialize_and_measure(season_profiles(days), spread=variance * F.count("*"))
-    if found["spread"] is None:
-        centers = [np.ones(MONTHS)]
-    else:
+    # KMeans fails on fewer distinct profiles than clusters. So few are their own centers.
+    examples = profiles.select("profile").distinct().take(clusters + 1)
+    if len(examples) > clusters:
         centers = _fit_centers(profiles, found["spread"], clusters, seed)
+    else:
+        centers = [np.array(row.profile) for row in examples] or [np.ones(MONTHS)]
     centers.sort(key=lambda center: (center.argmax(), center.max()))
     options = [
         F.struct(_distance(center).alias("distance"), F.lit(number).alias("cluster"))
@@ -52,9 +54,10 @@ def season_profile_clusters(days: DataFrame, clusters: int = 4, seed: int = 42)
 
 def _fit_centers(profiles: DataFrame, spread: float, clusters: int, seed: int) -> list[np.ndarray]:
     vectors = profiles.select(array_to_vector("profile").alias("features"))
+    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=MAX_ITERATIONS, tol=1e-9)
     fits = []
     for start in range(MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed + start, maxIter=MAX_ITERATIONS, tol=1e-9).fit(vectors)
+        model = kmeans.setSeed(seed + start).fit(vectors)
         unused = clusters - np.count_nonzero(model.summary.clusterSizes)
         cost = model.summary.trainingCost
         fits.append(((unused, cost), model.clusterCenters()))

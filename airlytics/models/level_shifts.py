@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlytics.functions.tasks import runs_in_tasks
@@ -58,16 +58,23 @@ def level_shifts(
         .agg(F.avg("level").alias("mean"), F.collect_list(F.struct("day", "level")).alias("days"))
     )
 
-    def detect(series: pa.Table) -> pa.Table:
+    def city_steps(series: pa.Table) -> pa.Table:
         return _city_steps(series, min_days, math.log(min_ratio), min_score)
 
-    steps = (
-        weeks.join(_regional_anomalies(weeks, cities, borders), ["city", "week"], "left")
-        .repartition("city")
-        .select("city", "regional", F.inline("days"))
-        .groupBy("city")
-        .applyInArrow(detect, _SCHEMA)
-    )
+    def detect(examined: DataFrame, compared: DataFrame) -> DataFrame:
+        return (
+            examined.join(_regional_anomalies(compared, cities, borders), ["city", "week"], "left")
+            # Whole weeks are cheaper to shuffle than their days.
+            .repartition("city")
+            .select("city", "regional", F.inline("days"))
+            .groupBy("city")
+            .applyInArrow(city_steps, _SCHEMA)
+        )
+
+    # A step also shows, inverted, in the cities that are compared with it. So the suspects are
+    # examined a second time, against neighbours whose own steps have been taken out.
+    suspected = materialize(detect(weeks, weeks))
+    steps = detect(weeks.join(suspected, "city", "left_semi"), _without_steps(weeks, suspected))
     return steps.select(
         "city",
         F.date_from_unix_date("day").alias("shift_date"),
@@ -80,10 +87,24 @@ def level_shifts(
     )
 
 
+def _midweek() -> Column:
+    return F.col("week") * 7 + 3
+
+
+def _without_steps(weeks: DataFrame, steps: DataFrame) -> DataFrame:
+    """The weekly means as they would have been without the given steps."""
+    in_effect = F.when(F.col("day") <= _midweek(), F.col("step")).otherwise(0.0)
+    return (
+        weeks.join(steps, "city", "left")
+        .groupBy("city", "week")
+        .agg((F.first("mean") - F.sum(in_effect)).alias("mean"))
+    )
+
+
 def _regional_anomalies(weeks: DataFrame, cities: DataFrame, borders: DataFrame) -> DataFrame:
     """Per city and week: how far its neighbours were from their usual level for the time of year."""
-    midweek = F.date_from_unix_date(F.col("week") * 7 + 3)
-    usual = F.avg("mean").over(Window.partitionBy("city_id", F.month(midweek)))
+    month = F.month(F.date_from_unix_date(_midweek()))
+    usual = F.avg("mean").over(Window.partitionBy("city_id", month))
     anomalies = with_city_id(weeks, cities).select(
         "city_id", "week", (F.col("mean") - usual).alias("anomaly")
     )
@@ -137,10 +158,12 @@ def _find_steps(
     while allowed.any():
         sizes, gains, _ = _scan(np.c_[own_terms, regional], level)
         start = int(np.argmax(np.where(allowed, gains, -1)))
+        if abs(sizes[start]) < min_step:
+            break
         with_step = np.c_[own_terms, index >= start]
         _, _, noise = _scan(np.c_[with_step, regional], level)
         score = math.sqrt(gains[start] / noise)
-        if abs(sizes[start]) < min_step or score < min_score:
+        if score < min_score:
             break
         allowed &= abs(index - start) >= min_days
         # A step that shows only against the neighbours is a step in one of them.

@@ -37,19 +37,22 @@ class Warehouse:
         """The name of a relation as SQL outside the database must write it."""
         return f"`{self.database}`.`{_checked_name(name)}`"
 
+    def names(self) -> list[str]:
+        """The names of the published tables and views."""
+        return Folder(self.spark, f"{self.folder}/_log").names()
+
     def table(self, name: str) -> DataFrame:
         """A published table or view."""
         return self.spark.table(self.qualified(name))
 
     def sql(self, text: str, args: dict[str, Any] | None = None) -> DataFrame:
-        """Run SQL that names the relations plainly and takes ``:name`` parameters."""
-        catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(text, args)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        """Run a query that names the relations plainly and takes ``:name`` parameters."""
+        # Aliases leave the session's current database alone, which other threads may rely on.
+        words = set(re.findall(r"\w+", text.lower()))
+        used = [name for name in self.names() if name.lower() in words]
+        aliases = ", ".join(f"`{name}` AS (TABLE {self.qualified(name)})" for name in used)
+        query = text.strip().rstrip(";")
+        return self.spark.sql(f"WITH {aliases} (\n{query}\n)" if used else query, args)
 
     def replace_table(
         self,
@@ -102,8 +105,7 @@ class Warehouse:
         sql(f"ALTER TABLE {draft} RENAME TO {target}")
 
     def _restore_missing(self) -> None:
-        names = Folder(self.spark, f"{self.folder}/_log").names()
-        missing = [n for n in names if not self.spark.catalog.tableExists(self.qualified(n))]
+        missing = [n for n in self.names() if not self.spark.catalog.tableExists(self.qualified(n))]
         records = {name: record for name in missing if (record := self._log(name).latest()[1])}
         tables_first = sorted(records, key=lambda name: "query" in records[name])
         for name in tables_first:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# Starting a stream changes session settings for a moment, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream that keeps the tables in ``folder`` current.
@@ -46,7 +50,7 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        with _state_defaults(stream.sparkSession):
+        with _STARTING, _state_defaults(stream.sparkSession):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
