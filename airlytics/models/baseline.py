@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import operator
+from collections import deque
+from collections.abc import Collection
 from fractions import Fraction
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,25 +41,22 @@ def clipped_baseline(readings: DataFrame, deviations: float = 3) -> DataFrame:
 def _clip_city(counts: pa.Table, deviations: Fraction) -> pa.Table:
     """Clip one city in whole numbers, so that a value exactly on the limit is judged exactly.
 
-    What is kept is always a range of the sorted values, whose sums come from running totals.
+    Extreme values are always at the ends of the sorted ones, so a round touches no others.
     """
     counts = counts.sort_by("units")
-    values, copies = (counts[name].to_numpy().tolist() for name in ("units", "copies"))
-    running = [
-        [0, *accumulate(n * value**power for value, n in zip(values, copies))] for power in range(3)
-    ]
-    low, high, rounds = 0, len(values), 0
+    kept = deque(zip(*(counts[name].to_numpy().tolist() for name in ("units", "copies"))))
+    rows, total, squares = _power_sums(kept)
+    all_rows, rounds = rows, 0
     while True:
-        rows, total, squares = (sums[high] - sums[low] for sums in running)
         spread = rows * squares - total**2
         limit = deviations**2 * rows * spread
-        before = low, high
-        while (rows * values[low] - total) ** 2 * (rows - 1) > limit:
-            low += 1
-        while (rows * values[high - 1] - total) ** 2 * (rows - 1) > limit:
-            high -= 1
-        if (low, high) == before:
+        removed = []
+        for end, remove in ((0, kept.popleft), (-1, kept.pop)):
+            while (rows * kept[end][0] - total) ** 2 * (rows - 1) > limit:
+                removed.append(remove())
+        if not removed:
             break
+        rows, total, squares = map(operator.sub, (rows, total, squares), _power_sums(removed))
         rounds += 1
 
     stddev = math.sqrt(spread / (rows * (rows - 1))) / 10**DIGITS if rows > 1 else None
@@ -66,8 +65,17 @@ def _clip_city(counts: pa.Table, deviations: Fraction) -> pa.Table:
             "city": counts["city"][:1],
             "rounds": pa.array([rounds], pa.int32()),
             "kept_rows": [rows],
-            "removed_rows": [running[0][-1] - rows],
+            "removed_rows": [all_rows - rows],
             "baseline_aqi": [total / (rows * 10**DIGITS)],
             "stddev_aqi": pa.array([stddev], pa.float64()),
         }
     )
+
+
+def _power_sums(counts: Collection[tuple[int, int]]) -> tuple[int, int, int]:
+    """The number, the sum and the sum of squares of ``(value, copies)`` pairs."""
+    return (
+        sum(copies for _, copies in counts),
+        sum(copies * value for value, copies in counts),
+        sum(copies * value * value for value, copies in counts),
+    )

@@ -93,12 +93,10 @@ def _midweek() -> Column:
 
 def _without_steps(weeks: DataFrame, steps: DataFrame) -> DataFrame:
     """The weekly means as they would have been without the given steps."""
-    in_effect = F.when(F.col("day") <= _midweek(), F.col("step")).otherwise(0.0)
-    return (
-        weeks.join(steps, "city", "left")
-        .groupBy("city", "week")
-        .agg((F.first("mean") - F.sum(in_effect)).alias("mean"))
-    )
+    listed = steps.groupBy("city").agg(F.collect_list(F.struct("day", "step")).alias("steps"))
+    taken = F.filter("steps", lambda step: step["day"] <= _midweek())
+    offset = F.zeroifnull(F.aggregate(taken, F.lit(0.0), lambda total, step: total + step["step"]))
+    return weeks.join(listed, "city", "left").withColumn("mean", F.col("mean") - offset)
 
 
 def _regional_anomalies(weeks: DataFrame, cities: DataFrame, borders: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from airlytics.functions.exact import exact_mean
 from airlytics.functions.labels import is_poor
 from airlytics.functions.statistics import correlation
 from airlytics.operators.components import connected_components
-from airlytics.operators.joins import Lookup
+from airlytics.operators.joins import Lookup, spread
 from airlytics.operators.rollups import reading_year
 from airlytics.operators.series import consecutive_runs
 from airlytics.storage.scratch import materialize, materialize_and_measure
@@ -26,11 +26,8 @@ BORDER = ("city_id", "neighbor_id")
 def neighbors(borders: DataFrame) -> DataFrame:
     """Each border between two different cities, once in each direction."""
     reverse = F.struct(F.col("neighbor_id").alias("city_id"), F.col("city_id").alias("neighbor_id"))
-    return (
-        borders.where(F.col("city_id") != F.col("neighbor_id"))
-        .select(F.inline(F.array(F.struct(*BORDER), reverse)))
-        .distinct()
-    )
+    both_ways = borders.select(F.inline(F.array(F.struct(*BORDER), reverse)))
+    return spread(both_ways.where(F.col("city_id") != F.col("neighbor_id")).distinct(), *BORDER)
 
 
 def with_city_id(rows: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:

@@ -36,15 +36,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     the ``reason`` for complaint if any, and the file's ``usable`` and ``missing_columns``.
     """
     columns = KNOWN_HEADERS.values()
-    # Exploding a one-element array keeps the optimizer from splitting the line again in each filter.
-    split = (
+    typed = (
         Lookup(_layouts(lines), ["file_id"])
         .join(lines)
-        .withColumn("fields", F.explode(F.array(split_record(F.col("line")))))
-    )
-    typed = (
-        split.withColumns({c: unquote(F.try_element_at("fields", f"{c}_at")) for c in columns})
-        .withColumns({f"{c}_text": unless_missing(F.col(c)) for c in columns})
+        .transform(_compute_once, {"fields": split_record(F.col("line"))})
+        .withColumns({c: F.try_element_at("fields", f"{c}_at") for c in columns})
+        .withColumns({c: unquote(F.col(c)) for c in columns})
+        .transform(_compute_once, {f"{c}_text": unless_missing(F.col(c)) for c in columns})
         .withColumns({c: _typed(c) for c in columns})
     )
 
@@ -112,6 +110,12 @@ def _layouts(lines: DataFrame) -> DataFrame:
     return headers.select("file_id", F.array_size("names").alias("width"), *positions)
 
 
+def _compute_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns through a one-row generator, so that later filters do not repeat their work."""
+    row = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return frame.select("*", F.inline(F.array(row)))
+
+
 def _typed(column: str) -> Column:
     text = F.col(f"{column}_text")
     return TYPED_COLUMNS[column](text) if column in TYPED_COLUMNS else text

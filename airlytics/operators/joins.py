@@ -1,4 +1,4 @@
-"""Joining a large, skewed table to a table with one row per key."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -49,9 +49,8 @@ class Lookup:
         # Keys are compared by hash, so that null keys can be hot too. A collision only moves a
         # cold key to the broadcast side, on both sides alike.
         key_hash = F.xxhash64(*self.keys)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        frequencies = rows.groupBy(key_hash.alias("hot_hash")).count()
-        hot = materialize(frequencies.orderBy(F.desc("count")).limit(partitions).select("hot_hash"))
+        by_frequency = rows.groupBy(key_hash.alias("hot_hash")).count().orderBy(F.desc("count"))
+        hot = materialize(by_frequency.limit(_shuffle_partitions(rows)).select("hot_hash"))
 
         def split(frame: DataFrame) -> list[DataFrame]:
             is_hot = key_hash == F.col("hot_hash")
@@ -63,6 +62,18 @@ class Lookup:
         )
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are few bytes now but will be unfolded into many.
+
+    Adaptive execution sizes tasks by their input, and would leave all that work to very few.
+    """
+    return frame.repartition(_shuffle_partitions(frame), *keys)
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _row_bytes(schema: StructType) -> Column:
     """The size of a row in Spark's binary format, to within a word per field."""
     size = F.lit(2 * _WORD_BYTES * len(schema)).cast("long")

@@ -6,43 +6,47 @@ entries are counted per key before the join, so names are never compared pair by
 
 from __future__ import annotations
 
-import pandas as pd
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlytics.functions.tasks import runs_in_tasks
+from airlytics.operators.joins import spread
 from airlytics.operators.ranking import first_per_group
 from airlytics.storage.scratch import materialize
 
 # The first rule that finds any city decides.
 RULES = ("exact", "normalised", "alias", "typo")
 
-_KEY = ["rule", "edit", "key"]
-
 
 def resolve_city_names(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """For each spelling in the readings: the rule that matches it, and the city if it is only one."""
-    normalise = F.pandas_udf(_normalise, "string")
+    """For each spelling in the readings: the rule that matches, and the city if there is just one.
+
+    Names match exactly, or once normalised, or as a former name, or one edited letter apart.
+    """
+    normalise = F.arrow_udf(_normalise, "string")
     spellings = readings.dropna(subset="city").groupBy("city").agg(F.count("*").alias("row_count"))
     spellings = materialize(spellings.withColumn("name", normalise("city")))
-    official = cities.select("city_id", "city", normalise("city").alias("name"))
-    aliases = cities.select("city_id", F.explode("aliases").alias("alias")).dropna()
-
-    offered = (
-        _match_keys(official, "city_id", whole="inserted", shortened="deleted")
-        .where(F.col("rule") != "alias")
-        .union(aliases.select("city_id", F.lit("alias"), F.lit(""), normalise("alias")).distinct())
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("candidates"), F.min("city_id").alias("city_id"))
+    all_names = F.array_prepend(F.coalesce(F.array_compact("aliases"), F.array()), F.col("city"))
+    register = cities.select("city_id", F.posexplode(all_names).alias("alias_no", "city"))
+    register = materialize(register.withColumn("name", normalise("city")))
+    official, aliases = register.where("alias_no = 0"), register.where("alias_no > 0")
+
+    direct = _count_matches(
+        _keys(spellings, "city", exact="city", normalised="name", alias="name"),
+        _keys(official, "city_id", exact="city", normalised="name").union(
+            _keys(aliases, "city_id", alias="name").distinct()
+        ),
     )
-    # Under the deciding rule a spelling meets a city on one key at most, so the counts add up.
-    matches = (
-        _match_keys(spellings, "city", whole="deleted", shortened="inserted")
-        .join(offered.hint("merge"), _KEY)
-        .groupBy("city", "rule")
-        .agg(F.sum("candidates").alias("candidates"), F.min("city_id").alias("city_id"))
+    unknown = spellings.join(register, "name", "left_anti")
+    typos = _count_matches(
+        _typo_keys(unknown, "city", whole="letter lost", shortened="letter added"),
+        _typo_keys(official, "city_id", whole="letter added", shortened="letter lost"),
     )
-    best = first_per_group(matches, ["city"], [F.array_position(F.lit(list(RULES)), F.col("rule"))])
+    precedence = F.array_position(F.lit(list(RULES)), F.col("rule"))
+    best = first_per_group(direct.union(typos), ["city"], [precedence])
     return spellings.join(best, "city", "left").select(
         "city",
         "row_count",
@@ -52,38 +56,51 @@ def resolve_city_names(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def _match_keys(names: DataFrame, owner: str, whole: str, shortened: str) -> DataFrame:
-    """The keys under which each name can be met.
+def _count_matches(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    """Per spelling and rule: how many cities share a key with it, and the lowest of their ids.
 
-    Two names differ by a replaced letter if they are equal once it is removed from both. They
-    differ by an added letter if one, ``whole``, equals the other ``shortened``. The two sides of the
-    join swap these labels.
+    Under one rule a spelling meets a city on one key at most, so the counts per key add up.
     """
+    key = ["rule", "edit", "key"]
+    lowest = F.min("city_id").alias("city_id")
+    # Spark's size estimate misses that each name has many keys, so it must not broadcast them.
+    counted = offered.groupBy(*key).agg(F.count("*").alias("cities"), lowest).hint("merge")
+    matches = wanted.join(counted, key).groupBy("city", "rule")
+    return matches.agg(F.sum("cities").alias("candidates"), lowest)
+
+
+def _key(rule: str, text: Column, edit: Column | str = "") -> Column:
+    return F.struct(F.lit(rule).alias("rule"), F.lit(edit).alias("edit"), text.alias("key"))
 
-    def key(rule: str, edit: Column | str, text: Column) -> Column:
-        return F.struct(F.lit(rule).alias("rule"), F.lit(edit).alias("edit"), text.alias("key"))
 
+def _keys(names: DataFrame, owner: str, **column_by_rule: str) -> DataFrame:
+    keys = [_key(rule, F.col(column)) for rule, column in column_by_rule.items()]
+    return names.select(owner, F.inline(F.array(*keys)))
+
+
+def _typo_keys(names: DataFrame, owner: str, whole: str, shortened: str) -> DataFrame:
+    """Keys that two different names share exactly if they are one edit apart.
+
+    They differ by a replaced letter if they are equal once it is removed from both. They differ by
+    an extra letter if one, ``whole``, equals the other ``shortened``. The two sides of the join
+    swap these two labels.
+    """
     name, at = F.col("name"), F.col("at")
     without_letter = F.concat(F.left(name, at - 1), F.substr(name, at + 1))
-    whole_keys = F.array(
-        key("exact", "", F.col("city")),
-        key("normalised", "", name),
-        key("alias", "", name),
-        key("typo", whole, name),
-    )
-    replaced = key("typo", at.cast("string"), without_letter)
+    replaced = _key("typo", without_letter, at.cast("string"))
     # Dropping either letter of a double gives the same text, which must count once.
     doubled = F.substring(name, at, 1) == F.substring(name, at + 1, 1)
     keys = (
-        F.when(at == 0, whole_keys)
+        F.when(at == 0, F.array(_key("typo", name, whole)))
         .when(doubled, F.array(replaced))
-        .otherwise(F.array(replaced, key("typo", shortened, without_letter)))
+        .otherwise(F.array(replaced, _key("typo", without_letter, shortened)))
     )
     positions = F.explode(F.sequence(F.lit(0), F.length(name)))
-    return names.withColumn("at", positions).select(owner, F.inline(keys))
+    return spread(names, owner).withColumn("at", positions).select(owner, F.inline(keys))
 
 
 @runs_in_tasks
-def _normalise(names: pd.Series) -> pd.Series:
+def _normalise(names: pa.Array) -> pa.Array:
     """Composed, in lower case and with single inner spaces. Spark cannot compose Unicode itself."""
-    return names.str.normalize("NFC").str.lower().str.strip(" ").str.replace(" +", " ", regex=True)
+    lowered = (unicodedata.normalize("NFC", name).lower() for name in names.to_pylist())
+    return pa.array([" ".join(filter(None, name.split(" "))) for name in lowered], pa.string())

@@ -113,12 +113,11 @@ def stuck_readings(readings: DataFrame, min_days: int = 4) -> DataFrame:
         .groupBy(*DAY_KEY)
         .agg(F.min("aqi").alias("aqi"), F.max("aqi").alias("highest"))
         .where(F.col("aqi") == F.col("highest"))
+        # Under a floating-point key, Spark would shuffle again between the window and the totals.
+        .withColumn("units", to_units("aqi"))
     )
-    return (
-        consecutive_runs(flat_days, ["city", "aqi"], "run_days")
-        .where(F.col("run_days") >= min_days)
-        .select("city", "start_date", "end_date", "run_days", "aqi")
-    )
+    runs = consecutive_runs(flat_days, ["city", "units"], "run_days", F.min("aqi").alias("aqi"))
+    return runs.where(F.col("run_days") >= min_days).drop("units")
 
 
 def seasonal_outliers(readings: DataFrame, deviations: float = 5, min_rows: int = 20) -> DataFrame:

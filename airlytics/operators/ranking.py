@@ -16,13 +16,22 @@ from airlytics.operators.joins import Lookup
 from airlytics.storage.scratch import materialize
 
 
+def sort_result(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that were expensive to compute.
+
+    A sort reads its input twice, first to sample range bounds. The shuffle in between makes it read
+    these few rows twice, instead of repeating the large stage that they come from.
+    """
+    return frame.hint("rebalance").orderBy(*order)
+
+
 def sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ``frame`` and add ``slice``, which ascends, and ``slice_row``, which counts within it.
 
     Range bounds come from a sample, so the result is materialized to keep them from moving.
     """
     numbers = {"slice": F.spark_partition_id(), "slice_row": F.monotonically_increasing_id()}
-    return materialize(frame.orderBy(*order).withColumns(numbers))
+    return materialize(sort_result(frame, *order).withColumns(numbers))
 
 
 def with_position(

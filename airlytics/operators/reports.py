@@ -18,6 +18,7 @@ from airlytics.operators.pivots import pivot_table
 from airlytics.operators.ranking import (
     equal_count_group,
     first_per_group,
+    sort_result,
     with_position,
     with_rank_from_top,
 )
@@ -36,13 +37,13 @@ def worst_first() -> list[Column]:
 def city_average(monthly: DataFrame) -> DataFrame:
     """Each city's mean over all its months, worst first."""
     means = monthly.groupBy("city").agg(rounded_mean("avg_aqi").alias("avg_aqi"))
-    return means.orderBy(F.desc("avg_aqi"), "city")
+    return sort_result(means, F.desc("avg_aqi"), "city")
 
 
 def worst_month(monthly: DataFrame, count: int = 1) -> DataFrame:
     """Each city's ``count`` worst months, worst first. The earlier month wins a tie."""
     worst = first_per_group(monthly, ["city"], [F.desc("avg_aqi"), "year", "month"], count)
-    return worst.select(*MONTH_KEY, "avg_aqi").orderBy(F.desc("avg_aqi"), *MONTH_KEY)
+    return sort_result(worst.select(*MONTH_KEY, "avg_aqi"), F.desc("avg_aqi"), *MONTH_KEY)
 
 
 def monthly_change(monthly: DataFrame, city: str) -> DataFrame:
@@ -71,7 +72,7 @@ def year_over_year(monthly: DataFrame) -> DataFrame:
 def season_pivot(monthly: DataFrame, seasons: Sequence[str] = ("Winter", "Monsoon")) -> DataFrame:
     """Each city's mean per season, side by side, worst first by the first season."""
     table = pivot_table(monthly, ["city"], "season", seasons, "avg_aqi", rounded_mean)
-    return table.orderBy(F.desc(column_name(seasons[0])), "city")
+    return sort_result(table, F.desc(column_name(seasons[0])), "city")
 
 
 def season_summary(monthly: DataFrame) -> DataFrame:

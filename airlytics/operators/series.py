@@ -72,13 +72,26 @@ def daily_grid(days: DataFrame) -> DataFrame:
 
 def rolling_days(days: DataFrame, length: int = 30) -> DataFrame:
     """Each day value with the mean and the poor days of the trailing ``length`` calendar days."""
-    trailing = Window.partitionBy("city").orderBy("day").rangeBetween(1 - length, 0)
-    return days.withColumn("day", F.unix_date("reading_date")).select(
-        *days.columns,
-        F.count("*").over(trailing).cast("int").alias("days_present"),
-        F.avg("aqi").over(trailing).alias("rolling_aqi"),
-        F.count_if(is_poor()).over(trailing).cast("int").alias("poor_days"),
+    timeline = Window.partitionBy("city").orderBy("day")
+
+    def trailing_sum(value: Column) -> Column:
+        # Spark would add up a sliding frame anew for every row. Running totals are carried along.
+        until_today = F.sum(value).over(timeline.rangeBetween(Window.unboundedPreceding, 0))
+        too_old = F.sum(value).over(timeline.rangeBetween(Window.unboundedPreceding, -length))
+        return until_today - F.zeroifnull(too_old)
+
+    # Whole parts add up exactly and fractions stay small, so the subtraction loses no digits.
+    whole = F.rint("aqi")
+    total = trailing_sum(whole) + trailing_sum(F.col("aqi") - whole)
+    sums = days.withColumn("day", F.unix_date("reading_date")).withColumns(
+        {
+            "days_present": trailing_sum(F.lit(1)).cast("int"),
+            "total": total,
+            "poor_days": trailing_sum(is_poor().cast("int")).cast("int"),
+        }
     )
+    mean = (F.col("total") / F.col("days_present")).alias("rolling_aqi")
+    return sums.select(*days.columns, "days_present", mean, "poor_days")
 
 
 def category_transitions(days: DataFrame) -> DataFrame:

@@ -11,6 +11,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpoint files go away with the DataFrames that use them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same stages, which then reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Writing a few year or month partitions side by side is cheaper than sorting by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording a Python call site for every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlytics.functions.exact import rounded_mean
+from airlytics.operators.joins import spread
 
 PROFILE_SCHEMA = "city string, mean_aqi double, stddev_aqi double"
 
@@ -49,11 +50,9 @@ def synthesize_readings(profiles: DataFrame, start: date, days: int, seed: int =
         radius = F.sqrt(-2 * F.log(uniform(f"{draw} radius")))
         return radius * F.cos(2 * math.pi * uniform(f"{draw} angle"))
 
-    # The profiles are few bytes but many output rows, so they are spread out first.
-    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     drawn = F.col("mean_aqi") + F.col("stddev_aqi") * standard_normal("aqi")
     levels = (
-        profiles.repartition(partitions, "city")
+        spread(profiles, "city")
         .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("reading_date", F.date_add(F.lit(start), "day"))
         .withColumn("level", F.greatest(_one_decimal(drawn), F.lit(LOWEST_AQI)))

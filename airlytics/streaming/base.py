@@ -67,13 +67,14 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for a stream's state, unless the session has its own. A stream copies them at start.
 
     State is kept on disk rather than on the heap, and in one store per core, because adaptive
-    execution cannot merge idle state partitions.
+    execution cannot merge idle state partitions. Counting its rows would cost a read per write.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

@@ -15,7 +15,7 @@ from airlytics.streaming.alerts import PoorSessions, SpikeAlerts
 from airlytics.streaming.daily import CsvIngest, MonthlyRollup
 from airlytics.streaming.feed import DailyReadings, FeedLanding, SlidingMean
 from airlytics.streaming.monitors import LatestStatus, MonitorOutages
-from tests.support import arrow_table, assert_same_rows, day, hour, readings, rows
+from tests.support import arrow_table, assert_same_rows, day, hour, readings, rows, session_settings
 
 
 class Inbox:
@@ -110,7 +110,9 @@ def test_a_moved_median_restates_earlier_months(spark, tmp_path):
 def test_a_running_job_with_a_lateness_bound_drops_old_messages_and_state(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, partial(DailyReadings, max_lateness="1 day"))
     job = inbox.new_job()
-    query = job.start(inbox.stream(), interval="100 milliseconds")
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with session_settings(spark, counting):
+        query = job.start(inbox.stream(), interval="100 milliseconds")
     try:
         for batch in ([message(1, 0), message(2, 100)], [message(3, 1), message(4, 99)]):
             inbox.put(*batch)
