@@ -106,7 +106,7 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="airlytics", description="Air-quality analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="airlytics", description="Air-quality analytics on Spark")
     parser.add_argument("--master", help="Spark master, such as local[8]")
     commands = parser.add_subparsers(required=True, metavar="command")
 

@@ -75,7 +75,7 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_daily_csv(readings: DataFrame, folder: str) -> None:
-    """Write readings in the delivery format to ``<folder>/city_day.csv``, replacing earlier ones."""
+    """Replace ``<folder>/city_day.csv`` by ``readings`` in the delivery format."""
     columns = [F.col(column).alias(header) for header, column in DELIVERY_COLUMNS.items()]
     # The delivery format has no way to tell an empty name from a missing one.
     named = readings.withColumn("city", F.nullif("city", F.lit("")))

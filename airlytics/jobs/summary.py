@@ -21,7 +21,7 @@ def write_summary(warehouse: Warehouse, profile: Row, home_city: str) -> None:
 
     ``profile`` is the row of ``quality.profile`` for the input, since cleaning hides the defects.
     """
-    defects = {name: F.lit(profile[name]).cast("long") for name in ("missing_aqi", "duplicate_rows")}
+    defects = {key: F.lit(profile[key]).cast("long") for key in ("missing_aqi", "duplicate_rows")}
     annual = warehouse.table(ANNUAL)
     tables = {
         SUMMARY: coverage(warehouse.table(DAILY)).withColumns(defects),

@@ -22,11 +22,12 @@ def season_profiles(days: DataFrame) -> DataFrame:
     """For cities seen in all twelve months: their ``level``, and each month's share of it."""
     month_means = days.groupBy("city", reading_month()).agg(F.avg("aqi").alias("aqi"))
     in_order = F.sort_array(F.collect_list(F.struct("month", "aqi")))["aqi"]
+    profile = F.transform("means", lambda mean: mean / F.col("level"))
     return (
         month_means.groupBy("city")
         .agg(F.avg("aqi").alias("level"), in_order.alias("means"))
         .where((F.size("means") == MONTHS) & (F.col("level") > 0))
-        .select("city", "level", F.transform("means", lambda m: m / F.col("level")).alias("profile"))
+        .select("city", "level", profile.alias("profile"))
     )
 
 

@@ -2,7 +2,7 @@
 
 Weather moves a whole region and a monitor moves one city. So each city's series, in logarithms, is
 fitted by its seasons, a slow trend and the weekly anomaly of its neighbours. Steps are added to
-that fit one at a time, each on the date that explains most, for as long as they are large and clear.
+that fit one at a time, each on the date that explains most, while they are large and clear.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def _without_steps(weeks: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _regional_anomalies(weeks: DataFrame, cities: DataFrame, borders: DataFrame) -> DataFrame:
-    """Per city and week: how far its neighbours were from their usual level for the time of year."""
+    """Per city and week: how far its neighbours were from their usual level for the month."""
     month = F.month(F.date_from_unix_date(_midweek()))
     usual = F.avg("mean").over(Window.partitionBy("city_id", month))
     anomalies = with_city_id(weeks, cities).select(

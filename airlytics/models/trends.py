@@ -57,7 +57,9 @@ def coverage_adjusted_average(monthly: DataFrame) -> DataFrame:
     )
     effects = _period_effects(cities) if found["cities"] else {0: 0.0}
     effect_of = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-    total_effect = F.aggregate("months", F.lit(0.0), lambda total, m: total + effect_of[m["period"]])
+    total_effect = F.aggregate(
+        "months.period", F.lit(0.0), lambda total, period: total + effect_of[period]
+    )
     adjusted = F.col("plain_aqi") - total_effect / F.col("month_count")
     return cities.select("city", "month_count", "plain_aqi", adjusted.alias("adjusted_aqi"))
 

@@ -107,7 +107,8 @@ def _dense_series(days: DataFrame) -> DataFrame:
 
     def padded(entry: Column, index: Column) -> Column:
         skipped_days = F.zeroifnull(entry["day"] - F.get(entries, index - 1)["day"] - 1)
-        return F.array_append(F.array_repeat(F.lit(None).cast("double"), skipped_days), entry["aqi"])
+        blanks = F.array_repeat(F.lit(None).cast("double"), skipped_days)
+        return F.array_append(blanks, entry["aqi"])
 
     entry = F.struct(F.unix_date("reading_date").alias("day"), "aqi")
     return (
@@ -187,5 +188,5 @@ def unmonitored_estimates(readings: DataFrame, cities: DataFrame, borders: DataF
         rings.append(Lookup(reached, key))
 
     numbered = (ring.table.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings))
-    estimates = reduce(DataFrame.unionByName, numbered)
-    return city_years.select(*key).join(estimates, key, "left").select(*key, "hops", "estimated_aqi")
+    estimates = reduce(DataFrame.unionByName, numbered).select(*key, "hops", "estimated_aqi")
+    return city_years.select(*key).join(estimates, key, "left")

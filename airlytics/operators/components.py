@@ -37,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 _connect_locally, "node long, root long, priority long"
             )
         )
-        merge = Lookup(stars.groupBy("node").agg(F.min_by("root", "priority").alias("to")), ["node"])
+        targets = stars.groupBy("node").agg(F.min_by("root", "priority").alias("to"))
+        merge = Lookup(targets, ["node"])
         merges.append(merge)
         contracted = merge.renamed(node="root", to="other").join(merge.join(stars))
         edges, left = materialize_and_measure(
@@ -59,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 @runs_in_tasks
 def _connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace edges by a link from each node to the lowest-priority node that they connect it to."""
+    """Replace edges by a link from each node to the lowest-priority node within its reach."""
     while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
         a, b, a_priority, b_priority = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)

@@ -19,7 +19,6 @@ from airlytics.functions.csv_fields import (
     unquote,
 )
 from airlytics.functions.labels import first_label
-from airlytics.operators.joins import Lookup
 from airlytics.standards import DELIVERY_COLUMNS, MEASURES
 
 # The declared schema of a delivery: the known headers, the columns that a usable file must have,
@@ -29,17 +28,26 @@ REQUIRED_COLUMNS = ("city", "reading_date", "aqi", "pm25")
 TYPED_COLUMNS = {"reading_date": strict_date, **dict.fromkeys(MEASURES, strict_number)}
 
 
+def with_layout(headers: DataFrame) -> DataFrame:
+    """Add the ``width`` of each ``header``, and each known column's place as ``<column>_at``."""
+    names = F.transform(split_record(F.col("header")), unquote)
+    layout = {
+        f"{column}_at": F.nullifzero(F.array_position("names", header)).cast("int")
+        for header, column in KNOWN_HEADERS.items()
+    }
+    layout["width"] = F.array_size("names")
+    return headers.withColumn("names", names).withColumns(layout).drop("names")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Bind every line to the header of its file and type its fields.
+    """Type the fields of lines that carry the layout of their file, as the sources return them.
 
     Besides the reading's columns, adds the line's ``is_data``, ``loaded``, ``malformed_fields`` and
     the ``reason`` for complaint if any, and the file's ``usable`` and ``missing_columns``.
     """
     columns = KNOWN_HEADERS.values()
     typed = (
-        Lookup(_layouts(lines), ["file_id"])
-        .join(lines)
-        .transform(_compute_once, {"fields": split_record(F.col("line"))})
+        lines.transform(_compute_once, {"fields": split_record(F.col("line"))})
         .withColumns({c: F.try_element_at("fields", f"{c}_at") for c in columns})
         .withColumns({c: unquote(F.col(c)) for c in columns})
         .transform(_compute_once, {f"{c}_text": unless_missing(F.col(c)) for c in columns})
@@ -62,7 +70,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     absent = [F.when(F.col(f"{c}_at").isNull(), header) for header, c in DELIVERY_COLUMNS.items()]
     return typed.select(
-        *lines.columns,
+        *_origin(lines),
+        "line",
         *columns,
         is_data.alias("is_data"),
         (is_data & ~reduce(operator.or_, rejections.values())).alias("loaded"),
@@ -99,17 +108,6 @@ def file_audit(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: the ``width`` of its header, and the position of each known column in it."""
-    names = F.transform(split_record(F.col("line")), unquote).alias("names")
-    positions = [
-        F.nullifzero(F.array_position("names", header)).cast("int").alias(f"{column}_at")
-        for header, column in KNOWN_HEADERS.items()
-    ]
-    headers = lines.where("is_header").select("file_id", names)
-    return headers.select("file_id", F.array_size("names").alias("width"), *positions)
-
-
 def _compute_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add columns through a one-row generator, so that later filters do not repeat their work."""
     row = F.struct(*(value.alias(name) for name, value in columns.items()))
@@ -121,5 +119,6 @@ def _typed(column: str) -> Column:
     return TYPED_COLUMNS[column](text) if column in TYPED_COLUMNS else text
 
 
-def _origin(parsed: DataFrame) -> list[str]:
-    return [name for name in ("file_id", "line_no") if name in parsed.columns]
+def _origin(lines: DataFrame) -> list[str]:
+    """The columns that locate a line. Only archived lines are numbered."""
+    return [name for name in ("file_id", "line_no") if name in lines.columns]

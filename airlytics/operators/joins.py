@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from airlytics.storage.scratch import materialize, materialize_and_measure
 
+# The most that the rows of hot keys may add up to.
+MAX_HOT_BYTES = 64 * 1024**2
 _WORD_BYTES = 8
 
 
@@ -28,11 +30,13 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
+        width = _row_bytes(table.schema)
         self.table, size = materialize_and_measure(
-            table, rows=F.count("*"), bytes=F.sum(_row_bytes(table.schema))
+            table, rows=F.count("*"), bytes=F.sum(width), widest=F.max(width)
         )
         self.row_count: int = size["rows"]
         self._fits = (size["bytes"] or 0) <= max(_broadcast_threshold(table.sparkSession), 0)
+        self._hot_keys = min(_shuffle_partitions(table), MAX_HOT_BYTES // (size["widest"] or 1))
 
     def renamed(self, **new_names: str) -> Lookup:
         """The same rows under other column names, given as ``old="new"``."""
@@ -50,7 +54,7 @@ class Lookup:
         # cold key to the broadcast side, on both sides alike.
         key_hash = F.xxhash64(*self.keys)
         by_frequency = rows.groupBy(key_hash.alias("hot_hash")).count().orderBy(F.desc("count"))
-        hot = materialize(by_frequency.limit(_shuffle_partitions(rows)).select("hot_hash"))
+        hot = materialize(by_frequency.limit(self._hot_keys).select("hot_hash"))
 
         def split(frame: DataFrame) -> list[DataFrame]:
             is_hot = key_hash == F.col("hot_hash")

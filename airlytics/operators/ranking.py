@@ -41,21 +41,21 @@ def with_position(
 
     The ``by`` columns must not be null. ``order`` should leave no ties.
     """
-    rows = sorted_slices(frame, [*by, *order])
-    sizes = rows.groupBy("slice", *by).agg(
+    rows = sorted_slices(frame.withColumn("all_rows", F.lit(True)), [*by, *order])
+    keys = ["slice", *(by or ["all_rows"])]
+    sizes = rows.groupBy(keys).agg(
         F.count("*").alias("size"), F.min("slice_row").alias("first_row")
     )
-    # These windows see one row per slice.
-    group = Window.partitionBy(*by)
+    # These windows see one row per slice, even where all rows are one group.
+    group = Window.partitionBy(keys[1:])
     rows_before = F.sum("size").over(group.orderBy("slice")) - F.col("size")
     offsets = sizes.select(
-        "slice",
-        *by,
+        *keys,
         (rows_before + 1 - F.col("first_row")).alias("slice_offset"),
         F.sum("size").over(group).alias("group_size"),
     )
     position = (F.col("slice_row") + F.col("slice_offset")).alias("position")
-    return Lookup(offsets, ["slice", *by]).join(rows).select(*frame.columns, position, "group_size")
+    return Lookup(offsets, keys).join(rows).select(*frame.columns, position, "group_size")
 
 
 def with_rank_from_top(positioned: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from airlytics.plans import shared_sql as sql
 from airlytics.plans.inputs import BASELINE_CITY, HOME_CITY
 from airlytics.sources.deliveries import archived_lines
 from airlytics.sources.replay import restore_deliveries
+from airlytics.sources.tables import read_table
 from airlytics.storage.scratch import scratch_folder
 from airlytics.storage.warehouse import Warehouse
 
@@ -82,9 +83,9 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_FILE_AUDIT_SQL = f"""
     WITH {PARSED_LINES}
     SELECT file_id,
-           coalesce(array_to_string([name FOR name IN ['City', 'Date', 'AQI', 'PM2.5', 'PM10', 'NO2']
-                                     IF NOT list_contains(header, name)], ','), '')
-               AS missing_columns,
+           coalesce(array_to_string([
+               name FOR name IN ['City', 'Date', 'AQI', 'PM2.5', 'PM10', 'NO2']
+               IF NOT list_contains(header, name)], ','), '') AS missing_columns,
            usable, count(line) AS data_lines, count(*) FILTER (NOT rejected) AS loaded_rows,
            count(*) FILTER (NOT rejected AND aqi IS NULL) AS missing_aqi,
            CAST(sum(if(NOT rejected, bad_dates + bad_numbers, 0)) AS BIGINT) AS malformed_fields,
@@ -119,5 +120,5 @@ ETL_FULL_RUN_SQL = f"""
 
 def _delivery_folder(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "deliveries")
-    restore_deliveries(archived_lines(spark, data_dir), folder)
+    restore_deliveries(read_table(spark, data_dir, "city_day_csv"), folder)
     return folder

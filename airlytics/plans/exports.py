@@ -37,10 +37,8 @@ def ranked_summary_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RANKED_SUMMARY_DOCUMENT_SQL = f"""
     WITH {sql.ROLLUPS}
-    SELECT year,
-           row_number() OVER (PARTITION BY year ORDER BY annual_h DESC NULLS LAST, city) AS position,
-           city, annual_avg_aqi, total_poor_days
-    FROM annual"""
+    SELECT year, row_number() OVER worst_first AS position, city, annual_avg_aqi, total_poor_days
+    FROM annual WINDOW worst_first AS (PARTITION BY year ORDER BY annual_h DESC NULLS LAST, city)"""
 
 
 def export_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +57,13 @@ EXPORT_DAILY_CSV_SQL = f"""
     FROM readings GROUP BY 1"""
 
 
-def archive_by_year(spark: SparkSession, data_dir: str, rewritten_year: int = 2024) -> DataFrame:
-    """Totals of the cleaned readings archived by year, after one year has been replaced."""
+def archive_by_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Totals of the cleaned readings archived by year, after ``year`` has been replaced."""
     folder = scratch_folder(spark, "archive")
     cleaned = clean_daily(inputs.readings(spark, data_dir))
     archive.write_years(cleaned, folder)
     # A range of dates reaches the scan, which a condition on the derived year would not.
-    in_year = F.col("reading_date").between(date(rewritten_year, 1, 1), date(rewritten_year, 12, 31))
+    in_year = F.col("reading_date").between(date(year, 1, 1), date(year, 12, 31))
     archive.write_years(cleaned.where(in_year), folder)
     return archive.archive_totals(archive.read_archive(spark, folder))
 

@@ -1,4 +1,4 @@
-"""Fitted levels, trends, clusters and forecasts, and synthetic readings shaped like the real ones."""
+"""Fitted levels, trends, clusters and forecasts, and synthetic readings for load tests."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ from airlytics.plans import inputs
 from airlytics.plans import shared_sql as sql
 from airlytics.plans.changes import MERGED_READINGS
 from airlytics.plans.deliveries import PARSED_LINES
-from airlytics.sources.deliveries import archived_lines, watch_deliveries
+from airlytics.sources.deliveries import watch_deliveries
 from airlytics.sources.replay import replay_deliveries, replay_table, with_archived_file_id
 from airlytics.sources.tables import read_table, watch_table
 from airlytics.storage.scratch import scratch_folder
@@ -35,7 +35,7 @@ MESSAGES = f"""
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per city after each delivery has been loaded once, as it landed."""
     job = CsvIngest(spark, scratch_folder(spark, "csv_ingest"))
-    for inbox in replay_deliveries(archived_lines(spark, data_dir)):
+    for inbox in replay_deliveries(read_table(spark, data_dir, "city_day_csv")):
         job.catch_up(watch_deliveries(spark, inbox))
     return (
         with_archived_file_id(job.read())
@@ -155,8 +155,8 @@ STREAM_POOR_SESSIONS_SQL = f"""
         SELECT *, observed_at > lag(observed_at) OVER timeline + INTERVAL 3 HOURS AS starts_anew
         FROM rated WHERE aqi > 200 WINDOW timeline AS (PARTITION BY city ORDER BY observed_at)),
     numbered AS (
-        SELECT *, count(*) FILTER (starts_anew) OVER (PARTITION BY city ORDER BY observed_at) AS alert
-        FROM poor)
+        SELECT *, count(*) FILTER (starts_anew) OVER timeline AS alert
+        FROM poor WINDOW timeline AS (PARTITION BY city ORDER BY observed_at))
     SELECT city, min(observed_at) AS first_at, max(observed_at) AS last_at,
            count(*) AS message_count, max(aqi) AS peak_aqi
     FROM numbered GROUP BY city, alert"""

@@ -1,7 +1,7 @@
-"""CSV deliveries as lines: ``file_id``, ``is_header`` and ``line``.
+"""CSV deliveries as lines: ``file_id``, ``line``, ``is_header`` and the layout of the file.
 
-Every delivery has a header of its own, so files are read as lines and bound to their headers
-later, by ``operators.deliveries``. A large file is split over many tasks like any text file.
+Every delivery has a header of its own, so files are read as lines, which ``operators.deliveries``
+then types under the declared schema. A large file is split over many tasks like any text file.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from airlytics.operators.deliveries import with_layout
 from airlytics.operators.joins import Lookup
 from airlytics.operators.ranking import first_per_group
 from airlytics.sources.tables import folder_watcher, read_table
@@ -23,30 +24,34 @@ _NAMES_A_COLUMN = "|".join(map(re.escape, DELIVERY_COLUMNS))
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries kept line by line in the ``city_day_csv`` table, with their ``line_no``."""
     lines = read_table(spark, data_dir, "city_day_csv")
-    return lines.withColumn("is_header", F.col("line_no") == 1)
+    lines = lines.withColumn("is_header", F.col("line_no") == 1)
+    headers = lines.where("is_header").select("file_id", F.col("line").alias("header"))
+    return Lookup(with_layout(headers).drop("header"), ["file_id"]).join(lines)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, or of all files under a folder. ``file_id`` is the file's path."""
-    return mark_headers(_text(spark.read.option("recursiveFileLookup", True), path))
+    return bind_to_headers(_text(spark.read.option("recursiveFileLookup", True), path))
 
 
 def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the text that lands in ``folder``. Pass each batch to :func:`mark_headers`."""
+    """A stream of the text that lands in ``folder``, for :func:`bind_to_headers` batch by batch."""
     return _text(folder_watcher(spark), folder)
 
 
-def mark_headers(text: DataFrame) -> DataFrame:
-    """Tell each file's first line from the others, without sorting or shuffling the lines.
+def bind_to_headers(text: DataFrame) -> DataFrame:
+    """Find each file's first line and give its layout to the others, without sorting them.
 
     A first line that names none of the known columns is no header.
     """
-    headers = Lookup(_headers(text), ["file_id"])
-    body = headers.join(text).where(~F.col("line").eqNullSafe(F.col("header")))
+    headers = Lookup(with_layout(_headers(text)), ["file_id"])
+    others = headers.join(text).where(~F.col("line").eqNullSafe(F.col("header")))
     # Lines that equal the header come back from their count: the header itself, then its repeats.
-    copies = headers.table.select("file_id", F.posexplode(F.array_repeat("header", "copies")))
-    return body.select("file_id", F.lit(False).alias("is_header"), "line").union(
-        copies.select("file_id", F.col("pos") == 0, "col")
+    copy = F.posexplode(F.array_repeat("header", "copies")).alias("copy_no", "line")
+    return (
+        others.unionByName(headers.table.select("*", copy), allowMissingColumns=True)
+        .withColumn("is_header", F.col("copy_no").eqNullSafe(0))
+        .drop("block_start", "header", "copies", "copy_no")
     )
 
 

@@ -15,7 +15,7 @@ from airlytics.operators.rollups import (
     month_totals,
     monthly_statistics,
 )
-from airlytics.sources.deliveries import mark_headers
+from airlytics.sources.deliveries import bind_to_headers
 from airlytics.sources.tables import SCHEMAS
 from airlytics.storage.stored_tables import DEFAULT_BUCKETS, AppendTable, MergeTable, hash_buckets
 from airlytics.streaming.base import StreamJob
@@ -36,7 +36,7 @@ class CsvIngest(StreamJob):
         self._table = AppendTable(spark, f"{folder}/readings", schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append(loaded_readings(parse_lines(mark_headers(batch))), batch_id)
+        self._table.append(loaded_readings(parse_lines(bind_to_headers(batch))), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()

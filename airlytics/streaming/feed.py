@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlytics.functions.exact import exact_mean
 from airlytics.functions.labels import aqi_category, is_poor
+from airlytics.functions.tasks import runs_in_tasks
 from airlytics.jobs.parallel import run_together
 from airlytics.operators.spells import seconds_between
 from airlytics.sources.tables import SCHEMAS
@@ -28,11 +33,21 @@ def rated(messages: DataFrame) -> DataFrame:
     return located(messages).where(F.col("aqi").isNotNull())
 
 
+@runs_in_tasks
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out redeliveries before the shuffle.
+
+    Streaming deduplication has no partial step, so a flood of one message would all meet one task.
+    """
+    for batch in batches:
+        yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
+
+
 class FeedJob(StreamJob):
     """A job that counts each message once, however often it is delivered.
 
     By default no message is too late, so the state remembers every id. With ``max_lateness``, such
-    as ``"7 days"``, messages observed that long before the newest are dropped, and so is their state.
+    as ``"7 days"``, messages observed that long before the newest are dropped and forgotten.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
@@ -41,6 +56,7 @@ class FeedJob(StreamJob):
 
     def once_each(self, messages: DataFrame) -> DataFrame:
         """The stream without redeliveries, which are exact copies."""
+        messages = messages.mapInArrow(_drop_nearby_copies, messages.schema)
         if self._max_lateness:
             messages = messages.withWatermark("observed_at", self._max_lateness)
         return messages.dropDuplicates(["message_id", "observed_at"])

@@ -31,7 +31,7 @@ AWKWARD_NAMES = [
     "Ａ wide",
     "\U0001d49c astral",
     "Café",
-    "Café",
+    "Cafe\u0301",
     "CAFÉ",
     LONG_NAME,
     LONG_NAME[:100] + LONG_NAME[101:],
@@ -65,7 +65,8 @@ def odd_tables():
 def _measures(draw):
     edges = [None, NAN, 0.0, -0.0, -1.0, 10.1, 10.2, 50.0, 50.1, 100.0, 200.0, 200.1, 300.0, 300.1]
     return [
-        draw.choice(edges) if draw.random() < 0.4 else round(draw.gauss(210, 60), 1) for _ in range(4)
+        draw.choice(edges) if draw.random() < 0.4 else round(draw.gauss(210, 60), 1)
+        for _ in range(4)
     ]
 
 
@@ -131,7 +132,7 @@ def _deliveries():
         1: [HEADER, *damaged],
         2: ['Date,"City",PM10,PM2.5,NO2,AQI', f"2023-03-01,{BASELINE_CITY},1,2,3,250.5"],
         3: [f"{HEADER},Remarks", 'Brook,2024-03-01,,2,3,4,"' + 'so, ""very"" ' * 700 + '"'],
-        4: ["City,Date,AQI,PM2.5,AQI,Other", f"{HOME_CITY},2023-03-01,1,2,oops,x", "Brook,,9,9,9,9"],
+        4: ["City,Date,AQI,PM2.5,AQI,Other", f"{HOME_CITY},2023-03-01,1,2,oops,x", "Dunes,,9,9,,"],
         5: ["City,Date,PM2.5,PM10,NO2", "Ashby,2023-01-01,1,2,3", "", '"broken'],
         6: [HEADER],
         7: ["", HEADER, "Ashby,2023-01-01,1,2,3,4"],
@@ -149,7 +150,7 @@ def _changes(draw):
         return hour(draw.randrange(6)), op, city, reading_date, *_measures(draw)
 
     ops = ["upsert"] * 6 + ["delete"] * 3 + [None, "review", "UPSERT"]
-    names = [None, "", "New Town", "Café", BASELINE_CITY, "Ashby"]
+    names = [None, "", "New Town", "Cafe\u0301", BASELINE_CITY, "Ashby"]
     dates = [None, date(2025, 1, 1), day(700), *map(day, range(330, 336))]
     table = [change(draw.choice(names), draw.choice(dates), draw.choice(ops)) for _ in range(200)]
     table += [change("Brook", day(333), draw.choice(ops)) for _ in range(100)]
@@ -161,7 +162,8 @@ def _changes(draw):
 
 def _messages(draw):
     tick = timedelta(microseconds=1)
-    delays = [timedelta(0), -tick, timedelta(days=1), timedelta(days=1) + tick, timedelta(minutes=5)]
+    one_day = timedelta(days=1)
+    delays = [timedelta(0), -tick, one_day, one_day + tick, timedelta(minutes=5)]
     names = [None, "", "New Town", "No Values", "Frozen", "Ashby", *[BASELINE_CITY] * 3]
     instants = [hour(n * 1.5) + draw.choice([0, 0, 1]) * tick for n in range(-20, 40)]
     instants.append(datetime(1969, 12, 31, 23, tzinfo=timezone.utc))

@@ -31,7 +31,8 @@ def assert_quantiles(result, values_by_key):
 
 
 def keyed_records(data_dir):
-    return [row for row in records(data_dir, "city_day") if None not in (row.city, row.reading_date)]
+    table = records(data_dir, "city_day")
+    return [row for row in table if None not in (row.city, row.reading_date)]
 
 
 def test_city_quantiles(spark, data_dir):
@@ -111,7 +112,8 @@ def test_the_audit_sample_is_uniform_and_repeatable(spark, data_dir):
     for (city, year), all_dates in dates.items():
         size = min(5, len(all_dates))
         chosen = sorted({date for _, date, _, _ in draws[city, year]})
-        expected = [[n, d, row_counts[city, d], len(all_dates) / size] for n, d in enumerate(chosen, 1)]
+        weight = len(all_dates) / size
+        expected = [[n, d, row_counts[city, d], weight] for n, d in enumerate(chosen, 1)]
         assert len(chosen) == size and draws[city, year] == expected
         scores += [(all_dates.index(date) + 0.5) / len(all_dates) for date in chosen]
     assert abs(statistics.fmean(scores) - 0.5) <= 1.5 / math.sqrt(len(scores))

@@ -20,7 +20,8 @@ def test_a_year_of_ten_cities_from_synthesis_to_export(spark, tmp_path, capsys):
     cities = ["--baseline-city", "Town 9", "--home-city", "Town 0"]
     assert main(["etl", deliveries, *warehouse, *cities]) == 0
     results = json.loads((tmp_path / "warehouse" / "validation.json").read_text())["results"]
-    assert list(results.values()) == [f"PASS ({n} rows)" for n in (10, 10, 10, 12, 10, 10, 10, 9, 4)]
+    row_counts = (10, 10, 10, 12, 10, 10, 10, 9, 4)
+    assert list(results.values()) == [f"PASS ({count} rows)" for count in row_counts]
 
     capsys.readouterr()
     assert main(["sql", "SELECT count(aqi) FROM raw_aqi", *warehouse]) == 0

@@ -12,6 +12,7 @@ from airlytics.jobs.etl import extract
 from airlytics.operators.deliveries import loaded_readings, parse_lines, problem_lines
 from airlytics.sources.deliveries import archived_lines, read_deliveries
 from airlytics.sources.replay import restore_deliveries, with_archived_file_id
+from airlytics.sources.tables import read_table
 from tests.support import AS_IF_LARGE, assert_same_rows, day, frame, rows, session_settings
 
 
@@ -77,6 +78,6 @@ def test_a_file_split_over_tasks_loses_only_its_first_line(spark, tmp_path):
 
 def test_restored_files_load_like_the_archive_even_in_pieces(spark, odd_dir, tmp_path):
     lines, folder = archived_lines(spark, odd_dir), str(tmp_path / "restored")
-    restore_deliveries(lines, folder, lines_per_file=7)
+    restore_deliveries(read_table(spark, odd_dir, "city_day_csv"), folder, lines_per_file=7)
     restored = with_archived_file_id(loaded_readings(parse_lines(read_deliveries(spark, folder))))
     assert_same_rows(rows(restored), rows(loaded_readings(parse_lines(lines)).drop("line_no")))

@@ -16,13 +16,14 @@ ANNUAL = "city string, year int, annual_avg_aqi double, total_poor_days long"
 
 
 def lines_in(folder, pattern):
-    return [line for path in sorted(folder.rglob(pattern)) for line in path.read_text().splitlines()]
+    paths = sorted(folder.rglob(pattern))
+    return [line for path in paths for line in path.read_text().splitlines()]
 
 
 def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    exports.export_table(frame(spark, ANNUAL, [("Old", 2020, 1, 1)]), str(tmp_path), "annual")
-    exports.export_table(frame(spark, ANNUAL, [(' A, "B"', 2023, None, 0)]), str(tmp_path), "annual")
+    for row in [("Old", 2020, 1, 1), (' A, "B"', 2023, None, 0)]:
+        exports.export_table(frame(spark, ANNUAL, [row]), str(tmp_path), "annual")
 
     assert (tmp_path / "notes.txt").read_text() == "keep me"
     header = ("city", "year", "annual_avg_aqi", "total_poor_days")

@@ -28,14 +28,19 @@ def expected_matches(data_dir):
         "exact": lambda text, city: text == city.city,
         "normalised": lambda text, city: normalised(text) == normalised(city.city),
         "alias": lambda text, city: any(
-            normalised(text) == normalised(alias) for alias in city.aliases or [] if alias is not None
+            normalised(text) == normalised(alias)
+            for alias in city.aliases or []
+            if alias is not None
         ),
         "typo": lambda text, city: one_edit_apart(normalised(text), normalised(city.city)),
     }
     cities = records(data_dir, "cities")
     spellings = Counter(row.city for row in records(data_dir, "city_day") if row.city is not None)
     for text, row_count in spellings.items():
-        found = ((rule, [c.city_id for c in cities if fits(text, c)]) for rule, fits in rules.items())
+        found = (
+            (rule, [city.city_id for city in cities if fits(text, city)])
+            for rule, fits in rules.items()
+        )
         rule, ids = next((match for match in found if match[1]), ("none", []))
         yield text, row_count, rule, len(ids), ids[0] if len(ids) == 1 else None
 
@@ -54,7 +59,8 @@ def test_names_resolve_as_by_comparing_all_pairs(spark, data_dir):
 
 
 def test_crowded_names_count_each_candidate_once(spark, tmp_path):
-    names = ["".join(letters) for size in range(6) for letters in product("ab\U0001d49c", repeat=size)]
+    alphabet = "ab\U0001d49c"
+    names = ["".join(letters) for size in range(6) for letters in product(alphabet, repeat=size)]
     tables = {"city_day": list(zip(names)), "cities": list(enumerate(names[1::5]))}
     folder = write_tables(tmp_path, tables)
     assert_same_rows(rows(areas.resolve_city_names(spark, folder)), expected_matches(folder))
@@ -87,7 +93,8 @@ def test_estimates_equal_a_breadth_first_search(spark, data_dir):
     dated = (row for row in records(data_dir, "city_day") if row.reading_date)
     expected = []
     for year, table in grouped((row.reading_date.year, row) for row in dated).items():
-        offers = [(ids[row.city], row.aqi) for row in table if row.city in ids and row.aqi is not None]
+        measured = (row for row in table if row.aqi is not None)
+        offers = [(ids[row.city], row.aqi) for row in measured if row.city in ids]
         known, hops = {}, 0
         while offers:
             ring = {city: statistics.fmean(values) for city, values in grouped(offers).items()}

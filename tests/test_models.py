@@ -40,7 +40,8 @@ def clip(values):
         variance = sum((value - mean) ** 2 * n for value, n in kept.items()) / (kept.total() - 1)
         inside = Counter({v: n for v, n in kept.items() if (v - mean) ** 2 <= 9 * variance})
         if inside == kept:
-            return rounds, kept.total(), len(values) - kept.total(), float(mean), math.sqrt(variance)
+            removed = len(values) - kept.total()
+            return rounds, kept.total(), removed, float(mean), math.sqrt(variance)
         kept, rounds = inside, rounds + 1
     return rounds, 1, len(values) - 1, float(next(iter(kept))), None
 
@@ -79,17 +80,20 @@ def realistic_dir(request):
 
 def test_the_learned_fill_beats_the_city_median(spark, realistic_dir):
     table = [r for r in records(realistic_dir, "city_day") if None not in (r.city, r.reading_date)]
-    training = [(r.city, r.aqi) for r in table if r.reading_date < TRAIN_BEFORE and r.aqi is not None]
+    earlier = (row for row in table if row.reading_date < TRAIN_BEFORE)
+    training = [(row.city, row.aqi) for row in earlier if row.aqi is not None]
     medians = {city: statistics.median(values) for city, values in grouped(training).items()}
     overall = statistics.median(aqi for _, aqi in training)
 
     result = models.learned_aqi_fill(spark, realistic_dir).collect()
-    later = [r for r in table if r.reading_date >= TRAIN_BEFORE and (r.pm25, r.pm10) != (None, None)]
+    with_particles = (row for row in table if (row.pm25, row.pm10) != (None, None))
+    later = [row for row in with_particles if row.reading_date >= TRAIN_BEFORE]
     assert_same_rows([row[:-1] for row in result], [tuple(vars(row).values()) for row in later])
     assert all(math.isfinite(row.predicted_aqi) for row in result)
     known = [row for row in result if row.aqi is not None]
     learned_error = sum(abs(row.aqi - row.predicted_aqi) for row in known)
-    assert learned_error <= 0.3 * sum(abs(row.aqi - medians.get(row.city, overall)) for row in known)
+    median_error = sum(abs(row.aqi - medians.get(row.city, overall)) for row in known)
+    assert learned_error <= 0.3 * median_error
 
 
 def test_the_forecast_beats_repeating_yesterday(spark, realistic_dir):

@@ -41,7 +41,8 @@ def reopened(warehouse):
 def test_a_table_is_replaced_with_its_schema(spark, warehouse):
     warehouse.replace_table("numbers", spark.range(3))
     earlier = warehouse.table("numbers")
-    warehouse.replace_table("numbers", spark.range(1).selectExpr("'x' AS name", "7 AS part"), ["part"])
+    reshaped = spark.range(1).selectExpr("'x' AS name", "7 AS part")
+    warehouse.replace_table("numbers", reshaped, ["part"])
     assert rows(warehouse.table("numbers")) == [("x", 7)]
     assert earlier.count() == 3
 
@@ -91,7 +92,8 @@ def test_validation_evaluates_every_column_and_carries_on(spark, warehouse, fold
         "empty": Report("numbers", lambda table: table.where("id < 0")),
     }
     outcomes = validate(warehouse, checks)
-    assert [outcome[1:3] for outcome in outcomes] == [("FAIL", None)] * 2 + [("PASS", 3), ("PASS", 0)]
+    assert [outcome.status for outcome in outcomes] == ["FAIL", "FAIL", "PASS", "PASS"]
+    assert [outcome.row_count for outcome in outcomes] == [None, None, 3, 0]
     saved = json.loads((folder / VALIDATION_FILE).read_text())
     assert saved["score"] == "2/4"
     assert saved["results"]["sound"] == "PASS (3 rows)"

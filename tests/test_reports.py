@@ -85,8 +85,8 @@ def test_equal_to_the_national_mean_is_below(spark):
 
 
 def test_years_are_pooled_unless_asked_otherwise(two_years):
-    pooled = reports.versus_baseline(two_years, "Base")
-    assert by_year(pooled, "pct_vs_baseline") == [(2023, None), (2023, -50), (2024, None), (2024, -70)]
+    pooled = by_year(reports.versus_baseline(two_years, "Base"), "pct_vs_baseline")
+    assert pooled == [(2023, None), (2023, -50), (2024, None), (2024, -70)]
     yearly = reports.versus_baseline(two_years, "Base", by=["year"])
     assert by_year(yearly, "pct_vs_baseline") == [(2023, -50), (2024, None)]
     assert by_year(reports.city_rank(two_years, by=["year"]), "rank") == [(2023, 2), (2024, 1)]

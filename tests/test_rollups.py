@@ -47,7 +47,8 @@ def test_no_city_or_no_values_means_no_fill(spark):
     given = readings(spark, [(None, day(0), 7), (None, day(1)), ("Empty", day(2))])
 
     def labelled(**options):
-        return rows(clean_daily(given, **options).sort("reading_date").select("aqi", "aqi_category"))
+        cleaned = clean_daily(given, **options).sort("reading_date")
+        return rows(cleaned.select("aqi", "aqi_category"))
 
     assert labelled() == [(7, "Good"), (None, None), (None, None)]
     assert labelled(null_label="Severe") == [(7, "Good"), (None, "Severe"), (None, "Severe")]

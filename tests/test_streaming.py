@@ -134,3 +134,13 @@ def test_each_delivery_is_loaded_once(spark, tmp_path):
     job.catch_up(watch_deliveries(spark, str(inbox)))
     assert_same_rows(rows(job.read().select("city", "aqi")), [("A", 1.0), ("B", 3.0)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_flood_of_one_message_does_not_reach_the_state(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, FeedLanding)
+    inbox.put(*[message(1, 1)] * 30_000, message(2, 2))
+    job = inbox.new_job()
+    query = job.start(inbox.stream())
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert job.landed.read().count() == 2 and job.quarantine.read().isEmpty()
