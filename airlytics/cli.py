@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,31 @@ from airlytics.jobs.exports import export_daily_csv, export_table, write_ranked_
 from airlytics.jobs.load import ANNUAL
 from airlytics.jobs.summary import HOME_CITY, SUMMARY, WORST_CITIES
 from airlytics.session import build_session
+from airlytics.sources.deliveries import watch_deliveries
 from airlytics.sources.synthetic import PROFILE_SCHEMA, synthesize_readings
+from airlytics.sources.tables import watch_table
 from airlytics.storage.formats import FILE_FORMATS, read_files, write_files
 from airlytics.storage.warehouse import Warehouse
+from airlytics.streaming.alerts import PoorSessions
+from airlytics.streaming.daily import CsvIngest, MonthlyRollup
+from airlytics.streaming.feed import DailyReadings, FeedLanding, SlidingMean
+from airlytics.streaming.monitors import LatestStatus, MonitorOutages
 
 SHOWN_ROWS = 20
 
+# The streaming jobs that need nothing but a folder to watch, with how each reads it.
+_watch_feed = partial(watch_table, name="live_readings")
+STREAM_JOBS = {
+    "csv_ingest": (CsvIngest, watch_deliveries),
+    "monthly_rollup": (MonthlyRollup, partial(watch_table, name="city_day")),
+    "feed_landing": (FeedLanding, _watch_feed),
+    "daily_readings": (DailyReadings, _watch_feed),
+    "sliding_mean": (SlidingMean, _watch_feed),
+    "poor_sessions": (PoorSessions, _watch_feed),
+    "latest_status": (LatestStatus, _watch_feed),
+    "monitor_outages": (MonitorOutages, _watch_feed),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -75,6 +95,15 @@ def _export(options: argparse.Namespace) -> None:
     write_ranked_documents(annual, options.folder)
 
 
+def _watch(options: argparse.Namespace) -> None:
+    """Bring a streaming job's tables up to date with the files that land in a folder."""
+    spark = build_session(options.master)
+    job_type, watch = STREAM_JOBS[options.job]
+    job = job_type(spark, options.folder)
+    job.start(watch(spark, options.inbox), options.interval).awaitTermination()
+    job.read().show(SHOWN_ROWS, truncate=False)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     query = named_queries()[options.name]
@@ -132,6 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql, warehouse, output).add_argument("statement")
     command(_export, warehouse).add_argument("folder")
 
+    watch = command(_watch)
+    watch.add_argument("job", choices=STREAM_JOBS)
+    watch.add_argument("inbox", help="the folder to watch")
+    watch.add_argument("folder", help="the job's own folder, for its tables and its checkpoint")
+    watch.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
+
     query = command(_query, output)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder with the <table>.parquet inputs")

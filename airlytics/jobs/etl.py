@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from airlytics.functions.exact import FINE_DIGITS
 from airlytics.jobs.load import publish
@@ -15,8 +16,7 @@ from airlytics.jobs.validation import Outcome, standard_reports, validate
 from airlytics.operators import quality
 from airlytics.operators.deliveries import loaded_readings, parse_lines, problem_lines
 from airlytics.sources.deliveries import read_deliveries
-from airlytics.standards import DAY_KEY, MEASURES
-from airlytics.storage.scratch import materialize
+from airlytics.storage.scratch import stage
 from airlytics.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,12 +39,12 @@ class RunResult:
 
 def extract(spark: SparkSession, source: str) -> DataFrame:
     """The readings in a CSV file or a folder of them, typed but not cleaned."""
-    return loaded_readings(parse_lines(read_deliveries(spark, source))).select(*DAY_KEY, *MEASURES)
+    return loaded_readings(parse_lines(read_deliveries(spark, source))).drop("file_id")
 
 
-def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def quarantine_lines(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     """Publish the rejected and damaged lines for their senders to correct, and return the table."""
-    warehouse.replace_table(QUARANTINE, problem_lines(parse_lines(lines)))
+    warehouse.replace_table(QUARANTINE, problem_lines(parsed))
     return warehouse.table(QUARANTINE)
 
 
@@ -62,11 +62,15 @@ def run_etl(
     again replaces the tables with the same content. See ``load.publish`` for ``load_id``.
     """
     spark = warehouse.spark
-    # Parsing costs far more than reading typed rows, and three passes follow.
-    readings = materialize(extract(spark, source))
-    profile, _ = run_together(
+    # Parsing costs far more than reading typed rows, and four passes follow. Only the lines that
+    # go into quarantine keep their text and origin.
+    evidence = {name: F.nvl2("reason", name, F.lit(None)) for name in ("file_id", "line")}
+    parsed = stage(parse_lines(read_deliveries(spark, source)).withColumns(evidence))
+    readings = loaded_readings(parsed).drop("file_id")
+    profile, *_ = run_together(
         spark,
         lambda: quality.profile(readings).first(),
+        lambda: quarantine_lines(warehouse, parsed),
         lambda: publish(warehouse, readings, load_id=load_id, digits=FINE_DIGITS),
     )
     log.info("Extracted %s", profile.asDict())

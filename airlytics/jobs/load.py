@@ -70,11 +70,11 @@ def publish(
     if stop_after not in stages:
         raise ValueError(f"stop_after must be one of {', '.join(stages)}")
     built = []
-    for relation, stage in stages.items():
+    for relation, run in stages.items():
         if load_id and not built and warehouse.resume(relation, load_id):
             log.info("Load %s has already published %s", load_id, relation)
         else:
-            stage()
+            run()
             built.append(relation)
             log.info("Published %s", warehouse.qualified(relation))
         if relation == stop_after:

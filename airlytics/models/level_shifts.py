@@ -40,7 +40,7 @@ def level_shifts(
     cities: DataFrame,
     borders: DataFrame,
     min_days: int = 60,
-    min_ratio: float = 1.2,
+    min_ratio: float = 1.25,
     min_score: float = 5.0,
 ) -> DataFrame:
     """One row per step: its first day at the new level, its ``direction`` and its ``ratio``.

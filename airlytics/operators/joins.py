@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import copy
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from airlytics.session import broadcast_threshold, fixed_partitions
 from airlytics.storage.scratch import materialize, materialize_and_measure
 
 # The most that the rows of hot keys may add up to.
@@ -29,14 +29,15 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        spark = table.sparkSession
         self.keys = list(keys)
         width = _row_bytes(table.schema)
         self.table, size = materialize_and_measure(
             table, rows=F.count("*"), bytes=F.sum(width), widest=F.max(width)
         )
         self.row_count: int = size["rows"]
-        self._fits = (size["bytes"] or 0) <= max(_broadcast_threshold(table.sparkSession), 0)
-        self._hot_keys = min(_shuffle_partitions(table), MAX_HOT_BYTES // (size["widest"] or 1))
+        self._fits = (size["bytes"] or 0) <= broadcast_threshold(spark)
+        self._hot_keys = min(fixed_partitions(spark), MAX_HOT_BYTES // (size["widest"] or 1))
 
     def renamed(self, **new_names: str) -> Lookup:
         """The same rows under other column names, given as ``old="new"``."""
@@ -71,11 +72,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would leave all that work to very few.
     """
-    return frame.repartition(_shuffle_partitions(frame), *keys)
-
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(fixed_partitions(frame.sparkSession), *keys)
 
 
 def _row_bytes(schema: StructType) -> Column:
@@ -89,9 +86,3 @@ def _row_bytes(schema: StructType) -> Column:
             words = len(element) + 2 if isinstance(element, StructType) else 1
             size += F.zeroifnull(F.array_size(field.name)) * (words * _WORD_BYTES)
     return size
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

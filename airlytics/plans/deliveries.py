@@ -67,7 +67,7 @@ CSV_INGEST_SQL = f"""
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected and damaged lines with their reasons, read back from the quarantine table."""
-    return quarantine_lines(Warehouse.scratch(spark), archived_lines(spark, data_dir))
+    return quarantine_lines(Warehouse.scratch(spark), parse_lines(archived_lines(spark, data_dir)))
 
 
 CSV_QUARANTINE_SQL = f"""

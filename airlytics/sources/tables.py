@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from airlytics.session import fixed_partitions
 from airlytics.standards import MEASURES
 
 _MEASURES = ", ".join(f"{measure} double" for measure in MEASURES)
@@ -30,8 +31,8 @@ SCHEMAS = {
     "pollutant_limits": "province_id bigint, pollutant string, valid_from date, daily_limit double",
 }
 
-# A backlog is worked off in batches of about this many input bytes per core.
-BATCH_BYTES_PER_CORE = 128 * 1024**2
+# A backlog is worked off in batches of about this many input bytes per shuffle partition.
+BATCH_BYTES_PER_PARTITION = 128 * 1024**2
 
 
 def nan_to_null(frame: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def folder_watcher(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(
         recursiveFileLookup=True,
         maxFileAge="36500d",
-        maxBytesPerTrigger=BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        maxBytesPerTrigger=BATCH_BYTES_PER_PARTITION * fixed_partitions(spark),
     )
 
 

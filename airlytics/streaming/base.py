@@ -4,12 +4,22 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airlytics.session import fixed_partitions, session_settings
+
+# Unless the session says otherwise, state is kept on disk rather than on the heap, only its changes
+# are checkpointed, and its rows are not counted, which would cost a read for every write.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Starting a stream changes session settings for a moment, so streams start one at a time.
 _STARTING = threading.Lock()
 
@@ -50,7 +60,7 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        with _STARTING, _state_defaults(stream.sparkSession):
+        with _STARTING, session_settings(self.spark, _stream_settings(self.spark)):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -62,26 +72,7 @@ class StreamJob(ABC):
             query.stop()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream's state, unless the session has its own. A stream copies them at start.
-
-    State is kept on disk rather than on the heap, and in one store per core, because adaptive
-    execution cannot merge idle state partitions. Counting its rows would cost a read per write.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that a stream copies from its session when it starts."""
+    state = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+    return {**state, "spark.sql.shuffle.partitions": str(fixed_partitions(spark))}

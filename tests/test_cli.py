@@ -35,6 +35,13 @@ def test_a_named_query_is_written_out(spark, small_dir, tmp_path):
     assert pq.read_table(tmp_path / "result.parquet").num_rows == 3
 
 
+def test_a_watched_folder_is_caught_up_with(spark, tmp_path, capsys):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text("City,Date,AQI,PM2.5\nAshby,2023-01-01,1,2\n")
+    assert main(["watch", "csv_ingest", str(tmp_path / "inbox"), str(tmp_path / "job")]) == 0
+    assert "Ashby" in capsys.readouterr().out
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

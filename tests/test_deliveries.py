@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from airlytics.functions.csv_fields import split_record, unquote
 from airlytics.jobs.etl import extract
 from airlytics.operators.deliveries import loaded_readings, parse_lines, problem_lines
+from airlytics.session import session_settings
 from airlytics.sources.deliveries import archived_lines, read_deliveries
 from airlytics.sources.replay import restore_deliveries, with_archived_file_id
 from airlytics.sources.tables import read_table
-from tests.support import AS_IF_LARGE, assert_same_rows, day, frame, rows, session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, day, frame, rows
 
 
 def strict_fields(line):
@@ -51,14 +52,15 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     (tmp_path / "later on").mkdir()
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfCity,Date,AQI,PM2.5\r\nA,2023-01-01,1,2\r\n")
     (tmp_path / "later on" / "b.csv").write_text("PM2.5,NO2,AQI,Date,City\n3,4,NA,2023-02-30,B")
-    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"Date,City,AQI,PM2.5\n2023-01-02,C,5,6\n"))
+    with_remarks = b"Date,City,AQI,PM2.5,Remarks\n2023-01-02,C,5,6,dusty\n"
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(with_remarks))
     (tmp_path / "no_index.csv").write_text("City,Date,PM2.5\nD,2023-01-01,1\n")
     (tmp_path / "no_header.csv").write_text("E,2023-01-01,1,2\n")
     (tmp_path / "empty.csv").write_text("")
     expected = [
-        ("A", day(0), 1.0, 2.0, None, None),
-        ("B", None, None, 3.0, None, 4.0),
-        ("C", day(1), 5.0, 6.0, None, None),
+        ("A", day(0), 1.0, 2.0, None, None, None),
+        ("B", None, None, 3.0, None, 4.0, None),
+        ("C", day(1), 5.0, 6.0, None, None, "dusty"),
     ]
     assert_same_rows(rows(extract(spark, str(tmp_path))), expected)
     assert rows(extract(spark, str(tmp_path / "a.csv"))) == expected[:1]

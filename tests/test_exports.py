@@ -51,7 +51,7 @@ def test_a_hand_out_can_be_loaded_as_a_delivery(spark, tmp_path):
         (None, None, None, None, None, None),
     ]
     exports.export_daily_csv(readings(spark, table), str(tmp_path))
-    assert_same_rows(rows(extract(spark, str(tmp_path))), table)
+    assert_same_rows(rows(extract(spark, str(tmp_path))), [(*row, None) for row in table])
 
 
 def test_a_year_is_one_document_until_it_outgrows_it(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlytics.jobs import load
-from airlytics.jobs.etl import run_etl
+from airlytics.jobs.etl import QUARANTINE, run_etl
 from airlytics.jobs.load import ANNUAL, DAILY, MONTHLY, publish
 from airlytics.jobs.summary import HOME_CITY, SUMMARY, WORST_CITIES
 from airlytics.jobs.validation import VALIDATION_FILE, Report, validate
@@ -108,6 +108,7 @@ def test_the_whole_run_is_exact_on_fine_decimals_and_repeatable(warehouse, folde
         "Capital,2023-01-01,200.014,1.005",
         "Capital,2023-01-02,,1.005",
         "Home,2023-06-01,30," + "9" * 40,
+        "Home,2023-06-02,1,2,3",
     ]
     source.write_text("\n".join(lines))
     for _ in range(2):
@@ -118,6 +119,8 @@ def test_the_whole_run_is_exact_on_fine_decimals_and_repeatable(warehouse, folde
         ]
         assert rows(warehouse.table(SUMMARY)) == [(4, 2, day(0), day(151), 1, 1)]
         assert {row.city for row in warehouse.table(WORST_CITIES).collect()} == {"Capital", "Home"}
+        quarantined = (f"file:{source}", "extra_fields", True, lines[-1])
+        assert rows(warehouse.table(QUARANTINE)) == [quarantined]
         assert rows(warehouse.table(HOME_CITY)) == [(2023, 30.0, 0)]
         assert json.loads((folder / VALIDATION_FILE).read_text())["score"] == "9/9"
 

@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from airlytics.cli import named_queries
-from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql, session_settings
+from airlytics.session import session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = {

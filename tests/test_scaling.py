@@ -15,8 +15,9 @@ from airlytics.operators.components import connected_components
 from airlytics.operators.joins import Lookup
 from airlytics.operators.ranking import equal_count_group, with_position, with_rank_from_top
 from airlytics.plans import reports
+from airlytics.session import session_settings
 from airlytics.storage.scratch import shared_root
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, grouped, rows, session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, grouped, rows
 
 REPORTS = [name for name, query in named_queries().items() if query.__module__ == reports.__name__]
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from airlytics.session import session_settings
 from airlytics.sources.deliveries import watch_deliveries
 from airlytics.sources.tables import watch_table
 from airlytics.storage.scratch import unique_name
@@ -15,7 +16,7 @@ from airlytics.streaming.alerts import PoorSessions, SpikeAlerts
 from airlytics.streaming.daily import CsvIngest, MonthlyRollup
 from airlytics.streaming.feed import DailyReadings, FeedLanding, SlidingMean
 from airlytics.streaming.monitors import LatestStatus, MonitorOutages
-from tests.support import arrow_table, assert_same_rows, day, hour, readings, rows, session_settings
+from tests.support import arrow_table, assert_same_rows, day, hour, readings, rows
 
 
 class Inbox:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from airlytics.session import session_settings
 from airlytics.sources.synthetic import PROFILE_SCHEMA, city_profiles, synthesize_readings
-from tests.support import day, frame, rows, session_settings
+from tests.support import day, frame, rows
 
 
 @pytest.fixture
