@@ -12,6 +12,7 @@ from airlytics.operators.changes import (
     as_versioned,
     current_readings,
     merge_versions,
+    newest_versions,
     unusable_changes,
     winning_changes,
 )
@@ -30,7 +31,7 @@ BY_READING_MONTH = "coalesce(year(reading_date) * 100 + month(reading_date), 0)"
 
 
 class DailyTable:
-    """Stored daily readings. A merge rewrites only the partitions that its changes fall into.
+    """Stored daily readings that take changes in any order and any number of times.
 
     ``partition`` is a SQL expression over the city and the date.
     """
@@ -40,6 +41,7 @@ class DailyTable:
         versions = ", ".join(f"{name} {kind}" for name, kind in VERSION_TYPES.items())
         schema = f"{SCHEMAS['city_day']}, {versions}"
         self._rows = MergeTable(spark, f"{folder}/readings", schema, partition, rebalance=False)
+        self._recent = MergeTable(spark, f"{folder}/recent", schema, hash_buckets("city"))
         self._quarantine = MergeTable(
             spark,
             f"{folder}/quarantine",
@@ -50,18 +52,34 @@ class DailyTable:
     def load(self, readings: DataFrame) -> None:
         """Start the table afresh from ``readings``."""
         self._rows.replace(as_versioned(readings))
+        self._recent.clear()
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply the usable changes and set the others aside. Doing so twice alters nothing."""
+    def merge(self, changes: DataFrame, rewrite: bool = True) -> None:
+        """Apply the usable changes and set the others aside. Doing so twice alters nothing.
+
+        This rewrites the partitions that the changes fall into. For frequent small batches that is
+        far too much: without ``rewrite`` they go to a small part of the table that holds recent
+        versions. Readers see them at once, and :meth:`compact` moves them into place.
+        """
+        part, combine = (self._rows, merge_versions) if rewrite else (self._recent, newest_versions)
         run_together(
             self._spark,
-            lambda: self._rows.merge(winning_changes(changes), merge_versions),
+            lambda: part.merge(winning_changes(changes), combine),
             lambda: self._quarantine.upsert(unusable_changes(changes), ["change_id"]),
         )
 
+    def compact(self) -> None:
+        """Move the recent versions into their partitions. Stopping halfway does no harm."""
+        self._rows.merge(self._recent.read(), merge_versions)
+        self._recent.clear()
+
     def read(self) -> DataFrame:
         """The current readings, with the ``change_id`` that set each, if any."""
-        return current_readings(self._rows.read())
+        if self._recent.is_empty():
+            return current_readings(self._rows.read())
+        # In this order a compaction in between can only show a version twice, which is harmless.
+        recent = self._recent.read()
+        return current_readings(merge_versions(self._rows.read(), recent))
 
     def quarantined(self) -> DataFrame:
         """The changes that could not be applied, each with its ``defect``."""

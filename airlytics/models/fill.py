@@ -16,6 +16,8 @@ from airlytics.operators.rollups import keyed
 CITY_PRIOR_ROWS = 20
 # Errors beyond this, in logarithms, are spikes and say nothing more about a city.
 LARGEST_ERROR = 0.5
+# Keeps an estimate finite far outside a handful of training rows.
+LARGEST_ESTIMATE = 1e6
 
 
 def learned_aqi_fill(readings: DataFrame, train_before: date) -> DataFrame:
@@ -37,7 +39,8 @@ def learned_aqi_fill(readings: DataFrame, train_before: date) -> DataFrame:
         .groupBy("city")
         .agg((F.sum(error) / (F.count("*") + CITY_PRIOR_ROWS)).alias("correction"))
     )
-    predicted = F.exp(fitted + F.zeroifnull("correction")).alias("predicted_aqi")
+    estimate = F.exp(fitted + F.zeroifnull("correction"))
+    predicted = F.least(estimate, F.lit(LARGEST_ESTIMATE)).alias("predicted_aqi")
     later = rows.where(~is_training & has_particles)
     return Lookup(corrections, ["city"]).join(later).select(*readings.columns, predicted)
 

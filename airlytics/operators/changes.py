@@ -52,13 +52,17 @@ def as_versioned(readings: DataFrame) -> DataFrame:
     return readings.select(*DAY_KEY, *MEASURES, *untouched)
 
 
+def newest_versions(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The latest change of each city and date in two sets of winning changes."""
+    return latest_per_key(first.unionByName(second), DAY_KEY, CHANGE_ORDER)
+
+
 def merge_versions(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Merge winning changes into versioned rows. A change replaces all originals of its key."""
     is_original = F.col("change_id").isNull()
     changed_keys = Lookup(winners.select(*DAY_KEY), DAY_KEY)
     originals = changed_keys.join(stored.where(is_original), "left_anti")
-    versions = stored.where(~is_original).unionByName(winners)
-    return originals.unionByName(latest_per_key(versions, DAY_KEY, CHANGE_ORDER))
+    return originals.unionByName(newest_versions(stored.where(~is_original), winners))
 
 
 def current_readings(versioned: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ class Lookup:
 
         # Keys are compared by hash, so that null keys can be hot too. A collision only moves a
         # cold key to the broadcast side, on both sides alike.
-        key_hash = F.xxhash64(*self.keys)
+        schema = self.table.schema
+        key_hash = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys))
         by_frequency = rows.groupBy(key_hash.alias("hot_hash")).count().orderBy(F.desc("count"))
         hot = materialize(by_frequency.limit(self._hot_keys).select("hot_hash"))
 

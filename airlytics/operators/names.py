@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlytics.functions.tasks import runs_in_tasks
-from airlytics.operators.joins import spread
+from airlytics.operators.joins import Lookup, spread
 from airlytics.operators.ranking import first_per_group
 from airlytics.storage.scratch import materialize
 
@@ -56,6 +56,15 @@ def resolve_city_names(readings: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def with_official_names(readings: DataFrame, cities: DataFrame) -> DataFrame:
+    """Give each reading its city's official name. Unknown and ambiguous spellings stay."""
+    official = cities.select("city_id", F.col("city").alias("official"))
+    resolved = resolve_city_names(readings, cities).join(official, "city_id")
+    renamings = resolved.where(F.col("city") != F.col("official")).select("city", "official")
+    renamed = Lookup(renamings, ["city"]).join(readings)
+    return renamed.withColumn("city", F.coalesce("official", "city")).select(readings.columns)
+
+
 def _count_matches(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """Per spelling and rule: how many cities share a key with it, and the lowest of their ids.
 

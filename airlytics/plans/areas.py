@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airlytics.operators import areas, borders, names, pollutants
-from airlytics.operators.rollups import filled_month_totals
+from airlytics.operators.rollups import annual_rollup, filled_month_totals, monthly_rollup
 from airlytics.plans import inputs
 from airlytics.plans import shared_sql as sql
 from airlytics.sources.tables import read_table
@@ -29,6 +29,13 @@ def resolve_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.resolve_city_names(inputs.readings(spark, data_dir), cities)
 
 
+def resolved_annual_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annual figures with misspelt and former names counted under the official one."""
+    cities = read_table(spark, data_dir, "cities")
+    readings = names.with_official_names(inputs.readings(spark, data_dir), cities)
+    return annual_rollup(monthly_rollup(readings))
+
+
 def province_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's plain and population-weighted annual mean."""
     return areas.province_annual(inputs.annual(spark, data_dir), inputs.register(spark, data_dir))

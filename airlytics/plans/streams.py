@@ -63,8 +63,10 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "daily")
     table = DailyTable(spark, folder)
     table.load(inputs.readings(spark, data_dir))
+    _replay_into(ChangeStream(spark, folder, table), data_dir, "city_day_changes")
+    table.compact()
     return (
-        _backfill(ChangeStream(spark, folder, table), data_dir, "city_day_changes")
+        table.read()
         .groupBy("city")
         .agg(
             F.count("*").alias("row_count"),
@@ -199,7 +201,11 @@ STREAM_MONITOR_OUTAGES_SQL = """
     FROM live_readings WHERE observed_at IS NOT NULL QUALIFY silent_hours > 3"""
 
 
-def _backfill(job: StreamJob, data_dir: str, table: str = "live_readings") -> DataFrame:
+def _replay_into(job: StreamJob, data_dir: str, table: str) -> None:
     for inbox in replay_table(read_table(job.spark, data_dir, table)):
         job.catch_up(watch_table(job.spark, inbox, table))
+
+
+def _backfill(job: StreamJob, data_dir: str, table: str = "live_readings") -> DataFrame:
+    _replay_into(job, data_dir, table)
     return job.read()

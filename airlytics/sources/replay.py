@@ -7,20 +7,26 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlytics.session import fixed_partitions
 from airlytics.storage.files import Folder
 from airlytics.storage.scratch import scratch_folder
 
 DEFAULT_WAVES = 2
-LINES_PER_FILE = 250_000
+# Shorter deliveries than this are never split.
+MIN_LINES_PER_FILE = 25_000
 
 
 def restore_deliveries(
-    lines: DataFrame, folder: str, waves: int = 1, lines_per_file: int = LINES_PER_FILE
+    lines: DataFrame, folder: str, waves: int = 1, lines_per_file: int | None = None
 ) -> None:
     """Write archived lines back as CSV files, dealt out by delivery over ``waves`` subfolders.
 
-    A file is written by one task, so a very long delivery becomes several files under one header.
+    A file is written by one task. A delivery of more than ``lines_per_file`` lines, by default half
+    a task's share of them all, therefore becomes several files that repeat its header.
     """
+    if lines_per_file is None:
+        half_share = lines.count() // (2 * fixed_partitions(lines.sparkSession))
+        lines_per_file = max(half_share, MIN_LINES_PER_FILE)
     piece = F.floor((F.col("line_no") - 1) / lines_per_file)
     body = lines.where(F.col("line_no") != 1).select(
         "file_id", piece.alias("piece"), "line_no", "line"

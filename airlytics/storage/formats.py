@@ -33,7 +33,8 @@ def write_files(
         "json": {"ignoreNullFields": False},
         "parquet": {},
     }[file_format]
-    frame.write.partitionBy(*partition_by).save(folder, file_format, mode="overwrite", **options)
+    writer = frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    writer.save(folder, file_format, mode="overwrite", **options)
 
 
 def read_files(

@@ -45,6 +45,16 @@ class MergeTable:
         """The current rows, of all partitions or of the given ones."""
         return self._read(self._state()[1], partitions)
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self._state()[1]["locations"]
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        version, state = self._state()
+        if state["locations"]:
+            self._log.commit(version + 1, {**state, "locations": {}})
+
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Make ``rows`` the content of the whole table, or of the given partitions."""
         self._commit(*self._state(), rows, partitions)

@@ -43,14 +43,23 @@ class CsvIngest(StreamJob):
 
 
 class ChangeStream(StreamJob):
-    """Merges corrections into ``table``, whatever their order and however often they come."""
+    """Merges corrections into ``table``, whatever their order and however often they come.
 
-    def __init__(self, spark: SparkSession, folder: str, table: DailyTable) -> None:
+    A batch costs in proportion to the recent changes. The table's large partitions are rewritten
+    only once in ``compact_every`` batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, table: DailyTable, compact_every: int = 100
+    ) -> None:
         super().__init__(spark, folder)
         self._table = table
+        self._compact_every = compact_every
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(batch)
+        self._table.merge(batch, rewrite=False)
+        if (batch_id + 1) % self._compact_every == 0:
+            self._table.compact()
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -7,6 +7,7 @@ import statistics
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 from fractions import Fraction
+from functools import cache
 from types import SimpleNamespace
 
 import duckdb
@@ -62,6 +63,7 @@ def rows(result):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+@cache
 def records(data_dir, name):
     """An input table as plain objects, with ``None`` in place of NaN."""
     table = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -76,6 +78,7 @@ def grouped(pairs):
     return dict(groups)
 
 
+@cache
 def exact_day_values(data_dir):
     """The mean measured index by ``(city, date)``, as fractions."""
     values = grouped(

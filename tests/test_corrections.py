@@ -8,6 +8,7 @@ from airlytics.jobs.corrections import DailyTable, MonthlyTable
 from airlytics.operators.changes import apply_changes
 from airlytics.operators.rollups import monthly_rollup
 from airlytics.storage.stored_tables import MergeTable
+from airlytics.streaming.daily import ChangeStream
 from tests.support import assert_same_rows, day, frame, hour, readings, rows
 
 
@@ -50,15 +51,26 @@ def test_merging_the_same_changes_again_alters_nothing(spark, daily):
     assert_same_rows(rows(defects), [(3, "unknown_op"), (4, "no_city")])
 
 
-def test_an_older_change_never_undoes_a_newer_one(spark, daily):
-    daily.merge(changes(spark, (5, hour(2), "delete", "A", day(0))))
-    daily.merge(changes(spark, (9, hour(1), "upsert", "A", day(0), 7)))
+@pytest.mark.parametrize("rewrite", [True, False])
+def test_an_older_change_never_undoes_a_newer_one(spark, daily, rewrite):
+    daily.merge(changes(spark, (5, hour(2), "delete", "A", day(0))), rewrite)
+    daily.compact()
+    daily.merge(changes(spark, (9, hour(1), "upsert", "A", day(0), 7)), rewrite)
     assert first_day_of_a(daily) == []
-    daily.merge(changes(spark, (6, hour(2), "upsert", "A", day(0), 8)))
-    daily.merge(changes(spark, (5, hour(2), "delete", "A", day(0))))
+    daily.merge(changes(spark, (6, hour(2), "upsert", "A", day(0), 8)), rewrite)
+    daily.merge(changes(spark, (5, hour(2), "delete", "A", day(0))), rewrite)
     assert first_day_of_a(daily) == [(8, 6)]
 
 
+def test_a_stream_rewrites_the_readings_only_when_it_compacts(spark, tmp_path, daily):
+    job, loaded = ChangeStream(spark, str(tmp_path), daily, 2), set(daily.read().inputFiles())
+    job.store(changes(spark, (1, hour(0), "upsert", "A", day(0), 7)), batch_id=0)
+    assert first_day_of_a(daily) == [(7, 1)] and loaded <= set(daily.read().inputFiles())
+    job.store(changes(spark, (2, hour(0), "delete", "B", day(0))), batch_id=1)
+    assert first_day_of_a(daily) == [(7, 1)] and not loaded <= set(daily.read().inputFiles())
+    assert not any("/recent/" in path for path in daily.read().inputFiles())
+
+
 def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tmp_path, stored):
     batch = changes(
         spark,

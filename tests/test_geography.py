@@ -9,7 +9,15 @@ from datetime import timedelta
 from itertools import product
 
 from airlytics.plans import areas
-from tests.support import assert_same_rows, exact_day_values, grouped, records, rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    day,
+    exact_day_values,
+    grouped,
+    records,
+    rows,
+    write_tables,
+)
 
 
 def normalised(text):
@@ -58,6 +66,17 @@ def test_names_resolve_as_by_comparing_all_pairs(spark, data_dir):
     assert_same_rows(rows(areas.resolve_city_names(spark, data_dir)), expected_matches(data_dir))
 
 
+def test_resolved_spellings_share_their_median_and_their_year(spark, tmp_path):
+    spelt = {"Ashby": 100, " ASHBY": 300, "Old Ash": None, "Ashbx": 7, "Elsewhere": 9}
+    tables = {
+        "city_day": [(name, day(0), aqi) for name, aqi in spelt.items()],
+        "cities": [(1, "Ashby", None, None, ["old ash"]), (2, "Ashbe")],
+    }
+    annual = areas.resolved_annual_rollup(spark, write_tables(tmp_path, tables))
+    expected = [("Ashby", 2023, 200.0, 1), ("Ashbx", 2023, 7.0, 0), ("Elsewhere", 2023, 9.0, 0)]
+    assert_same_rows(rows(annual), expected)
+
+
 def test_crowded_names_count_each_candidate_once(spark, tmp_path):
     alphabet = "ab\U0001d49c"
     names = ["".join(letters) for size in range(6) for letters in product(alphabet, repeat=size)]

@@ -55,6 +55,11 @@ def test_a_lookup_too_large_to_broadcast_joins_alike(as_if_large, skewed, labels
     assert_same_rows(rows(joined), rows(skewed.join(labels, "key", how)))
 
 
+def test_keys_of_different_widths_still_meet(spark, as_if_large):
+    narrow = spark.range(100).selectExpr("int(id % 20) AS id")
+    assert Lookup(spark.range(20), ["id"]).join(narrow, "inner").count() == 100
+
+
 def test_hot_and_null_keys_are_not_gathered_in_one_task(as_if_large, skewed, labels):
     sizes = Lookup(labels, ["key"]).join(skewed).groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in rows(sizes)) <= 12_000 / 8
