@@ -28,6 +28,8 @@ NOISE_BLOCK = 20
 TREND_PRIOR_DAYS = 150
 # A day further than this from the fit, in logarithms, is a spike and is pulled in.
 LARGEST_RESIDUAL = 0.8
+# This share of a step must show without the neighbours too, or it is a step in one of them.
+MIN_OWN_SHARE = 0.5
 
 _SCHEMA = (
     "city string, day int, step double, score double, days_before int, days_after int, "
@@ -164,9 +166,8 @@ def _find_steps(
         if score < min_score:
             break
         allowed &= abs(index - start) >= min_days
-        # A step that shows only against the neighbours is a step in one of them.
         own_sizes, _, _ = _scan(own_terms, level)
-        if own_sizes[start] / sizes[start] > 0.5:
+        if own_sizes[start] / sizes[start] > MIN_OWN_SHARE:
             found[start] = sizes[start], score
         own_terms = with_step
     return found
@@ -185,8 +186,14 @@ def _scan(terms: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     level = fitted + np.clip(level - fitted, -LARGEST_RESIDUAL, LARGEST_RESIDUAL)
     residual = level - basis @ (basis.T @ level)
 
-    from_end = np.cumsum(np.c_[np.ones(len(level)), residual, basis][::-1], axis=0)[::-1]
-    novelty = np.maximum(from_end[:, 0] - (from_end[:, 2:] ** 2).sum(axis=1), 1e-6)
-    sizes = from_end[:, 1] / novelty
+    # The squared length of the part of each step that the terms cannot express.
+    days_after = np.arange(len(level), 0, -1)
+    novelty = np.maximum(days_after - (_sums_from(basis) ** 2).sum(axis=1), 1e-6)
+    sizes = _sums_from(residual) / novelty
     block_sums = np.convolve(residual, np.ones(NOISE_BLOCK), "valid")
     return sizes, sizes**2 * novelty, max((block_sums**2).mean() / NOISE_BLOCK, 1e-9)
+
+
+def _sums_from(values: np.ndarray) -> np.ndarray:
+    """For each row: the sum of it and all later rows."""
+    return np.cumsum(values[::-1], axis=0)[::-1]

@@ -1,6 +1,6 @@
 """Typed readings, rejects and per-file audits from the lines of CSV deliveries.
 
-No file, line or field can fail a run. Each defect is either loaded as null or set aside.
+No header, line or field can fail a run. Each defect is either loaded as null or set aside.
 """
 
 from __future__ import annotations

@@ -60,7 +60,8 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        with _STARTING, session_settings(self.spark, _stream_settings(self.spark)):
+        session = stream.sparkSession
+        with _STARTING, session_settings(session, _stream_settings(session)):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

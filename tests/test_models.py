@@ -27,6 +27,7 @@ from tests.support import (
     readings,
     records,
     rows,
+    write_tables,
 )
 
 DAYS = "city string, reading_date date, aqi double"
@@ -73,7 +74,27 @@ def test_coverage_adjustment_equals_a_full_least_squares_fit(spark, data_dir):
     assert_same_rows(rows(models.coverage_adjusted_average(spark, data_dir)), expected)
 
 
-@pytest.fixture(params=["small_dir", "medium_dir"])
+@pytest.fixture(scope="module")
+def simulated_dir(spark, tmp_path_factory):
+    """Eight made-up cities with four kinds of year, lasting weather, and odd rows among them."""
+    noise, numbers, table = np.random.default_rng(2), np.arange(731), []
+    for city in range(8):
+        seasons = 0.4 * np.cos(2 * np.pi * (numbers / 365.25 + city / 4))
+        weather = np.convolve(noise.normal(0, 0.06, 731 + 6), np.ones(7), "valid")
+        levels = (120 + 15 * city) * np.exp(seasons + weather + noise.normal(0, 0.15, 731))
+        # The last city is unseen in training.
+        for number in range(365 if city == 7 else 0, 731):
+            shares = [1, noise.normal(0.4 + city / 70, 0.02), noise.normal(0.8, 0.04)]
+            measures = [round(levels[number] * share, 1) for share in shares]
+            if noise.random() < 0.1:
+                measures[noise.integers(3)] = [None, math.nan][noise.integers(2)]
+            table.append((str(city), day(number), *measures))
+    table += table[::50] + [(None, day(400), 5, 5, 5), ("0", None, 5, 5, 5)]
+    table += [("", day(400), None, 0.0, -1.0), ("1", day(401), 0.0, -1.0), ("2", day(9), -1.0, 5)]
+    return write_tables(tmp_path_factory.mktemp("simulated"), {"city_day": table})
+
+
+@pytest.fixture(params=["simulated_dir", "small_dir", "medium_dir"])
 def realistic_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -120,6 +141,10 @@ def test_every_day_after_a_measured_one_is_forecast(spark, odd_dir):
     found = rows(models.next_day_forecast(spark, odd_dir))
     assert_same_rows([row[:-1] for row in found], expected)
     assert all(math.isfinite(row[-1]) for row in found)
+    warned = rows(models.poor_day_warning(spark, odd_dir))
+    poor = [(city, when, before > 200, aqi > 200) for city, when, before, aqi in expected]
+    assert_same_rows([row[:-1] for row in warned], poor)
+    assert all(0 <= row[-1] <= 1 for row in warned)
 
 
 def test_a_forecast_does_not_see_its_own_day_or_later_ones(spark, small_dir):
