@@ -14,22 +14,20 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ("", "NA", "NaN")
 
 # RFC 4180. The quantifiers are possessive, so that long fields neither backtrack nor recurse.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_FIELD = r'"((?:[^"]++|"")*+)"|([^",]*+)'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _PLAIN_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a record, still in their quotes; null if a quote is unclosed or misplaced."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
-
-
-def unquote(field: Column) -> Column:
-    """The text of a well-formed field. Blanks are kept."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The unquoted but untrimmed fields of a line; null if a quote is unclosed or misplaced."""
+    # A line holds no line break, so breaks can separate its fields once their quotes are gone.
+    broken_up = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{_FIELD})", "\n$1$2")
+    unquoted = F.replace(F.substr(broken_up, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_RECORD), F.split(unquoted, "\n")
+    )
 
 
 def unless_missing(text: Column) -> Column:

@@ -11,13 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlytics.functions.csv_fields import (
-    split_record,
-    strict_date,
-    strict_number,
-    unless_missing,
-    unquote,
-)
+from airlytics.functions.csv_fields import split_record, strict_date, strict_number, unless_missing
 from airlytics.functions.labels import first_label
 from airlytics.standards import DELIVERY_COLUMNS, MEASURES
 
@@ -30,7 +24,7 @@ TYPED_COLUMNS = {"reading_date": strict_date, **dict.fromkeys(MEASURES, strict_n
 
 def with_layout(headers: DataFrame) -> DataFrame:
     """Add the ``width`` of each ``header``, and each known column's place as ``<column>_at``."""
-    names = F.transform(split_record(F.col("header")), unquote)
+    names = split_record(F.col("header"))
     layout = {
         f"{column}_at": F.nullifzero(F.array_position("names", header)).cast("int")
         for header, column in KNOWN_HEADERS.items()
@@ -43,23 +37,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Type the fields of lines that carry the layout of their file, as the sources return them.
 
     Besides the reading's columns, adds the line's ``is_data``, ``loaded``, ``malformed_fields`` and
-    the ``reason`` for complaint if any, and the file's ``usable`` and ``missing_columns``.
+    the ``reason`` for complaint, if any.
     """
     columns = KNOWN_HEADERS.values()
     typed = (
         lines.transform(_compute_once, {"fields": split_record(F.col("line"))})
         .withColumns({c: F.try_element_at("fields", f"{c}_at") for c in columns})
-        .withColumns({c: unquote(F.col(c)) for c in columns})
         .transform(_compute_once, {f"{c}_text": unless_missing(F.col(c)) for c in columns})
         .withColumns({c: _typed(c) for c in columns})
     )
 
     is_data = ~F.col("is_header") & (F.col("line") != "")
-    usable = reduce(operator.and_, (F.col(f"{c}_at").isNotNull() for c in REQUIRED_COLUMNS))
     surplus = F.array_size("fields") - F.col("width")
     malformed = {c: F.col(c).isNull() & F.col(f"{c}_text").isNotNull() for c in TYPED_COLUMNS}
     rejections = {
-        "bad_header": ~usable,
+        "bad_header": ~_usable(),
         "bad_quoting": F.col("fields").isNull(),
         "extra_fields": surplus > 0,
     }
@@ -68,17 +60,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "bad_date": malformed["reading_date"],
         "bad_number": reduce(operator.or_, (malformed[measure] for measure in MEASURES)),
     }
-    absent = [F.when(F.col(f"{c}_at").isNull(), header) for header, c in DELIVERY_COLUMNS.items()]
     return typed.select(
-        *_origin(lines),
-        "line",
+        *lines.columns,
         *columns,
         is_data.alias("is_data"),
         (is_data & ~reduce(operator.or_, rejections.values())).alias("loaded"),
         sum(flag.cast("int") for flag in malformed.values()).alias("malformed_fields"),
         F.when(is_data, first_label((rejections | damage).items())).alias("reason"),
-        usable.alias("usable"),
-        F.concat_ws(",", *absent).alias("missing_columns"),
     )
 
 
@@ -98,16 +86,28 @@ def file_audit(parsed: DataFrame) -> DataFrame:
     """Per file: what its header lacks, and how much of it was usable."""
     loaded = F.col("loaded")
     loaded_date = F.when(loaded, F.col("reading_date"))
-    return parsed.groupBy("file_id", "missing_columns", "usable").agg(
-        F.count_if("is_data").alias("data_lines"),
-        F.count_if(loaded).alias("loaded_rows"),
-        F.count_if(loaded & F.col("aqi").isNull()).alias("missing_aqi"),
-        F.sum(F.when(loaded, F.col("malformed_fields")).otherwise(0)).alias("malformed_fields"),
-        F.min(loaded_date).alias("first_date"),
-        F.max(loaded_date).alias("last_date"),
+    figures = {
+        "data_lines": F.count_if("is_data"),
+        "loaded_rows": F.count_if(loaded),
+        "missing_aqi": F.count_if(loaded & F.col("aqi").isNull()),
+        "malformed_fields": F.sum(F.when(loaded, F.col("malformed_fields")).otherwise(0)),
+        "first_date": F.min(loaded_date),
+        "last_date": F.max(loaded_date),
+    }
+    places = {header: F.col(f"{column}_at") for header, column in DELIVERY_COLUMNS.items()}
+    absent = F.concat_ws(",", *(F.when(place.isNull(), header) for header, place in places.items()))
+    return (
+        parsed.groupBy("file_id", *places.values())
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("file_id", absent.alias("missing_columns"), _usable().alias("usable"), *figures)
     )
 
 
+def _usable() -> Column:
+    """Whether the file's header has all required columns."""
+    return reduce(operator.and_, (F.col(f"{c}_at").isNotNull() for c in REQUIRED_COLUMNS))
+
+
 def _compute_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add columns through a one-row generator, so that later filters do not repeat their work."""
     row = F.struct(*(value.alias(name) for name, value in columns.items()))

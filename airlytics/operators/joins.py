@@ -20,7 +20,7 @@ _WORD_BYTES = 8
 class Lookup:
     """A table with one row per key that is computed once, measured, and then joined by its size.
 
-    Within the session's broadcast threshold it is broadcast. Beyond that, only its rows for the
+    Within ``session.broadcast_threshold`` it is broadcast. Beyond that, only its rows for the
     most frequent keys of the other side are, as many as there are shuffle partitions. Rows with
     such keys stay where they are, and the rest are shuffled: none of their keys can then hold more
     rows than an average partition.

@@ -48,8 +48,12 @@ def fixed_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
-    """The most bytes that the session allows a table to have and still be broadcast."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    """The most bytes that a table of measured size may have and still be broadcast.
+
+    A session's own threshold holds. Spark's default is passed over, because it is set low to allow
+    for sizes that are guessed from compressed files.
+    """
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "64m").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return max(int(number), 0) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 

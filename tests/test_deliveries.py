@@ -7,7 +7,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from airlytics.functions.csv_fields import split_record, unquote
+from airlytics.functions.csv_fields import split_record
 from airlytics.jobs.etl import extract
 from airlytics.operators.deliveries import loaded_readings, parse_lines, problem_lines
 from airlytics.session import session_settings
@@ -43,7 +43,7 @@ def strict_fields(line):
 def test_every_short_line_splits_as_the_standard_says(spark):
     lines = ["".join(letters) for size in range(9) for letters in product('a,"', repeat=size)]
     lines += ['"' + '""a,' * 50_000 + '"', "," * 50_000 + '""']
-    fields = F.transform(split_record(F.col("line")), unquote)
+    fields = split_record(F.col("line"))
     for line, found in rows(frame(spark, "line string", zip(lines)).select("line", fields)):
         assert found == strict_fields(line), line
 
