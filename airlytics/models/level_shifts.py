@@ -56,6 +56,8 @@ def level_shifts(
     weeks = materialize(
         days.where(F.col("aqi") > 0)
         .select("city", day.alias("day"), F.log("aqi").alias("level"))
+        # Scattered days would form few weeks before the shuffle, so they are gathered first.
+        .repartition("city")
         .groupBy("city", F.floor(F.col("day") / 7).cast("int").alias("week"))
         .agg(F.avg("level").alias("mean"), F.collect_list(F.struct("day", "level")).alias("days"))
     )

@@ -1,4 +1,7 @@
-"""Approximate figures from summaries of bounded size, for when exact ones cost too much."""
+"""Approximate figures from summaries of bounded size, for when exact ones cost too much.
+
+Quantile sketches are randomised: for large groups their answers vary a little from run to run.
+"""
 
 from __future__ import annotations
 
@@ -21,14 +24,13 @@ from airlytics.operators.series import QUANTILES, quantile_columns
 from airlytics.standards import MEASURES
 
 # Sizes that keep quantiles within 1% in rank and distinct counts within 5%, with room to spare.
-PERCENTILE_ACCURACY = 400
 KLL_SIZE = 1024
 HLL_LOG_BUCKETS = 14
 
 
-def approx_annual_rollup(readings: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+def approx_annual_rollup(readings: DataFrame) -> DataFrame:
     """The annual figures with an approximate city median, ``fill_aqi``, as the fill."""
-    median = F.percentile_approx("aqi", 0.5, accuracy).alias("median_aqi")
+    median = F.kll_sketch_get_quantile_double(_sketch("aqi"), F.lit(0.5)).alias("median_aqi")
     medians = readings.dropna(subset=["city", "aqi"]).groupBy("city").agg(median)
     monthly = with_monthly_means(fill_month_totals(month_totals(readings), medians))
     return annual_rollup(monthly, F.max("median_aqi").alias("fill_aqi")).select(
@@ -36,24 +38,15 @@ def approx_annual_rollup(readings: DataFrame, accuracy: int = PERCENTILE_ACCURAC
     )
 
 
-def approx_city_quantiles(readings: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+def approx_city_quantiles(readings: DataFrame) -> DataFrame:
     """Approximate quantiles of each measure for each city, in one pass."""
-
-    def figures(measure: str) -> Column:
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("value_count"),
-            F.percentile_approx(measure, list(QUANTILES.values()), accuracy).alias("quantiles"),
-        )
-
-    return (
+    sketches = (
         readings.where(F.col("city").isNotNull())
         .groupBy("city")
-        .agg(F.array(*map(figures, MEASURES)).alias("measures"))
-        .select("city", F.inline("measures"))
-        .where(F.col("value_count") > 0)
-        .select("city", "measure", "value_count", *quantile_columns("quantiles"))
+        .agg(*(_sketch(measure).alias(measure) for measure in MEASURES))
+        .unpivot("city", list(MEASURES), "measure", "sketch")
     )
+    return _read_sketches(sketches, "city", "measure")
 
 
 def approx_coverage_profile(readings: DataFrame) -> DataFrame:
@@ -90,20 +83,26 @@ def province_month_sketches(readings: DataFrame, register: DataFrame) -> DataFra
     return (
         merge_register(measured(readings), places, "inner")
         .groupBy("zone_name", "province", reading_year(), reading_month())
-        .agg(F.kll_sketch_agg_double("aqi", KLL_SIZE).alias("sketch"))
+        .agg(_sketch("aqi").alias("sketch"))
     )
 
 
 def quantiles_from_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
     """The exact count and approximate quantiles for any coarser grouping of stored sketches."""
+    merged = F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch")
+    return _read_sketches(sketches.groupBy(*keys).agg(merged), *keys)
+
+
+def _sketch(measure: str) -> Column:
+    return F.kll_sketch_agg_double(measure, KLL_SIZE)
+
+
+def _read_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
+    """The ``value_count`` and the quantiles of each ``sketch`` that has seen a value."""
     ranks = F.lit(list(QUANTILES.values()))
     return (
-        sketches.groupBy(*keys)
-        .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+        sketches.withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("value_count") > 0)
         .withColumn("quantiles", F.kll_sketch_get_quantile_double("sketch", ranks))
-        .select(
-            *keys,
-            F.kll_sketch_get_n_double("sketch").alias("value_count"),
-            *quantile_columns("quantiles"),
-        )
+        .select(*keys, "value_count", *quantile_columns("quantiles"))
     )

@@ -6,6 +6,7 @@ import math
 import statistics
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from airlytics.operators import quality, rollups
@@ -45,6 +46,17 @@ def test_city_quantiles(spark, data_dir):
     assert_quantiles(sketches.approx_city_quantiles(spark, data_dir), values)
 
 
+def test_quantiles_hold_for_a_huge_city_merged_from_many_tasks(spark):
+    size = 2_000_000
+    huge = spark.range(0, size, numPartitions=64).selectExpr(
+        "'A' AS city", *(f"double(id) AS {measure}" for measure in MEASURES)
+    )
+    found = rows(sketch_operators.approx_city_quantiles(huge))
+    assert [row[2] for row in found] == [size] * 4
+    for *_, p50, p90, p98 in found:
+        assert [p50 / size, p90 / size, p98 / size] == pytest.approx([0.5, 0.9, 0.98], abs=0.01)
+
+
 def test_zone_quantiles(spark, data_dir):
     zones = {row.province_id: row.zone_name for row in records(data_dir, "provinces")}
     zone_of = {city.city: zones.get(city.province_id) for city in records(data_dir, "cities")}
