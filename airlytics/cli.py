@@ -23,6 +23,7 @@ from airlytics.sources.deliveries import watch_deliveries
 from airlytics.sources.synthetic import PROFILE_SCHEMA, synthesize_readings
 from airlytics.sources.tables import watch_table
 from airlytics.storage.formats import FILE_FORMATS, read_files, write_files
+from airlytics.storage.versions import unused_versions
 from airlytics.storage.warehouse import Warehouse
 from airlytics.streaming.alerts import PoorSessions
 from airlytics.streaming.daily import CsvIngest, MonthlyRollup
@@ -123,6 +124,12 @@ def _synthesize(options: argparse.Namespace) -> None:
     export_daily_csv(readings, options.folder)
 
 
+def _unused(options: argparse.Namespace) -> None:
+    """List the replaced table versions in the folder of a warehouse or a job. Removes nothing."""
+    for path in unused_versions(build_session(options.master), options.folder):
+        print(path)
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(options.master), options.database, options.warehouse)
 
@@ -160,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_sql, warehouse, output).add_argument("statement")
     command(_export, warehouse).add_argument("folder")
+    command(_unused).add_argument("folder")
 
     watch = command(_watch)
     watch.add_argument("job", choices=STREAM_JOBS)

@@ -30,9 +30,9 @@ def neighbors(borders: DataFrame) -> DataFrame:
     return spread(both_ways.where(F.col("city_id") != F.col("neighbor_id")).distinct(), *BORDER)
 
 
-def with_city_id(rows: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
+def with_city_id(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Add ``city_id`` by official name to rows that are already aggregated per city."""
-    return rows.join(cities.select("city", "city_id"), "city", how)
+    return rows.join(cities.select("city", "city_id"), "city")
 
 
 def from_neighbors(rows: DataFrame, borders: DataFrame) -> DataFrame:

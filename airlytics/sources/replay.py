@@ -72,6 +72,6 @@ def replay_table(rows: DataFrame, waves: int = DEFAULT_WAVES) -> Iterator[str]:
 
 
 def _release(spark: SparkSession, root: str) -> Iterator[str]:
-    for wave in Folder(spark, f"{root}/pending").names():
+    for wave in Folder(spark, f"{root}/pending").subfolders():
         Folder(spark, root).move(f"pending/{wave}", f"inbox/{wave}")
         yield f"{root}/inbox"

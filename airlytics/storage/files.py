@@ -7,8 +7,6 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from airlytics.storage.scratch import unique_name
-
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
@@ -26,11 +24,12 @@ class Folder:
         """Whether the folder has been created."""
         return self._files.exists(self._root)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries, without hidden ones."""
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders in this one, without hidden ones."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
+        entries = self._files.listStatus(self._root)
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def has(self, name: str) -> bool:
@@ -62,38 +61,3 @@ class Folder:
 
     def _entry(self, name: str) -> Any:
         return self._path_type(self._root, name)
-
-
-class CommitLog:
-    """Numbered JSON records, of which the last says what a table currently consists of.
-
-    A record appears by a rename, so it is seen whole or not at all. Two writers that start from
-    the same version aim at the same name, and the slower one fails.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
-
-    def latest(self) -> tuple[int, dict[str, Any] | None]:
-        """The current version and its record; ``(0, None)`` before the first commit."""
-        # Versions have no gaps, so bisection finds the last without listing a long log.
-        present, absent = 0, 1
-        while self._folder.has(self._name(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._folder.has(self._name(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present, self._folder.read_json(self._name(present)) if present else None
-
-    def commit(self, version: int, record: dict[str, Any]) -> None:
-        """Add ``record`` as ``version``, which must be the one after the latest."""
-        draft = unique_name("_draft")
-        self._folder.write_json(draft, record)
-        self._folder.move(draft, self._name(version))
-
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"{version:010d}.json"

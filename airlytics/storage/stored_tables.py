@@ -8,9 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlytics.storage.files import CommitLog, Folder
+from airlytics.storage.files import Folder
 from airlytics.storage.formats import read_parquet_folders
-from airlytics.storage.scratch import materialize_and_measure, unique_name
+from airlytics.storage.scratch import materialize_and_measure
+from airlytics.storage.versions import CommitLog, new_version
 
 DEFAULT_BUCKETS = 8
 
@@ -38,7 +39,7 @@ class MergeTable:
         self._folder = folder
         self._schema = schema
         self._rebalance = rebalance
-        self._log = CommitLog(spark, f"{folder}/_log")
+        self._log = CommitLog(spark, folder)
         self._empty = {"partition": partition, "locations": {}, "batch_id": -1}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
@@ -102,12 +103,12 @@ class MergeTable:
         self, version: int, state: dict[str, Any], rows: DataFrame, old: Collection[int] | None
     ) -> None:
         """Write ``rows`` to a new folder and record them in place of the ``old`` partitions."""
-        name = unique_name("version")
+        name = new_version()
         rows = rows.withColumn("part", F.expr(state["partition"]))
         if self._rebalance:
             rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(f"{self._folder}/{name}")
-        entries = Folder(self._spark, f"{self._folder}/{name}").names()
+        entries = Folder(self._spark, f"{self._folder}/{name}").subfolders()
         written = {entry.removeprefix("part="): f"{name}/{entry}" for entry in entries}
         kept = dict(state["locations"].items() - _locations(state, old).items())
         self._log.commit(version + 1, {**state, "locations": kept | written})

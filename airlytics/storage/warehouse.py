@@ -8,8 +8,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlytics.storage.files import CommitLog, Folder
+from airlytics.storage.files import Folder
 from airlytics.storage.scratch import scratch_folder, unique_name
+from airlytics.storage.versions import CommitLog, new_version, tables_in
 
 
 class Warehouse:
@@ -39,7 +40,7 @@ class Warehouse:
 
     def names(self) -> list[str]:
         """The names of the published tables and views."""
-        return Folder(self.spark, f"{self.folder}/_log").names()
+        return list(self._records())
 
     def table(self, name: str) -> DataFrame:
         """A published table or view."""
@@ -62,14 +63,14 @@ class Warehouse:
         load_id: str | None = None,
     ) -> None:
         """Publish ``rows`` under ``name``, schema included."""
-        location = f"{_checked_name(name)}/{unique_name('version')}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.folder}/{location}")
+        version = new_version()
+        rows.write.partitionBy(*partition_by).parquet(f"{self._folder_of(name)}/{version}")
         layout = {"schema": rows.schema.toNullable().toDDL(), "partition_by": list(partition_by)}
-        self._publish(name, {"location": location, **layout, "load_id": load_id})
+        self._publish(name, {"locations": {"all": version}, **layout, "load_id": load_id})
 
     def replace_view(self, name: str, query: str, load_id: str | None = None) -> None:
         """Publish ``query`` as a view. It writes this database as ``{database}``."""
-        self._publish(name, {"query": query, "load_id": load_id})
+        self._publish(name, {"locations": {}, "query": query, "load_id": load_id})
 
     def resume(self, name: str, load_id: str) -> bool:
         """If ``load_id`` published the current version of ``name``, put that in service again."""
@@ -94,10 +95,11 @@ class Warehouse:
         # The table is external, so dropping and renaming it touches the catalog and no file.
         draft = self.qualified(unique_name(name))
         partitions = ", ".join(f"`{column}`" for column in record["partition_by"])
+        location = f"{self._folder_of(name)}/{record['locations']['all']}"
         sql(
             f"CREATE TABLE {draft} ({record['schema']}) USING parquet "
             + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"LOCATION {_literal(self.folder + '/' + record['location'])}"
+            + f"LOCATION {_literal(location)}"
         )
         if partitions:
             sql(f"ALTER TABLE {draft} RECOVER PARTITIONS")
@@ -105,14 +107,25 @@ class Warehouse:
         sql(f"ALTER TABLE {draft} RENAME TO {target}")
 
     def _restore_missing(self) -> None:
-        missing = [n for n in self.names() if not self.spark.catalog.tableExists(self.qualified(n))]
-        records = {name: record for name in missing if (record := self._log(name).latest()[1])}
+        records = self._records()
         tables_first = sorted(records, key=lambda name: "query" in records[name])
         for name in tables_first:
-            self._register(name, records[name])
+            if not self.spark.catalog.tableExists(self.qualified(name)):
+                self._register(name, records[name])
+
+    def _records(self) -> dict[str, dict[str, Any]]:
+        """The current record of each relation. Other kinds of table in the folder are left out."""
+        latest = {
+            name: CommitLog(self.spark, f"{self.folder}/{name}").latest()[1]
+            for name in tables_in(self.spark, self.folder)
+        }
+        return {name: record for name, record in latest.items() if record and "load_id" in record}
 
     def _log(self, name: str) -> CommitLog:
-        return CommitLog(self.spark, f"{self.folder}/_log/{name}")
+        return CommitLog(self.spark, self._folder_of(name))
+
+    def _folder_of(self, name: str) -> str:
+        return f"{self.folder}/{_checked_name(name)}"
 
 
 def _checked_name(name: str) -> str:

@@ -7,13 +7,15 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from airlytics.cli import main
 from airlytics.jobs import load
 from airlytics.jobs.etl import QUARANTINE, run_etl
 from airlytics.jobs.load import ANNUAL, DAILY, MONTHLY, publish
 from airlytics.jobs.summary import HOME_CITY, SUMMARY, WORST_CITIES
 from airlytics.jobs.validation import VALIDATION_FILE, Report, validate
-from airlytics.storage.files import CommitLog
 from airlytics.storage.scratch import unique_name
+from airlytics.storage.stored_tables import MergeTable
+from airlytics.storage.versions import CommitLog
 from airlytics.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, day, readings, rows
 
@@ -135,6 +137,21 @@ def test_the_log_finds_its_last_record_and_refuses_a_second_writer(spark, tmp_pa
         log.commit(11, {"number": 0})
 
 
+def test_only_wholly_replaced_versions_are_listed_as_unused(spark, warehouse, folder, capsys):
+    merged = MergeTable(spark, str(folder / "merged"), "id long", "id")
+    warehouse.replace_table("numbers", spark.range(1))
+    merged.replace(spark.range(1))
+    replaced = {str(path) for path in folder.glob("*/version_*")}
+    warehouse.replace_table("numbers", spark.range(2))
+    warehouse.replace_view("same", "TABLE {database}.numbers")
+    merged.replace(spark.range(2))
+    merged.upsert(spark.range(1), ["id"])
+    (folder / "notes.txt").write_text("not a table")
+    assert main(["unused", str(folder)]) == 0
+    assert set(capsys.readouterr().out.splitlines()) == replaced and len(replaced) == 2
+    assert reopened(warehouse).names() == ["numbers", "same"]
+
+
 def test_names_cannot_carry_sql_or_paths(spark, warehouse):
     with pytest.raises(ValueError):
         warehouse.replace_table("../elsewhere", spark.range(1))
