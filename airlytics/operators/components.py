@@ -9,7 +9,8 @@ Tasks first connect whatever edges they hold, which lets a pass reach well beyon
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, islice
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,60 +21,68 @@ from airlytics.functions.tasks import runs_in_tasks
 from airlytics.operators.joins import Lookup
 from airlytics.storage.scratch import materialize, materialize_and_measure
 
-# A task connects this many Arrow batches at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 200
+EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with its ``component``.
 
-    Nodes are 64-bit integers, and a component is named after one of its nodes.
+    Nodes are 64-bit integers, and a component is named after one of its nodes. A task connects
+    ``edges_per_task`` edges at a time, so the pass that begins with fewer than that is the last.
     """
-    merges: list[Lookup] = []
+    connect = partial(_connect_locally, edges_per_task)
+    merges: list[DataFrame] = []
     for number in count():
+        edges, size = materialize_and_measure(edges, edges=F.count("*"))
+        tasks = size["edges"] // edges_per_task + 1
         priorities = [F.xxhash64(end, F.lit(number)).alias(f"{end}_priority") for end in "ab"]
-        stars = materialize(
-            edges.select("a", "b", *priorities).mapInArrow(
-                _connect_locally, "node long, root long, priority long"
-            )
-        )
+        ranked = edges.coalesce(tasks).select("a", "b", *priorities)
+        stars = materialize(ranked.mapInArrow(connect, "node long, root long, priority long"))
+        if tasks == 1:
+            break
         targets = stars.groupBy("node").agg(F.min_by("root", "priority").alias("to"))
         merge = Lookup(targets, ["node"])
-        merges.append(merge)
+        merges.append(merge.table)
         contracted = merge.renamed(node="root", to="other").join(merge.join(stars))
-        edges, left = materialize_and_measure(
+        edges = (
             contracted.where(F.col("to") != F.col("other"))
             .select(F.least("to", "other").alias("a"), F.greatest("to", "other").alias("b"))
-            .distinct(),
-            edges=F.count("*"),
+            .distinct()
         )
-        if not left["edges"]:
-            break
 
     # Follow the merges from the last and smallest back to the first.
-    labels = merges.pop()
+    labels = stars.select("node", F.col("root").alias("component"))
     for merge in reversed(merges):
-        followed = labels.renamed(node="to", to="final").join(merge.table)
-        labels = Lookup(followed.select("node", F.coalesce("final", "to").alias("to")), ["node"])
-    return labels.renamed(to="component").table
+        followed = Lookup(labels.toDF("to", "component"), ["to"]).join(merge)
+        labels = followed.select("node", F.coalesce("component", "to").alias("component"))
+    return labels
 
 
 @runs_in_tasks
-def _connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _connect_locally(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges by a link from each node to the lowest-priority node within its reach."""
-    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+    while chunk := _take_rows(batches, limit):
         a, b, a_priority, b_priority = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         priorities = np.r_[a_priority, b_priority][first]
         by_priority = np.argsort(priorities)
         ends = np.argsort(by_priority)[ends].reshape(2, -1)
-        roots = by_priority[_lowest_connected(ends, len(nodes))]
+        roots = by_priority[lowest_connected(ends, len(nodes))]
         yield pa.record_batch(
             [nodes[by_priority], nodes[roots], priorities[roots]], ["node", "root", "priority"]
         )
 
 
-def _lowest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+def _take_rows(batches: Iterator[pa.RecordBatch], rows: int) -> list[pa.RecordBatch]:
+    """The next batches, until they hold so many rows."""
+    taken = []
+    while rows > 0 and (batch := next(batches, None)) is not None:
+        taken.append(batch)
+        rows -= len(batch)
+    return taken
+
+
+def lowest_connected(ends: np.ndarray, size: int) -> np.ndarray:
     """For the nodes ``0..size-1``: the lowest node that the two rows of ``ends`` link each to."""
     lowest = np.arange(size)
     while (lowest[ends[0]] != lowest[ends[1]]).any():

@@ -24,6 +24,10 @@ class Folder:
         """Whether the folder has been created."""
         return self._files.exists(self._root)
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._files.mkdirs(self._root)
+
     def subfolders(self) -> list[str]:
         """The sorted names of the folders in this one, without hidden ones."""
         if not self.exists():
