@@ -1,4 +1,4 @@
-"""Fitted levels, trends, clusters and forecasts, and synthetic readings for load tests."""
+"""Fitted levels, trends, clusters and forecasts."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from airlytics.models import baseline, clusters, fill, forecast, trends
 from airlytics.models.level_shifts import level_shifts
 from airlytics.plans import inputs
 from airlytics.plans import shared_sql as sql
-from airlytics.sources.synthetic import city_profiles, synthesize_readings
 
 # Predictive models learn from the days before this one and are applied to the rest.
 TRAIN_BEFORE = date(2024, 1, 1)
@@ -65,10 +64,3 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def poor_day_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's chance of poor air on the next day, beside what then happened."""
     return forecast.poor_day_warning(inputs.day_values(spark, data_dir), TRAIN_BEFORE)
-
-
-def synthetic_readings(
-    spark: SparkSession, data_dir: str, start: date = date(2023, 1, 1), days: int = 365
-) -> DataFrame:
-    """A year of made-up readings for load tests, with each real city's mean and spread."""
-    return synthesize_readings(city_profiles(inputs.readings(spark, data_dir)), start, days)

@@ -1,4 +1,4 @@
-"""Synthetic readings for load tests, expanded on the executors from a table of city profiles."""
+"""Made-up readings for tests and timings, expanded on the executors from a table of city profiles."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlytics.functions.exact import rounded_mean
 from airlytics.operators.joins import spread
 
 PROFILE_SCHEMA = "city string, mean_aqi double, stddev_aqi double"
@@ -21,18 +20,6 @@ PARTICLE_FRACTIONS = {"pm25": (0.35, 0.55), "pm10": (0.60, 0.90)}
 NO2_MEAN, NO2_STDDEV = 40.0, 15.0
 
 
-def city_profiles(readings: DataFrame) -> DataFrame:
-    """The ``mean_aqi`` and ``stddev_aqi`` of each city that has measured its index."""
-    return (
-        readings.dropna(subset=["city", "aqi"])
-        .groupBy("city")
-        .agg(
-            rounded_mean("aqi").alias("mean_aqi"),
-            F.round(F.stddev_pop("aqi"), 3).alias("stddev_aqi"),
-        )
-    )
-
-
 def synthesize_readings(profiles: DataFrame, start: date, days: int, seed: int = 42) -> DataFrame:
     """One reading per profile and day, with a normally distributed index.
 

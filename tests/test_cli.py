@@ -7,16 +7,18 @@ import json
 import pyarrow.parquet as pq
 
 from airlytics.cli import main, named_queries
+from airlytics.jobs.exports import export_daily_csv
 from airlytics.storage.scratch import unique_name
+from tests.support import day, frame
+from tests.synthetic import PROFILE_SCHEMA, synthesize_readings
 
 
-def test_a_year_of_ten_cities_from_synthesis_to_export(spark, tmp_path, capsys):
-    profiles, deliveries = tmp_path / "profiles.csv", str(tmp_path / "deliveries")
-    lines = [f"Town {number},{70 + 12 * number},30" for number in range(10)]
-    profiles.write_text("\n".join(["city,mean_aqi,stddev_aqi", *lines]))
+def test_a_year_of_ten_cities_from_delivery_to_export(spark, tmp_path, capsys):
+    profiles = frame(spark, PROFILE_SCHEMA, [(f"Town {n}", 70 + 12 * n, 30) for n in range(10)])
+    deliveries = str(tmp_path / "deliveries")
+    export_daily_csv(synthesize_readings(profiles, day(0), 365), deliveries)
     warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--database", unique_name("cli")]
 
-    assert main(["synthesize", str(profiles), deliveries]) == 0
     cities = ["--baseline-city", "Town 9", "--home-city", "Town 0"]
     assert main(["etl", deliveries, *warehouse, *cities]) == 0
     results = json.loads((tmp_path / "warehouse" / "validation.json").read_text())["results"]

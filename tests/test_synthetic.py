@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from airlytics.session import session_settings
-from airlytics.sources.synthetic import PROFILE_SCHEMA, city_profiles, synthesize_readings
 from tests.support import day, frame, rows
+from tests.synthetic import PROFILE_SCHEMA, synthesize_readings
 
 
 @pytest.fixture
@@ -25,8 +25,8 @@ def test_readings_follow_their_profiles(spark, profiles):
     assert (table.pm10 / table.aqi).dropna().between(0.595, 0.905).all()
     assert (table.no2.mean(), table.no2.std()) == pytest.approx((40, 15), abs=0.4)
     assert abs(table.no2.corr(table.aqi)) < 0.03
-    recovered = city_profiles(made).where("city = 'Smoggy'").first()
-    assert recovered[1:] == pytest.approx((180, 40), abs=1.5)
+    smoggy = table.aqi[table.city == "Smoggy"]
+    assert (smoggy.mean(), smoggy.std()) == pytest.approx((180, 40), abs=1.5)
 
 
 def test_only_the_seed_changes_the_draws(spark, profiles):
