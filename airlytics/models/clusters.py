@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,10 +14,11 @@ from airlytics.operators.rollups import reading_month
 from airlytics.storage.scratch import materialize_and_measure
 
 MONTHS = 12
-# K-means is started again, at most this often, until it explains this share of the variance.
-MAX_STARTS = 5
-GOOD_EXPLAINED_SHARE = 0.6
-MAX_ITERATIONS = 300
+_UNTIL_CONVERGED = 2**31 - 1
+
+
+class WeakClusters(UserWarning):
+    """The best clusters that were found describe the cities less well than was asked for."""
 
 
 def season_profiles(days: DataFrame) -> DataFrame:
@@ -31,17 +34,26 @@ def season_profiles(days: DataFrame) -> DataFrame:
     )
 
 
-def season_profile_clusters(days: DataFrame, clusters: int = 4, seed: int = 42) -> DataFrame:
+def season_profile_clusters(
+    days: DataFrame,
+    clusters: int = 4,
+    seed: int = 42,
+    min_explained: float = 0.5,
+    patience: int = 5,
+) -> DataFrame:
     """Each city's k-means ``cluster`` of season profiles, and its ``distance`` from that mean.
 
-    Clusters are numbered from 0 in the order of the month in which they peak.
+    Clusters are numbered from 0 in the order of the month in which they peak. K-means runs until no
+    city changes its cluster. It is started anew until no cluster is empty and the clusters explain
+    ``min_explained`` of the profiles' variance. Some data have no such grouping: after ``patience``
+    starts in a row that are no better, the best fit is returned with a ``WeakClusters`` warning.
     """
     variance = sum(F.var_pop(F.col("profile")[month]) for month in range(MONTHS))
     profiles, found = materialize_and_measure(season_profiles(days), spread=variance * F.count("*"))
     # KMeans fails on fewer distinct profiles than clusters. So few are their own centers.
     examples = profiles.select("profile").distinct().take(clusters + 1)
     if len(examples) > clusters:
-        centers = _fit_centers(profiles, found["spread"], clusters, seed)
+        centers = _fit_centers(profiles, found["spread"], clusters, seed, min_explained, patience)
     else:
         centers = [np.array(row.profile) for row in examples] or [np.ones(MONTHS)]
     centers.sort(key=lambda center: (center.argmax(), center.max()))
@@ -53,18 +65,29 @@ def season_profile_clusters(days: DataFrame, clusters: int = 4, seed: int = 42)
     return nearest.select("city", "level", "nearest.cluster", "nearest.distance")
 
 
-def _fit_centers(profiles: DataFrame, spread: float, clusters: int, seed: int) -> list[np.ndarray]:
+def _fit_centers(
+    profiles: DataFrame,
+    spread: float,
+    clusters: int,
+    seed: int,
+    min_explained: float,
+    patience: int,
+) -> list[np.ndarray]:
     vectors = profiles.select(array_to_vector("profile").alias("features"))
-    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=MAX_ITERATIONS, tol=1e-9)
+    kmeans = KMeans(k=clusters, initSteps=clusters, maxIter=_UNTIL_CONVERGED, tol=1e-9)
     fits = []
-    for start in range(MAX_STARTS):
-        model = kmeans.setSeed(seed + start).fit(vectors)
-        unused = clusters - np.count_nonzero(model.summary.clusterSizes)
-        cost = model.summary.trainingCost
-        fits.append(((unused, cost), model.clusterCenters()))
-        if not unused and cost <= (1 - GOOD_EXPLAINED_SHARE) * spread:
-            break
-    return min(fits, key=lambda fit: fit[0])[1]
+    while True:
+        model = kmeans.setSeed(seed + len(fits)).fit(vectors)
+        empty = clusters - np.count_nonzero(model.summary.clusterSizes)
+        unexplained = round(model.summary.trainingCost / (spread or 1), 9)
+        fits.append((empty, unexplained, len(fits), model.clusterCenters()))
+        empty, unexplained, start, centers = min(fits)
+        if not empty and unexplained <= 1 - min_explained:
+            return centers
+        if len(fits) > start + patience:
+            found = f"{clusters - empty} clusters explain {1 - unexplained:.0%} of the variance"
+            warnings.warn(WeakClusters(f"At best, {found}."), stacklevel=3)
+            return centers
 
 
 def _distance(center: np.ndarray) -> Column:

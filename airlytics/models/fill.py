@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,6 @@ from airlytics.operators.rollups import keyed
 CITY_PRIOR_ROWS = 20
 # Errors beyond this, in logarithms, are spikes and say nothing more about a city.
 LARGEST_ERROR = 0.5
-# Keeps an estimate finite far outside a handful of training rows.
-LARGEST_ESTIMATE = 1e6
 
 
 def learned_aqi_fill(readings: DataFrame, train_before: date) -> DataFrame:
@@ -25,11 +24,14 @@ def learned_aqi_fill(readings: DataFrame, train_before: date) -> DataFrame:
 
     The index is fitted as a power law of whichever particle measures a row has. Each city then
     gets a factor for its own mix of dust, which is one for a city unseen in training.
+
+    Every earlier row with an index is learnt from. The inverse hyperbolic sine stands in for the
+    logarithm of the index: it is the same but for a constant, and is defined at zero and below.
     """
     features = _features()
     rows = keyed(readings).withColumns(features)
     is_training = F.col("reading_date") < train_before
-    training = rows.where(is_training & (F.col("aqi") > 0)).withColumn("log_aqi", F.log("aqi"))
+    training = rows.where(is_training & F.isnotnull("aqi")).withColumn("log_aqi", F.asinh("aqi"))
     fitted = fit_linear(training, list(features), "log_aqi").prediction()
 
     has_particles = F.coalesce("pm25", "pm10").isNotNull()
@@ -39,8 +41,8 @@ def learned_aqi_fill(readings: DataFrame, train_before: date) -> DataFrame:
         .groupBy("city")
         .agg((F.sum(error) / (F.count("*") + CITY_PRIOR_ROWS)).alias("correction"))
     )
-    estimate = F.exp(fitted + F.zeroifnull("correction"))
-    predicted = F.least(estimate, F.lit(LARGEST_ESTIMATE)).alias("predicted_aqi")
+    estimate = F.sinh(fitted + F.zeroifnull("correction"))
+    predicted = clamp(estimate, -sys.float_info.max, sys.float_info.max).alias("predicted_aqi")
     later = rows.where(~is_training & has_particles)
     return Lookup(corrections, ["city"]).join(later).select(*readings.columns, predicted)
 

@@ -1,8 +1,10 @@
 """Lasting steps in a city's readings, such as a moved or recalibrated monitor leaves behind.
 
 Weather moves a whole region and a monitor moves one city. So each city's series, in logarithms, is
-fitted by its seasons, a slow trend and the weekly anomaly of its neighbours. Steps are added to
-that fit one at a time, each on the date that explains most, while they are large and clear.
+fitted by smooth seasons, a slow trend, and the season and weekly anomaly of its neighbours. Steps
+are added to that fit one at a time, each on the date that explains most, while they are large and
+clear. In a series of a year or less the seasons could mimic much of a step. Only the sudden part
+that they cannot mimic counts as evidence, so there a step must be larger to be clear.
 """
 
 from __future__ import annotations
@@ -20,8 +22,6 @@ from airlytics.storage.scratch import materialize
 
 DAYS_PER_YEAR = 365.25
 SEASON_HARMONICS = 3
-# A step and the seasons can be told apart only in a series well over a year long.
-MIN_SPAN_DAYS = 450
 # Weather lasts for days, so noise is measured on sums of this many day values.
 NOISE_BLOCK = 20
 # The fit expects no trend. It weighs that like this many days of evidence, one year apart.
@@ -54,8 +54,8 @@ def level_shifts(
     """
     day = F.unix_date("reading_date")
     weeks = materialize(
-        days.where(F.col("aqi") > 0)
-        .select("city", day.alias("day"), F.log("aqi").alias("level"))
+        # The inverse hyperbolic sine is a logarithm that is defined at zero and below as well.
+        days.select("city", day.alias("day"), F.asinh("aqi").alias("level"))
         # Scattered days would form few weeks before the shuffle, so they are gathered first.
         .repartition("city")
         .groupBy("city", F.floor(F.col("day") / 7).cast("int").alias("week"))
@@ -70,7 +70,7 @@ def level_shifts(
             examined.join(_regional_anomalies(compared, cities, borders), ["city", "week"], "left")
             # Whole weeks are cheaper to shuffle than their days.
             .repartition("city")
-            .select("city", "regional", F.inline("days"))
+            .select("city", "weather", "season", F.inline("days"))
             .groupBy("city")
             .applyInArrow(city_steps, _SCHEMA)
         )
@@ -104,18 +104,20 @@ def _without_steps(weeks: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _regional_anomalies(weeks: DataFrame, cities: DataFrame, borders: DataFrame) -> DataFrame:
-    """Per city and week: how far its neighbours were from their usual level for the month."""
+    """Per city and week: its neighbours' usual level for the month, and how far they were off."""
     month = F.month(F.date_from_unix_date(_midweek()))
     usual = F.avg("mean").over(Window.partitionBy("city_id", month))
-    anomalies = with_city_id(weeks, cities).select(
-        "city_id", "week", (F.col("mean") - usual).alias("anomaly")
+    season = usual - F.avg("mean").over(Window.partitionBy("city_id"))
+    means = with_city_id(weeks, cities).select("city_id", "week", "mean").repartition("city_id")
+    anomalies = means.select(
+        "city_id", "week", (F.col("mean") - usual).alias("weather"), season.alias("season")
     )
     return (
         from_neighbors(anomalies, borders)
         .groupBy("city_id", "week")
-        .agg(F.avg("anomaly").alias("regional"))
+        .agg(F.avg("weather").alias("weather"), F.avg("season").alias("season"))
         .join(cities, "city_id")
-        .select("city", "week", "regional")
+        .select("city", "week", "weather", "season")
     )
 
 
@@ -123,10 +125,9 @@ def _regional_anomalies(weeks: DataFrame, cities: DataFrame, borders: DataFrame)
 def _city_steps(series: pa.Table, min_days: int, min_step: float, min_score: float) -> pa.Table:
     """The steps of one city, whose rows are bounded by the calendar."""
     series = series.sort_by("day")
-    day, level, regional = (series[name].to_numpy() for name in ("day", "level", "regional"))
-    found = {}
-    if len(day) >= 2 * max(min_days, NOISE_BLOCK) and day[-1] - day[0] >= MIN_SPAN_DAYS:
-        found = _find_steps(day, level, np.nan_to_num(regional), min_days, min_step, min_score)
+    day, level = (series[name].to_numpy() for name in ("day", "level"))
+    regional = np.column_stack([series[name].to_numpy() for name in ("weather", "season")])
+    found = _find_steps(day, level, np.nan_to_num(regional), min_days, min_step, min_score)
     starts = np.array(sorted(found), dtype=int)
     sizes, scores = np.array([found[start] for start in starts]).reshape(-1, 2).T
     lengths = np.diff(np.r_[0, starts, len(day)]).astype(np.int32)
@@ -192,8 +193,17 @@ def _scan(terms: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     days_after = np.arange(len(level), 0, -1)
     novelty = np.maximum(days_after - (_sums_from(basis) ** 2).sum(axis=1), 1e-6)
     sizes = _sums_from(residual) / novelty
-    block_sums = np.convolve(residual, np.ones(NOISE_BLOCK), "valid")
-    return sizes, sizes**2 * novelty, max((block_sums**2).mean() / NOISE_BLOCK, 1e-9)
+    # The fit absorbs part of each block's noise, and in a short series most of it.
+    block = min(NOISE_BLOCK, len(level) // 2)
+    absorbed = (_block_sums(basis, block) ** 2).sum(axis=1).mean()
+    noise = (_block_sums(residual, block) ** 2).mean() / max(block - absorbed, 1e-6)
+    return sizes, sizes**2 * novelty, max(noise, residual.var(), 1e-9)
+
+
+def _block_sums(values: np.ndarray, block: int) -> np.ndarray:
+    """The sums of all runs of ``block`` rows but the last."""
+    sums = _sums_from(values)
+    return sums[:-block] - sums[block:]
 
 
 def _sums_from(values: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airlytics.models import fill, forecast
 from airlytics.models.baseline import clipped_baseline
-from airlytics.models.clusters import season_profile_clusters
+from airlytics.models.clusters import WeakClusters, season_profile_clusters
 from airlytics.models.level_shifts import level_shifts
 from airlytics.plans import inputs, models
 from airlytics.plans.models import TRAIN_BEFORE
@@ -219,3 +219,34 @@ def test_moved_monitors_are_found_and_shared_weather_is_not(spark):
         assert abs((row.shift_date - day(start)).days) <= 7
         assert math.isclose(row.ratio, ratio, rel_tol=0.15)
         assert row.direction == ("up" if ratio > 1 else "down")
+
+
+def test_a_step_is_found_within_one_year_and_seasons_are_not(spark):
+    noise, numbers, table = np.random.default_rng(12), np.arange(365), []
+    for city in range(12):
+        smooth = np.exp(0.5 * np.cos(2 * np.pi * numbers / 365.25 + city))
+        # Six neighbours share a winter that sets in from one day to the next.
+        seasons = np.where((numbers < 60) | (numbers > 290), 2, 1) if city < 6 else smooth
+        level = 100 * seasons * np.exp(noise.normal(0, 0.12, 365))
+        level[180:] *= {0: 0.5, 6: 3}.get(city, 1)
+        table += [(str(city), day(int(n)), level[n]) for n in numbers]
+    cities = frame(spark, "cities", [(n, str(n)) for n in range(12)])
+    ring = frame(spark, "city_borders", [(n, (n + k) % 6) for n in range(6) for k in (1, 2)])
+    found = sorted(level_shifts(frame(spark, DAYS, table), cities, ring).collect())
+    assert [row[:3] for row in found] == [("0", day(180), "down"), ("6", day(180), "up")]
+
+
+def test_the_learned_fill_learns_from_zeros_too(spark):
+    given = readings(spark, [*[("A", day(0), 0.0, 5.0)] * 50, ("A", day(1), 80.0, 5.0)])
+    later = readings(spark, [("A", day(400), None, 5.0)])
+    assert abs(fill.learned_aqi_fill(given.union(later), TRAIN_BEFORE).first().predicted_aqi) < 1
+
+
+def test_profiles_without_groups_get_a_warning(spark):
+    table = [
+        (str(peak), date(2023, month, 1), 200 if month == peak else 100)
+        for peak in range(1, 13)
+        for month in range(1, 13)
+    ]
+    with pytest.warns(WeakClusters, match="4 clusters explain 27%"):
+        assert season_profile_clusters(frame(spark, DAYS, table), patience=1).count() == 12
