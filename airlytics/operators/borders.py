@@ -6,7 +6,7 @@ the border table, so a city with very many neighbours does not gather them in on
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from airlytics.operators.components import connected_components
 from airlytics.operators.joins import Lookup, spread
 from airlytics.operators.rollups import reading_year
 from airlytics.operators.series import consecutive_runs
-from airlytics.storage.scratch import materialize, materialize_and_measure
+from airlytics.storage.scratch import materialize, materialize_and_measure, scratch_folder
 
 BORDER = ("city_id", "neighbor_id")
 
@@ -172,21 +172,18 @@ def unmonitored_estimates(readings: DataFrame, cities: DataFrame, borders: DataF
     unmeasured = city_years.where(F.col("estimated_aqi").isNull()).select(*key)
     # Only borders that lead into an unmeasured city can ever pass an estimate on.
     openings = from_neighbors(unmeasured.withColumn("target", F.col("city_id")), borders)
-    openings = materialize(openings)
-
-    rings = [Lookup(city_years.where(F.col("estimated_aqi").isNotNull()), key)]
-    while rings[-1].row_count:
-        reached = (
-            rings[-1]
-            .join(openings, "inner")
-            .groupBy(F.col("target").alias("city_id"), "year")
-            .agg(F.avg("estimated_aqi").alias("estimated_aqi"))
-        )
-        # A ring borders only on itself and the rings just inside and outside it.
-        for ring in rings[1:][-2:]:
-            reached = reached.join(ring.table, key, "left_anti")
-        rings.append(Lookup(reached, key))
 
-    numbered = (ring.table.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings))
-    estimates = reduce(DataFrame.unionByName, numbered).select(*key, "hops", "estimated_aqi")
+    rings = scratch_folder(readings.sparkSession, "rings")
+    ring = Lookup(city_years.where(F.col("estimated_aqi").isNotNull()), key)
+    for hops in count():
+        ring.table.withColumn("hops", F.lit(hops)).write.parquet(rings, mode="append")
+        openings = materialize(openings)
+        offers = ring.join(openings, "inner").groupBy(F.col("target").alias("city_id"), "year")
+        ring = Lookup(offers.agg(F.avg("estimated_aqi").alias("estimated_aqi")), key)
+        if not ring.row_count:
+            break
+        # Once a city is reached, the borders into it are of no more use.
+        openings = ring.renamed(city_id="target").join(openings, "left_anti").hint("rebalance")
+
+    estimates = readings.sparkSession.read.parquet(rings).select(*key, "hops", "estimated_aqi")
     return city_years.select(*key).join(estimates, key, "left")

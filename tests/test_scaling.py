@@ -91,20 +91,31 @@ def test_sliced_ranking_equals_the_window_functions(spark, as_if_large, by):
     assert_same_rows(rows(actual), rows(expected))
 
 
-def test_components_span_partitions_whatever_their_shape(spark, as_if_large):
+@pytest.mark.parametrize("edges_per_task", [200, 10_000])
+def test_components_span_partitions_whatever_their_shape(spark, as_if_large, edges_per_task):
     chain = [(n, n + 1) for n in range(1500)]
     hub = [(-1, -n) for n in range(2, 700)]
     edges = [*chain, *hub, (5000, 5001), (5001, 5000), (6000, 6000)]
     random.Random(5).shuffle(edges)
-    labelled = connected_components(frame(spark, "a long, b long", edges).repartition(8))
+    scattered = frame(spark, "a long, b long", edges).repartition(8)
+    labelled = connected_components(scattered, edges_per_task)
     members = grouped((component, node) for node, component in rows(labelled))
     expected = [list(range(-699, 0)), list(range(1501)), [5000, 5001], [6000]]
     assert sorted(map(sorted, members.values())) == expected
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_need_no_python_and_no_cross_join(spark, small_dir, plan_of, name):
-    plan = plan_of(getattr(reports, name)(spark, small_dir))
+def test_reports_need_no_python_and_no_cross_join(spark, small_dir, plan_of, monkeypatch, name):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def explain_and_checkpoint(intermediate):
+        plans.append(plan_of(intermediate))
+        return checkpoint(intermediate)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explain_and_checkpoint)
+    plan = plan_of(getattr(reports, name)(spark, small_dir)) + "".join(plans)
+    assert "city_day.parquet" in plan
     assert not re.search(r"EvalPython|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
 
 
