@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airlytics.storage.files import Folder
 from airlytics.storage.scratch import scratch_folder, unique_name
 from airlytics.storage.versions import CommitLog, new_version, tables_in
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The tables and views of one catalog database, stored under ``folder``.
 
-    Every version of a table is written to a folder of its own, and the name is pointed at it once
-    it is complete. A failed write leaves the earlier version in service, and queries under way
-    keep their files. Each relation also has a log beside its data, from which a session with an
-    empty catalog gets the names back.
+    Every version of a table is written to a folder of its own. Once it is complete, the table's
+    name is pointed at it in one step, so the name is never absent. A failed write leaves the
+    earlier version in service, and queries under way keep their files. Each relation also has a log
+    beside its data, from which a session with an empty catalog gets the names back.
     """
 
     def __init__(self, spark: SparkSession, database: str, folder: str) -> None:
@@ -40,20 +45,21 @@ class Warehouse:
 
     def names(self) -> list[str]:
         """The names of the published tables and views."""
-        return list(self._records())
+        return sorted(self._records())
 
     def table(self, name: str) -> DataFrame:
         """A published table or view."""
         return self.spark.table(self.qualified(name))
 
     def sql(self, text: str, args: dict[str, Any] | None = None) -> DataFrame:
-        """Run a query that names the relations plainly and takes ``:name`` parameters."""
-        # Aliases leave the session's current database alone, which other threads may rely on.
-        words = set(re.findall(r"\w+", text.lower()))
-        used = [name for name in self.names() if name.lower() in words]
-        aliases = ", ".join(f"`{name}` AS (TABLE {self.qualified(name)})" for name in used)
-        query = text.strip().rstrip(";")
-        return self.spark.sql(f"WITH {aliases} (\n{query}\n)" if used else query, args)
+        """Run any statement that names the relations plainly and takes ``:name`` parameters.
+
+        A view made this way is saved with the tables. A temporary one lasts as long as this object.
+        """
+        result = self._analyst.sql(text, args)
+        if re.search(r"\bview\b", text, re.IGNORECASE):
+            self._save_views()
+        return result
 
     def replace_table(
         self,
@@ -80,46 +86,91 @@ class Warehouse:
             self._register(name, record)
         return finished
 
+    @cached_property
+    def _analyst(self) -> SparkSession:
+        """A session inside this database, so that other threads keep their current one."""
+        session = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
+        session.catalog.setCurrentDatabase(self.database)
+        return session
+
+    def _save_views(self) -> None:
+        """Record the views that statements have made, altered or dropped."""
+        records = self._records()
+        listed = self.spark.sql(f"SHOW VIEWS IN `{self.database}`").where("NOT isTemporary")
+        present = {view.viewName for view in listed.collect()}
+        published = {name.lower() for name, record in records.items() if "statement" not in record}
+        for name in (present | {name.lower() for name in records}) - published:
+            statement = None
+            if name in present:
+                shown = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
+                statement = re.sub(r"\ACREATE VIEW \S+", f"CREATE VIEW `{name}`", shown)
+            if statement != records.get(name, {}).get("statement"):
+                self._commit(name, {"locations": {}, "statement": statement})
+
     def _publish(self, name: str, record: dict[str, Any]) -> None:
-        log = self._log(name)
-        version, _ = log.latest()
+        # A reader may just have looked up the version being replaced, so that stays in the catalog.
+        replaced = self._log(name).latest()[1] or {}
+        self._commit(name, {**record, "replaces": replaced.get("locations", {}).get("all")})
         self._register(name, record)
-        log.commit(version + 1, record)
+        if retired := replaced.get("replaces"):
+            # The table is external, so dropping it touches no file.
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(f'{name}_{retired}')}")
+
+    def _commit(self, name: str, record: dict[str, Any]) -> None:
+        self._log(name).commit(self._log(name).latest()[0] + 1, record)
 
     def _register(self, name: str, record: dict[str, Any]) -> None:
-        sql, target = self.spark.sql, self.qualified(name)
+        if "statement" in record:
+            self._analyst.sql(record["statement"])
+            return
         if "query" in record:
             query = record["query"].replace("{database}", f"`{self.database}`")
-            sql(f"CREATE OR REPLACE VIEW {target} AS {query}")
-            return
-        # The table is external, so dropping and renaming it touches the catalog and no file.
-        draft = self.qualified(unique_name(name))
+        else:
+            query = f"TABLE {self._version_table(name, record)}"
+        # Altering a view is one change to the catalog, where replacing it is a drop and a create.
+        verb = "ALTER" if self.spark.catalog.tableExists(self.qualified(name)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
+
+    def _version_table(self, name: str, record: dict[str, Any]) -> str:
+        """Enter one version of a table in the catalog, and return its name there."""
+        version = record["locations"]["all"]
+        table = self.qualified(f"{name}_{version}")
         partitions = ", ".join(f"`{column}`" for column in record["partition_by"])
-        location = f"{self._folder_of(name)}/{record['locations']['all']}"
-        sql(
-            f"CREATE TABLE {draft} ({record['schema']}) USING parquet "
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({record['schema']}) USING parquet "
             + (f"PARTITIONED BY ({partitions}) " if partitions else "")
-            + f"LOCATION {_literal(location)}"
+            + f"LOCATION {_literal(f'{self._folder_of(name)}/{version}')}"
         )
         if partitions:
-            sql(f"ALTER TABLE {draft} RECOVER PARTITIONS")
-        sql(f"DROP TABLE IF EXISTS {target}")
-        sql(f"ALTER TABLE {draft} RENAME TO {target}")
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        return table
 
     def _restore_missing(self) -> None:
-        records = self._records()
-        tables_first = sorted(records, key=lambda name: "query" in records[name])
-        for name in tables_first:
-            if not self.spark.catalog.tableExists(self.qualified(name)):
-                self._register(name, records[name])
+        """Enter what the catalog lacks. A view waits for the relations that it reads."""
+        exists, records = self.spark.catalog.tableExists, self._records()
+        missing = {name: records[name] for name in records if not exists(self.qualified(name))}
+        while missing:
+            errors = {}
+            for name, record in missing.items():
+                try:
+                    self._register(name, record)
+                except AnalysisException as error:
+                    errors[name] = error.getMessage()
+            if len(errors) == len(missing):
+                log.warning("These relations cannot be restored: %s", errors)
+                break
+            missing = {name: missing[name] for name in errors}
 
     def _records(self) -> dict[str, dict[str, Any]]:
-        """The current record of each relation. Other kinds of table in the folder are left out."""
+        """The current record of each relation, tables first. Other logs here are left out."""
         latest = {
-            name: CommitLog(self.spark, f"{self.folder}/{name}").latest()[1]
+            name: CommitLog(self.spark, f"{self.folder}/{name}").latest()[1] or {}
             for name in tables_in(self.spark, self.folder)
         }
-        return {name: record for name, record in latest.items() if record and "load_id" in record}
+        own = [item for item in latest.items() if "load_id" in item[1] or item[1].get("statement")]
+        return dict(sorted(own, key=lambda item: ("statement" in item[1], "query" in item[1])))
 
     def _log(self, name: str) -> CommitLog:
         return CommitLog(self.spark, self._folder_of(name))
