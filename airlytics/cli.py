@@ -8,21 +8,20 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airlytics import plans
+from airlytics.functions.csv_fields import Dialect
 from airlytics.jobs.etl import run_etl
-from airlytics.jobs.exports import export_daily_csv, export_table, write_ranked_documents
+from airlytics.jobs.exports import export_table, write_ranked_documents
 from airlytics.jobs.load import ANNUAL
 from airlytics.jobs.summary import HOME_CITY, SUMMARY, WORST_CITIES
 from airlytics.session import build_session
 from airlytics.sources.deliveries import watch_deliveries
-from airlytics.sources.synthetic import PROFILE_SCHEMA, synthesize_readings
 from airlytics.sources.tables import watch_table
-from airlytics.storage.formats import FILE_FORMATS, read_files, write_files
+from airlytics.storage.formats import FILE_FORMATS, write_files
 from airlytics.storage.versions import unused_versions
 from airlytics.storage.warehouse import Warehouse
 from airlytics.streaming.alerts import PoorSessions
@@ -75,6 +74,7 @@ def _etl(options: argparse.Namespace) -> int:
         baseline_city=options.baseline_city,
         home_city=options.home_city,
         load_id=options.load_id,
+        dialect=Dialect(tuple(options.missing), tuple(options.date_format)),
     )
     for outcome in result.outcomes:
         print(f"{outcome.report}: {outcome}")
@@ -117,13 +117,6 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:28} {inspect.getdoc(query)}")
 
 
-def _synthesize(options: argparse.Namespace) -> None:
-    """Write synthetic CSV deliveries for the cities in a file of profiles."""
-    profiles = read_files(build_session(options.master), options.profiles, "csv", PROFILE_SCHEMA)
-    readings = synthesize_readings(profiles, options.start, options.days, options.seed)
-    export_daily_csv(readings, options.folder)
-
-
 def _unused(options: argparse.Namespace) -> None:
     """List the replaced table versions in the folder of a warehouse or a job. Removes nothing."""
     for path in unused_versions(build_session(options.master), options.folder):
@@ -164,6 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--baseline-city", required=True, help="the city that reports compare with")
     etl.add_argument("--home-city", required=True, help="the city that the summary singles out")
     etl.add_argument("--load-id", help="repeat it to resume an interrupted load")
+    repeatable = {"action": "append", "default": []}
+    etl.add_argument("--missing", **repeatable, help="a further mark of a missing value, as N/A")
+    etl.add_argument("--date-format", **repeatable, help="a further date format, as yyyy/MM/dd")
 
     command(_sql, warehouse, output).add_argument("statement")
     command(_export, warehouse).add_argument("folder")
@@ -179,11 +175,4 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder with the <table>.parquet inputs")
     command(_list)
-
-    synthesize = command(_synthesize)
-    synthesize.add_argument("profiles", help="CSV file with the header city,mean_aqi,stddev_aqi")
-    synthesize.add_argument("folder")
-    synthesize.add_argument("--start", type=date.fromisoformat, default=date(2023, 1, 1))
-    synthesize.add_argument("--days", type=int, default=365)
-    synthesize.add_argument("--seed", type=int, default=42)
     return parser

@@ -7,6 +7,8 @@ with string expressions.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,14 +32,24 @@ def split_record(line: Column) -> Column:
     )
 
 
-def unless_missing(text: Column) -> Column:
-    """``text``, or null if it is a marker for a missing value."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+@dataclass(frozen=True)
+class Dialect:
+    """What a sender may write besides the standard forms. By default, nothing.
+
+    ``date_formats`` are Spark patterns such as ``yyyy/MM/dd``, tried in their order.
+    """
+
+    missing_markers: tuple[str, ...] = ()
+    date_formats: tuple[str, ...] = ()
 
+    def unless_missing(self, text: Column) -> Column:
+        """``text``, or null if it is a marker for a missing value."""
+        return F.when(~text.isin(*MISSING_MARKERS, *self.missing_markers), text)
 
-def strict_date(text: Column) -> Column:
-    """A real ``yyyy-MM-dd`` date; null for any other text."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    def date(self, text: Column) -> Column:
+        """A real date as ``yyyy-MM-dd`` or in one of the formats; null for any other text."""
+        others = (F.try_to_date(text, date_format) for date_format in self.date_formats)
+        return F.coalesce(F.when(text.rlike(_ISO_DATE), text.try_cast("date")), *others)
 
 
 def strict_number(text: Column) -> Column:

@@ -1,9 +1,13 @@
 """Decimal arithmetic that gives the same answer under any partitioning.
 
 A floating-point sum depends on the order of its terms, so a mean that sits on a rounding tie would
-fall either way from run to run. Values are therefore counted in whole *units* of a decimal place
-and summed as integers. The single division that follows is correctly rounded, which keeps ties
-recognisable for totals of up to 2**52 units, at a fraction of the cost of ``DecimalType``.
+fall either way from run to run. Values are therefore counted in whole hundredths, or *units*, which
+add up exactly. The single division that follows is correctly rounded, which keeps ties recognisable
+for totals of up to 2**52 units, at a fraction of the cost of ``DecimalType``. Larger totals have
+the precision of a double, as the results do anyway.
+
+``to_units`` and ``exact_mean`` are for the measures of the input tables, which have one decimal and
+are below a million. The ``wide_`` functions take any double, as the decimal that it prints as.
 """
 
 from __future__ import annotations
@@ -13,14 +17,15 @@ from pyspark.sql import functions as F
 
 # Stored measures have one decimal; a median between two of them needs a second.
 DIGITS = 2
-# For hand-written input: six decimals, and a seventh for the median.
-FINE_DIGITS = 7
+
+# This type holds all seventeen digits of any double from ``_TINY`` up to 1e13.
+_WIDE = "decimal(37,24)"
+_TINY = 1e-7
 
 
-def to_units(value: Column | str, digits: int = DIGITS) -> Column:
-    """Count ``value`` in units of ``10**-digits``, in a type whose sums have room to grow."""
-    scaled = F.rint((F.col(value) if isinstance(value, str) else value) * 10**digits)
-    return scaled.cast("long") if digits <= DIGITS else scaled.try_cast("decimal(24,0)")
+def to_units(value: Column | str) -> Column:
+    """Count a stored measure in hundredths, in a type whose sums stay exact over any table."""
+    return _hundredths(value).cast("long")
 
 
 def mean_of_units(total: Column, count: Column) -> Column:
@@ -29,18 +34,41 @@ def mean_of_units(total: Column, count: Column) -> Column:
 
 
 def exact_sum(value: Column | str) -> Column:
-    """Aggregate: the decimal sum of ``value``, as a double."""
+    """Aggregate: the decimal sum of a stored measure, as a double."""
     return F.sum(to_units(value)) / 10**DIGITS
 
 
 def exact_mean(value: Column | str) -> Column:
-    """Aggregate: the unrounded decimal mean of ``value``, as a double."""
+    """Aggregate: the unrounded decimal mean of a stored measure, as a double."""
     return mean_of_units(F.sum(to_units(value)), F.count(value))
 
 
-def round_half_even(units: Column, places: int, digits: int = DIGITS) -> Column:
-    """Turn a number of units, whole or not, into a value with ties rounded to the even digit."""
-    steps = F.rint(units.cast("double") / 10 ** (digits - places))
+def wide_sum(name: str) -> Column:
+    """Aggregate: the decimal sum of numbers of any size, with any number of decimals."""
+    whole, finer, tiny = _wide_totals(name)
+    exact = (whole.try_cast("decimal(15,0)") + finer).cast("double")
+    return (F.coalesce(exact, whole + finer.cast("double")) + tiny) / 10**DIGITS
+
+
+def wide_mean(name: str) -> Column:
+    """Aggregate: the decimal mean of any numbers, to two decimals with ties to the even digit."""
+    whole, finer, tiny = _wide_totals(name)
+    rough = F.try_divide(whole + finer.cast("double") + tiny, F.count(name))
+    # Only the side of the nearest tie matters, and that can be told without dividing.
+    tie = F.rint(rough - 0.5) + 0.5
+    excess = ((whole - tie * F.count(name)).try_cast("decimal(15,1)") + finer).cast("double") + tiny
+    return round_half_even(F.coalesce(tie + F.signum(excess) / 4, rough), DIGITS)
+
+
+def wide_midpoint(a: Column, b: Column) -> Column:
+    """The double nearest to the decimal halfway between two numbers."""
+    exact = F.when(F.greatest(F.abs(a), F.abs(b)) >= _TINY, a.try_cast(_WIDE) + b.try_cast(_WIDE))
+    return F.coalesce(exact.cast("double") / 2, a / 2 + b / 2)
+
+
+def round_half_even(units: Column, places: int) -> Column:
+    """Turn a number of hundredths, whole or not, into a value with ties rounded to even."""
+    steps = F.rint(units / 10 ** (DIGITS - places))
     # Adding zero turns a negative zero into a plain one.
     return steps / 10**places + 0.0
 
@@ -50,18 +78,41 @@ def round_half_away(units: Column, places: int) -> Column:
     return F.round(units / 10 ** (DIGITS - places)) / 10**places
 
 
+def average_units(value: Column | str) -> Column:
+    """Aggregate or window: the mean, in hundredths, of figures of any size with two decimals."""
+    return F.avg(_hundredths(value))
+
+
 def rounded_mean(value: Column | str, places: int = 1) -> Column:
     """Aggregate: the mean of ``value`` as reports show it, ties away from zero."""
-    return round_half_away(F.try_divide(F.sum(to_units(value)), F.count(value)), places)
+    return round_half_away(average_units(value), places)
 
 
 def rounded_difference(value: Column | str, base: Column | str, places: int = 1) -> Column:
     """``value - base``, ties away from zero."""
-    return round_half_away(to_units(value) - to_units(base), places)
+    return round_half_away(_hundredths(value) - _hundredths(base), places)
 
 
 def percent_difference(value: Column | str, base: Column | str, places: int = 1) -> Column:
     """``value - base`` as a percentage of ``base``, ties away from zero; null for a zero base."""
-    base_units = to_units(base)
-    scaled_difference = (to_units(value) - base_units) * (100.0 * 10**DIGITS)
+    base_units = _hundredths(base)
+    scaled_difference = (_hundredths(value) - base_units) * (100.0 * 10**DIGITS)
     return round_half_away(F.try_divide(scaled_difference, base_units), places)
+
+
+def _hundredths(value: Column | str) -> Column:
+    return F.rint((F.col(value) if isinstance(value, str) else value) * 10**DIGITS)
+
+
+def _wide_totals(name: str) -> tuple[Column, Column, Column]:
+    """Three sums that together are the total in hundredths.
+
+    They hold the whole hundredths, all further decimals, and the values too small for those.
+    Ordinary values have no further decimals, and so cost no decimal arithmetic.
+    """
+    value, whole = F.col(name), _hundredths(name)
+    rounded, is_tiny = whole / 10**DIGITS, F.abs(value) < _TINY
+    rest = (value.try_cast(_WIDE) - rounded.try_cast(_WIDE)).try_cast("decimal(24,24)")
+    finer = F.sum(F.when((rounded != value) & ~is_tiny, (rest * 10**DIGITS).cast("decimal(26,22)")))
+    tiny = F.sum(F.when(is_tiny, value * 10**DIGITS))
+    return F.sum(whole), F.zeroifnull(finer), F.zeroifnull(tiny)

@@ -6,17 +6,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from airlytics.functions.exact import FINE_DIGITS
+from airlytics.functions.csv_fields import Dialect
 from airlytics.jobs.load import publish
 from airlytics.jobs.parallel import run_together
 from airlytics.jobs.summary import write_summary
 from airlytics.jobs.validation import Outcome, standard_reports, validate
 from airlytics.operators import quality
-from airlytics.operators.deliveries import loaded_readings, parse_lines, problem_lines
+from airlytics.operators.deliveries import loaded_readings, problem_lines, with_extra_columns
 from airlytics.sources.deliveries import read_deliveries
-from airlytics.storage.scratch import stage
 from airlytics.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,9 +35,9 @@ class RunResult:
         return all(outcome.passed for outcome in self.outcomes)
 
 
-def extract(spark: SparkSession, source: str) -> DataFrame:
-    """The readings in a CSV file or a folder of them, typed but not cleaned."""
-    return loaded_readings(parse_lines(read_deliveries(spark, source))).drop("file_id")
+def extract(spark: SparkSession, source: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """The readings in a CSV file or a folder of them, with all columns, typed but not cleaned."""
+    return _readings(read_deliveries(spark, source, dialect))
 
 
 def quarantine_lines(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
@@ -55,6 +53,7 @@ def run_etl(
     baseline_city: str,
     home_city: str,
     load_id: str | None = None,
+    dialect: Dialect = Dialect(),
 ) -> RunResult:
     """Read, profile, clean, roll up, publish, validate and summarise the deliveries in ``source``.
 
@@ -62,16 +61,12 @@ def run_etl(
     again replaces the tables with the same content. See ``load.publish`` for ``load_id``.
     """
     spark = warehouse.spark
-    # Parsing costs far more than reading typed rows, and four passes follow. Only the lines that
-    # go into quarantine keep their text and origin.
-    evidence = {name: F.nvl2("reason", name, F.lit(None)) for name in ("file_id", "line")}
-    parsed = stage(parse_lines(read_deliveries(spark, source)).withColumns(evidence))
-    readings = loaded_readings(parsed).drop("file_id")
+    parsed = read_deliveries(spark, source, dialect)
     profile, *_ = run_together(
         spark,
-        lambda: quality.profile(readings).first(),
+        lambda: quality.profile(loaded_readings(parsed)).first(),
         lambda: quarantine_lines(warehouse, parsed),
-        lambda: publish(warehouse, readings, load_id=load_id, digits=FINE_DIGITS),
+        lambda: publish(warehouse, _readings(parsed), load_id=load_id),
     )
     log.info("Extracted %s", profile.asDict())
     outcomes, _ = run_together(
@@ -80,3 +75,7 @@ def run_etl(
         lambda: write_summary(warehouse, profile, home_city),
     )
     return RunResult(profile, outcomes)
+
+
+def _readings(parsed: DataFrame) -> DataFrame:
+    return with_extra_columns(loaded_readings(parsed).drop("file_id", "line_no"))

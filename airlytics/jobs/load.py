@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlytics.functions.exact import DIGITS, exact_sum
+from airlytics.functions.exact import wide_sum
 from airlytics.functions.labels import is_poor
 from airlytics.operators.cleaning import clean_daily
 from airlytics.operators.joins import Lookup
-from airlytics.operators.rollups import MONTH_KEY, month_totals, monthly_statistics
+from airlytics.operators.rollups import MONTH_KEY, rollup_of_filled
 from airlytics.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ PREVIOUS_ANNUAL = "city_annual_previous"
 # The SQL form of ``rollups.annual_rollup``, which a catalog view needs.
 ANNUAL_VIEW = f"""
     SELECT city, year,
-           CAST(round(avg(CAST(avg_aqi AS DECIMAL(20, 2))), 1) AS DOUBLE) AS annual_avg_aqi,
+           round(avg(rint(avg_aqi * 100)) / 10) / 10 AS annual_avg_aqi,
            sum(days_poor) AS total_poor_days
     FROM {{database}}.{MONTHLY}
     GROUP BY city, year
@@ -46,13 +46,11 @@ def publish(
     *,
     load_id: str | None = None,
     stop_after: str = ANNUAL,
-    digits: int = DIGITS,
 ) -> list[str]:
     """Clean and roll up ``readings``, replace the published relations, and return those it built.
 
     A load with a ``load_id`` can be started again after an interruption, also from a new session,
-    and then skips the stages that it has finished. Use a new id for new input. ``digits`` is one
-    more than the number of decimals that the measures have.
+    and then skips the stages that it has finished. Use a new id for new input.
     """
 
     def publish_daily() -> None:
@@ -60,7 +58,7 @@ def publish(
 
     def publish_monthly() -> None:
         # The stored daily rows are filled already, so no median is computed a second time.
-        monthly = monthly_statistics(month_totals(warehouse.table(DAILY), digits), digits)
+        monthly = rollup_of_filled(warehouse.table(DAILY))
         warehouse.replace_table(MONTHLY, monthly, load_id=load_id)
 
     def publish_annual() -> None:
@@ -91,7 +89,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_distinct("city").alias("city_count"),
             F.zeroifnull(poor_days).alias("poor_days"),
-            exact_sum(aqi).alias("aqi_total"),
+            wide_sum(aqi).alias("aqi_total"),
         )
 
     return (

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlytics.functions.labels import aqi_category, season
-from airlytics.operators.joins import Lookup
-from airlytics.operators.medians import group_medians
+from airlytics.operators.medians import banded_medians
 
 
 def fill_with_group_median(
@@ -20,7 +19,7 @@ def fill_with_group_median(
     It stays null where a key is null or the group has no values.
     """
     median = f"median_{value}"
-    medians = Lookup(group_medians(frame, keys, value).select(*keys, median), keys)
+    medians = banded_medians(frame, keys, value).renamed(median=median)
     return medians.join(frame).withColumn(value, F.coalesce(value, median)).select(frame.columns)
 
 

@@ -6,48 +6,79 @@ No header, line or field can fail a run. Each defect is either loaded as null or
 from __future__ import annotations
 
 import operator
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlytics.functions.csv_fields import split_record, strict_date, strict_number, unless_missing
+from airlytics.functions.csv_fields import Dialect, split_record, strict_number
 from airlytics.functions.labels import first_label
 from airlytics.standards import DELIVERY_COLUMNS, MEASURES
 
 # The declared schema of a delivery: the known headers, the columns that a usable file must have,
-# and how each column that is not plain text is typed.
+# and the columns that are not plain text.
 KNOWN_HEADERS = {**DELIVERY_COLUMNS, "Remarks": "remarks"}
 REQUIRED_COLUMNS = ("city", "reading_date", "aqi", "pm25")
-TYPED_COLUMNS = {"reading_date": strict_date, **dict.fromkeys(MEASURES, strict_number)}
+TYPED_COLUMNS = ("reading_date", *MEASURES)
+# Cleaning adds these columns, so no further column of a delivery may take their names.
+_DERIVED_COLUMNS = ("aqi_category", "median_aqi", "month", "year", "season")
 
 
 def with_layout(headers: DataFrame) -> DataFrame:
-    """Add the ``width`` of each ``header``, and each known column's place as ``<column>_at``."""
+    """In place of each ``header``: its ``width``, and each known column's place as ``<column>_at``.
+
+    The other columns are listed in ``extra_names``, one to a line, with places in ``extras_at``.
+    """
     names = split_record(F.col("header"))
-    layout = {
-        f"{column}_at": F.nullifzero(F.array_position("names", header)).cast("int")
-        for header, column in KNOWN_HEADERS.items()
-    }
+    extras = F.array_except("names", F.lit(["", *KNOWN_HEADERS]))
+
+    def place(name: Column | str) -> Column:
+        return F.nullifzero(F.array_position("names", name)).cast("int")
+
+    layout = {f"{column}_at": place(header) for header, column in KNOWN_HEADERS.items()}
     layout["width"] = F.array_size("names")
-    return headers.withColumn("names", names).withColumns(layout).drop("names")
+    layout["extra_names"] = F.nullif(F.array_join(extras, "\n"), F.lit(""))
+    layout["extras_at"] = F.transform(extras, place)
+    return headers.withColumn("names", names).withColumns(layout).drop("names", "header")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type the fields of lines that carry the layout of their file, as the sources return them.
+def parse_lines(lines: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
+    """Type the fields of lines that carry their ``line_no`` and the layout of their file.
 
-    Besides the reading's columns, adds the line's ``is_data``, ``loaded``, ``malformed_fields`` and
-    the ``reason`` for complaint, if any.
+    Besides the reading's columns and a map of its ``extras``, adds the line's ``is_data``,
+    ``loaded``, ``malformed_fields`` and the ``reason`` for complaint, if any.
     """
+    return except_headers(parse_as_data(lines, dialect), F.col("line_no") == 1)
+
+
+def names_a_column() -> Column:
+    """Whether the first line of a line's file names any of the known columns."""
+    return F.coalesce(*(f"{column}_at" for column in KNOWN_HEADERS.values())).isNotNull()
+
+
+def except_headers(parsed: DataFrame, is_header: Column) -> DataFrame:
+    """Take back what :func:`parse_as_data` concluded about the lines that are headers."""
+    flags = {name: ~is_header & F.col(name) for name in ("is_data", "loaded")}
+    return parsed.withColumns({**flags, "reason": F.when(~is_header, F.col("reason"))})
+
+
+def parse_as_data(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Like :func:`parse_lines`, for lines of which it is not yet known which are the headers."""
     columns = KNOWN_HEADERS.values()
+    texts = {f"{c}_text": dialect.unless_missing(F.col(c)) for c in columns}
     typed = (
         lines.transform(_compute_once, {"fields": split_record(F.col("line"))})
         .withColumns({c: F.try_element_at("fields", f"{c}_at") for c in columns})
-        .transform(_compute_once, {f"{c}_text": unless_missing(F.col(c)) for c in columns})
-        .withColumns({c: _typed(c) for c in columns})
+        .transform(_compute_once, texts)
+        .withColumns({c: _typed(c, dialect) for c in columns})
+    )
+    extras = F.map_from_arrays(
+        F.split("extra_names", "\n"),
+        F.transform("extras_at", lambda at: dialect.unless_missing(F.try_element_at("fields", at))),
     )
 
-    is_data = ~F.col("is_header") & (F.col("line") != "")
+    is_data = F.col("line") != ""
     surplus = F.array_size("fields") - F.col("width")
     malformed = {c: F.col(c).isNull() & F.col(f"{c}_text").isNotNull() for c in TYPED_COLUMNS}
     rejections = {
@@ -63,6 +94,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.select(
         *lines.columns,
         *columns,
+        extras.alias("extras"),
         is_data.alias("is_data"),
         (is_data & ~reduce(operator.or_, rejections.values())).alias("loaded"),
         sum(flag.cast("int") for flag in malformed.values()).alias("malformed_fields"),
@@ -72,14 +104,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def loaded_readings(parsed: DataFrame) -> DataFrame:
     """The typed readings of all lines that were kept, with where each came from."""
-    return parsed.where("loaded").select(*_origin(parsed), *KNOWN_HEADERS.values())
+    return parsed.where("loaded").select("file_id", "line_no", *KNOWN_HEADERS.values(), "extras")
+
+
+def with_extra_columns(readings: DataFrame) -> DataFrame:
+    """Turn the map of ``extras`` into one column for each header that occurs in it.
+
+    A column is numeric if all its values are. Its name is the header in lower case, with an
+    underscore for punctuation, and with more of them at the end if that name is taken.
+    """
+    is_number = F.col("value").isNull() | strict_number(F.col("value")).isNotNull()
+    headers = readings.select(F.explode("extras")).groupBy("key").agg(F.every(is_number))
+    columns: dict[str, Column] = {}
+    for header, numeric in sorted(headers.collect()):
+        name = re.sub(r"\W+", "_", header.lower())
+        while name in (*readings.columns, *_DERIVED_COLUMNS, *columns):
+            name += "_"
+        text = F.col("extras")[header]
+        columns[name] = strict_number(text) if numeric else text
+    return readings.withColumns(columns).drop("extras")
 
 
 def problem_lines(parsed: DataFrame) -> DataFrame:
     """The lines that were ``rejected`` or loaded with damage, each with its first ``reason``."""
     rejected = (~F.col("loaded")).alias("rejected")
     problems = parsed.where(F.col("reason").isNotNull())
-    return problems.select(*_origin(parsed), "reason", rejected, "line")
+    return problems.select("file_id", "line_no", "reason", rejected, "line")
 
 
 def file_audit(parsed: DataFrame) -> DataFrame:
@@ -114,11 +164,8 @@ def _compute_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return frame.select("*", F.inline(F.array(row)))
 
 
-def _typed(column: str) -> Column:
+def _typed(column: str, dialect: Dialect) -> Column:
     text = F.col(f"{column}_text")
-    return TYPED_COLUMNS[column](text) if column in TYPED_COLUMNS else text
-
-
-def _origin(lines: DataFrame) -> list[str]:
-    """The columns that locate a line. Only archived lines are numbered."""
-    return [name for name in ("file_id", "line_no") if name in lines.columns]
+    if column == "reading_date":
+        return dialect.date(text)
+    return strict_number(text) if column in MEASURES else text

@@ -46,6 +46,12 @@ class Lookup:
         other.keys = [new_names.get(key, key) for key in self.keys]
         return other
 
+    def only(self, *columns: str) -> Lookup:
+        """The same rows with just the keys and these columns."""
+        other = copy.copy(self)
+        other.table = self.table.select(*self.keys, *columns)
+        return other
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if self._fits:

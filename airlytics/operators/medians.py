@@ -2,17 +2,26 @@
 
 Readings are first counted per group and value. That step combines rows before the shuffle and
 spreads a large group over its values. What one task then sees of a group is its distinct values,
-which the one-decimal scale of the measures bounds however many rows there are.
+which the one-decimal scale of stored measures bounds however many rows there are.
+
+Values without such a scale are counted by *band* instead, and the band that holds the median is
+divided again until the median stands alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlytics.functions.exact import FINE_DIGITS
+from airlytics.functions.exact import wide_midpoint
+from airlytics.functions.statistics import clamp
+from airlytics.operators.joins import Lookup
+
+# The first bands are a tenth wide up to this size, so a stored measure has a band to itself.
+_BANDED_UP_TO = 1e6
+_FINER_BANDS = 65_536
 
 
 def value_counts(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -45,8 +54,7 @@ def medians_from_counts(counts: DataFrame, keys: Sequence[str], value: str) -> D
         .agg(
             F.sum("copies").alias("row_count"),
             F.sum(missing).alias(f"missing_{value}"),
-            # The rounding only removes the binary noise of adding two decimals.
-            F.round(F.avg("middle"), FINE_DIGITS).alias(f"median_{value}"),
+            wide_midpoint(F.min("middle"), F.max("middle")).alias(f"median_{value}"),
         )
     )
 
@@ -57,3 +65,40 @@ def group_medians(
     """Row count, missing count and exact median per group. Rows with a null key are left out."""
     counts = value_counts(frame.dropna(subset=list(keys)), keys, value)
     return medians_from_counts(counts, keys, value)
+
+
+def banded_medians(frame: DataFrame, keys: Sequence[str], value: str) -> Lookup:
+    """The exact ``median`` of each group that has values, however many different ones."""
+    values = frame.dropna(subset=[*keys, value]).select(*keys, F.col(value).alias("value"))
+    number, low, high = F.col("value"), F.col("low"), F.col("high")
+    first_band = F.rint(10 * clamp(number, -_BANDED_UP_TO, _BANDED_UP_TO))
+    # Both ends get bands of their own, so that every pass narrows the search.
+    share = F.nanvl(F.try_divide(number - low, high - low), F.lit(0.0))
+    finer_band = (
+        F.when(number < low, -2)
+        .when(number == low, -1)
+        .when(number < high, F.floor(share * _FINER_BANDS))
+        .otherwise(_FINER_BANDS + 1 + (number > high).cast("int"))
+    )
+    medians = Lookup(_middle_bands(values, keys, first_band), keys)
+    while not (unsettled := medians.table.where(low < high)).isEmpty():
+        narrowed = _middle_bands(Lookup(unsettled, keys).join(values, "inner"), keys, finer_band)
+        medians = Lookup(medians.table.where(low >= high).union(narrowed), keys)
+    return medians.only("median")
+
+
+def _middle_bands(values: DataFrame, keys: Sequence[str], band: Column) -> DataFrame:
+    """Per group: its ``median``, unless ``low < high``, which are then the ends of the middle band.
+
+    Where the middle falls between two bands, those are the two values that face each other.
+    """
+    counts = values.groupBy(*keys, band.alias("band")).agg(
+        F.count("*").alias("copies"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    return (
+        mark_middle(counts, keys, "band")
+        .where(F.col("middle").isNotNull())
+        .groupBy(*keys)
+        .agg(F.max("low").alias("low"), F.min("high").alias("high"))
+        .withColumn("median", wide_midpoint(F.col("low"), F.col("high")))
+    )

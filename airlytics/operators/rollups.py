@@ -12,7 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlytics.functions.exact import DIGITS, exact_mean, round_half_even, rounded_mean, to_units
+from airlytics.functions.exact import (
+    average_units,
+    exact_mean,
+    round_half_even,
+    rounded_mean,
+    to_units,
+    wide_mean,
+)
 from airlytics.functions.labels import is_poor, season
 from airlytics.operators.medians import group_medians
 from airlytics.standards import DAY_KEY
@@ -59,7 +66,7 @@ def day_values(readings: DataFrame) -> DataFrame:
     return measured(readings).groupBy(*DAY_KEY).agg(exact_mean("aqi").alias("aqi"))
 
 
-def month_totals(readings: DataFrame, digits: int = DIGITS) -> DataFrame:
+def month_totals(readings: DataFrame) -> DataFrame:
     """Counts, sums and extremes per city and month, in a form that can be added up further."""
     return (
         keyed(readings)
@@ -67,34 +74,26 @@ def month_totals(readings: DataFrame, digits: int = DIGITS) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count("aqi").alias("aqi_count"),
-            F.sum(to_units("aqi", digits)).alias("aqi_units"),
+            F.sum(to_units("aqi")).alias("aqi_units"),
             F.max("aqi").alias("max_aqi"),
             F.min("aqi").alias("min_aqi"),
             F.count_if(is_poor()).alias("days_poor"),
             F.count("pm25").alias("pm25_count"),
-            F.sum(to_units("pm25", digits)).alias("pm25_units"),
+            F.sum(to_units("pm25")).alias("pm25_units"),
         )
     )
 
 
-def add_month_totals(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The month totals of two sets of readings taken together."""
-    extremes = {"max_aqi": F.max, "min_aqi": F.min}
-    figures = [name for name in first.columns if name not in MONTH_KEY]
-    merged = [extremes.get(name, F.sum)(name).alias(name) for name in figures]
-    return first.unionByName(second).groupBy(*MONTH_KEY).agg(*merged)
-
+def fill_month_totals(totals: DataFrame) -> DataFrame:
+    """Totals that carry their city's ``median_aqi``, as if each missing index had been that.
 
-def fill_month_totals(totals: DataFrame, medians: DataFrame, digits: int = DIGITS) -> DataFrame:
-    """The totals as if each missing index had been its city's ``median_aqi``.
-
-    Adds that median and the number of ``filled_rows``.
+    Adds the number of ``filled_rows``.
     """
     missing = F.col("row_count") - F.col("aqi_count")
     fill = F.when(missing > 0, F.col("median_aqi"))
     filled_rows = F.when(fill.isNotNull(), missing).otherwise(0)
-    filled_units = F.zeroifnull(missing * to_units("median_aqi", digits))
-    return totals.join(medians.select("city", "median_aqi"), "city", "left").withColumns(
+    filled_units = F.zeroifnull(missing * to_units("median_aqi"))
+    return totals.withColumns(
         {
             "filled_rows": filled_rows,
             "aqi_count": F.col("aqi_count") + filled_rows,
@@ -108,40 +107,46 @@ def fill_month_totals(totals: DataFrame, medians: DataFrame, digits: int = DIGIT
 
 def filled_month_totals(readings: DataFrame) -> DataFrame:
     """Month totals with the exact city medians in place of missing values."""
-    return fill_month_totals(month_totals(readings), group_medians(readings))
+    medians = group_medians(readings).select("city", "median_aqi")
+    return fill_month_totals(month_totals(readings).join(medians, "city", "left"))
 
 
-def with_monthly_means(totals: DataFrame, digits: int = DIGITS) -> DataFrame:
-    """Add ``avg_aqi`` and ``avg_pm25``. They and the extremes get two decimals, ties to even."""
-    figures = {
-        "avg_aqi": F.try_divide(F.col("aqi_units").cast("double"), "aqi_count"),
-        "avg_pm25": F.try_divide(F.col("pm25_units").cast("double"), "pm25_count"),
-        "max_aqi": to_units("max_aqi", digits),
-        "min_aqi": to_units("min_aqi", digits),
-    }
-    return totals.withColumns(
-        {name: round_half_even(units, 2, digits) for name, units in figures.items()}
-    )
+def with_monthly_means(totals: DataFrame) -> DataFrame:
+    """Add ``avg_aqi`` and ``avg_pm25``, with two decimals and ties to even."""
+    means = {name: F.try_divide(f"{name}_units", f"{name}_count") for name in ("aqi", "pm25")}
+    return totals.withColumns({f"avg_{name}": round_half_even(means[name], 2) for name in means})
 
 
 def rolling_mean(months: int = 3) -> Column:
     """The mean ``avg_aqi`` of a city's last ``months`` rows. Absent months are passed over."""
     trailing = Window.partitionBy("city").orderBy("year", "month").rowsBetween(1 - months, 0)
-    # A few whole numbers add up exactly in a double, so a plain average is safe.
-    return round_half_even(F.avg(to_units("avg_aqi")).over(trailing), 2)
+    return round_half_even(average_units("avg_aqi").over(trailing), 2)
 
 
-def monthly_statistics(
-    totals: DataFrame, digits: int = DIGITS, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The published monthly columns for the given month totals, and those named in ``keep``."""
+def monthly_statistics(means: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The published monthly columns for months that have their means, and those in ``keep``."""
     labels = {"season": season(F.col("month")), "rolling_3m": rolling_mean(3)}
-    return with_monthly_means(totals, digits).withColumns(labels).select(*MONTHLY_COLUMNS, *keep)
+    return means.withColumns(labels).select(*MONTHLY_COLUMNS, *keep)
 
 
 def monthly_rollup(readings: DataFrame) -> DataFrame:
-    """Statistics per city and month from readings that have not been filled yet."""
-    return monthly_statistics(filled_month_totals(readings))
+    """Statistics per city and month from stored readings that have not been filled yet."""
+    return monthly_statistics(with_monthly_means(filled_month_totals(readings)))
+
+
+def rollup_of_filled(daily: DataFrame) -> DataFrame:
+    """The same statistics from filled readings, whose measures may be any numbers at all."""
+    extremes = {"max_aqi": F.max("aqi"), "min_aqi": F.min("aqi")}
+    return monthly_statistics(
+        keyed(daily)
+        .groupBy("city", reading_year(), reading_month())
+        .agg(
+            wide_mean("aqi").alias("avg_aqi"),
+            wide_mean("pm25").alias("avg_pm25"),
+            F.count_if(is_poor()).alias("days_poor"),
+            *((F.bround(extreme, 2) + 0.0).alias(name) for name, extreme in extremes.items()),
+        )
+    )
 
 
 def annual_rollup(monthly: DataFrame, *more_aggregates: Column) -> DataFrame:

@@ -32,7 +32,8 @@ def approx_annual_rollup(readings: DataFrame) -> DataFrame:
     """The annual figures with an approximate city median, ``fill_aqi``, as the fill."""
     median = F.kll_sketch_get_quantile_double(_sketch("aqi"), F.lit(0.5)).alias("median_aqi")
     medians = readings.dropna(subset=["city", "aqi"]).groupBy("city").agg(median)
-    monthly = with_monthly_means(fill_month_totals(month_totals(readings), medians))
+    totals = month_totals(readings).join(medians.select("city", "median_aqi"), "city", "left")
+    monthly = with_monthly_means(fill_month_totals(totals))
     return annual_rollup(monthly, F.max("median_aqi").alias("fill_aqi")).select(
         "city", "year", "fill_aqi", "annual_avg_aqi", "total_poor_days"
     )

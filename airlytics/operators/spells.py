@@ -17,7 +17,9 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000
 
 
-def partial_spells(messages: DataFrame, key: str, gap: timedelta, *figures: Column) -> DataFrame:
+def partial_spells(
+    messages: DataFrame, key: list[str], gap: timedelta, *figures: Column
+) -> DataFrame:
     """Reduce messages to one spell per ``key`` and clock slot of length ``gap``.
 
     Messages in one slot always belong together. Reducing them before the shuffle leaves a key only
@@ -27,7 +29,7 @@ def partial_spells(messages: DataFrame, key: str, gap: timedelta, *figures: Colu
     return _spells(messages.withColumn("spell", slot), key, "observed_at", "observed_at", *figures)
 
 
-def merge_spells(spells: DataFrame, key: str, gap: timedelta, *figures: Column) -> DataFrame:
+def merge_spells(spells: DataFrame, key: list[str], gap: timedelta, *figures: Column) -> DataFrame:
     """Merge the spells of each ``key`` that overlap or lie at most ``gap`` apart."""
     in_time = Window.partitionBy(key).orderBy("first_at")
     reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -36,6 +38,6 @@ def merge_spells(spells: DataFrame, key: str, gap: timedelta, *figures: Column)
     return _spells(paused.withColumn("spell", number), key, "first_at", "last_at", *figures)
 
 
-def _spells(parts: DataFrame, key: str, start: str, end: str, *figures: Column) -> DataFrame:
+def _spells(parts: DataFrame, key: list[str], start: str, end: str, *figures: Column) -> DataFrame:
     extent = [F.min(start).alias("first_at"), F.max(end).alias("last_at")]
-    return parts.groupBy(key, "spell").agg(*extent, *figures).drop("spell")
+    return parts.groupBy(*key, "spell").agg(*extent, *figures).drop("spell")

@@ -57,7 +57,7 @@ PARSED_LINES = r"""
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries as typed readings, with columns bound by header name."""
-    return loaded_readings(parse_lines(archived_lines(spark, data_dir)))
+    return loaded_readings(parse_lines(archived_lines(spark, data_dir))).drop("extras")
 
 
 CSV_INGEST_SQL = f"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlytics.functions.exact import exact_sum
+from airlytics.functions.exact import exact_sum, wide_sum
 from airlytics.jobs.corrections import DailyTable
 from airlytics.plans import inputs
 from airlytics.plans import shared_sql as sql
@@ -44,7 +44,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("file_id").alias("file_count"),
             F.count("*").alias("row_count"),
             F.count_if(F.col("aqi").isNull()).alias("missing_aqi"),
-            exact_sum("aqi").alias("aqi_total"),
+            wide_sum("aqi").alias("aqi_total"),
             F.max("reading_date").alias("last_date"),
         )
     )

@@ -1,4 +1,4 @@
-"""CSV deliveries as lines: ``file_id``, ``line``, ``is_header`` and the layout of the file.
+"""CSV deliveries, from files or from the archive table, as parsed lines.
 
 Every delivery has a header of its own, so files are read as lines, which ``operators.deliveries``
 then types under the declared schema. A large file is split over many tasks like any text file.
@@ -8,72 +8,54 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from airlytics.operators.deliveries import with_layout
+from airlytics.functions.csv_fields import Dialect
+from airlytics.operators.deliveries import (
+    except_headers,
+    names_a_column,
+    parse_as_data,
+    with_layout,
+)
 from airlytics.operators.joins import Lookup
-from airlytics.operators.ranking import first_per_group
+from airlytics.sources.lines import read_lines, with_line_numbers
 from airlytics.sources.tables import folder_watcher, read_table
-from airlytics.standards import DELIVERY_COLUMNS
+from airlytics.storage.task_files import with_first_line
 
-_NAMES_A_COLUMN = "|".join(map(re.escape, DELIVERY_COLUMNS))
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries kept line by line in the ``city_day_csv`` table, with their ``line_no``."""
+    """The deliveries kept line by line in the ``city_day_csv`` table, for ``parse_lines``."""
     lines = read_table(spark, data_dir, "city_day_csv")
-    lines = lines.withColumn("is_header", F.col("line_no") == 1)
-    headers = lines.where("is_header").select("file_id", F.col("line").alias("header"))
-    return Lookup(with_layout(headers).drop("header"), ["file_id"]).join(lines)
+    headers = lines.where("line_no = 1").select("file_id", F.col("line").alias("header"))
+    return Lookup(with_layout(headers), ["file_id"]).join(lines)
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file, or of all files under a folder. ``file_id`` is the file's path."""
-    return bind_to_headers(_text(spark.read.option("recursiveFileLookup", True), path))
+def read_deliveries(
+    spark: SparkSession, paths: str | list[str], dialect: Dialect = Dialect()
+) -> DataFrame:
+    """The parsed lines of CSV files, or of all files under folders. ``file_id`` is a file's URI.
 
-
-def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the text that lands in ``folder``, for :func:`bind_to_headers` batch by batch."""
-    return _text(folder_watcher(spark), folder)
-
-
-def bind_to_headers(text: DataFrame) -> DataFrame:
-    """Find each file's first line and give its layout to the others, without sorting them.
-
-    A first line that names none of the known columns is no header.
+    Tasks first fetch just the header of each file. The text is then scanned once, and staged as
+    typed rows; only a line with a ``reason`` for complaint keeps its text. A first line that names
+    none of the known columns is no header, and so is rejected with the rest of its file.
     """
-    headers = Lookup(with_layout(_headers(text)), ["file_id"])
-    others = headers.join(text).where(~F.col("line").eqNullSafe(F.col("header")))
-    # Lines that equal the header come back from their count: the header itself, then its repeats.
-    copy = F.posexplode(F.array_repeat("header", "copies")).alias("copy_no", "line")
-    return (
-        others.unionByName(headers.table.select("*", copy), allowMissingColumns=True)
-        .withColumn("is_header", F.col("copy_no").eqNullSafe(0))
-        .drop("block_start", "header", "copies", "copy_no")
-    )
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    files = with_first_line(listing.select(F.col("_metadata.file_path").alias("file_id"), "path"))
+    layouts = with_layout(files.select("file_id", F.col("first_line").alias("header")))
+    parsed = parse_as_data(Lookup(layouts, ["file_id"]).join(read_lines(spark, paths)), dialect)
+    kept = {"line": F.nvl2("reason", "line", F.lit(None)), "has_header": names_a_column()}
+    numbered = with_line_numbers(parsed.withColumns(kept).drop(*layouts.columns[1:]))
+    return except_headers(numbered, F.col("has_header") & (F.col("line_no") == 1))
 
 
-def _text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return reader.load(path, "text", "line string").select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        "line",
-    )
+def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``path`` of each file that lands in ``folder``. No file is opened."""
+    return folder_watcher(spark).load(folder, "binaryFile", _LISTING).select("path")
 
 
-def _headers(text: DataFrame) -> DataFrame:
-    """Each file's ``header`` and the number of ``copies`` of that line in the file."""
-    candidates = text.select(
-        "file_id",
-        "block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        F.when(F.col("line").rlike(_NAMES_A_COLUMN), F.col("line")).alias("header"),
-    )
-    counted = candidates.groupBy("file_id", "header").agg(
-        F.min(F.when(F.col("block_start") == 0, F.col("read_order"))).alias("first_read"),
-        F.count("*").cast("int").alias("copies"),
-    )
-    first_lines = first_per_group(counted, ["file_id"], [F.asc_nulls_last("first_read")])
-    return first_lines.where(F.col("header").isNotNull()).select("file_id", "header", "copies")
+def arrived_paths(batch: DataFrame) -> list[str]:
+    """The files of one batch of :func:`watch_deliveries`, as patterns that match just them."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in batch.collect()]

@@ -7,39 +7,30 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlytics.session import fixed_partitions
 from airlytics.storage.files import Folder
 from airlytics.storage.scratch import scratch_folder
 
 DEFAULT_WAVES = 2
-# Shorter deliveries than this are never split.
-MIN_LINES_PER_FILE = 25_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
-def restore_deliveries(
-    lines: DataFrame, folder: str, waves: int = 1, lines_per_file: int | None = None
-) -> None:
-    """Write archived lines back as CSV files, dealt out by delivery over ``waves`` subfolders.
+def restore_deliveries(lines: DataFrame, folder: str, waves: int = 1) -> None:
+    """Write each archived delivery back as one CSV file, dealt out over ``waves`` subfolders.
 
-    A file is written by one task. A delivery of more than ``lines_per_file`` lines, by default half
-    a task's share of them all, therefore becomes several files that repeat its header.
+    A file reads back as exactly its lines, with an empty first one if the archive has none.
     """
-    if lines_per_file is None:
-        half_share = lines.count() // (2 * fixed_partitions(lines.sparkSession))
-        lines_per_file = max(half_share, MIN_LINES_PER_FILE)
-    piece = F.floor((F.col("line_no") - 1) / lines_per_file)
-    body = lines.where(F.col("line_no") != 1).select(
-        "file_id", piece.alias("piece"), "line_no", "line"
-    )
+    # Readers take a leading mark for the file's encoding, so one that is text needs another.
+    header = F.regexp_replace("line", f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
     headers = (
-        body.select("file_id", "piece")
+        lines.select("file_id")
         .distinct()
-        .join(lines.where(F.col("line_no") == 1), "file_id", "full")
-        .select("file_id", "piece", F.lit(None), F.coalesce("line", F.lit("")))
+        .join(lines.where(F.col("line_no") == 1), "file_id", "left")
+        .select("file_id", F.lit(None), F.coalesce(header, F.lit("")))
     )
+    body = lines.where(F.col("line_no") != 1).select("file_id", "line_no", "line")
     files = body.union(headers).select(
         F.pmod(F.xxhash64("file_id"), waves).alias("wave"),
-        F.concat_ws("-", "file_id", "piece").alias("delivery"),
+        F.col("file_id").alias("delivery"),
         "line_no",
         "line",
     )
@@ -49,7 +40,7 @@ def restore_deliveries(
 
 def with_archived_file_id(rows: DataFrame) -> DataFrame:
     """Turn the paths of restored files in ``file_id`` back into the ids of their deliveries."""
-    archived_id = F.regexp_extract("file_id", r"/delivery=(-?\d+)[^/]*/[^/]*$", 1)
+    archived_id = F.regexp_extract("file_id", r"/delivery=(-?\d+)/[^/]*$", 1)
     return rows.withColumn("file_id", archived_id.cast("long"))
 
 

@@ -7,14 +7,16 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from airlytics.functions.csv_fields import split_record
+from airlytics.functions.csv_fields import Dialect, split_record
 from airlytics.jobs.etl import extract
 from airlytics.operators.deliveries import loaded_readings, parse_lines, problem_lines
+from airlytics.plans.deliveries import csv_ingest, extract_profile
+from airlytics.plans.streams import stream_csv_ingest
 from airlytics.session import session_settings
 from airlytics.sources.deliveries import archived_lines, read_deliveries
 from airlytics.sources.replay import restore_deliveries, with_archived_file_id
 from airlytics.sources.tables import read_table
-from tests.support import AS_IF_LARGE, assert_same_rows, day, frame, rows
+from tests.support import AS_IF_LARGE, assert_same_rows, day, frame, rows, write_tables
 
 
 def strict_fields(line):
@@ -64,7 +66,7 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     ]
     assert_same_rows(rows(extract(spark, str(tmp_path))), expected)
     assert rows(extract(spark, str(tmp_path / "a.csv"))) == expected[:1]
-    problems = problem_lines(parse_lines(read_deliveries(spark, str(tmp_path))))
+    problems = problem_lines(read_deliveries(spark, str(tmp_path)))
     assert sorted(row.reason for row in problems.collect()) == ["bad_date", *["bad_header"] * 2]
 
 
@@ -74,12 +76,49 @@ def test_a_file_split_over_tasks_loses_only_its_first_line(spark, tmp_path):
     (tmp_path / "long.csv").write_text("\n".join(lines))
     with session_settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "4096"}):
         found = rows(extract(spark, str(tmp_path)).select("city", "aqi"))
+        damaged = problem_lines(read_deliveries(spark, str(tmp_path))).collect()
+    assert sorted(row.line_no for row in damaged) == list(range(101, 2000, 100))
     expected = [("Twin City", float(n)) for n in range(2000) if n % 100]
     assert_same_rows(found, expected + [("City", None)] * 19)
 
 
-def test_restored_files_load_like_the_archive_even_in_pieces(spark, odd_dir, tmp_path):
-    lines, folder = archived_lines(spark, odd_dir), str(tmp_path / "restored")
-    restore_deliveries(read_table(spark, odd_dir, "city_day_csv"), folder, lines_per_file=7)
-    restored = with_archived_file_id(loaded_readings(parse_lines(read_deliveries(spark, folder))))
-    assert_same_rows(rows(restored), rows(loaded_readings(parse_lines(lines)).drop("line_no")))
+def test_restored_files_are_whole_and_load_like_the_archive(spark, odd_dir, tmp_path):
+    lines, folder = archived_lines(spark, odd_dir), tmp_path / "restored"
+    restore_deliveries(read_table(spark, odd_dir, "city_day_csv"), str(folder))
+    assert len(list(folder.rglob("part-*"))) == lines.select("file_id").distinct().count()
+    restored = with_archived_file_id(loaded_readings(read_deliveries(spark, str(folder))))
+    archived = loaded_readings(parse_lines(lines))
+    assert_same_rows(rows(restored.drop("line_no")), rows(archived.drop("line_no")))
+
+
+def test_both_readers_take_a_mark_in_archived_text_for_a_letter(spark, tmp_path):
+    lines = [(1, 1, "\ufeffCity,Date,AQI,PM2.5"), (1, 2, "A,2023-01-01,1,2")]
+    folder = write_tables(tmp_path, {"city_day_csv": lines})
+    assert csv_ingest(spark, folder).count() == extract_profile(spark, folder).first()[0] == 0
+
+
+def test_streamed_totals_keep_every_digit(spark, tmp_path):
+    texts = ["City,Date,AQI,PM2.5", *["A,,10.004,"] * 3, "B,,1" + "0" * 20]
+    folder = write_tables(tmp_path, {"city_day_csv": [(1, *line) for line in enumerate(texts, 1)]})
+    totals = stream_csv_ingest(spark, folder).select("city", "aqi_total")
+    assert_same_rows(rows(totals), [("A", 30.012), ("B", 1e20)])
+
+
+def test_further_columns_are_kept_and_typed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("SO2,City,Date,AQI,PM2.5,Year,SO2\n1.5,A,,,,last,9\nNA,B\n")
+    (tmp_path / "b.csv").write_text("City,Date,AQI,PM2.5,Wind Speed,SO2\nC,,,,3,4\n")
+    found = extract(spark, str(tmp_path))
+    assert found.dtypes[7:] == [("so2", "double"), ("wind_speed", "double"), ("year_", "string")]
+    expected = [("A", 1.5, None, "last"), ("B", None, None, None), ("C", 4.0, 3.0, None)]
+    assert_same_rows(rows(found.select("city", *found.columns[7:])), expected)
+
+
+def test_other_dates_and_markers_need_a_dialect(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("City,Date,AQI,PM2.5\nA,2023/01/05,N/A,1\nB,2023/1/45 x,1,1\n")
+
+    def read(*dialect):
+        parsed = read_deliveries(spark, str(tmp_path), *dialect).where("loaded").sort("line_no")
+        return rows(parsed.select("reading_date", "reason"))
+
+    assert read() == [(None, "bad_date")] * 2
+    assert read(Dialect(("N/A",), ("yyyy/MM/dd",))) == [(day(4), None), (None, "bad_date")]

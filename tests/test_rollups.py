@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import random
+import statistics
 from datetime import date
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from airlytics.functions import exact
 from airlytics.operators import rollups
 from airlytics.operators.cleaning import clean_daily, fill_with_group_median, with_calendar
+from airlytics.operators.medians import banded_medians
 from airlytics.operators.quality import profile
 from airlytics.plans import inputs
 from tests.support import assert_same_rows, day, frame, readings, rows
@@ -112,5 +116,38 @@ def test_rounding_agrees_with_decimal_arithmetic(spark):
 
 def test_filling_totals_equals_filling_rows_under_any_partitioning(spark, medium_dir):
     given = inputs.readings(spark, medium_dir)
-    row_by_row = rollups.monthly_statistics(rollups.month_totals(clean_daily(given.coalesce(1))))
+    row_by_row = rollups.rollup_of_filled(clean_daily(given.coalesce(1)))
     assert set(rows(rollups.monthly_rollup(given.repartition(7)))) == set(rows(row_by_row))
+
+
+def test_wide_sums_and_means_agree_with_fractions(spark):
+    draw = random.Random(2)
+    nudges = ["", "", "0001", "00000000001"]
+
+    def number():
+        return f"{draw.randint(-30, 30)}.{draw.randrange(0, 1000, 5):03}{draw.choice(nudges)}"
+
+    groups = [[number() for _ in range(draw.choice([1, 2, 4, 5]))] for _ in range(2000)]
+    groups += [["20.09", "1e-30"], ["20.11", "-1e-30"], ["1e-9"], ["999999999999.995"]]
+    table = [(key, float(text)) for key, texts in enumerate(groups) for text in texts]
+    given = frame(spark, "key long, x double", table).repartition(5)
+    figures = given.groupBy("key").agg(exact.wide_sum("x"), exact.wide_mean("x"))
+    for key, total, mean in rows(figures):
+        values = list(map(Fraction, groups[key]))
+        assert mean == float(round(statistics.mean(values), 2)), groups[key]
+        assert math.isclose(total, sum(values), rel_tol=1e-15)
+
+
+def test_a_median_among_countless_close_or_huge_values_is_exact(spark):
+    draw = random.Random(3)
+    groups = {
+        "close": [round(50 + draw.random() / 10 ** draw.randint(1, 9), 12) for _ in range(4000)],
+        "huge": [10.0 ** draw.randint(7, 20) for _ in range(99)],
+        "apart": [1.01, 1.02, 500.01, 500.02],
+    }
+    given = readings(spark, [(city, None, value) for city in groups for value in groups[city]])
+    expected = {
+        city: float(statistics.median(Fraction(repr(value)) for value in values))
+        for city, values in groups.items()
+    }
+    assert dict(rows(banded_medians(given, ["city"], "aqi").table)) == expected
