@@ -46,9 +46,9 @@ class MergeTable:
         """The current rows, of all partitions or of the given ones."""
         return self._read(self._state()[1], partitions)
 
-    def is_empty(self) -> bool:
-        """Whether the table has no rows."""
-        return not self._state()[1]["locations"]
+    def partitions(self) -> list[int]:
+        """The partitions that have rows."""
+        return list(map(int, self._state()[1]["locations"]))
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -72,7 +72,6 @@ class MergeTable:
         merged twice. Returns the partitions concerned.
         """
         version, state = self._state()
-        # Even a repeated batch is read to its end, because that commits the stream's own state.
         incoming, found = materialize_and_measure(
             incoming, partitions=F.collect_set(F.expr(state["partition"]))
         )
@@ -122,18 +121,29 @@ def _locations(state: dict[str, Any], partitions: Collection[int] | None) -> dic
 
 
 class AppendTable:
-    """A table with a subfolder per stream batch, so that a repeated batch replaces itself."""
+    """A table with a subfolder per stream batch. Readers see a batch only once it is finished."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
+        self._log = CommitLog(spark, folder)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        rows.write.parquet(f"{self._folder}/batch={batch_id}", mode="overwrite")
+        """Store the rows of one batch, unless that batch has been stored before."""
+        version, finished = self._finished()
+        if batch_id > finished:
+            rows.write.parquet(f"{self._folder}/batch={batch_id}", mode="overwrite")
+            self._log.commit(version + 1, {"locations": {}, "batch_id": batch_id})
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
-        folders = [self._folder] if Folder(self._spark, self._folder).exists() else []
+        """The rows of all finished batches."""
+        _, finished = self._finished()
+        names = Folder(self._spark, self._folder).subfolders()
+        folders = [f"{self._folder}/{n}" for n in names if int(n.partition("=")[2]) <= finished]
         return read_parquet_folders(self._spark, folders, self._schema)
+
+    def _finished(self) -> tuple[int, int]:
+        """The version of the log, and the last batch that it records."""
+        version, record = self._log.latest()
+        return version, record["batch_id"] if record else -1

@@ -11,55 +11,44 @@ from airlytics.functions.labels import is_poor
 from airlytics.operators.joins import Lookup
 from airlytics.operators.medians import group_medians
 from airlytics.operators.spells import merge_spells, partial_spells
-from airlytics.storage.scratch import materialize
-from airlytics.storage.stored_tables import DEFAULT_BUCKETS, AppendTable, MergeTable, hash_buckets
-from airlytics.streaming.feed import FeedJob, located
-
-_ALERT_COLUMNS = ("message_id", "monitor_id", "city", "observed_at", "aqi")
+from airlytics.storage.stored_tables import AppendTable, MergeTable
+from airlytics.streaming.feed import FeedJob, located, utc_day
 
 
 class PoorSessions(FeedJob):
     """Keeps each city's alert periods: poor readings at most ``quiet_time`` apart.
 
     Spark's session windows report a session only once a watermark has closed it. These periods
-    show while they are open, and a message can join two of them however late it is.
+    show while they are open, and a message can join two of them however late it is. They are stored
+    cut at midnight and joined when read, so a batch rewrites only the days of its own messages.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        max_lateness: str | None = None,
-        quiet_time: timedelta = timedelta(hours=3),
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, folder: str, quiet_time: timedelta = timedelta(hours=3)
     ) -> None:
-        super().__init__(spark, folder, max_lateness)
+        super().__init__(spark, folder)
         schema = (
-            "city string, first_at timestamp, last_at timestamp, message_count bigint, "
-            "peak_aqi double"
+            "city string, day bigint, first_at timestamp, last_at timestamp, "
+            "message_count bigint, peak_aqi double"
         )
-        self._table = MergeTable(spark, f"{folder}/alerts", schema, hash_buckets("city", buckets))
+        self._table = MergeTable(spark, f"{folder}/alerts", schema, "day")
         self._quiet_time = quiet_time
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.once_each(located(stream).where(is_poor()).select(*_ALERT_COLUMNS))
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return merge_spells(
-                stored.unionByName(incoming),
-                "city",
-                self._quiet_time,
-                F.sum("message_count").alias("message_count"),
-                F.max("peak_aqi").alias("peak_aqi"),
-            )
-
-        figures = [F.count("*").alias("message_count"), F.max("aqi").alias("peak_aqi")]
-        spells = partial_spells(batch, "city", self._quiet_time, *figures)
-        self._table.merge(spells, combine, batch_id)
+        return located(stream).where(is_poor()).select("message_id", "city", "observed_at", "aqi")
+
+    def add(self, messages: DataFrame, batch_id: int) -> None:
+        key, dated = ["city", "day"], messages.withColumn("day", F.expr(utc_day("observed_at")))
+        figures = F.count("*").alias("message_count"), F.max("aqi").alias("peak_aqi")
+        spells = partial_spells(dated, key, self._quiet_time, *figures)
+        self._table.merge(spells, lambda old, new: self._joined(old.union(new), key), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._joined(self._table.read(), ["city"])
+
+    def _joined(self, spells: DataFrame, key: list[str]) -> DataFrame:
+        figures = F.sum("message_count").alias("message_count"), F.max("peak_aqi").alias("peak_aqi")
+        return merge_spells(spells, key, self._quiet_time, *figures)
 
 
 class SpikeAlerts(FeedJob):
@@ -69,14 +58,9 @@ class SpikeAlerts(FeedJob):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        history: DataFrame,
-        max_lateness: str | None = None,
-        factor: float = 2.0,
+        self, spark: SparkSession, folder: str, history: DataFrame, factor: float = 2.0
     ) -> None:
-        super().__init__(spark, folder, max_lateness)
+        super().__init__(spark, folder)
         schema = (
             "message_id bigint, monitor_id bigint, city string, observed_at timestamp, "
             "aqi double, median_aqi double"
@@ -86,12 +70,12 @@ class SpikeAlerts(FeedJob):
         self._factor = factor
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self.once_each(located(stream).where(is_poor()).select(*_ALERT_COLUMNS))
+        columns = "message_id", "monitor_id", "city", "observed_at", "aqi"
+        return located(stream).where(is_poor()).select(*columns)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def add(self, messages: DataFrame, batch_id: int) -> None:
         median = F.col("median_aqi")
-        # The lookup may read its input more than once, which a stateful batch must not be.
-        compared = self._medians.join(materialize(batch))
+        compared = self._medians.join(messages)
         alerts = compared.where(median.isNull() | (F.col("aqi") > self._factor * median))
         self._table.append(alerts, batch_id)
 

@@ -10,16 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airlytics.session import fixed_partitions, session_settings
 
-# Unless the session says otherwise, state is kept on disk rather than on the heap, only its changes
-# are checkpointed, and its rows are not counted, which would cost a read for every write.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # Starting a stream changes session settings for a moment, so streams start one at a time.
 _STARTING = threading.Lock()
 
@@ -30,16 +20,17 @@ class StreamJob(ABC):
     The checkpoint lies in the same folder, so a job made again for that folder resumes where the
     last one stopped. Spark may hand the last batch over a second time after a failure; every job
     stores its batches in such a way that this changes nothing.
-    """
 
-    output_mode = "append"
+    Executors keep no state. All that a job remembers is in its tables, which are partitioned so
+    that a batch costs what it changes, however long the history is.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs as a streaming query, with Spark's state."""
+        """The rows and columns that the job needs. These choices reach the scan."""
         return stream
 
     @abstractmethod
@@ -55,13 +46,13 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/_checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/_checkpoint")
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
         session = stream.sparkSession
-        with _STARTING, session_settings(session, _stream_settings(session)):
+        settings = {"spark.sql.shuffle.partitions": str(fixed_partitions(session))}
+        with _STARTING, session_settings(session, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -71,9 +62,3 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings that a stream copies from its session when it starts."""
-    state = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
-    return {**state, "spark.sql.shuffle.partitions": str(fixed_partitions(spark))}

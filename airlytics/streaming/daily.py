@@ -5,38 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlytics.jobs.corrections import MONTHLY_SCHEMA, DailyTable
+from airlytics.functions.csv_fields import Dialect
+from airlytics.jobs.corrections import DailyTable
 from airlytics.jobs.parallel import run_together
-from airlytics.operators.deliveries import loaded_readings, parse_lines
+from airlytics.operators.deliveries import loaded_readings
 from airlytics.operators.medians import medians_from_counts, value_counts
 from airlytics.operators.rollups import (
-    add_month_totals,
+    MONTH_KEY,
     fill_month_totals,
     month_totals,
     monthly_statistics,
+    with_monthly_means,
 )
-from airlytics.sources.deliveries import bind_to_headers
+from airlytics.sources.deliveries import arrived_paths, read_deliveries
 from airlytics.sources.tables import SCHEMAS
+from airlytics.storage.scratch import materialize
 from airlytics.storage.stored_tables import DEFAULT_BUCKETS, AppendTable, MergeTable, hash_buckets
 from airlytics.streaming.base import StreamJob
 
-_COUNTS_SCHEMA = "city string, aqi double, copies bigint"
-_TOTALS_SCHEMA = (
-    "city string, year int, month int, row_count bigint, aqi_count bigint, aqi_units bigint, "
-    "max_aqi double, min_aqi double, days_poor bigint, pm25_count bigint, pm25_units bigint"
+_TOTALS = (
+    "row_count bigint, aqi_count bigint, aqi_units bigint, max_aqi double, min_aqi double, "
+    "days_poor bigint, pm25_count bigint, pm25_units bigint"
 )
+_FIGURES = ("avg_aqi", "max_aqi", "min_aqi", "days_poor", "avg_pm25")
 
 
 class CsvIngest(StreamJob):
-    """Appends the typed rows of each delivery once. Feed it ``deliveries.watch_deliveries``."""
+    """Appends the typed rows of each delivery once. Feed it ``deliveries.watch_deliveries``.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Columns beyond the known ones are kept in the map ``extras``, as later files may bring others.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = Dialect()) -> None:
         super().__init__(spark, folder)
-        schema = f"file_id string, {SCHEMAS['city_day']}, remarks string"
+        schema = (
+            f"file_id string, line_no bigint, {SCHEMAS['city_day']}, remarks string, "
+            "extras map<string, string>"
+        )
         self._table = AppendTable(spark, f"{folder}/readings", schema)
+        self._dialect = dialect
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append(loaded_readings(parse_lines(bind_to_headers(batch))), batch_id)
+        if paths := arrived_paths(batch):
+            parsed = read_deliveries(self.spark, paths, self._dialect)
+            self._table.append(loaded_readings(parsed), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -68,37 +80,98 @@ class ChangeStream(StreamJob):
 class MonthlyRollup(StreamJob):
     """Keeps the monthly table equal to a batch run over all readings so far.
 
-    Any new reading can move the median that fills older months. The job therefore stores what is
-    needed to restate them without the daily rows: each city's value counts and its unfilled month
-    totals. Both only ever add up.
+    Any new reading can move the median that fills older months. So each stored month keeps its
+    unfilled totals too, and each city its median and the list of its months with missing values. A
+    batch rewrites only the months that get new rows, or that a moved median fills.
+
+    The medians come from counts of each city's values. A batch appends its own counts, and these
+    are added up once in ``compact_every`` batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        buckets: int = DEFAULT_BUCKETS,
+        compact_every: int = 50,
+    ) -> None:
         super().__init__(spark, folder)
-
-        def table(name: str, schema: str) -> MergeTable:
-            return MergeTable(spark, f"{folder}/{name}", schema, hash_buckets("city", buckets))
-
-        self._counts = table("value_counts", _COUNTS_SCHEMA)
-        self._totals = table("month_totals", _TOTALS_SCHEMA)
-        self._monthly = table("monthly", f"{MONTHLY_SCHEMA}, row_count bigint")
+        counts = "city string, aqi double, copies bigint, batch bigint"
+        cities = "city string, median_aqi double, gaps array<struct<year: int, month: int>>"
+        months = (
+            "city string, year int, month int, avg_aqi double, max_aqi double, min_aqi double, "
+            f"days_poor bigint, avg_pm25 double, median_aqi double, unfilled struct<{_TOTALS}>"
+        )
+        self._counts = MergeTable(spark, f"{folder}/value_counts", counts, "batch", rebalance=False)
+        self._cities = MergeTable(spark, f"{folder}/cities", cities, hash_buckets("city", buckets))
+        self._monthly = MergeTable(spark, f"{folder}/monthly", months, "year * 100 + month")
+        self._compact_every = compact_every
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("city").isNotNull()).select("city", "reading_date", "aqi", "pm25")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        buckets, _ = run_together(
+        totals, _ = run_together(
             self.spark,
-            lambda: self._counts.merge(value_counts(batch, ["city"], "aqi"), _add_counts, batch_id),
-            lambda: self._totals.merge(month_totals(batch), add_month_totals, batch_id),
+            lambda: materialize(month_totals(batch)),
+            lambda: self._count(batch, batch_id),
         )
-        medians = medians_from_counts(self._counts.read(buckets), ["city"], "aqi")
-        filled = fill_month_totals(self._totals.read(buckets), medians)
-        self._monthly.replace(monthly_statistics(filled, keep=["row_count"]), buckets)
+        cities = materialize(self._changed_cities(totals, batch_id))
+        refills = cities.where("moved").select("city", F.inline("gaps"))
+        months = totals.unionByName(refills, allowMissingColumns=True)
+        medians = cities.select("city", F.col("median_aqi").alias("new_median"))
+        self._monthly.merge(months.join(medians, "city"), _restated, batch_id)
+        # This comes last, so that after a failure the same medians are found to have moved.
+        self._cities.upsert(cities.drop("moved"), ["city"], batch_id)
 
     def read(self) -> DataFrame:
-        return self._monthly.read()
+        return monthly_statistics(self._monthly.read(), keep=["unfilled.row_count"])
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = [number for number in self._counts.partitions() if number < batch_id]
+        if len(earlier) >= self._compact_every:
+            compacted = _added_up(self._counts.read(earlier))
+            self._counts.replace(compacted.withColumn("batch", F.lit(-1).cast("long")), earlier)
+        counts = value_counts(batch, ["city"], "aqi")
+        numbered = counts.withColumn("batch", F.lit(batch_id).cast("long"))
+        self._counts.replace(numbered, [batch_id])
+
+    def _changed_cities(self, totals: DataFrame, batch_id: int) -> DataFrame:
+        """For the cities of a batch: the median, whether it ``moved``, and the months it fills."""
+        counts = self._counts.read().join(self._counts.read([batch_id]), "city", "left_semi")
+        medians = medians_from_counts(counts, ["city"], "aqi")
+        new_gaps = (
+            totals.where(F.col("aqi_count") < F.col("row_count"))
+            .groupBy("city")
+            .agg(F.collect_list(F.struct("year", "month")).alias("new_gaps"))
+        )
+        stored = self._cities.read().withColumnRenamed("median_aqi", "old_median")
+        gaps = F.array_union(*(F.coalesce(name, F.array()) for name in ("gaps", "new_gaps")))
+        moved = ~F.col("median_aqi").eqNullSafe(F.col("old_median"))
+        return (
+            medians.join(stored, "city", "left")
+            .join(new_gaps, "city", "left")
+            .select("city", "median_aqi", gaps.alias("gaps"), moved.alias("moved"))
+        )
 
 
-def _add_counts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return stored.unionByName(incoming).groupBy("city", "aqi").agg(F.sum("copies").alias("copies"))
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("city", "aqi").agg(F.sum("copies").alias("copies"))
+
+
+def _restated(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored months with incoming totals added, filled by their ``new_median`` where one comes."""
+    totals = stored.select("unfilled.*").columns
+    extremes = {"max_aqi": F.max, "min_aqi": F.min}
+    merged = (
+        stored.select(*MONTH_KEY, "median_aqi", "unfilled.*")
+        .unionByName(incoming, allowMissingColumns=True)
+        .groupBy(*MONTH_KEY)
+        .agg(
+            *(extremes.get(name, F.sum)(name).alias(name) for name in totals),
+            F.coalesce(F.max("new_median"), F.max("median_aqi")).alias("median_aqi"),
+        )
+        .withColumn("unfilled", F.struct(*totals))
+    )
+    filled = with_monthly_means(fill_month_totals(merged))
+    return filled.select(*MONTH_KEY, *_FIGURES, "median_aqi", "unfilled")

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from abc import abstractmethod
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlytics.functions.exact import exact_mean
+from airlytics.functions.exact import mean_of_units, to_units
 from airlytics.functions.labels import aqi_category, is_poor
-from airlytics.functions.tasks import runs_in_tasks
 from airlytics.jobs.parallel import run_together
 from airlytics.operators.spells import seconds_between
 from airlytics.sources.tables import SCHEMAS
 from airlytics.standards import DAY_KEY, MEASURES
-from airlytics.storage.scratch import materialize
+from airlytics.storage.files import Folder
+from airlytics.storage.formats import read_parquet_folders
+from airlytics.storage.scratch import materialize, materialize_and_measure
 from airlytics.storage.stored_tables import AppendTable, MergeTable
 from airlytics.streaming.base import StreamJob
 
 SECONDS_PER_DAY = 86_400
 
 
+def utc_day(timestamp: str) -> str:
+    """A SQL expression for the number of a timestamp's UTC date, in any session time zone."""
+    return f"floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})"
+
+
 def located(messages: DataFrame) -> DataFrame:
     """The messages that say where and when they were observed."""
     return messages.where(F.col("city").isNotNull() & F.col("observed_at").isNotNull())
@@ -33,45 +37,46 @@ def rated(messages: DataFrame) -> DataFrame:
     return located(messages).where(F.col("aqi").isNotNull())
 
 
-@runs_in_tasks
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out redeliveries before the shuffle.
-
-    Streaming deduplication has no partial step, so a flood of one message would all meet one task.
-    """
-    for batch in batches:
-        yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
-
-
 class FeedJob(StreamJob):
-    """A job that counts each message once, however often it is delivered.
+    """A job that counts each message once, however often and however late it is delivered.
 
-    By default no message is too late, so the state remembers every id. With ``max_lateness``, such
-    as ``"7 days"``, messages observed that long before the newest are dropped and forgotten.
+    A redelivery is an exact copy, so it was observed on the same day. The ids seen so far are
+    therefore filed by that day, and a batch is compared only with the days that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
-        super().__init__(spark, folder)
-        self._max_lateness = max_lateness
+    @abstractmethod
+    def add(self, messages: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with the messages of a batch that no earlier batch had."""
 
-    def once_each(self, messages: DataFrame) -> DataFrame:
-        """The stream without redeliveries, which are exact copies."""
-        messages = messages.mapInArrow(_drop_nearby_copies, messages.schema)
-        if self._max_lateness:
-            messages = messages.withWatermark("observed_at", self._max_lateness)
-        return messages.dropDuplicates(["message_id", "observed_at"])
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        folder, day = f"{self.folder}/seen", F.zeroifnull(F.expr(utc_day("observed_at")))
+        messages, touched = materialize_and_measure(batch.distinct(), days=F.collect_set(day))
+        known = list(filter(Folder(self.spark, folder).has, map("day={}".format, touched["days"])))
+        if known:
+            folders = [f"{folder}/{name}" for name in known]
+            seen = read_parquet_folders(self.spark, folders, "message_id bigint, batch_id bigint")
+            # Whatever a failed attempt at this very batch has noted does not count.
+            earlier = seen.where(F.col("batch_id") < batch_id)
+            messages = materialize(messages.join(earlier, "message_id", "left_anti"))
+        noted = messages.select("message_id", day.alias("day")).hint("rebalance", "day")
+        writer = noted.withColumn("batch_id", F.lit(batch_id).cast("long")).write
+        run_together(
+            self.spark,
+            lambda: writer.parquet(folder, mode="append", partitionBy="day"),
+            lambda: self.add(messages, batch_id),
+        )
 
 
 class FeedLanding(FeedJob):
     """Lands usable messages, marking those over a day ``late``, and sets the others aside."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
-        super().__init__(spark, folder, max_lateness)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         schema = f"{SCHEMAS['live_readings']}, delay_seconds double, outcome string"
         self.landed = AppendTable(spark, f"{folder}/landed", schema)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", schema)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def add(self, messages: DataFrame, batch_id: int) -> None:
         delay = seconds_between("observed_at", "received_at")
         outcome = (
             F.when(F.col("city").isNull() | delay.isNull(), "incomplete")
@@ -79,15 +84,12 @@ class FeedLanding(FeedJob):
             .when(delay > SECONDS_PER_DAY, "late")
             .otherwise("on_time")
         )
-        return self.once_each(stream).withColumns({"delay_seconds": delay, "outcome": outcome})
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        messages = materialize(batch)
+        judged = messages.withColumns({"delay_seconds": delay, "outcome": outcome})
         usable = F.col("outcome").isin("on_time", "late")
         run_together(
             self.spark,
-            lambda: self.landed.append(messages.where(usable), batch_id),
-            lambda: self.quarantine.append(messages.where(~usable), batch_id),
+            lambda: self.landed.append(judged.where(usable), batch_id),
+            lambda: self.quarantine.append(judged.where(~usable), batch_id),
         )
 
     def read(self) -> DataFrame:
@@ -95,64 +97,71 @@ class FeedLanding(FeedJob):
 
 
 class DailyReadings(FeedJob):
-    """Keeps the mean measures and the category of each city and UTC day."""
+    """Keeps the mean measures and the category of each city and UTC day, as sums and counts."""
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
-        super().__init__(spark, folder, max_lateness)
-        schema = f"{SCHEMAS['city_day']}, message_count bigint, aqi_category string"
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        totals = ", ".join(f"{name}_units bigint, {name}_count bigint" for name in MEASURES)
+        schema = f"city string, reading_date date, message_count bigint, {totals}"
         self._table = MergeTable(spark, f"{folder}/days", schema, "unix_date(reading_date)")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Windows are aligned to the epoch, so this is the UTC date in any session time zone.
-        date = F.date_from_unix_date((F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int"))
-        means = [exact_mean(measure).alias(measure) for measure in MEASURES]
-        return (
-            self.once_each(located(stream).drop("monitor_id", "received_at"))
-            .groupBy("city", F.window("observed_at", "1 day"))
-            .agg(F.count("*").alias("message_count"), *means)
-            .withColumns({"reading_date": date, "aqi_category": aqi_category()})
-            .drop("window")
-        )
+        return located(stream).drop("monitor_id", "received_at")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, DAY_KEY, batch_id)
+    def add(self, messages: DataFrame, batch_id: int) -> None:
+        date = F.date_from_unix_date(F.expr(utc_day("observed_at")).cast("int"))
+        days = messages.groupBy("city", date.alias("reading_date")).agg(*_totals(*MEASURES))
+        self._table.merge(days, lambda old, new: _added_up(old, new, *DAY_KEY), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*DAY_KEY, "message_count", *MEASURES, "aqi_category")
+        means = self._table.read().select(*DAY_KEY, "message_count", *map(_mean, MEASURES))
+        return means.withColumn("aqi_category", aqi_category())
 
 
 class SlidingMean(FeedJob):
     """Keeps each city's figures over 24-hour windows that start every six hours."""
 
-    output_mode = "update"
+    _KEY = ("city", "window_start", "window_end")
 
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
-        super().__init__(spark, folder, max_lateness)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
         schema = (
             "city string, window_start timestamp, window_end timestamp, message_count bigint, "
-            "avg_aqi double, max_aqi double, poor_messages bigint"
+            "aqi_units bigint, aqi_count bigint, max_aqi double, poor_messages bigint"
         )
-        by_day = f"unix_seconds(window_start) div {SECONDS_PER_DAY}"
-        self._table = MergeTable(spark, f"{folder}/windows", schema, by_day)
+        self._table = MergeTable(spark, f"{folder}/windows", schema, utc_day("window_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            self.once_each(rated(stream).select("message_id", "city", "observed_at", "aqi"))
-            .groupBy("city", F.window("observed_at", "24 hours", "6 hours"))
-            .agg(
-                F.count("*").alias("message_count"),
-                exact_mean("aqi").alias("avg_aqi"),
-                F.max("aqi").alias("max_aqi"),
-                F.count_if(is_poor()).alias("poor_messages"),
-            )
+        return rated(stream).select("message_id", "city", "observed_at", "aqi")
+
+    def add(self, messages: DataFrame, batch_id: int) -> None:
+        figures = F.max("aqi").alias("max_aqi"), F.count_if(is_poor()).alias("poor_messages")
+        windows = (
+            messages.groupBy("city", F.window("observed_at", "24 hours", "6 hours"))
+            .agg(*_totals("aqi"), *figures)
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .drop("window")
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, ["city", "window_start"], batch_id)
+        self._table.merge(windows, lambda old, new: _added_up(old, new, *self._KEY), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        figures = "message_count", _mean("aqi").alias("avg_aqi"), "max_aqi", "poor_messages"
+        return self._table.read().select(*self._KEY, *figures)
+
+
+def _totals(*measures: str) -> list[Column]:
+    """Aggregates: the number of messages, and the exact sum and the count of each measure."""
+    sums = [F.sum(to_units(name)).alias(f"{name}_units") for name in measures]
+    counts = [F.count(name).alias(f"{name}_count") for name in measures]
+    return [F.count("*").alias("message_count"), *sums, *counts]
+
+
+def _mean(measure: str) -> Column:
+    return mean_of_units(F.col(f"{measure}_units"), F.col(f"{measure}_count")).alias(measure)
+
+
+def _added_up(stored: DataFrame, incoming: DataFrame, *key: str) -> DataFrame:
+    """The totals of two sets of messages taken together."""
+    figures = [name for name in stored.columns if name not in key]
+    merged = [(F.max if name == "max_aqi" else F.sum)(name).alias(name) for name in figures]
+    return stored.unionByName(incoming).groupBy(*key).agg(*merged)

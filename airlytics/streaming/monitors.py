@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from airlytics.functions.labels import aqi_category
 from airlytics.operators.ranking import latest_per_key
 from airlytics.operators.spells import merge_spells, partial_spells, seconds_between
+from airlytics.storage.scratch import materialize_and_measure
 from airlytics.storage.stored_tables import DEFAULT_BUCKETS, MergeTable, hash_buckets
 from airlytics.streaming.base import StreamJob
-from airlytics.streaming.feed import rated
+from airlytics.streaming.feed import rated, utc_day
 
 
 class LatestStatus(StreamJob):
@@ -49,40 +50,60 @@ class LatestStatus(StreamJob):
 class MonitorOutages(StreamJob):
     """Keeps the periods of more than ``max_silence`` in which a monitor observed nothing.
 
-    Each stored row is a spell of activity with the outage that follows it. A late message is merged
-    into the spells, and so shortens, splits or withdraws the outage that it falls into.
+    An outage is filed under the day on which it ended. The silences before a monitor's first
+    observation and after its last are stored too, with a null end, in one partition of their own.
+    A message shortens, splits or withdraws the silence that it falls into. So a batch reads the
+    days from its earliest message on, and rewrites only those in which an outage has changed.
     """
 
+    _OPEN_ENDED = 10**9
+
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        max_silence: timedelta = timedelta(hours=3),
-        buckets: int = DEFAULT_BUCKETS,
+        self, spark: SparkSession, folder: str, max_silence: timedelta = timedelta(hours=3)
     ) -> None:
         super().__init__(spark, folder)
-        schema = "monitor_id bigint, first_at timestamp, last_at timestamp, back_at timestamp"
-        partition = hash_buckets("monitor_id", buckets)
-        self._table = MergeTable(spark, f"{folder}/outages", schema, partition)
+        schema = "monitor_id bigint, last_seen_at timestamp, back_at timestamp"
+        self._day = f"coalesce(nvl2(last_seen_at, {utc_day('back_at')}, null), {self._OPEN_ENDED})"
+        self._table = MergeTable(spark, f"{folder}/outages", schema, self._day)
         self._max_silence = max_silence
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("monitor_id", "observed_at").where(F.col("observed_at").isNotNull())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            spells = stored.drop("back_at").unionByName(incoming)
-            in_time = Window.partitionBy("monitor_id").orderBy("first_at")
-            merged = merge_spells(spells, "monitor_id", self._max_silence)
-            return merged.withColumn("back_at", F.lead("first_at").over(in_time))
-
-        self._table.merge(partial_spells(batch, "monitor_id", self._max_silence), combine, batch_id)
+        spells, found = materialize_and_measure(
+            partial_spells(batch, ["monitor_id"], self._max_silence),
+            first_day=F.min(F.expr(utc_day("first_at"))),
+        )
+        if found["first_day"] is None:
+            return
+        before = self._table.read([d for d in self._table.partitions() if d >= found["first_day"]])
+        after = self._interrupted(before, spells)
+        compared, changed = materialize_and_measure(
+            before.withColumn("stands", F.lit(False))
+            .union(after.withColumn("stands", F.lit(True)))
+            .groupBy(*before.columns)
+            .agg(F.max("stands").alias("stands"), F.count("*").alias("sides")),
+            days=F.collect_set(F.when(F.col("sides") == 1, F.expr(self._day))),
+        )
+        if days := list(changed["days"]):
+            standing = compared.where(F.col("stands") & F.expr(self._day).isin(days))
+            self._table.replace(standing.select(before.columns), days)
 
     def read(self) -> DataFrame:
-        ended = self._table.read().where(F.col("back_at").isNotNull())
-        return ended.select(
-            "monitor_id",
-            F.col("last_at").alias("last_seen_at"),
-            "back_at",
-            (seconds_between("last_at", "back_at") / 3600).alias("silent_hours"),
+        hours = seconds_between("last_seen_at", "back_at") / 3600
+        return self._table.read().dropna().withColumn("silent_hours", hours)
+
+    def _interrupted(self, silences: DataFrame, spells: DataFrame) -> DataFrame:
+        """What is left of the silences once the monitors were also active during ``spells``."""
+        monitor = Window.partitionBy("monitor_id")
+        next_silence = F.lead("last_seen_at").over(monitor.orderBy("last_seen_at"))
+        active = silences.select("monitor_id", "back_at", next_silence).dropna()
+        merged = merge_spells(spells.union(active), ["monitor_id"], self._max_silence)
+        in_time = monitor.orderBy("first_at")
+        ordered = merged.withColumns(
+            {"next_at": F.lead("first_at").over(in_time), "number": F.row_number().over(in_time)}
         )
+        # Each spell is followed by a silence, and a monitor's first spell is preceded by one.
+        edges = "stack(2, true, last_at, next_at, number = 1, null, first_at) AS (real, start, end)"
+        return ordered.selectExpr("monitor_id", edges).where("real").drop("real")

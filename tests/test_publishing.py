@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from airlytics.jobs.load import ANNUAL, DAILY, MONTHLY, publish
 from airlytics.jobs.summary import HOME_CITY, SUMMARY, WORST_CITIES
 from airlytics.jobs.validation import VALIDATION_FILE, Report, validate
 from airlytics.storage.scratch import unique_name
-from airlytics.storage.stored_tables import MergeTable
+from airlytics.storage.stored_tables import AppendTable, MergeTable
 from airlytics.storage.versions import CommitLog
 from airlytics.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, day, readings, rows
@@ -60,7 +61,7 @@ def test_a_failed_write_leaves_the_earlier_table_in_service(spark, warehouse):
 def test_a_load_resumes_in_a_new_session_without_redoing_stages(warehouse, given, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
         broken = given.select(F.raise_error("power cut").cast("int").alias("avg_aqi"))
-        patch.setattr(load, "monthly_statistics", lambda *_: broken)
+        patch.setattr(load, "rollup_of_filled", lambda *_: broken)
         publish(warehouse, given, load_id="first")
     assert warehouse.names() == [DAILY]
 
@@ -119,14 +120,70 @@ def test_the_whole_run_is_exact_on_fine_decimals_and_repeatable(warehouse, folde
         assert rows(warehouse.table(MONTHLY).where("city = 'Capital'")) == [
             ("Capital", 2023, 1, "Winter", 200.01, 200.01, 200.0, 3, 1.0, 200.01)
         ]
+        assert_same_rows(rows(warehouse.table(MONTHLY).select("avg_pm25")), [(1.0,), (1e40,)])
         assert rows(warehouse.table(SUMMARY)) == [(4, 2, day(0), day(151), 1, 1)]
         assert {row.city for row in warehouse.table(WORST_CITIES).collect()} == {"Capital", "Home"}
-        quarantined = (f"file:{source}", "extra_fields", True, lines[-1])
+        quarantined = (f"file:{source}", 6, "extra_fields", True, lines[-1])
         assert rows(warehouse.table(QUARANTINE)) == [quarantined]
         assert rows(warehouse.table(HOME_CITY)) == [(2023, 30.0, 0)]
         assert json.loads((folder / VALIDATION_FILE).read_text())["score"] == "9/9"
 
 
+def test_the_whole_run_sums_every_number_and_keeps_every_column(warehouse, tmp_path):
+    values = {"Mixed": ["100", "1" + "0" * 20], "Huge": ["95" + "0" * 15], "Fine": ["10.04500001"]}
+    lines = [f"{city},2023-01-01,{aqi},1,7.5" for city in values for aqi in values[city]]
+    source = tmp_path / "delivery.csv"
+    lines.append("Vast,2023-01-01," + "9" * 400)
+    source.write_text("\n".join(["City,Date,AQI,PM2.5,SO2", *lines]))
+    assert run_etl(str(source), warehouse, baseline_city="Huge", home_city="Fine").passed
+    expected = [("Mixed", 5e19), ("Huge", 9.5e16), ("Fine", 10.1), ("Vast", float("inf"))]
+    assert_same_rows(rows(warehouse.table(ANNUAL).select("city", "annual_avg_aqi")), expected)
+    assert rows(warehouse.sql("SELECT sum(SO2) FROM raw_aqi")) == [(30.0,)]
+
+
+def test_a_polling_reader_never_fails_during_reloads(warehouse, given):
+    publish(warehouse, given)
+    with ThreadPoolExecutor(1) as pool:
+        loading = pool.submit(lambda: [publish(warehouse, given) for _ in range(4)])
+        while not loading.done():
+            assert all(warehouse.table(name).columns for name in (DAILY, MONTHLY, ANNUAL))
+    assert loading.result() and warehouse.table(DAILY).count() == 4
+    assert warehouse.sql("SHOW TABLES LIKE 'raw_aqi_*'").count() == 2
+
+
+def test_analysts_describe_explain_and_save_views(warehouse, given):
+    publish(warehouse, given)
+    assert "avg_aqi" in [row.col_name for row in warehouse.sql("DESCRIBE monthly_aqi").collect()]
+    plan = warehouse.sql("EXPLAIN SELECT aqi FROM raw_aqi WHERE year = 2024").first()[0]
+    assert "PartitionFilters: [isnotnull(year" in plan
+    warehouse.sql("CREATE TEMP VIEW recent AS SELECT * FROM city_annual WHERE year = 2024")
+    assert warehouse.sql("TABLE recent").count() == 1
+    warehouse.sql("CREATE VIEW worst AS SELECT max(annual_avg_aqi) AS aqi FROM city_annual")
+    warehouse.sql("CREATE VIEW doubled AS SELECT 2 * aqi AS aqi FROM worst")
+    assert rows(reopened(warehouse).table("doubled")) == [(400.0,)]
+    warehouse.sql("DROP VIEW doubled")
+    assert reopened(warehouse).names() == [ANNUAL, MONTHLY, DAILY, "worst"]
+    assert warehouse.spark.catalog.currentDatabase() == "default"
+
+
+def test_a_reload_restates_earlier_years(spark, warehouse):
+    earlier = [("A", day(0), 100), ("A", day(1))]
+    publish(warehouse, readings(spark, earlier))
+    compared = load.reload(warehouse, readings(spark, [*earlier, ("A", day(400), 400)]))
+    expected = [("A", 2023, 100.0, 175.0, 0, 1), ("A", 2024, None, 400.0, None, 1)]
+    assert_same_rows(rows(compared), expected)
+
+
+def test_an_unfinished_batch_is_not_seen_and_a_finished_one_is_final(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id long")
+    table.append(spark.range(1), batch_id=0)
+    spark.range(10, 15).write.parquet(str(tmp_path / "batch=1"))
+    assert rows(table.read()) == [(0,)]
+    table.append(spark.range(10, 11), batch_id=1)
+    table.append(spark.range(20, 21), batch_id=1)
+    assert sorted(rows(table.read())) == [(0,), (10,)]
+
+
 def test_the_log_finds_its_last_record_and_refuses_a_second_writer(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path / "log"))
     assert log.latest() == (0, None)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airlytics.session import session_settings
+from airlytics.operators.rollups import monthly_rollup
 from airlytics.sources.deliveries import watch_deliveries
 from airlytics.sources.tables import watch_table
 from airlytics.storage.scratch import unique_name
+from airlytics.storage.stored_tables import MergeTable
 from airlytics.streaming.alerts import PoorSessions, SpikeAlerts
 from airlytics.streaming.daily import CsvIngest, MonthlyRollup
 from airlytics.streaming.feed import DailyReadings, FeedLanding, SlidingMean
@@ -69,11 +71,12 @@ def message(message_id, observed, aqi=250):
         (lambda spark, folder: SpikeAlerts(spark, folder, readings(spark, [])), "count(*)", 3),
     ],
 )
-def test_a_crash_and_a_redelivery_double_nothing(spark, tmp_path, make_job, total, expected):
+def test_a_crash_and_a_late_redelivery_double_nothing(spark, tmp_path, make_job, total, expected):
     inbox = Inbox(spark, tmp_path, make_job)
     inbox.put(message(1, 1), message(2, 2), message(2, 2))
     crash_after_storing(inbox.new_job(), inbox.stream())
-    assert rows(inbox.deliver(message(1, 1), message(3, 3)).selectExpr(total)) == [(expected,)]
+    inbox.deliver(message(2, 2), message(3, 10_000))
+    assert rows(inbox.deliver(message(1, 1)).selectExpr(total)) == [(expected,)]
 
 
 def test_a_late_message_joins_two_alerts(spark, tmp_path):
@@ -108,21 +111,72 @@ def test_a_moved_median_restates_earlier_months(spark, tmp_path):
     assert_same_rows(rows(monthly), [(1, 1, 250.0, 1), (2, 1, 100.0, 0)])
 
 
-def test_a_running_job_with_a_lateness_bound_drops_old_messages_and_state(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, partial(DailyReadings, max_lateness="1 day"))
+def test_a_running_job_keeps_no_state_and_finds_no_message_too_late(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, DailyReadings)
     job = inbox.new_job()
-    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
-    with session_settings(spark, counting):
-        query = job.start(inbox.stream(), interval="100 milliseconds")
+    query = job.start(inbox.stream(), interval="100 milliseconds")
     try:
         for batch in ([message(1, 0), message(2, 100)], [message(3, 1), message(4, 99)]):
             inbox.put(*batch)
             query.processAllAvailable()
-        remembered = [state.numRowsTotal for state in query.lastProgress.stateOperators]
+        assert query.lastProgress.stateOperators == []
     finally:
         query.stop()
-    assert [row.message_count for row in job.read().sort("reading_date").collect()] == [1, 2]
-    assert sorted(remembered) == [1, 2]
+    assert [row.message_count for row in job.read().collect()] == [2, 2]
+
+
+@pytest.mark.parametrize("make_job", [PoorSessions, MonitorOutages, DailyReadings, SlidingMean])
+def test_a_new_day_leaves_the_stored_days_alone(spark, tmp_path, make_job):
+    def day_of_messages(number):
+        places = [(monitor, hour(24 * number + at)) for monitor in range(20) for at in (1, 9)]
+        return [(100 * number + n, m, str(m), at, at, 250) for n, (m, at) in enumerate(places)]
+
+    inbox = Inbox(spark, tmp_path, make_job)
+    before = inbox.deliver(*day_of_messages(0), *day_of_messages(1))
+    after = inbox.deliver(*day_of_messages(3))
+    dated = {path for path in before.inputFiles() if "/part=20" in path}
+    assert dated and dated < set(after.inputFiles()) and before.count() < after.count()
+
+
+def test_outages_over_many_days_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    draw, inbox = random.Random(4), Inbox(spark, tmp_path, MonitorOutages)
+    seen = []
+    for first, last in [(80, 120), (200, 260), (0, 30), (100, 210)]:
+        batch = [(draw.randrange(4), draw.randint(first, last)) for _ in range(25)]
+        seen = sorted({*seen, *batch})
+        found = inbox.deliver(*((0, monitor, None, hour(at)) for monitor, at in batch))
+    expected = [
+        (monitor, hour(start), hour(end), float(end - start))
+        for (monitor, start), (other, end) in zip(seen, seen[1:])
+        if monitor == other and end - start > 3
+    ]
+    assert_same_rows(rows(found), expected)
+
+
+def test_a_new_day_restates_only_the_months_that_a_moved_median_fills(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, MonthlyRollup, "city_day")
+    history = [(city, day(31 * month), 100) for city in ("Moved", "Still") for month in range(3)]
+    before = inbox.deliver(*history, ("Moved", day(32)), ("Still", day(63))).inputFiles()
+    after = inbox.deliver(*[("Moved", day(100), 300)] * 4, ("Still", day(100), 100)).inputFiles()
+    assert {path.split("/")[-2] for path in set(before) - set(after)} == {"part=202302"}
+
+
+def test_monthly_batches_survive_compaction_and_a_crash_between_tables(
+    spark, tmp_path, monkeypatch
+):
+    draw = random.Random(5)
+    inbox = Inbox(spark, tmp_path, partial(MonthlyRollup, compact_every=2), "city_day")
+    table = [
+        (draw.choice("ABC"), day(draw.randrange(200)), draw.choice([None, 5 * n]), n)
+        for n in range(80)
+    ]
+    inbox.deliver(*table[:20])
+    inbox.deliver(*table[20:40])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(MergeTable, "upsert", None)
+        inbox.deliver(*table[40:60])
+    found = inbox.deliver(*table[60:]).drop("row_count")
+    assert_same_rows(rows(found), rows(monthly_rollup(readings(spark, table))))
 
 
 def test_each_delivery_is_loaded_once(spark, tmp_path):
@@ -130,18 +184,14 @@ def test_each_delivery_is_loaded_once(spark, tmp_path):
     inbox.mkdir()
     (inbox / "a.csv").write_text("City,Date,AQI,PM2.5\nA,2023-01-01,1,2\n")
     crash_after_storing(CsvIngest(spark, folder), watch_deliveries(spark, str(inbox)))
-    (inbox / "b.csv").write_text("AQI,PM2.5,City,Date\n3,4,B,2023-01-02\n")
+    (inbox / "b [1] 100%.csv").write_text("AQI,PM2.5,City,Date\n3,4,B,2023-01-02\n")
     job = CsvIngest(spark, folder)
     job.catch_up(watch_deliveries(spark, str(inbox)))
     assert_same_rows(rows(job.read().select("city", "aqi")), [("A", 1.0), ("B", 3.0)])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_flood_of_one_message_does_not_reach_the_state(spark, tmp_path):
+def test_a_flood_of_one_message_lands_once(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, FeedLanding)
-    inbox.put(*[message(1, 1)] * 30_000, message(2, 2))
+    inbox.deliver(*[message(1, 1)] * 30_000, message(2, 2))
     job = inbox.new_job()
-    query = job.start(inbox.stream())
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
     assert job.landed.read().count() == 2 and job.quarantine.read().isEmpty()
