@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from airlytics.jobs.parallel import run_together
 from airlytics.operators.changes import (
     VERSION_TYPES,
-    apply_changes,
     as_versioned,
     current_readings,
     merge_versions,
     newest_versions,
     unusable_changes,
+    usable_changes,
     winning_changes,
 )
 from airlytics.operators.joins import Lookup
@@ -75,7 +75,7 @@ class DailyTable:
 
     def read(self) -> DataFrame:
         """The current readings, with the ``change_id`` that set each, if any."""
-        if self._recent.is_empty():
+        if not self._recent.partitions():
             return current_readings(self._rows.read())
         # In this order a compaction in between can only show a version twice, which is harmless.
         recent = self._recent.read()
@@ -87,33 +87,39 @@ class DailyTable:
 
 
 class MonthlyTable:
-    """The stored monthly statistics, refreshed city by city.
+    """The stored monthly statistics of a daily table, refreshed city by city.
 
     The city is the smallest unit of work, because one changed day can move the median that fills
     every month of that city.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, daily: DailyTable, buckets: int = DEFAULT_BUCKETS
+    ) -> None:
         schema = f"{MONTHLY_SCHEMA}, refreshed boolean"
         self._rows = MergeTable(spark, folder, schema, hash_buckets("city", buckets))
+        self._daily = daily
 
-    def publish(self, readings: DataFrame) -> None:
-        """Build the whole table from ``readings``."""
-        self._rows.replace(monthly_rollup(readings).withColumn("refreshed", F.lit(False)))
+    def publish(self) -> None:
+        """Build the whole table from the daily one."""
+        self._rows.replace(monthly_rollup(self._daily.read()).withColumn("refreshed", F.lit(False)))
 
-    def refresh(self, readings: DataFrame, changes: DataFrame) -> None:
-        """Rebuild the cities that ``changes`` name, from ``readings`` with these changes applied.
+    def refresh(self, changes: DataFrame, rewrite: bool = True) -> None:
+        """Merge ``changes`` into the daily table, and rebuild from it the cities that they name.
 
-        Months left without rows disappear. Refreshing twice alters nothing.
+        The daily table knows every earlier change, so batches may come in any order, and again
+        after a failure. Months left without rows disappear. See ``DailyTable.merge`` for
+        ``rewrite``.
         """
 
-        def combine(stored: DataFrame, winners: DataFrame) -> DataFrame:
-            affected = Lookup(winners.select("city").distinct(), ["city"])
-            rebuilt = monthly_rollup(apply_changes(affected.join(readings, "left_semi"), winners))
+        def combine(stored: DataFrame, cities: DataFrame) -> DataFrame:
+            affected = Lookup(cities, ["city"])
+            rebuilt = monthly_rollup(affected.join(self._daily.read(), "left_semi"))
             unaffected = affected.join(stored, "left_anti")
             return unaffected.unionByName(rebuilt.withColumn("refreshed", F.lit(True)))
 
-        self._rows.merge(winning_changes(changes), combine)
+        self._daily.merge(changes, rewrite)
+        self._rows.merge(usable_changes(changes).select("city").distinct(), combine)
 
     def read(self) -> DataFrame:
         """The current monthly rows. ``refreshed`` marks those rebuilt since the last full build."""

@@ -40,10 +40,11 @@ APPLY_CHANGES_SQL = f"WITH {MERGED_READINGS} SELECT * FROM merged"
 
 def incremental_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly table after only the cities named by a change have been rebuilt."""
-    readings = inputs.readings(spark, data_dir)
-    table = MonthlyTable(spark, scratch_folder(spark, "monthly"))
-    table.publish(readings)
-    table.refresh(readings, read_table(spark, data_dir, "city_day_changes"))
+    daily = DailyTable(spark, scratch_folder(spark, "daily"))
+    daily.load(inputs.readings(spark, data_dir))
+    table = MonthlyTable(spark, scratch_folder(spark, "monthly"), daily)
+    table.publish()
+    table.refresh(read_table(spark, data_dir, "city_day_changes"), rewrite=False)
     return table.read().select("city", "year", "month", "avg_aqi", "days_poor", "refreshed")
 
 

@@ -71,23 +71,40 @@ def test_a_stream_rewrites_the_readings_only_when_it_compacts(spark, tmp_path, d
     assert not any("/recent/" in path for path in daily.read().inputFiles())
 
 
-def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tmp_path, stored):
+def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, tmp_path, stored, daily):
     batch = changes(
         spark,
         (1, hour(0), "upsert", "A", day(0), 90),
         (2, hour(0), "delete", "A", day(400)),
         (3, hour(0), "delete", "Gone", day(0)),
     )
-    monthly = MonthlyTable(spark, str(tmp_path))
-    monthly.publish(stored)
+    monthly = MonthlyTable(spark, str(tmp_path / "monthly"), daily)
+    monthly.publish()
     rebuilt = rows(monthly_rollup(apply_changes(stored, batch)))
     for _ in range(2):
-        monthly.refresh(stored, batch)
+        monthly.refresh(batch)
         assert_same_rows(rows(monthly.read().drop("refreshed")), rebuilt)
     expected = [("A", 2023, 90.0, True), ("A", 2025, 90.0, True), ("B", 2023, 4.0, False)]
     assert_same_rows(rows(monthly.read().select("city", "year", "avg_aqi", "refreshed")), expected)
 
 
+@pytest.mark.parametrize("rewrite", [True, False])
+def test_successive_refreshes_equal_one_rebuild(spark, tmp_path, stored, daily, rewrite):
+    batches = [
+        (2, hour(2), "upsert", "A", day(0), 100),
+        (3, hour(3), "upsert", "A", day(40), 20),
+        (1, hour(1), "upsert", "A", day(0), 55),
+    ]
+    monthly = MonthlyTable(spark, str(tmp_path / "monthly"), daily)
+    monthly.publish()
+    for change in batches:
+        monthly.refresh(changes(spark, change), rewrite)
+    found = rows(monthly.read().drop("refreshed"))
+    assert ("A", 2023, 1, "Winter", 100.0) in [row[:5] for row in found]
+    assert_same_rows(found, rows(monthly_rollup(apply_changes(stored, changes(spark, *batches)))))
+    assert_same_rows(found, rows(monthly_rollup(daily.read())))
+
+
 def test_a_merge_rewrites_only_its_partitions_and_only_once(spark, tmp_path):
     def add(stored, incoming):
         return stored.union(incoming)
