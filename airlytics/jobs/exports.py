@@ -14,6 +14,7 @@ from airlytics.functions.exact import exact_sum
 from airlytics.jobs.parallel import run_together
 from airlytics.operators.ranking import with_position
 from airlytics.operators.reports import worst_first
+from airlytics.sources.lines import read_lines, with_line_numbers
 from airlytics.sources.tables import SCHEMAS
 from airlytics.standards import DELIVERY_COLUMNS, MEASURES
 from airlytics.storage.files import Folder
@@ -25,13 +26,7 @@ MANIFEST_FILE = "manifest.json"
 DAILY_EXPORT = "city_day.csv"
 RANKED_EXPORT = "ranked_summary"
 
-# About 30 MB of JSON. A document is built and parsed in one piece, so it must have a bound.
-CITIES_PER_DOCUMENT = 400_000
-_DOCUMENT_SCHEMA = (
-    "generated_at string, "
-    "cities array<struct<City: string, annual_avg_aqi: double, total_poor_days: bigint>>, "
-    "year int, first_position bigint"
-)
+_ENTRY_SCHEMA = "City string, annual_avg_aqi double, total_poor_days bigint"
 
 
 def export_table(
@@ -103,36 +98,40 @@ def city_control_totals(readings: DataFrame) -> DataFrame:
     )
 
 
-def write_ranked_documents(
-    annual: DataFrame, folder: str, cities_per_document: int = CITIES_PER_DOCUMENT
-) -> None:
-    """Write a JSON document for each year that lists its cities from worst to cleanest.
+def write_ranked_documents(annual: DataFrame, folder: str) -> None:
+    """Write one JSON document for each year that lists all its cities from worst to cleanest.
 
-    It lies in ``<folder>/ranked_summary/year=<year>/first_position=1``. A year with more than
-    ``cities_per_document`` cities continues in further documents under their own first positions.
+    It is ``<folder>/ranked_summary/year=<year>/summary.json``. Many tasks rank the cities and
+    render them, one to a line. The lines are then streamed into the file, so no list is ever held.
     """
-    position = F.col("position")
     figures = F.struct(F.col("city").alias("City"), "annual_avg_aqi", "total_poor_days")
-    ranked = F.sort_array(F.collect_list(F.struct(position, figures.alias("figures"))))
-    documents = (
-        with_position(annual, worst_first(), ["year"])
-        .groupBy("year", (position - (position - 1) % cities_per_document).alias("first_position"))
-        .agg(F.lit(_now()).alias("generated_at"), ranked["figures"].alias("cities"))
+    opening = f'{{"generated_at": "{_now()}", "cities": [\n'
+    line = F.concat(
+        F.when(F.col("position") == 1, opening).otherwise(""),
+        F.to_json(figures, {"ignoreNullFields": "false"}),
+        F.when(F.col("position") == F.col("group_size"), "\n]}").otherwise(","),
     )
-    write_files(documents, f"{folder}/{RANKED_EXPORT}", "json", ["year", "first_position"])
+    lines = with_position(annual, worst_first(), ["year"]).select("year", "position", line)
+    in_order = lines.repartition("year").sortWithinPartitions("year", "position").drop("position")
+    write_files(in_order, f"{folder}/{RANKED_EXPORT}", "text", ["year"])
+    for year in Folder(annual.sparkSession, f"{folder}/{RANKED_EXPORT}").subfolders():
+        files = Folder(annual.sparkSession, f"{folder}/{RANKED_EXPORT}/{year}")
+        (written,) = files.files()
+        files.move(written, "summary.json")
 
 
 def read_ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of the ranked documents, each with its year and ``position``."""
-    entries = read_files(spark, f"{folder}/{RANKED_EXPORT}", "json", _DOCUMENT_SCHEMA).select(
-        "year", "first_position", F.posexplode("cities").alias("index", "entry")
-    )
-    return entries.select(
-        "year",
-        (F.col("first_position") + F.col("index")).alias("position"),
-        F.col("entry.City").alias("city"),
-        "entry.annual_avg_aqi",
-        "entry.total_poor_days",
+    """The entries of the ranked documents, each with its year and ``position``.
+
+    A document is read line by line, by as many tasks as its size calls for.
+    """
+    lines = with_line_numbers(read_lines(spark, f"{folder}/{RANKED_EXPORT}"))
+    entry = F.from_json(F.rtrim("line", F.lit(",")), _ENTRY_SCHEMA, {"mode": "FAILFAST"})
+    return lines.where((F.col("line_no") > 1) & (F.col("line") != "]}")).select(
+        F.regexp_extract("file_id", r"/year=(-?\d+)/[^/]*$", 1).cast("int").alias("year"),
+        (F.col("line_no") - 1).alias("position"),
+        entry["City"].alias("city"),
+        *(entry[name].alias(name) for name in ("annual_avg_aqi", "total_poor_days")),
     )
 
 

@@ -30,11 +30,11 @@ class Folder:
 
     def subfolders(self) -> list[str]:
         """The sorted names of the folders in this one, without hidden ones."""
-        if not self.exists():
-            return []
-        entries = self._files.listStatus(self._root)
-        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return self._names(folders=True)
+
+    def files(self) -> list[str]:
+        """The sorted names of the files in this folder, without hidden ones."""
+        return self._names(folders=False)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of this name."""
@@ -63,5 +63,10 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._entry(name), target):
             raise FileExistsError(f"Cannot create {target.toString()}")
 
+    def _names(self, folders: bool) -> list[str]:
+        entries = self._files.listStatus(self._root) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory() == folders)
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
     def _entry(self, name: str) -> Any:
         return self._path_type(self._root, name)

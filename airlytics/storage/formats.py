@@ -32,6 +32,7 @@ def write_files(
         "csv": {**_CSV_DIALECT, "maxRecordsPerFile": ROWS_PER_CSV_FILE},
         "json": {"ignoreNullFields": False},
         "parquet": {},
+        "text": {},
     }[file_format]
     writer = frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.save(folder, file_format, mode="overwrite", **options)

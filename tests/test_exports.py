@@ -10,7 +10,8 @@ import pytest
 from airlytics.jobs import archive, exports
 from airlytics.jobs.etl import extract
 from airlytics.operators.cleaning import clean_daily
-from tests.support import assert_same_rows, day, frame, readings, rows
+from airlytics.session import session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, day, frame, readings, rows
 
 ANNUAL = "city string, year int, annual_avg_aqi double, total_poor_days long"
 
@@ -54,21 +55,31 @@ def test_a_hand_out_can_be_loaded_as_a_delivery(spark, tmp_path):
     assert_same_rows(rows(extract(spark, str(tmp_path))), [(*row, None) for row in table])
 
 
-def test_a_year_is_one_document_until_it_outgrows_it(spark, tmp_path):
-    table = [("B", 2023, 5, 0), ("A", 2023, 5, 0), ("C", 2023, None, 0), ("D", 2023, 9, 2)]
-    annual = frame(spark, ANNUAL, [*table, ("A", 2024, 1, 0)])
+def documents_in(folder):
+    return [json.loads(path.read_text()) for path in sorted(folder.glob("*/year=*/[!.]*"))]
 
-    exports.write_ranked_documents(annual, str(tmp_path))
-    first, second = map(json.loads, lines_in(tmp_path, "part*.json"))
+
+def test_a_year_is_one_document_with_its_worst_city_first(spark, tmp_path):
+    table = [("B", 2023, 5, 0), ("A", 2023, 5, 0), ("C", 2023, None, 0), ("D\n]}", 2023, 9, 2)]
+    exports.write_ranked_documents(frame(spark, ANNUAL, [*table, ("A", 2024, 1, 0)]), str(tmp_path))
+    first, second = documents_in(tmp_path)
     assert list(first) == ["generated_at", "cities"]
     assert first["generated_at"] == second["generated_at"]
-    assert [entry["City"] for entry in first["cities"]] == ["D", "A", "B", "C"]
+    assert [entry["City"] for entry in first["cities"]] == ["D\n]}", "A", "B", "C"]
     assert first["cities"][-1] == {"City": "C", "annual_avg_aqi": None, "total_poor_days": 0}
-    whole = rows(exports.read_ranked_documents(spark, str(tmp_path)))
 
-    exports.write_ranked_documents(annual, str(tmp_path), cities_per_document=3)
-    assert len(lines_in(tmp_path, "part*.json")) == 3
-    assert_same_rows(rows(exports.read_ranked_documents(spark, str(tmp_path))), whole)
+
+def test_a_year_spread_over_many_tasks_is_still_one_document(spark, tmp_path):
+    size = 400_001
+    annual = spark.range(size).selectExpr(
+        "string(id) AS city", "2023 AS year", "double(-id) AS annual_avg_aqi", "id total_poor_days"
+    )
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "2m"}):
+        exports.write_ranked_documents(annual, str(tmp_path))
+        entries = exports.read_ranked_documents(spark, str(tmp_path))
+        assert entries.where("position = total_poor_days + 1").count() == entries.count() == size
+    (document,) = documents_in(tmp_path)
+    assert [entry["City"] for entry in document["cities"]] == list(map(str, range(size)))
 
 
 def test_replacing_a_year_leaves_the_other_files_alone(spark, tmp_path):
