@@ -2,7 +2,7 @@
 
 A vector is rotated, and named after the signed axis that it then lies nearest to. Three rounds of
 random sign flips and a fast Hadamard transform stand in for a random rotation, at ``d log d`` steps
-in place of ``d * d``. A table's bucket joins several such names, the last from only some of the axes.
+in place of ``d * d``. A table's bucket joins several such names, the last from only some axes.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ class CrossPolytopeHash:
         return self.probes(vectors, 1)[:, :, 0]
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """By vector and table: the ``count`` buckets whose axes lie nearest to it, nearest first."""
+        """By vector and table: the ``count`` buckets whose axes lie nearest, nearest first."""
         scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
         units = np.zeros((self._width, len(vectors)), np.float32)
         units[: vectors.shape[1]] = scaled.T / np.linalg.norm(scaled, axis=1)
@@ -39,11 +39,12 @@ class CrossPolytopeHash:
             closeness, buckets = np.zeros((len(vectors), 1)), np.full((len(vectors), 1), table)
             for coordinates in self._signed_coordinates(units, table):
                 axes = _largest(coordinates, count)
-                # Entries i and j of two sorted lists are among the best sums only if i * j is small.
+                # Entries i and j of sorted lists give one of the best sums only if i * j is small.
                 ranks = np.arange(1, buckets.shape[1] + 1), np.arange(1, axes.shape[1] + 1)
                 old, new = np.nonzero(np.outer(*ranks) <= count)
                 sums = closeness[:, old] + np.take_along_axis(coordinates, axes, 1)[:, new]
-                joined, best = buckets[:, old] * coordinates.shape[1] + axes[:, new], _largest(sums, count)
+                joined = buckets[:, old] * coordinates.shape[1] + axes[:, new]
+                best = _largest(sums, count)
                 closeness, buckets = (np.take_along_axis(part, best, 1) for part in (sums, joined))
             found.append(buckets)
         return np.stack(found, axis=1)

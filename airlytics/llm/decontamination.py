@@ -8,6 +8,7 @@ size, and the corpus is searched once for each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,9 @@ def find_benchmark_overlap(
     return documents
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, text: str = "text", **options) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, *, text: str = "text", **options: Any
+) -> DataFrame:
     """The rows, unchanged, in which :func:`find_benchmark_overlap` finds nothing."""
     packed = documents.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     searched = find_benchmark_overlap(packed, benchmark, **options)
@@ -118,7 +121,8 @@ def _shards(items: DataFrame, max_bytes: int) -> Iterator[DataFrame]:
         yield items
         return
     items = settle(items.distinct())
-    sharded = settle(build_directory(items, F.xxhash64("id", "text"), size, max_bytes).assign(items))
+    directory = build_directory(items, F.xxhash64("id", "text"), size, max_bytes)
+    sharded = settle(directory.assign(items))
     for (name,) in sharded.select("shard").distinct().collect():
         yield sharded.where(F.col("shard") == name).drop("shard")
 

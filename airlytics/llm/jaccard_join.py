@@ -14,7 +14,6 @@ spread evenly over tiles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,8 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlytics.llm.arrays import Texts, blocks, offsets_of, owners, ranges, run_offsets, slices
-from airlytics.llm.minhash import VALUE_BYTES, Similarity
-from airlytics.llm.tasks import document_key, free_name, map_column, settle, utf8, whole_groups
+from airlytics.llm.minhash import SKETCH, VALUE_BYTES, Similarity
+from airlytics.llm.tasks import (
+    Batches,
+    document_key,
+    free_name,
+    map_column,
+    settle,
+    utf8,
+    whole_groups,
+)
 from airlytics.operators.components import connected_components, lowest_connected
 from airlytics.operators.joins import spread
 
@@ -43,7 +50,7 @@ def similarity_classes(
     text: str = "text",
     chunk_nodes: int = CHUNK_NODES,
 ) -> DataFrame:
-    """For each row: its id, its ``class_id`` and ``n_links``, the other rows that are similar to it.
+    """For each row: its id, its ``class_id`` and ``n_links``, how many rows are similar to it.
 
     A class holds all rows that links connect, and is named after its smallest id. A null text is
     empty, and empty texts are copies of each other. Every row counts on its own, also where ids
@@ -62,7 +69,7 @@ def drop_near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each class of :func:`similarity_classes`, unchanged: that of smallest id."""
+    """One row of each class of :func:`similarity_classes`, unchanged: that of smallest id."""
     _, nodes = _classified(documents, similarity, doc_id, text, CHUNK_NODES)
     key = free_name(documents, "key")
     leaders = nodes.where("leads").select(F.col("leader.key").alias(key))
@@ -77,7 +84,7 @@ def _classified(
     texts = documents.select(
         F.col(doc_id).alias("id"), document_key(doc_id, text).alias("key"), utf8(text).alias("text")
     )
-    sketch = map_column(similarity.sketch, F.col("text"), "size int, digest binary, signature binary")
+    sketch = map_column(similarity.sketch, F.col("text"), SKETCH)
     rows = settle(texts.withColumn("sketch", sketch).select("id", "key", "sketch.*"))
     nodes = settle(
         rows.groupBy("digest", "size", "signature")
@@ -120,7 +127,10 @@ def _tiles(nodes: DataFrame, similarity: Similarity, chunk_nodes: int) -> DataFr
     In the tile of one chunk with itself, ``side`` is 0. In that of two chunks it is 1 or 2.
     """
     width = VALUE_BYTES * similarity.band_values
-    bands = (F.xxhash64(F.lit(b), F.substring("signature", b * width + 1, width)) for b in range(similarity.bands))
+    bands = (
+        F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
+        for band in range(similarity.bands)
+    )
     members = nodes.select("node", "size", F.posexplode(F.array(*bands)).alias("band", "bucket"))
     load = F.greatest(F.count("*") / chunk_nodes, F.sum("size") / CHUNK_SHINGLES)
     shared = (
@@ -148,7 +158,7 @@ def _by_tile(rows: DataFrame, *order: str) -> DataFrame:
     return spread(rows, "tile").sortWithinPartitions("tile", *order)
 
 
-def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prune(similarity: Similarity, batches: Batches) -> Batches:
     """The nodes that are in a plausible pair of their tile.
 
     ``place`` numbers the nodes of a tile. Bit ``i`` of ``partners`` marks a pair with place ``i``.
@@ -173,14 +183,16 @@ def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
             kept = similarity.survivors(signatures, left, right)
             bits[8 * mask_offsets[left[kept]] + places[right[kept]]] = True
             paired[left[kept]] = paired[right[kept]] = True
-        columns = [tiles, places.astype(np.int32), batch["node"], Texts(np.packbits(bits), mask_offsets).to_arrow()]
+        partners = Texts(np.packbits(bits), mask_offsets).to_arrow()
+        columns = [tiles, places.astype(np.int32), batch["node"], partners]
         yield pa.record_batch(columns, ["tile", "place", "node", "partners"]).filter(paired)
 
 
-def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(similarity: Similarity, batches: Batches) -> Batches:
     """For each linked node ``a`` of a tile: the rows linked to it, and the lowest node in reach."""
     for batch in whole_groups(batches, "tile"):
-        sets = pa.concat_arrays([similarity.shingle_sets(batch["text"][r]) for r in blocks(batch["text"])])
+        texts = batch["text"]
+        sets = pa.concat_arrays([similarity.shingle_sets(texts[block]) for block in blocks(texts)])
         places, nodes, copies = (batch[name].to_numpy() for name in ("place", "node", "copies"))
         masks, bounds = Texts.of(batch["partners"]), run_offsets(batch["tile"].to_numpy())
         links, lowest = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
@@ -196,11 +208,12 @@ def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _jaccard(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact similarity of pairs of sets, from bitmaps of the shingles that several hold."""
     sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
-    _, shingles, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    # A shingle that all sets hold is in every intersection, and one that a single set holds in none.
+    _, shingles, holders = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
+    # A shingle that all sets hold is in every intersection, and one of a single set in none.
     telling = (holders > 1) & (holders < len(sets))
     common = np.full(len(left), np.count_nonzero(holders == len(sets)))
-    rows, columns = owners(sizes)[telling[shingles]], offsets_of(telling)[shingles[telling[shingles]]]
+    cells = np.flatnonzero(telling[shingles])
+    rows, columns = owners(sizes)[cells], offsets_of(telling)[shingles[cells]]
     for first in range(0, np.count_nonzero(telling), _COLUMNS_AT_ONCE):
         inside = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
         held = np.zeros((len(sets), (columns[inside].max() - first) // 64 * 64 + 64), bool)

@@ -29,7 +29,10 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _NAMES |= {
-    f"CC-{short}-{version}": [f"CC {short} {version}", f"Creative Commons {long} {version} {scope} License"]
+    f"CC-{short}-{version}": [
+        f"CC {short} {version}",
+        f"Creative Commons {long} {version} {scope} License",
+    ]
     for short, long in _CREATIVE_COMMONS.items()
     for version, scope in (("3.0", "Unported"), ("4.0", "International"))
 }

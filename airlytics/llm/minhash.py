@@ -20,6 +20,7 @@ import pyarrow as pa
 from airlytics.llm.arrays import GOLDEN, Texts, lists, mix, offsets_of, run_offsets, slices
 from airlytics.llm.words import Words, hash_ranges
 
+SKETCH = "size int, digest binary, signature binary"
 VALUE_BYTES = 2
 _HASHED_AT_ONCE = 2**16
 
@@ -55,7 +56,8 @@ class Similarity:
         """The probability of reaching the threshold, for 0, 1, ... agreements in so many values."""
         # The upper tail of a beta distribution is a lower tail of a binomial one.
         trials, t = compared + 1, self.threshold
-        return list(accumulate(math.comb(trials, m) * t**m * (1 - t) ** (trials - m) for m in range(trials)))
+        chances = (math.comb(trials, m) * t**m * (1 - t) ** (trials - m) for m in range(trials))
+        return list(accumulate(chances))
 
     def shingle_sets(self, texts: pa.Array) -> pa.ListArray:
         """The sorted, distinct shingle hashes of each text. No set is empty.
@@ -92,7 +94,8 @@ class Similarity:
             for multiplier, least in zip(multipliers, minima[:, rows]):
                 np.minimum.reduceat(np.multiply(part, multiplier, out=hashed), starts, out=least)
         signatures = np.ascontiguousarray(mix(minima).T, np.uint16)
-        digests = [hashlib.blake2b(part, digest_size=16).digest() for part in np.split(shingles, bounds[1:-1])]
+        by_text = np.split(shingles, bounds[1:-1])
+        digests = [hashlib.blake2b(own, digest_size=16).digest() for own in by_text]
         columns = [np.diff(bounds), digests, [signature.tobytes() for signature in signatures]]
         return pa.StructArray.from_arrays(columns, ["size", "digest", "signature"])
 
@@ -109,5 +112,6 @@ class Similarity:
         for compared, least in self.least_agreements.items():
             step = signatures[:, done:compared]
             agreements += np.count_nonzero(step[left[alive]] == step[right[alive]], axis=1)
-            alive, agreements, done = alive[agreements >= least], agreements[agreements >= least], compared
+            plausible = agreements >= least
+            alive, agreements, done = alive[plausible], agreements[plausible], compared
         return alive

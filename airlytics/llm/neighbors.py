@@ -14,7 +14,6 @@ from __future__ import annotations
 import logging
 import math
 from bisect import bisect_left
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from airlytics.llm.arrays import lists, owners, ranges, run_offsets
 from airlytics.llm.cross_polytope import CrossPolytopeHash, padded_width
-from airlytics.llm.tasks import bound_batches, settle, share, whole_groups
+from airlytics.llm.tasks import Batches, bound_batches, settle, share, whole_groups
 from airlytics.operators.joins import spread
 
 log = logging.getLogger(__name__)
@@ -68,16 +67,17 @@ def nearest_neighbors(
     an id count as one, with the best of their scores. Other columns are ignored.
     """
     bound_batches(corpus.sparkSession)
-    queries, corpus = (_usable(side, vec_id, vector) for side in (queries, corpus))
-    both = queries.withColumn("asks", F.lit(True)).union(corpus.withColumn("asks", F.lit(False)))
+    queries = _usable(queries, vec_id, vector).withColumn("asks", F.lit(True))
+    corpus = _usable(corpus, vec_id, vector).withColumn("asks", F.lit(False))
+    both = queries.union(corpus)
     rows, dimension = both.agg(F.count_if(~F.col("asks")), F.max(F.size("vector"))).first()
     dimension = dimension or 1
     bits = max(padded_width(dimension), rows // settings.bucket_rows).bit_length()
     family = CrossPolytopeHash(dimension, bits, settings.tables, settings.seed)
     probes = _tuned_probes(queries, corpus, family, dimension, k, settings)
 
-    filed = _in_buckets(corpus.distinct(), family, dimension, 1).withColumn("asks", F.lit(False))
-    visiting = _in_buckets(queries.distinct(), family, dimension, probes).withColumn("asks", F.lit(True))
+    filed = _in_buckets(corpus.distinct(), family, dimension, 1)
+    visiting = _in_buckets(queries.distinct(), family, dimension, probes)
     tiles = _tiles(settle(filed.union(visiting)), settings.tile_rows)
     hits = spread(tiles, "tile").sortWithinPartitions("tile")
     best = _top(hits.mapInArrow(partial(_search_tiles, dimension, k), _HITS), k)
@@ -87,7 +87,7 @@ def nearest_neighbors(
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     usable = F.isnotnull(vec_id) & finite & F.exists(vector, lambda component: component != 0)
-    return rows.where(usable).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
+    return rows.where(usable).select(F.col(vec_id).cast("long"), vector).toDF("id", "vector")
 
 
 def _tuned_probes(
@@ -104,9 +104,10 @@ def _tuned_probes(
     asked = _matrix(sample["vector"].combine_chunks(), dimension)[firsts]
     shared = share(corpus.sparkSession, (query_ids, asked))
 
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def brute_force(batches: Batches) -> Batches:
         for batch in batches:
-            yield from _best(*shared.value, batch["id"].to_numpy(), _matrix(batch["vector"], dimension), k)
+            vectors = _matrix(batch["vector"], dimension)
+            yield from _best(*shared.value, batch["id"].to_numpy(), vectors, k)
 
     truth = _top(corpus.mapInArrow(brute_force, _HITS), k)
     found = corpus.join(F.broadcast(truth), "id").dropDuplicates(["query_id", "id"]).toArrow()
@@ -118,7 +119,8 @@ def _tuned_probes(
     def recall(count: int) -> float:
         step, met = _vectors_at_once(dimension, count), 0
         for first in range(0, len(asked), step):
-            for asker, visited in enumerate(family.probes(asked[first : first + step], count), first):
+            visits = family.probes(asked[first : first + step], count)
+            for asker, visited in enumerate(visits, first):
                 met += np.isin(homes[askers == asker], visited).any(axis=1).sum()
         return met / len(homes)
 
@@ -134,7 +136,9 @@ def _vectors_at_once(dimension: int, probes: int) -> int:
     return max(_CELLS_AT_ONCE // (16 * max(dimension, probes)), 1)
 
 
-def _in_buckets(rows: DataFrame, family: CrossPolytopeHash, dimension: int, count: int) -> DataFrame:
+def _in_buckets(
+    rows: DataFrame, family: CrossPolytopeHash, dimension: int, count: int
+) -> DataFrame:
     """Add ``buckets``: the ``count`` nearest to the vector in each table."""
     step = _vectors_at_once(dimension, count)
 
@@ -166,7 +170,7 @@ def _tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
     return gridded.select(F.xxhash64("bucket", *sides).alias("tile"), "asks", "id", "vector")
 
 
-def _search_tiles(dimension: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_tiles(dimension: int, k: int, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "tile"):
         ids, asks = batch["id"].to_numpy(), np.asarray(batch["asks"])
         vectors, bounds = _matrix(batch["vector"], dimension), run_offsets(batch["tile"].to_numpy())
@@ -178,7 +182,7 @@ def _search_tiles(dimension: int, k: int, batches: Iterator[pa.RecordBatch]) ->
 
 def _best(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[pa.RecordBatch]:
+) -> Batches:
     """The exact scores of each query's ``k`` best ids among these vectors."""
     # Enough rows to be left with k ids once repeats have gone.
     wanted = min(k + len(ids) - len(np.unique(ids)), len(ids))
@@ -187,7 +191,7 @@ def _best(
         asking, asked = query_ids[first : first + step], queries[first : first + step]
         rough, others = asked @ vectors.T, asking[:, None] != ids
         rough[~others] = -np.inf
-        # A matrix product rounds equal vectors differently, so near ties are scored again, in order.
+        # A matrix product may round equal vectors differently, so the best are summed again.
         slack = 1e-12 * np.abs(asked) @ np.abs(vectors).max(axis=0)
         floor = np.partition(rough, -wanted, axis=1)[:, -wanted] - slack
         left, right = np.nonzero((rough >= floor[:, None]) & others)
@@ -196,7 +200,8 @@ def _best(
             scores += query_components[left] * components[right]
         order = np.lexsort((ids[right], -scores, left))
         order = order[ranges(0, np.diff(run_offsets(left))) < wanted]
-        yield pa.record_batch([asking[left[order]], ids[right[order]], scores[order]], ["query_id", "id", "score"])
+        hits = {"query_id": asking[left], "id": ids[right], "score": scores}
+        yield pa.record_batch(hits).take(order)
 
 
 def _top(hits: DataFrame, k: int) -> DataFrame:

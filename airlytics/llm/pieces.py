@@ -77,7 +77,7 @@ class Splitter:
             points = data[at].astype(np.int32) & (0x7F >> width)
             for step in range(1, width):
                 points = points << 6 | data[at + step] & 0x3F
-            classes[at[:, None] + np.arange(width)] = self._classes.take(points, mode="clip")[:, None]
+            classes[at + np.arange(width)[:, None]] = self._classes.take(points, mode="clip")
         classes = classes[:-3]
         begins = np.ones(len(classes) + 1, bool)
         np.not_equal(classes[1:], classes[:-1], out=begins[1:-1])

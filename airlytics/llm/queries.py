@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlytics.llm.decontamination import find_benchmark_overlap
-from airlytics.llm.inputs import TOXIC_FROM, byte_tokenizer, held_out, read, token_counter, toxicity_model
+from airlytics.llm.inputs import (
+    TOXIC_FROM,
+    byte_tokenizer,
+    held_out,
+    read,
+    token_counter,
+    toxicity_model,
+)
 from airlytics.llm.jaccard_join import similarity_classes
 from airlytics.llm.licenses import scan_licenses
 from airlytics.llm.neighbors import nearest_neighbors
@@ -38,9 +45,8 @@ def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
-    tokenizer = byte_tokenizer(spark)
-    encoded = read(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    tokenizer, documents = byte_tokenizer(spark), read(spark, data_dir, "documents")
+    return documents.select("doc_id", tokenizer.encode("text").alias("ids")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         map_column(_id_digests, F.col("ids"), "string").alias("ids_sha256"),
@@ -112,10 +118,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat ten-word windows of the benchmark, and of which items."""
-    found = find_benchmark_overlap(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    """How many words of each document lie in ten-word windows of which benchmark items."""
+    documents, benchmark = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return found.select(
+    return find_benchmark_overlap(documents, benchmark).select(
         "doc_id",
         "n_words",
         F.size("hit_words").cast("long").alias("n_hit"),
@@ -138,4 +144,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _id_digests(rows: pa.Array) -> pa.Array:
     """The SHA-256 of each list of ids, as little-endian 32-bit integers."""
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in rows])
+    packed = (ids.values.to_numpy().astype("<u4") for ids in rows)
+    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed])

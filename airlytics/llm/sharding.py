@@ -66,7 +66,9 @@ class Directory:
         return plain.unionByName(paged.drop(slot)).drop(bucket)
 
 
-def build_directory(rows: DataFrame, row_hash: Column, row_bytes: Column, max_bytes: int) -> Directory:
+def build_directory(
+    rows: DataFrame, row_hash: Column, row_bytes: Column, max_bytes: int
+) -> Directory:
     """Split the buckets of ``rows`` until each has ``max_bytes`` at most, or only one hash."""
     pending = settle(rows.select(row_hash.alias("hash"), row_bytes.cast("long").alias("bytes")))
     total = pending.agg(F.sum("bytes")).first()[0] or 0
@@ -100,18 +102,24 @@ def write_shards(
     a null text has no bytes, and repeats go to overflow shards if need be. The column ``shard``
     replaces any of that name. An empty table gives no shards.
     """
-    directory = build_directory(documents, F.xxhash64(doc_id, text), F.length(utf8(text)), max_bytes)
+    row_hash, row_bytes = F.xxhash64(doc_id, text), F.length(utf8(text))
+    directory = build_directory(documents, row_hash, row_bytes, max_bytes)
     assigned = directory.assign(documents)
     tasks = max(math.ceil(2 * directory.total_bytes / max_bytes), 1)
-    assigned.repartition(tasks, "shard").write.parquet(folder, partitionBy="shard", compression="zstd")
+    writer = assigned.repartition(tasks, "shard").write
+    writer.parquet(folder, partitionBy="shard", compression="zstd")
     return documents.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
 def _level(rows: DataFrame, shallowest: int, depth: int, max_bytes: int) -> DataFrame:
-    """Each occupied ``slot`` with the shallowest ``bucket`` above it that need not split, if any."""
-    hashes = F.min("hash").alias("low"), F.max("hash").alias("high")
-    sizes = F.sum("bytes").alias("bytes"), F.count("*").alias("rows"), F.max("bytes").alias("widest")
-    slots = rows.groupBy(_prefix(F.col("hash"), F.lit(depth)).alias("slot")).agg(*hashes, *sizes)
+    """Each occupied ``slot`` with its shallowest ``bucket`` that need not split, if it has one."""
+    slots = rows.groupBy(_prefix(F.col("hash"), F.lit(depth)).alias("slot")).agg(
+        F.sum("bytes").alias("bytes"),
+        F.count("*").alias("rows"),
+        F.max("bytes").alias("widest"),
+        F.min("hash").alias("low"),
+        F.max("hash").alias("high"),
+    )
     ancestors = slots.withColumn("depth", F.explode(F.sequence(F.lit(shallowest), F.lit(depth))))
     ancestors = ancestors.withColumn("prefix", _prefix(F.col("low"), F.col("depth")))
     buckets = (
@@ -123,7 +131,7 @@ def _level(rows: DataFrame, shallowest: int, depth: int, max_bytes: int) -> Data
             (F.min("low") == F.max("high")).alias("one_hash"),
         )
         .where((F.col("bytes") <= max_bytes) | F.col("one_hash"))
-        .select("depth", "prefix", F.struct("depth", "prefix", "bytes", "rows", "widest").alias("bucket"))
+        .withColumn("bucket", F.struct("depth", "prefix", "bytes", "rows", "widest"))
     )
     final = ancestors.select("slot", "depth", "prefix").join(buckets, ["depth", "prefix"])
     shallowest_final = final.groupBy("slot").agg(F.min("bucket").alias("bucket"))

@@ -34,9 +34,8 @@ def sort_suffixes(
     places = ranges(starts, sizes)
     ranks = np.repeat(starts, sizes) + _BlindTries(prefixes, suffixes[order[places]], sizes).ranks()
     by_rank = np.argsort(ranks)
-    places.sort()
-    order[places] = order[ranges(starts, sizes)][by_rank]
-    tied[places] = True
+    members, places = order[places][by_rank], np.sort(places)
+    order[places], tied[places] = members, True
     tied[places[run_offsets(ranks[by_rank])[:-1]]] = False
     return order, np.flatnonzero(~tied)
 
@@ -97,7 +96,7 @@ def _shallow_sort(
         unsorted = np.flatnonzero(part_sizes > 1)
         starts, sizes = places[offsets_of(part_sizes)[unsorted]], part_sizes[unsorted]
         depths = depths[unsorted // 3] + 8 * (unsorted % 3 == 1)
-    return np.concatenate([group[0] for group in deep]), np.concatenate([group[1] for group in deep])
+    return tuple(np.concatenate(deep, axis=1))
 
 
 class _BlindTries:

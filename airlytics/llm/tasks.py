@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -20,6 +20,8 @@ from airlytics.storage.scratch import stage
 # This package travels with its tasks, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
+Batches = Iterator[pa.RecordBatch]
+
 ARROW_BATCH_BYTES = 8 * 1024**2
 # Under these settings a write gives up its shuffle files as soon as it has succeeded.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -62,7 +64,7 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Batches, key: str) -> Batches:
     """Cut batches that are sorted by ``key`` anew, so that no group lies in two of them."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -10,15 +10,17 @@ all 64 bits, since a long clean text would otherwise collide with some toxic fea
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlytics.llm.arrays import HashTable, blocks, run_offsets
+from airlytics.llm.arrays import HashTable, blocks
 from airlytics.llm.ftrl import Example, Ftrl, sigmoid
 from airlytics.llm.tasks import map_column, settle, share, utf8
 from airlytics.llm.words import Words
@@ -46,7 +48,8 @@ class ToxicityModel:
         def probabilities(texts: pa.Array) -> pa.Array:
             numbers, weights, bias = shared.value
             rows, features, values = _vectors(texts, numbers)
-            return pa.array(sigmoid(bias + np.bincount(rows, weights[features] * values, len(texts))))
+            evidence = np.bincount(rows, weights[features] * values, len(texts))
+            return pa.array(sigmoid(bias + evidence))
 
         return map_column(probabilities, utf8(text), "double")
 
@@ -89,7 +92,7 @@ def fit_toxicity(
     totals = labelled.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
     thinning = [(total + 1) / (len(sample) + 1) for total, sample in zip(totals, samples)]
     model = _fit(*samples, solver)
-    return ToxicityModel(model.features, model.weights, model.bias + np.log(thinning[1] / thinning[0]))
+    return replace(model, bias=model.bias + math.log(thinning[1] / thinning[0]))
 
 
 def _within(drawn: DataFrame, max_rows: int, max_bytes: int) -> pa.Array:
@@ -114,7 +117,7 @@ def _fit(clean: pa.Array, toxic: pa.Array, solver: Ftrl) -> ToxicityModel:
             rows, found, values = _vectors(texts[block], numbers)
             holders[label] += np.bincount(found, minlength=len(features))
             cuts = np.searchsorted(rows, np.arange(1, block.stop - block.start))
-            examples += [(*pair, label) for pair in zip(np.split(found, cuts), np.split(values, cuts))]
+            examples += zip(np.split(found, cuts), np.split(values, cuts), repeat(label))
     # Each class is taken to have its share of two further texts with the feature.
     rates = holders / np.maximum([[len(clean)], [len(toxic)]], 1) + 2 / max(len(examples), 1)
     scales = np.maximum(np.log(rates[1] / rates[0]), 0) / _FULL_LOG_RATIO

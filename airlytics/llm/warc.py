@@ -17,30 +17,35 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airlytics.llm.arrays import slices
-from airlytics.llm.tasks import ARROW_BATCH_BYTES, RELEASE_SHUFFLES, settle, utf8
+from airlytics.llm.tasks import ARROW_BATCH_BYTES, RELEASE_SHUFFLES, Batches, settle, utf8
 from airlytics.llm.warc_format import BLANK_LINE, header_fields, records
 from airlytics.operators.joins import spread
 from airlytics.session import session_settings
 from airlytics.storage.files import Folder
+from airlytics.storage.task_files import locate
 
 INDEX_SUFFIX = ".idx"
 # The header fields that the index repeats, so that records can be picked without reading them.
-_INDEXED_FIELDS = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
-_INDEX = "archive string, offset long, length long, inflated long, record_type string, record_id string, url string"
-_RECORDS = "archive string, offset long, headers map<string, string>, http_headers map<string, string>, payload binary"
+_INDEXED = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
+_INDEX = (
+    "archive string, offset long, length long, inflated long, "
+    "record_type string, record_id string, url string"
+)
+_RECORDS = (
+    "archive string, offset long, "
+    "headers map<string, string>, http_headers map<string, string>, payload binary"
+)
 # Members within so many bytes of an archive are read by the same task.
 _RANGE_BYTES = 2 * 1024**2
 
@@ -93,8 +98,8 @@ def normalize_warc(spark: SparkSession, source: str, target: str, *, level: int
     folder = Folder(spark, target)
     folder.create()
     files = spark.read.load(source, "binaryFile", pathGlobFilter="*.gz", recursiveFileLookup=True)
-    rewritten = files.select("path").mapInArrow(partial(_normalize, folder.uri(), level), "path string")
-    rewritten.write.save(format="noop", mode="append")
+    rewrite = partial(_normalize, folder.uri(), level)
+    files.select("path").mapInArrow(rewrite, "path string").write.save(format="noop", mode="append")
     return read_warc_index(spark, target)
 
 
@@ -110,21 +115,22 @@ def read_warc(index: DataFrame, folder: str) -> DataFrame:
     HTTP header if it has one. Transfer and content encodings are left as they are.
     """
     places = index.select("archive", "offset", "length", "inflated")
-    ranges = spread(places.withColumn("range", F.floor(F.col("offset") / _RANGE_BYTES)), "archive", "range")
+    places = places.withColumn("range", F.floor(F.col("offset") / _RANGE_BYTES))
+    in_order = spread(places, "archive", "range").sortWithinPartitions("archive", "offset")
     root = Folder(index.sparkSession, folder).uri()
     read = partial(_read_members, root, to_arrow_schema(StructType.fromDDL(_RECORDS)))
-    return ranges.sortWithinPartitions("archive", "offset").mapInArrow(read, _RECORDS)
+    return in_order.mapInArrow(read, _RECORDS)
 
 
 def _record(stamp: str) -> Column:
     """A row's record, without the line ends that follow it."""
 
     def record_id(page: str) -> Column:
-        digits = F.md5(F.concat_ws(":", page, "digest"))
-        return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        digits, parts = F.md5(F.concat_ws(":", page, "digest")), "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+        return F.regexp_replace(digits, parts, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     def header(first_line: str, fields: dict[str, Column]) -> Column:
-        lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
+        lines = (F.concat(F.lit(f"{name}: "), fields[name].cast("string")) for name in fields)
         return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n"))
 
     revisits = F.isnotnull("original") & ~F.col("id").eqNullSafe(F.col("original"))
@@ -151,7 +157,7 @@ def _record(stamp: str) -> Column:
     return F.concat(header("WARC/1.1", fields), http, body)
 
 
-def _normalize(target: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _normalize(target: str, level: int, batches: Batches) -> Batches:
     for batch in batches:
         for path in batch["path"].to_pylist():
             try:
@@ -162,7 +168,7 @@ def _normalize(target: str, level: int, batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _normalize_archive(source: str, target: str, level: int) -> None:
-    (source_files, path), (files, folder) = _locate(source), _locate(target)
+    (source_files, path), (files, folder) = locate(source), locate(target)
     stem = re.sub(r"[^\w-]|^_", "-", path.rpartition("/")[2].partition(".")[0])
     name = f"{stem}-{hashlib.sha256(path.encode()).hexdigest()[:12]}.warc.gz"
     draft = f"{folder}/.{uuid.uuid4().hex}"
@@ -174,16 +180,17 @@ def _normalize_archive(source: str, target: str, level: int) -> None:
         for record in records(gzip.GzipFile(fileobj=deflated)):
             content = record.header + record.block + BLANK_LINE
             member = gzip.compress(content, level, mtime=0)
-            entry = {"archive": name, "offset": archive.tell(), "length": len(member), "inflated": len(content)}
-            entry |= {column: record.fields.get(field) for column, field in _INDEXED_FIELDS.items()}
+            entry = {"archive": name, "offset": archive.tell()}
+            entry |= {"length": len(member), "inflated": len(content)}
+            entry |= {column: record.fields.get(field) for column, field in _INDEXED.items()}
             archive.write(member)
             index.write(json.dumps(entry).encode() + b"\n")
     for suffix in ("", INDEX_SUFFIX):
         files.move(draft + suffix, f"{folder}/{name}{suffix}")
 
 
-def _read_members(folder: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = _locate(folder)
+def _read_members(folder: str, schema: pa.Schema, batches: Batches) -> Batches:
+    files, root = locate(folder)
     for batch in batches:
         for part in slices(batch["inflated"].to_numpy(), ARROW_BATCH_BYTES):
             rows = batch[part].to_pylist()
@@ -200,12 +207,3 @@ def _parsed(member: bytes) -> dict[str, object]:
     if record.fields.get("content-type", "").startswith("application/http"):
         http, _, payload = payload.partition(BLANK_LINE)
     return {"headers": record.fields, "http_headers": header_fields(http), "payload": payload}
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path in it, for a path as Spark writes it."""
-    scheme, host, rest = re.fullmatch(r"(?:(\w+):(?://([^/]*))?)?(.*)", path).groups()
-    if scheme in (None, "file"):
-        return fs.LocalFileSystem(), rest
-    files, root = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{host or ''}/")
-    return files, root.rstrip("/") + rest

@@ -53,21 +53,23 @@ def test_awkward_rows_equal_brute_force(spark, options):
         *[(5, " ".join(words[:9])), (6, " ".join(words[9:18])), (7, ",\n".join(words[:10]))],
         *[(8, "ébène solos two_words"), (9, f"{prose(2, 50_000)} {passage}")],
     ]
-    found = find_benchmark_overlap(documents(spark, texts).coalesce(2), frame(spark, BENCHMARK, items), **options)
+    table, benchmark = documents(spark, texts).coalesce(2), frame(spark, BENCHMARK, items)
+    found = find_benchmark_overlap(table, benchmark, **options)
     found = found.select("doc_id", "n_words", "hit_words", F.sort_array("item_ids"))
     assert_same_rows(rows(found), list(brute_force(texts, items)))
 
 
 def test_dropping_keeps_columns_of_clashing_names(spark):
-    table = frame(spark, "text string, n_words string, row int", [("a leak", "x", 1), ("fine", "y", 2)])
-    assert rows(drop_contaminated(table, frame(spark, BENCHMARK, [(1, "leak")]))) == [("fine", "y", 2)]
+    leak, fine = ("a leak", "x", 1), ("fine", "y", 2)
+    table = frame(spark, "text string, n_words string, row int", [leak, fine])
+    assert rows(drop_contaminated(table, frame(spark, BENCHMARK, [(1, "leak")]))) == [fine]
     assert drop_contaminated(table, frame(spark, BENCHMARK, [])).count() == 2
 
 
 def test_the_query_equals_brute_force_without_a_shuffle(spark, medium_dir):
     texts = table_rows(medium_dir, "documents", "doc_id", "text")
-    expected = []
-    for doc_id, count, hit, ids in brute_force(texts, table_rows(medium_dir, "benchmark", "item_id", "text")):
+    items, expected = table_rows(medium_dir, "benchmark", "item_id", "text"), []
+    for doc_id, count, hit, ids in brute_force(texts, items):
         digest = sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
         expected.append((doc_id, count, len(hit), len(ids), digest, bool(hit)))
     result = queries.benchmark_overlap(spark, medium_dir)

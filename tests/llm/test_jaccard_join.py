@@ -17,8 +17,8 @@ from tests.support import assert_same_rows, frame, rows
 
 
 def shingles(text):
-    words = words_of(text)
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else {text or ""}
+    words = words_of(text) or [text or ""]
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
 
 def brute_force(texts):
@@ -31,7 +31,7 @@ def brute_force(texts):
             links[b] += 1
             for member in (united := classes[a] | classes[b]):
                 classes[member] = united
-    names = [min({texts[member][0] for member in members} - {None}, default=None) for members in classes]
+    names = [min({texts[row][0] for row in members} - {None}, default=None) for members in classes]
     return [(doc_id, name, count) for (doc_id, _), name, count in zip(texts, names, links)]
 
 
@@ -48,9 +48,9 @@ def awkward_rows():
         *((100 + number, edited(base, number, 1 + number % 4)) for number in range(120)),
         *((300 + number, prose(4, 50)) for number in range(60)),
         *((400 + size, " ".join(edge[: size + 4])) for size in (100, 80, 64, 51)),
-        *[(1, None), (2, ""), (3, "?!"), (4, "?!"), (5, "..."), (6, "Two words"), (7, "two, WORDS")],
-        *[(8, "words two"), (None, base), (None, prose(5, 20)), (0, prose(6, 20))],
-        *[(9, prose(7, 30)), (9, prose(7, 30)), (9, prose(8, 30))],
+        *[(1, None), (2, ""), (3, "?!"), (4, "?!"), (5, "..."), (6, "Two words")],
+        *[(7, "two, WORDS"), (8, "words two"), (None, base), (None, prose(5, 20))],
+        *[(0, prose(6, 20)), (9, prose(7, 30)), (9, prose(7, 30)), (9, prose(8, 30))],
         *[(10, long), (11, edited(long, 1, 200)), (12, edited(long, 2, 1500))],
     ]
 
@@ -63,8 +63,8 @@ def test_classes_and_links_equal_brute_force(spark, chunk_nodes):
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     base, other = prose(1, 200), prose(2, 50)
-    kept = [(3, base, "a", "b"), (3, other, "c", "d"), (None, prose(3, 9), "e", "f"), (6, None, "g", "h")]
-    gone = [kept[0], (4, edited(base, 1, 1), "i", "j"), (None, other, "k", "l"), (7, "", "m", "n")]
+    kept = [(*row, "a", "b") for row in [(3, base), (3, other), (None, prose(3, 9)), (6, None)]]
+    gone = [kept[0], (4, edited(base, 1, 1)), (None, other), (7, "")]
     table = frame(spark, "doc_id long, text string, key string, node string", gone + kept)
     assert_same_rows(rows(drop_near_duplicates(table)), kept)
 

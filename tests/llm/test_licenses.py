@@ -24,7 +24,8 @@ NOTICES = {
 
 
 def test_every_template_is_its_own_best_match_when_wrapped_in_a_comment(spark):
-    texts = ["Copyright 2020 Somebody.\n" + textwrap.indent(textwrap.fill(w, 60), " * ") for _, w in TEMPLATES]
+    comments = (textwrap.indent(textwrap.fill(wording, 60), " * ") for _, wording in TEMPLATES)
+    texts = [f"Copyright 2020 Somebody.\n{comment}" for comment in comments]
     scanned = scan_licenses(documents(spark, enumerate(texts)))
     best = scanned.select("doc_id", F.get("license_matches", 0)["license"])
     assert_same_rows(rows(best), [(number, name) for number, (name, _) in enumerate(TEMPLATES)])
@@ -42,14 +43,13 @@ def test_awkward_rows(spark):
         (f"{prose(1, 100_000)}\nLicensed under the ISC License\n{prose(2, 50)}", ["ISC"]),
     ]
     table = frame(spark, "text string, expected array<string>, licenses int, doc_id long", cases)
-    found = rows(scan_licenses(table).select("licenses", "expected"))
-    assert [names for names, _ in found] == [names for _, names in found] and len(found) == len(cases)
+    assert_same_rows(rows(scan_licenses(table).select("text", "licenses")), cases)
 
 
 def test_pruning_by_size_loses_no_match(spark):
     pick = random.Random(1)
     wordings = [" ".join(pick.choices("abcd", k=pick.randint(2, 25))) for _ in range(330)]
-    templates, texts = [(f"t{n:02}", wording) for n, wording in enumerate(wordings[:30])], wordings[30:]
+    templates, texts = [(f"t{n:02}", wordings[n]) for n in range(30)], wordings[30:]
 
     def dice(one, other):
         a, b = (set(zip(text.split(), text.split()[1:])) for text in (one, other))

@@ -52,7 +52,8 @@ def test_recall_holds_with_uneven_norms_a_hot_vector_and_small_tiles(spark):
     vectors[::3] = vectors[0]
     table = frame(spark, VECTORS, enumerate(vectors.tolist()))
     settings = SearchSettings(bucket_rows=16, tile_rows=64, tuning_queries=60)
-    assert recall(nearest_neighbors(table.where("vec_id % 20 = 0"), table, 10, settings=settings), vectors, 10) >= 0.9
+    found = nearest_neighbors(table.where("vec_id % 20 = 0"), table, 10, settings=settings)
+    assert recall(found, vectors, 10) >= 0.9
 
 
 def test_awkward_rows_take_no_part_or_count_once(spark):
@@ -73,5 +74,5 @@ def test_awkward_rows_take_no_part_or_count_once(spark):
 def test_the_query_finds_nine_in_ten_true_neighbors(spark, medium_dir):
     by_id = sorted(table_rows(medium_dir, "embeddings", "vec_id", "embedding"))
     result = queries.embedding_neighbors(spark, medium_dir)
-    assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert "query_id:bigint,rank:int,vec_id:bigint,score:double" in result.schema.simpleString()
     assert recall(result, np.array([vector for _, vector in by_id]), 20) >= 0.9

@@ -17,7 +17,10 @@ from tests.support import arrow_table, assert_same_rows, rows
 
 # The further columns of the documents are named like working columns and outputs of the stages.
 SCHEMAS = {
-    "documents": "doc_id long, text string, n_chars long, key int, kept_text int, row int, rest int, token_ids int",
+    "documents": (
+        "doc_id long, text string, n_chars long, "
+        "key int, kept_text int, row int, rest int, token_ids int"
+    ),
     "labels": "doc_id long, toxic int",
     "benchmark": "item_id long, text string",
     "embeddings": "vec_id long, embedding array<float>",
@@ -48,7 +51,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     folder = write_corpus(
         tmp_path,
         documents=[*clean, *toxic, *copies, quoting, all_quote, leak],
-        labels=[*((number, 0) for number in range(100, 160)), *((number, 1) for number in range(200, 230))],
+        labels=[(number, int(number >= 200)) for number in range(100, 230)],
         benchmark=[(1, item)],
     )
     survivors = [

@@ -17,7 +17,7 @@ def split(members, limit, depth=0, prefix=0):
     if sum(size for _, size in members) <= limit or len(members) == 1:
         return [(*member, f"{depth}-{prefix:X}") for member in members]
     halves = grouped((member[0] >> 63 - depth & 1, member) for member in members)
-    return [row for bit, half in halves.items() for row in split(half, limit, depth + 1, 2 * prefix + bit)]
+    return sum((split(halves[bit], limit, depth + 1, 2 * prefix + bit) for bit in halves), [])
 
 
 def test_only_oversized_buckets_split_however_deep(spark):
@@ -33,7 +33,7 @@ def test_every_row_is_written_once_and_every_shard_is_one_file_that_fits(spark,
     given = [
         *((number, "é" * (number % 40), "a", "b") for number in range(200)),
         *[(7, "the same row again", "c", "d")] * 300,
-        *[(None, None, "e", "f"), (None, "no id", "g", "h"), (1, "", "i", "j"), (2, "x" * 5000, "k", "l")],
+        *((*row, "e", "f") for row in [(None, None), (None, "no id"), (1, ""), (2, "x" * 5000)]),
     ]
     table = frame(spark, "doc_id long, text string, slot string, bucket string, shard int", given)
     stored = write_shards(table, str(tmp_path / "shards"), max_bytes=1000)
@@ -44,5 +44,6 @@ def test_every_row_is_written_once_and_every_shard_is_one_file_that_fits(spark,
 
 
 def test_the_query_places_every_document(spark, small_dir):
-    expected = [(doc_id, len(text.encode())) for doc_id, text in table_rows(small_dir, "documents", "doc_id", "text")]
+    texts = table_rows(small_dir, "documents", "doc_id", "text")
+    expected = [(doc_id, len(text.encode())) for doc_id, text in texts]
     assert_same_rows(rows(queries.document_shards(spark, small_dir).drop("shard")), expected)

@@ -40,14 +40,17 @@ def test_suffixes_come_sorted_with_their_runs_of_equals(alphabet, depth):
     data = bytes(pick.choices(alphabet, k=1500))
     data += data[200:900] + data[500:700]
     suffixes = np.array(pick.sample(range(len(data) - depth + 1), 2000))
-    order, runs = sort_suffixes(np.frombuffer(data, np.uint8), suffixes, np.array([0, 1, 300, 2000]), depth)
+    buckets = np.array([0, 1, 300, 2000])
+    order, runs = sort_suffixes(np.frombuffer(data, np.uint8), suffixes, buckets, depth)
     keys = [(at > 0, at >= 300, data[start : start + depth]) for at, start in enumerate(suffixes)]
     assert sorted(order) == list(range(2000))
     assert [keys[at] for at in order] == sorted(keys)
     assert list(np.diff(runs)) == [len(list(run)) for _, run in groupby(sorted(keys))]
 
 
-@pytest.mark.parametrize("options", [{}, {"bucket_bytes": 20_000, "max_fan_out": 3}, {"min_bytes": 7}])
+@pytest.mark.parametrize(
+    "options", [{}, {"bucket_bytes": 20_000, "max_fan_out": 3}, {"min_bytes": 7}]
+)
 def test_awkward_rows_equal_brute_force(spark, options):
     pick, base, long = random.Random(1), prose(1, 400), prose(2, 12_000)
     patchworks = [
@@ -58,7 +61,7 @@ def test_awkward_rows_equal_brute_force(spark, options):
         *enumerate(patchworks, 100),
         *((number, base[:700]) for number in range(200, 260)),
         *[(1, None), (2, ""), (None, base), (None, None), (0, base[:49]), (-5, base[1000:1050])],
-        *[(3, prose(3, 40) * 3), (3, prose(3, 40)), (4, prose(3, 20)), (4, prose(3, 20)), (4, base)],
+        *[(3, prose(3, 40) * 3), (3, prose(3, 40)), *[(4, prose(3, 20))] * 2, (4, base)],
         *[(5, "a" * 70_000), (6, "b" + "a" * 40_000), (7, long), (8, "x" + long[9:-9] + "y")],
     ]
     cut = remove_repeated_passages(documents(spark, texts).repartition(5), **options)
@@ -74,7 +77,8 @@ def test_kept_text_has_no_broken_characters_and_other_columns_pass(spark):
         [(1, f"¤{shared}é", "a", "b", 0), (2, f"<ä{shared}è>", "c", "d", 0)],
     )
     cut = remove_repeated_passages(table).where("doc_id = 2")
-    assert rows(cut.select("found", "id", "kept_text", "kept_bytes")) == [("c", "d", "<>", b"<\xc3\xa8>")]
+    found = rows(cut.select("found", "id", "kept_text", "kept_bytes"))
+    assert found == [("c", "d", "<>", b"<\xc3\xa8>")]
 
 
 def test_the_query_equals_brute_force(spark, small_dir):

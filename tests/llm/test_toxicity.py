@@ -17,39 +17,45 @@ LABELS = "doc_id long, toxic int"
 
 
 def scores(spark, model, texts):
-    return [score for _, score in sorted(rows(documents(spark, enumerate(texts)).select("doc_id", model.score("text"))))]
+    scored = documents(spark, enumerate(texts)).select("doc_id", model.score("text"))
+    return [score for _, score in sorted(rows(scored))]
 
 
 def test_held_out_documents_are_told_apart(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = queries.toxicity_scores(spark, folder).where("held_out")
-    found = rows(scored.join(read(spark, folder, "labels"), "doc_id").select("toxic", "predicted", "score"))
-    toxic, predicted, score = np.array(found).T
+    labelled = scored.join(read(spark, folder, "labels"), "doc_id")
+    toxic, predicted, score = np.array(rows(labelled.select("toxic", "predicted", "score"))).T
     assert predicted[toxic == 1].mean() > 0.85 and predicted[toxic == 0].mean() < 0.01
-    assert (score[toxic == 1][:, None] > score[toxic == 0]).mean() > 0.97
+    # The area under the ROC curve, in which a tie counts half.
+    assert (np.sign(score[toxic == 1][:, None] - score[toxic == 0]).mean() + 1) / 2 > 0.97
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, small_dir, tmp_path):
     flipped = F.when(held_out("doc_id"), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    read(spark, small_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    read(spark, small_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    labels, texts = (read(spark, small_dir, name) for name in ("labels", "documents"))
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    texts.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     one, other = toxicity_model(spark, small_dir), toxicity_model(spark, str(tmp_path))
     assert one.bias == other.bias and list(one.weights) == list(other.weights)
 
 
 def test_a_skip_gram_is_learnt_from_a_bounded_sample_with_few_weights(spark):
     phrases = ["turnip {} you", "you {} turnip"]
-    texts = [f"{prose(n, 8)} {phrases[n % 2].format(prose(-n - 1000, 1))} {prose(n + 500, 8)}" for n in range(400)]
-    odd_texts, odd_labels = [(None, "x"), (400, None), (401, ""), (1, texts[1])], [(None, 1), (2, None), (400, 0), (1, 0)]
+    texts = [
+        f"{prose(n, 8)} {phrases[n % 2].format(prose(-n - 1000, 1))} {prose(n + 500, 8)}"
+        for n in range(400)
+    ]
+    odd_texts = [(None, "x"), (400, None), (401, ""), (1, texts[1])]
+    odd_labels = [(None, 1), (2, None), (400, 0), (1, 0)]
     model = fit_toxicity(
         documents(spark, [*enumerate(texts), *odd_texts]).withColumn("label", F.lit("clash")),
         frame(spark, LABELS, [*((n, n % 2) for n in range(400)), *odd_labels]),
         rows_per_class=150,
         bytes_per_class=15_000,
     )
-    insult, order, buried, null, empty = scores(
-        spark, model, ["YOU soggy turnip!", "turnip for you", prose(7, 20_000) + " you old turnip", None, ""]
-    )
+    unseen = ["YOU soggy turnip!", "turnip for you", f"{prose(7, 20_000)} you old turnip", None, ""]
+    insult, order, buried, null, empty = scores(spark, model, unseen)
     assert min(insult, buried) > 0.9 > 0.3 > order and null == empty < 0.3
     assert len(model.weights) < 20
 

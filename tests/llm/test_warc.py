@@ -15,8 +15,8 @@ from tests.support import assert_same_rows, frame, rows
 
 
 def record(kind, block):
-    header = f"WARC/1.0\r\nwarc-type: {kind}\r\nNote: one\r\n two\r\nContent-Length: {len(block)}\r\n\r\n"
-    return header.encode() + block + b"\r\n\r\n"
+    lines = ["WARC/1.0", f"warc-type: {kind}", "Note: one", " two", f"Content-Length: {len(block)}"]
+    return "\r\n".join([*lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
 def test_each_record_becomes_one_indexed_member(spark, tmp_path):
