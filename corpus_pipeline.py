@@ -37,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document with nothing left goes. Those that lose nothing stay as they are, which includes null
     and empty texts and rows without an id.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    rest = F.struct("*").dropFields("text").alias("rest")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", rest))
     whole = F.size("removed_spans") == 0
     text = F.when(whole, F.col("text")).otherwise(F.col("kept_text"))
     kept = cut.where(whole | (F.col("kept_text") != "")).select("rest.*", text.alias("text"))
