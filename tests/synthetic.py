@@ -1,4 +1,4 @@
-"""Made-up readings for tests and timings, expanded on the executors from a table of city profiles."""
+"""Made-up readings for tests and timings, expanded on the executors from city profiles."""
 
 from __future__ import annotations
 
