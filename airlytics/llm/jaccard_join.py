@@ -8,38 +8,28 @@
 
 Pairs exist only inside a task. A tile hands on, for each node, a count of links and one edge to
 the lowest node that it is connected with there, and the classes are the components of those edges.
-Counting the links of ``n`` different texts that are all alike still takes ``n * n`` comparisons,
-spread evenly over tiles.
+
+Counting the links of ``n`` different texts that are all alike takes ``n * n`` comparisons, spread
+evenly over tiles. Finding just their class does not: each chunk is first compared only with itself,
+and nodes that are connected by then are never compared again.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlytics.llm.arrays import Texts, blocks, offsets_of, owners, ranges, run_offsets, slices
+from airlytics.llm.jaccard_tiles import PRUNED, VERIFIED, prune_tiles, verify_tiles
 from airlytics.llm.minhash import SKETCH, VALUE_BYTES, Similarity
-from airlytics.llm.tasks import (
-    Batches,
-    document_key,
-    free_name,
-    map_column,
-    settle,
-    utf8,
-    whole_groups,
-)
-from airlytics.operators.components import connected_components, lowest_connected
+from airlytics.llm.tasks import document_key, free_name, map_column, settle, utf8
+from airlytics.operators.components import connected_components
 from airlytics.operators.joins import spread
 
 # A chunk of a bucket has about so many nodes, and so many shingles, at most.
 CHUNK_NODES = 1024
 CHUNK_SHINGLES = 500_000
-_PAIRS_AT_ONCE = 2**18
-_COLUMNS_AT_ONCE = 2**12
 
 
 def similarity_classes(
@@ -54,11 +44,17 @@ def similarity_classes(
 
     A class holds all rows that links connect, and is named after its smallest id. A null text is
     empty, and empty texts are copies of each other. Every row counts on its own, also where ids
-    repeat or are null; a class of only null ids has a null name. Other columns are ignored.
+    repeat or are null; a class of only null ids has a null name. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    rows, nodes = _classified(documents, similarity, doc_id, text, chunk_nodes)
-    return rows.join(nodes, "digest").select(
-        F.col("id").alias(doc_id), F.col("leader.id").alias("class_id"), "n_links"
+    graph = _Graph(documents, similarity, doc_id, text, chunk_nodes)
+    links = graph.links(graph.members, own=_one_of("chunks"), others=_up_to(F.col("chunks")))
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    nodes = graph.with_leaders(_components(links)).join(counts, "node", "left")
+    return graph.rows.join(nodes, "digest").select(
+        F.col("id").alias(doc_id),
+        F.col("leader.id").alias("class_id"),
+        (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
     )
 
 
@@ -68,156 +64,124 @@ def drop_near_duplicates(
     *,
     doc_id: str = "doc_id",
     text: str = "text",
+    chunk_nodes: int = CHUNK_NODES,
 ) -> DataFrame:
     """One row of each class of :func:`similarity_classes`, unchanged: that of smallest id."""
-    _, nodes = _classified(documents, similarity, doc_id, text, CHUNK_NODES)
+    graph = _Graph(documents, similarity, doc_id, text, chunk_nodes)
+    own = _one_of("chunks")
+    links = graph.links(graph.members, own=own, others=F.array(own))
+    components = _components(links)
+    if (more := graph.links_across_chunks(components)) is not None:
+        components = _components(links.union(more))
+
     key = free_name(documents, "key")
-    leaders = nodes.where("leads").select(F.col("leader.key").alias(key))
+    leaders = graph.with_leaders(components).where(F.col("leader.key") == F.col("first.key"))
     distinct = documents.withColumn(key, document_key(doc_id, text)).dropDuplicates([key])
-    return distinct.join(leaders, key, "semi").drop(key)
-
-
-def _classified(
-    documents: DataFrame, similarity: Similarity, doc_id: str, text: str, chunk_nodes: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``digest`` of each row, and for each digest its links and the ``leader`` of its class."""
-    texts = documents.select(
-        F.col(doc_id).alias("id"), document_key(doc_id, text).alias("key"), utf8(text).alias("text")
-    )
-    sketch = map_column(similarity.sketch, F.col("text"), SKETCH)
-    rows = settle(texts.withColumn("sketch", sketch).select("id", "key", "sketch.*"))
-    nodes = settle(
-        rows.groupBy("digest", "size", "signature")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "key")).alias("first"),
+    return distinct.join(leaders.select(F.col("first.key").alias(key)), key, "semi").drop(key)
+
+
+class _Graph:
+    """The ``rows`` of a corpus, its ``nodes``, and the ``members`` of the buckets they share."""
+
+    def __init__(
+        self, documents: DataFrame, similarity: Similarity, doc_id: str, text: str, chunk_nodes: int
+    ) -> None:
+        self._similarity = similarity
+        columns = F.col(doc_id), document_key(doc_id, text), utf8(text)
+        self._texts = documents.select(*columns).toDF("id", "key", "text")
+        sketch = map_column(similarity.sketch, F.col("text"), SKETCH)
+        self.rows = settle(self._texts.withColumn("sketch", sketch).select("id", "key", "sketch.*"))
+        first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "key"))
+        self.nodes = settle(
+            self.rows.groupBy("digest", "size", "signature")
+            .agg(F.count("*").alias("copies"), first.alias("first"))
+            .withColumn("node", F.monotonically_increasing_id())
         )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    plausible = settle(
-        _by_tile(_tiles(nodes, similarity, chunk_nodes), "side", "node").mapInArrow(
-            partial(_prune, similarity), "tile long, place int, node long, partners binary"
+        self.members = settle(self._shared_buckets(chunk_nodes))
+
+    def links(self, members: DataFrame, own: Column, others: Column) -> DataFrame:
+        """The verified links in the tiles that pair each member's ``own`` chunk with ``others``."""
+        other = F.col("other")
+        tiles = (
+            members.join(self.nodes.select("node", "signature"), "node")
+            .withColumn("other", F.explode(others))
+            .select(
+                F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+                F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
+                *("band", "node", "signature"),
+            )
         )
-    )
-    wanted = nodes.join(plausible, "node", "semi").select("node", "copies", "first.key")
-    fetched = texts.join(wanted, "key").select("node", "copies", "text").distinct()
-    links = settle(
-        _by_tile(plausible.join(fetched, "node"), "place").mapInArrow(
-            partial(_verify, similarity), "a long, b long, links long"
+        prune, verify = (partial(step, self._similarity) for step in (prune_tiles, verify_tiles))
+        plausible = settle(_by_tile(tiles, "side", "node").mapInArrow(prune, PRUNED))
+        wanted = self.nodes.join(plausible, "node", "semi").select("node", "copies", "first.key")
+        fetched = self._texts.join(settle(wanted), "key").select("node", "copies", "text")
+        with_texts = plausible.join(fetched.distinct(), "node")
+        return settle(_by_tile(with_texts, "place").mapInArrow(verify, VERIFIED))
+
+    def links_across_chunks(self, components: DataFrame) -> DataFrame | None:
+        """The links between chunks that could join two components, if any can.
+
+        The largest component of a bucket gets chunks of its own, which meet only those of the rest.
+        """
+        members = self.members.where(F.col("chunks") > 1)
+        if members.isEmpty():
+            return None
+        members = members.join(components, "node", "left")
+        members = settle(members.withColumn("component", F.coalesce("component", "node")))
+        rest_share = 1 - F.max("count") / F.sum("count")
+        divided = settle(
+            members.groupBy("bucket", "component")
+            .count()
+            .groupBy("bucket")
+            .agg(F.max_by("component", "count").alias("largest"), rest_share.alias("rest_share"))
+            .where(F.col("rest_share") > 0)
+        )
+        if divided.isEmpty():
+            return None
+        rest = F.ceil(F.col("chunks") * F.col("rest_share"))
+        in_rest = F.col("component") != F.col("largest")
+        return self.links(
+            members.join(divided, "bucket"),
+            own=F.when(in_rest, _one_of(rest)).otherwise(rest + _one_of("chunks")),
+            others=_up_to(F.when(in_rest, rest + F.col("chunks")).otherwise(rest)),
         )
-    )
 
-    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    components = connected_components(links.where(F.col("a") != F.col("b")).select("a", "b"))
-    linked = nodes.select("node", "first").join(components, "node").join(counts, "node")
-    leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    classified = nodes.join(linked.join(leaders, "component").drop("first"), "node", "left")
-    leader = F.coalesce("leader", "first")
-    return rows.select("id", "digest"), classified.select(
-        "digest",
-        leader.alias("leader"),
-        (leader["key"] == F.col("first.key")).alias("leads"),
-        (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-    )
+    def with_leaders(self, components: DataFrame) -> DataFrame:
+        """The nodes, each with the first row of its class as ``leader``."""
+        linked = self.nodes.join(components, "node")
+        leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+        led = self.nodes.join(components.join(leaders, "component"), "node", "left")
+        return led.withColumn("leader", F.coalesce("leader", "first"))
+
+    def _shared_buckets(self, chunk_nodes: int) -> DataFrame:
+        width = VALUE_BYTES * self._similarity.band_values
+        bands = (
+            F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
+            for band in range(self._similarity.bands)
+        )
+        filed = self.nodes.select("*", F.posexplode(F.array(*bands)).alias("band", "bucket"))
+        load = F.greatest(F.count("*") / chunk_nodes, F.sum("size") / CHUNK_SHINGLES)
+        shared = (
+            filed.groupBy("bucket")
+            .agg(F.count("*").alias("nodes"), F.least(F.ceil(load), F.count("*")).alias("chunks"))
+            .where(F.col("nodes") > 1)
+        )
+        # Staged, the counts no longer share a stage with the join, so Spark can split a hot bucket.
+        return filed.join(settle(shared), "bucket").select("node", "band", "bucket", "chunks")
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, chunk_nodes: int) -> DataFrame:
-    """One row for each tile that a node is in.
+def _one_of(chunks: Column | str) -> Column:
+    """A node's chunk. It differs from band to band, so that the chunks of a class overlap."""
+    return F.pmod(F.xxhash64("node", "band"), chunks)
 
-    In the tile of one chunk with itself, ``side`` is 0. In that of two chunks it is 1 or 2.
-    """
-    width = VALUE_BYTES * similarity.band_values
-    bands = (
-        F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
-        for band in range(similarity.bands)
-    )
-    members = nodes.select("node", "size", F.posexplode(F.array(*bands)).alias("band", "bucket"))
-    load = F.greatest(F.count("*") / chunk_nodes, F.sum("size") / CHUNK_SHINGLES)
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("nodes"), F.least(F.ceil(load), F.count("*")).alias("chunks"))
-        .where(F.col("nodes") > 1)
-    )
-    own, other = F.pmod(F.xxhash64("node"), "chunks"), F.col("other")
-    return (
-        members.drop("size")
-        .join(shared, "bucket")
-        .join(nodes.select("node", "signature"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select(
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-            "band",
-            "node",
-            "signature",
-        )
-    )
+
+def _up_to(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 def _by_tile(rows: DataFrame, *order: str) -> DataFrame:
     return spread(rows, "tile").sortWithinPartitions("tile", *order)
 
 
-def _prune(similarity: Similarity, batches: Batches) -> Batches:
-    """The nodes that are in a plausible pair of their tile.
-
-    ``place`` numbers the nodes of a tile. Bit ``i`` of ``partners`` marks a pair with place ``i``.
-    """
-    for batch in whole_groups(batches, "tile"):
-        tiles, sides, bands = (batch[name].to_numpy() for name in ("tile", "side", "band"))
-        signatures = Texts.of(batch["signature"]).data.view(np.uint16).reshape(len(batch), -1)
-        band_hashes, bounds = similarity.band_hashes(signatures), run_offsets(tiles)
-        places, ends = ranges(0, np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
-        side_bounds = run_offsets(tiles, sides)
-        side_ends = np.repeat(side_bounds[1:], np.diff(side_bounds))
-        first_partners = np.where(sides == 0, np.arange(len(batch)) + 1, side_ends)
-
-        mask_offsets = offsets_of(places[ends - 1] // 8 + 1)
-        bits, paired = np.zeros(8 * mask_offsets[-1], bool), np.zeros(len(batch), bool)
-        for rows in slices(ends - first_partners, _PAIRS_AT_ONCE):
-            counts = ends[rows] - first_partners[rows]
-            left, right = rows.start + owners(counts), ranges(first_partners[rows], counts)
-            for band, hashes in enumerate(band_hashes[: bands[rows].max()]):
-                new = (hashes[left] != hashes[right]) | (bands[left] <= band)
-                left, right = left[new], right[new]
-            kept = similarity.survivors(signatures, left, right)
-            bits[8 * mask_offsets[left[kept]] + places[right[kept]]] = True
-            paired[left[kept]] = paired[right[kept]] = True
-        partners = Texts(np.packbits(bits), mask_offsets).to_arrow()
-        columns = [tiles, places.astype(np.int32), batch["node"], partners]
-        yield pa.record_batch(columns, ["tile", "place", "node", "partners"]).filter(paired)
-
-
-def _verify(similarity: Similarity, batches: Batches) -> Batches:
-    """For each linked node ``a`` of a tile: the rows linked to it, and the lowest node in reach."""
-    for batch in whole_groups(batches, "tile"):
-        texts = batch["text"]
-        sets = pa.concat_arrays([similarity.shingle_sets(texts[block]) for block in blocks(texts)])
-        places, nodes, copies = (batch[name].to_numpy() for name in ("place", "node", "copies"))
-        masks, bounds = Texts.of(batch["partners"]), run_offsets(batch["tile"].to_numpy())
-        links, lowest = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-        for start, end in zip(bounds, bounds[1:]):
-            rows = masks.data[masks.offsets[start] : masks.offsets[end]].reshape(end - start, -1)
-            pairs = np.stack(np.nonzero(np.unpackbits(rows, axis=1)[:, places[start:end]]))
-            pairs = pairs[:, _jaccard(sets[start:end], *pairs) >= similarity.threshold]
-            np.add.at(links, start + pairs.ravel(), copies[start + pairs[::-1].ravel()])
-            lowest[start:end] = nodes[start + lowest_connected(pairs, end - start)]
-        yield pa.record_batch([nodes, lowest, links], ["a", "b", "links"]).filter(links > 0)
-
-
-def _jaccard(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact similarity of pairs of sets, from bitmaps of the shingles that several hold."""
-    sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
-    _, shingles, holders = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
-    # A shingle that all sets hold is in every intersection, and one of a single set in none.
-    telling = (holders > 1) & (holders < len(sets))
-    common = np.full(len(left), np.count_nonzero(holders == len(sets)))
-    cells = np.flatnonzero(telling[shingles])
-    rows, columns = owners(sizes)[cells], offsets_of(telling)[shingles[cells]]
-    for first in range(0, np.count_nonzero(telling), _COLUMNS_AT_ONCE):
-        inside = (columns >= first) & (columns < first + _COLUMNS_AT_ONCE)
-        held = np.zeros((len(sets), (columns[inside].max() - first) // 64 * 64 + 64), bool)
-        held[rows[inside], columns[inside] - first] = True
-        for bitmaps in np.packbits(held, axis=1).view(np.uint64).T:
-            common += np.bitwise_count(bitmaps[left] & bitmaps[right])
-    return common / (sizes[left] + sizes[right] - common)
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where(F.col("a") != F.col("b")).select("a", "b"))

@@ -61,6 +61,13 @@ def test_classes_and_links_equal_brute_force(spark, chunk_nodes):
     assert_same_rows(rows(found), brute_force(awkward_rows()))
 
 
+@pytest.mark.parametrize("chunk_nodes", [1, 16])
+def test_skipping_connected_nodes_leaves_the_same_classes(spark, chunk_nodes):
+    texts = [(number, edited(prose(1, 150), number, 1 + number % 4)) for number in range(120)]
+    kept = drop_near_duplicates(documents(spark, texts), chunk_nodes=chunk_nodes).select("doc_id")
+    assert sorted(rows(kept)) == sorted({(name,) for _, name, _ in brute_force(texts)})
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     base, other = prose(1, 200), prose(2, 50)
     kept = [(*row, "a", "b") for row in [(3, base), (3, other), (None, prose(3, 9)), (6, None)]]
