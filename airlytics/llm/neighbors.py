@@ -64,7 +64,8 @@ def nearest_neighbors(
 
     On either side a row takes no part if it has no id, or if its vector is null, empty or zero or
     has a null or non-finite component. Shorter vectors count as padded with zeros. Rows that share
-    an id count as one, with the best of their scores. Other columns are ignored.
+    an id count as one, with the best of their scores. Other columns are ignored, and an empty
+    table gives no rows.
     """
     bound_batches(corpus.sparkSession)
     queries = _usable(queries, vec_id, vector).withColumn("asks", F.lit(True))
@@ -99,7 +100,8 @@ def _tuned_probes(
     settings: SearchSettings,
 ) -> int:
     """The fewest probes per table with which a sample of the queries reaches the target recall."""
-    sample = queries.orderBy(F.xxhash64("id", "vector")).limit(settings.tuning_queries).toArrow()
+    shuffled = queries.distinct().orderBy(F.xxhash64("id", "vector"))
+    sample = shuffled.limit(settings.tuning_queries).toArrow()
     query_ids, firsts = np.unique(sample["id"], return_index=True)
     asked = _matrix(sample["vector"].combine_chunks(), dimension)[firsts]
     shared = share(corpus.sparkSession, (query_ids, asked))
@@ -124,10 +126,11 @@ def _tuned_probes(
                 met += np.isin(homes[askers == asker], visited).any(axis=1).sum()
         return met / len(homes)
 
-    enough = 1
-    while enough < 2**family.bits and recall(enough) < settings.target_recall:
+    # Where there are fewer than k candidates, every one of them must be found.
+    target, enough = settings.target_recall if len(found) == k * len(asked) else 1.0, 1
+    while enough < 2**family.bits and recall(enough) < target:
         enough *= 2
-    probes = bisect_left(range(enough), settings.target_recall, enough // 2 + 1, key=recall)
+    probes = bisect_left(range(enough), target, enough // 2 + 1, key=recall)
     log.info("%d probes a table find %.3f of the sample's neighbours", probes, recall(probes))
     return probes
 
@@ -206,7 +209,7 @@ def _best(
 
 def _top(hits: DataFrame, k: int) -> DataFrame:
     """The ``k`` best ids of each query, with their ``rank``."""
-    distinct = hits.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    distinct = hits.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return distinct.withColumn("rank", rank).where(F.col("rank") <= k)
 
