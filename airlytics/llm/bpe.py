@@ -138,13 +138,13 @@ class Codec:
                 known[pair] = int(self._merges.get(np.array([pair]))[0])
             return known[pair]
 
-        heap = sorted((rank_at(place), place) for place in range(size))
-        while heap and heap[0][0] != _NONE:
-            rank, place = heapq.heappop(heap)
+        heap = sorted(rank_at(place) << 32 | place for place in range(size))
+        while heap[0] >> 32 != _NONE:
+            rank, place = divmod(heapq.heappop(heap), 1 << 32)
             if rank == rank_at(place):
                 gone = following[place]
                 ids[place], ids[gone], following[place] = rank, _NONE, following[gone]
                 preceding[following[place]] = place
                 for changed in {max(preceding[place], 0), place}:
-                    heapq.heappush(heap, (rank_at(changed), changed))
+                    heapq.heappush(heap, rank_at(changed) << 32 | changed)
         return ids[:size]

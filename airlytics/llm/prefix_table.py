@@ -21,6 +21,8 @@ from airlytics.llm.arrays import HashTable, Texts
 # A token is its bytes, and whether it ends a word.
 Token = tuple[bytes, bool]
 _REMEMBERED_PAIRS = 500_000
+# Words advance in step, a byte at a time. The last few, which are the longest, finish one by one.
+_FEW_WORDS = 16
 
 
 class PrefixCounter:
@@ -47,7 +49,7 @@ class PrefixCounter:
         last_tokens = np.append(self._longest_tokens(words), self._start)
         counts = np.zeros(len(last_tokens), np.int32)
         positions, ends, length = words.offsets[:-1], words.offsets[1:], 1
-        while len(positions):
+        while len(positions) > _FEW_WORDS:
             cells = np.concatenate([2 * positions, 2 * positions + 1])
             while len(cells):
                 tokens = last_tokens[cells]
@@ -58,8 +60,24 @@ class PrefixCounter:
                 last_tokens[cells] = self._next_shorter[last_tokens[cells]]
             going = positions + 1 < ends
             positions, ends, length = positions[going] + 1, ends[going], length + 1
+        for position, end in zip(positions.tolist(), ends.tolist()):
+            self._finish(last_tokens, counts, 2 * (position - length + 1), 2 * position, 2 * end)
         return counts[1::2]
 
+    def _finish(
+        self, last_tokens: np.ndarray, counts: np.ndarray, first: int, start: int, end: int
+    ) -> None:
+        """Fill the cells from ``start`` to ``end`` of the word whose cells begin at ``first``."""
+        for cell in range(start, end):
+            token = last_tokens.item(cell)
+            while True:
+                before = (cell & ~1) - 2 * self._sizes.item(token)
+                before = before if before >= first else -1
+                if self._verdict(last_tokens.item(before) << 32 | token):
+                    break
+                token = self._next_shorter.item(token)
+            last_tokens[cell], counts[cell] = token, counts.item(before) + 1
+
     def _index(self, tokens: Sequence[Token]) -> None:
         """Build a trie of the tokens that an encoding can hold, and link each to its suffixes."""
         reachable = [True] * self._singles
@@ -99,14 +117,17 @@ class PrefixCounter:
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs, places = np.unique(left << 32 | right, return_inverse=True)
-        if len(self._verdicts) > _REMEMBERED_PAIRS:
-            self._verdicts.clear()
-        verdicts, pairs = self._verdicts, pairs.tolist()
-        for pair in pairs:
-            if pair not in verdicts:
-                first, second = divmod(pair, 1 << 32)
-                verdicts[pair] = first == self._start or self._stay_apart(first, second)
-        return np.fromiter(map(verdicts.get, pairs), bool, len(pairs))[places]
+        return np.fromiter(map(self._verdict, pairs.tolist()), bool, len(pairs))[places]
+
+    def _verdict(self, pair: int) -> bool:
+        """Whether the token in the low half of ``pair`` may follow that in the high half."""
+        verdict = self._verdicts.get(pair)
+        if verdict is None:
+            if len(self._verdicts) > _REMEMBERED_PAIRS:
+                self._verdicts.clear()
+            left, right = divmod(pair, 1 << 32)
+            verdict = self._verdicts[pair] = left == self._start or self._stay_apart(left, right)
+        return verdict
 
     def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge ranked before ``until`` crosses the border between two tokens.

@@ -36,7 +36,8 @@ def test_every_prefix_has_the_count_of_encoding_it_alone(spark, counter, count):
 def test_totals_hold_for_long_texts_and_all_of_unicode(spark, counter, count):
     points = [*range(0xD800), *range(0xE000, 0x20000)]
     scripts = [" ".join(f"a{chr(p)}b" for p in points[at::64]) for at in range(64)]
-    texts = [prose(2, 700_000), prose(3, 1500).replace(" ", ""), "same", "same", *scripts]
+    unbroken = [prose(3, 15_000).replace(" ", ""), "a" * 100_001]
+    texts = [prose(2, 700_000), *unbroken, "same", "same", *scripts]
     totals = documents(spark, enumerate(texts)).select("doc_id", counter.measure("text").n_tokens)
     assert_same_rows(rows(totals), list(enumerate(map(count, texts))))
 
