@@ -149,7 +149,7 @@ class _Graph:
     def with_leaders(self, components: DataFrame) -> DataFrame:
         """The nodes, each with the first row of its class as ``leader``."""
         linked = self.nodes.join(components, "node")
-        leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
+        leaders = settle(linked.groupBy("component").agg(F.min("first").alias("leader")))
         led = self.nodes.join(components.join(leaders, "component"), "node", "left")
         return led.withColumn("leader", F.coalesce("leader", "first"))
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import math
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -46,7 +45,6 @@ class Similarity:
         """The length of a signature."""
         return self.bands * self.band_values
 
-    @cached_property
     def least_agreements(self) -> dict[int, int]:
         """By the number of values compared: how many must agree for a pair to stay."""
         steps = [*range(self.values_per_step, self.values, self.values_per_step), self.values]
@@ -109,7 +107,7 @@ class Similarity:
     def survivors(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The indices of the pairs that stay plausible while ever more values are compared."""
         alive, agreements, done = np.arange(len(left)), np.zeros(len(left), np.int64), 0
-        for compared, least in self.least_agreements.items():
+        for compared, least in self.least_agreements().items():
             step = signatures[:, done:compared]
             agreements += np.count_nonzero(step[left[alive]] == step[right[alive]], axis=1)
             plausible = agreements >= least

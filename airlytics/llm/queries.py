@@ -105,6 +105,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+               sha256(coalesce(html, '')) AS payload_digest
+        FROM pages),
+    compared AS (
+        SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER equal, page_id), NULL) AS first
+        FROM payloads WINDOW equal AS (PARTITION BY payload_digest))
+    SELECT page_id, payload_bytes, payload_digest,
+           if(first IS NULL, 'response', 'revisit') AS record_type, first AS refers_to
+    FROM compared"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 50 bytes from earlier documents are removed."""
     size = F.length(utf8("text")).cast("long")
@@ -131,6 +144,33 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = r"""
+    WITH texts AS (
+        SELECT *, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                  'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+        FROM (SELECT doc_id AS id, text, false AS is_item FROM documents
+              UNION ALL SELECT item_id, text, true FROM benchmark)),
+    runs AS (
+        SELECT id, is_item, generate_subscripts(words, 1) AS place,
+               unnest([words[i:i + 9] FOR i IN range(1, len(words) + 1)]) AS run
+        FROM texts),
+    windows AS (FROM runs WHERE is_item AND (place = 1 OR len(run) = 10)),
+    hits AS (
+        SELECT runs.id, CAST(windows.id AS VARCHAR) AS item,
+               unnest(range(runs.place, runs.place + len(windows.run))) AS word
+        FROM runs JOIN windows
+          ON runs.run[1] = windows.run[1] AND runs.run[:len(windows.run)] = windows.run
+        WHERE NOT runs.is_item),
+    found AS (
+        SELECT id, count(DISTINCT word) AS hit, list_sort(list(DISTINCT item)) AS items
+        FROM hits GROUP BY id)
+    SELECT id AS doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit,
+           coalesce(len(items), 0) AS n_items,
+           sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+           hit IS NOT NULL AS contaminated
+    FROM texts LEFT JOIN found USING (id) WHERE NOT is_item"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of a third of them."""
     score = toxicity_model(spark, data_dir).score("text")
