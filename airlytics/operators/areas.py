@@ -82,9 +82,7 @@ def area_subtotals(month_totals: DataFrame, register: DataFrame) -> DataFrame:
 
 def national_daily_bulletin(days: DataFrame, cities: DataFrame) -> DataFrame:
     """Per date: the cities reporting, their mean, the people in poor air, and the worst city."""
-    # The smallest (-aqi, city) is the highest value, and the first name among equals.
-    worst = F.min(F.struct((-F.col("aqi")).alias("negated_aqi"), "city"))
-    return (
+    figures = (
         days.join(cities.select("city", "population"), "city", "left")
         .groupBy("reading_date")
         .agg(
@@ -92,7 +90,13 @@ def national_daily_bulletin(days: DataFrame, cities: DataFrame) -> DataFrame:
             F.avg("aqi").alias("avg_aqi"),
             F.count_if(is_poor()).alias("poor_cities"),
             F.zeroifnull(F.sum(F.when(is_poor(), F.col("population")))).alias("people_exposed"),
-            worst["city"].alias("worst_city"),
-            (-worst["negated_aqi"]).alias("worst_aqi"),
+            F.max("aqi").alias("worst_aqi"),
         )
     )
+    # An aggregate of names needs a sort, so it sees only the cities that have their date's highest
+    # value. There is one row of figures for each day of the calendar at most.
+    worst = days.withColumnRenamed("aqi", "worst_aqi").join(
+        F.broadcast(figures), ["reading_date", "worst_aqi"]
+    )
+    named = worst.groupBy(figures.columns).agg(F.min("city").alias("worst_city"))
+    return named.select(*figures.columns[:-1], "worst_city", "worst_aqi")

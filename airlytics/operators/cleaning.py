@@ -19,7 +19,7 @@ def fill_with_group_median(
     It stays null where a key is null or the group has no values.
     """
     median = f"median_{value}"
-    medians = banded_medians(frame, keys, value).renamed(median=median)
+    medians = banded_medians(frame, keys, value)
     return medians.join(frame).withColumn(value, F.coalesce(value, median)).select(frame.columns)
 
 

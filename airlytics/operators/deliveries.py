@@ -117,7 +117,7 @@ def with_extra_columns(readings: DataFrame) -> DataFrame:
     headers = readings.select(F.explode("extras")).groupBy("key").agg(F.every(is_number))
     columns: dict[str, Column] = {}
     for header, numeric in sorted(headers.collect()):
-        name = re.sub(r"\W+", "_", header.lower())
+        name = re.sub(r"\W+", "_", header.lower()).strip("_") or "unnamed"
         while name in (*readings.columns, *_DERIVED_COLUMNS, *columns):
             name += "_"
         text = F.col("extras")[header]

@@ -23,14 +23,16 @@ class Lookup:
     Within ``session.broadcast_threshold`` it is broadcast. Beyond that, only its rows for the
     most frequent keys of the other side are, as many as there are shuffle partitions. Rows with
     such keys stay where they are, and the rest are shuffled: none of their keys can then hold more
-    rows than an average partition.
+    rows than an average partition. Finding them takes a pass over the other side, unless the table
+    has a row for each of its keys, null included, and counts them in the column ``frequency``.
 
     Columns may be texts, fixed-width values, or arrays of fixed-width values or of structs of them.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], frequency: str | None = None) -> None:
         spark = table.sparkSession
         self.keys = list(keys)
+        self._frequency = frequency
         width = _row_bytes(table.schema)
         self.table, size = materialize_and_measure(
             table, rows=F.count("*"), bytes=F.sum(width), widest=F.max(width)
@@ -46,12 +48,6 @@ class Lookup:
         other.keys = [new_names.get(key, key) for key in self.keys]
         return other
 
-    def only(self, *columns: str) -> Lookup:
-        """The same rows with just the keys and these columns."""
-        other = copy.copy(self)
-        other.table = self.table.select(*self.keys, *columns)
-        return other
-
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if self._fits:
@@ -61,8 +57,11 @@ class Lookup:
         # cold key to the broadcast side, on both sides alike.
         schema = self.table.schema
         key_hash = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys))
-        by_frequency = rows.groupBy(key_hash.alias("hot_hash")).count().orderBy(F.desc("count"))
-        hot = materialize(by_frequency.limit(self._hot_keys).select("hot_hash"))
+        if self._frequency:
+            counts = self.table.select(key_hash.alias("hot_hash"), self._frequency)
+        else:
+            counts = rows.groupBy(key_hash.alias("hot_hash")).count()
+        hot = materialize(counts.orderBy(counts[1].desc()).limit(self._hot_keys).select("hot_hash"))
 
         def split(frame: DataFrame) -> list[DataFrame]:
             is_hot = key_hash == F.col("hot_hash")

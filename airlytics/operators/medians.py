@@ -68,9 +68,9 @@ def group_medians(
 
 
 def banded_medians(frame: DataFrame, keys: Sequence[str], value: str) -> Lookup:
-    """The exact ``median`` of each group that has values, however many different ones."""
-    values = frame.dropna(subset=[*keys, value]).select(*keys, F.col(value).alias("value"))
-    number, low, high = F.col("value"), F.col("low"), F.col("high")
+    """The exact ``median_<value>`` of each group, however many different values it has."""
+    values = frame.select(*keys, F.col(value).alias("value"))
+    number, low, high = F.col("value"), F.col("_low"), F.col("_high")
     first_band = F.rint(10 * clamp(number, -_BANDED_UP_TO, _BANDED_UP_TO))
     # Both ends get bands of their own, so that every pass narrows the search.
     share = F.nanvl(F.try_divide(number - low, high - low), F.lit(0.0))
@@ -80,25 +80,26 @@ def banded_medians(frame: DataFrame, keys: Sequence[str], value: str) -> Lookup:
         .when(number < high, F.floor(share * _FINER_BANDS))
         .otherwise(_FINER_BANDS + 1 + (number > high).cast("int"))
     )
-    medians = Lookup(_middle_bands(values, keys, first_band), keys)
-    while not (unsettled := medians.table.where(low < high)).isEmpty():
+    medians = Lookup(_middle_bands(values, keys, first_band), keys, "_rows")
+    settled = low.isNull() | (low >= high)
+    while not (unsettled := medians.table.where(~settled)).isEmpty():
         narrowed = _middle_bands(Lookup(unsettled, keys).join(values, "inner"), keys, finer_band)
-        medians = Lookup(medians.table.where(low >= high).union(narrowed), keys)
-    return medians.only("median")
+        medians = Lookup(medians.table.where(settled).union(narrowed), keys, "_rows")
+    return medians.renamed(median=f"median_{value}")
 
 
 def _middle_bands(values: DataFrame, keys: Sequence[str], band: Column) -> DataFrame:
-    """Per group: its ``median``, unless ``low < high``, which are then the ends of the middle band.
+    """Per group: its ``median``, unless ``_low < _high``, the ends of a wide middle band.
 
     Where the middle falls between two bands, those are the two values that face each other.
     """
-    counts = values.groupBy(*keys, band.alias("band")).agg(
-        F.count("*").alias("copies"), F.min("value").alias("low"), F.max("value").alias("high")
+    counts = values.groupBy(*keys, F.when(F.isnotnull("value"), band).alias("band")).agg(
+        F.count("*").alias("copies"), F.min("value").alias("_low"), F.max("value").alias("_high")
     )
+    low, high = (F.when(F.isnotnull("middle"), F.col(end)) for end in ("_low", "_high"))
     return (
         mark_middle(counts, keys, "band")
-        .where(F.col("middle").isNotNull())
         .groupBy(*keys)
-        .agg(F.max("low").alias("low"), F.min("high").alias("high"))
-        .withColumn("median", wide_midpoint(F.col("low"), F.col("high")))
+        .agg(F.max(low).alias("_low"), F.min(high).alias("_high"), F.sum("copies").alias("_rows"))
+        .withColumn("median", wide_midpoint(F.col("_low"), F.col("_high")))
     )

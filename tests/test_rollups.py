@@ -150,4 +150,5 @@ def test_a_median_among_countless_close_or_huge_values_is_exact(spark):
         city: float(statistics.median(Fraction(repr(value)) for value in values))
         for city, values in groups.items()
     }
-    assert dict(rows(banded_medians(given, ["city"], "aqi").table)) == expected
+    medians = banded_medians(given, ["city"], "aqi").table
+    assert dict(rows(medians.select("city", "median_aqi"))) == expected
