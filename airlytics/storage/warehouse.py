@@ -56,9 +56,13 @@ class Warehouse:
 
         A view made this way is saved with the tables. A temporary one lasts as long as this object.
         """
+        if not re.search(r"\bview\b", text, re.IGNORECASE):
+            return self._analyst.sql(text, args)
+        before = self._analyst_views()
         result = self._analyst.sql(text, args)
-        if re.search(r"\bview\b", text, re.IGNORECASE):
-            self._save_views()
+        after = self._analyst_views()
+        for name in dict(before.items() ^ after.items()):
+            self._commit(name, {"locations": {}, "statement": after.get(name)})
         return result
 
     def replace_table(
@@ -95,19 +99,15 @@ class Warehouse:
         session.catalog.setCurrentDatabase(self.database)
         return session
 
-    def _save_views(self) -> None:
-        """Record the views that statements have made, altered or dropped."""
-        records = self._records()
+    def _analyst_views(self) -> dict[str, str]:
+        """The views that were made through SQL, each with a statement that makes it again."""
+        published = {name.lower() for name, entry in self._records().items() if "load_id" in entry}
         listed = self.spark.sql(f"SHOW VIEWS IN `{self.database}`").where("NOT isTemporary")
-        present = {view.viewName for view in listed.collect()}
-        published = {name.lower() for name, record in records.items() if "statement" not in record}
-        for name in (present | {name.lower() for name in records}) - published:
-            statement = None
-            if name in present:
-                shown = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
-                statement = re.sub(r"\ACREATE VIEW \S+", f"CREATE VIEW `{name}`", shown)
-            if statement != records.get(name, {}).get("statement"):
-                self._commit(name, {"locations": {}, "statement": statement})
+        statements = {}
+        for name in {view.viewName for view in listed.collect()} - published:
+            shown = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(name)}").first()[0]
+            statements[name] = re.sub(r"\ACREATE VIEW \S+", f"CREATE VIEW `{name}`", shown)
+        return statements
 
     def _publish(self, name: str, record: dict[str, Any]) -> None:
         # A reader may just have looked up the version being replaced, so that stays in the catalog.
