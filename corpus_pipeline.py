@@ -37,12 +37,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document with nothing left goes. Those that lose nothing stay as they are, which includes null
     and empty texts and rows without an id.
     """
-    rest = F.struct("*").dropFields("text").alias("rest")
-    cut = remove_repeated_passages(docs.select("doc_id", "text", rest))
-    whole = F.size("removed_spans") == 0
-    text = F.when(whole, F.col("text")).otherwise(F.col("kept_text"))
-    kept = cut.where(whole | (F.col("kept_text") != "")).select("rest.*", text.alias("text"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    # The other columns travel in one struct, where no name of theirs can clash.
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    whole, row, kept = F.size("removed_spans") == 0, F.col("row"), F.col("kept_text")
+    first = F.get("removed_spans", 0)
+    text = F.when(whole, F.col("text")).otherwise(kept)
+    n_chars = F.when(whole, row["n_chars"]).otherwise(F.length(kept))
+    return (
+        remove_repeated_passages(packed)
+        .where(whole | (first["end"] - first["start"] < F.octet_length("text")))
+        .select(row.withField("text", text).withField("n_chars", n_chars).alias("row"))
+        .select("row.*")
+    )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
