@@ -30,6 +30,7 @@ _WIDTHS = (1, 4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 class ByteBpe:
     """A tokenizer whose ids are those of ``tiktoken`` with the spaced pattern of ``pieces``.
 
+    Rows are treated one by one, so repeats get the same result and other columns do not matter.
     ``ranks_file`` is read once, where the session runs, and broadcast: a few hundred bytes a token.
     """
 
@@ -39,7 +40,7 @@ class ByteBpe:
         self._codec = share(spark, Codec(ranks))
 
     def encode(self, text: Column | str) -> Column:
-        """The token ids of a whole text. Null and empty texts have none.
+        """The token ids of a whole text, however long. Null and empty texts have none.
 
         There are no special tokens: their strings are encoded like any other text.
         """

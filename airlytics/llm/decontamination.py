@@ -42,8 +42,9 @@ def find_benchmark_overlap(
     - ``item_ids``: the distinct ids of the items whose windows occur, in no set order.
 
     Rows are judged one by one, so repeats get the same result. An item without words matches
-    nothing, and one without an id hits words but is not listed. ``max_broadcast_bytes`` bounds the
-    benchmark text of one search; its tables are up to thirty times as large.
+    nothing, and so does an empty benchmark. An item without an id hits words but is not listed. An
+    empty table stays empty. ``max_broadcast_bytes`` bounds the benchmark text of one search; its
+    tables are up to thirty times as large.
     """
     items = benchmark.select(F.col(item_id).alias("id"), utf8(item_text).alias("text"))
     for number, shard in enumerate(_shards(items, max_broadcast_bytes)):

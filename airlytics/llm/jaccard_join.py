@@ -42,10 +42,10 @@ def similarity_classes(
 ) -> DataFrame:
     """For each row: its id, its ``class_id`` and ``n_links``, how many rows are similar to it.
 
-    A class holds all rows that links connect, and is named after its smallest id. A null text is
-    empty, and empty texts are copies of each other. Every row counts on its own, also where ids
-    repeat or are null; a class of only null ids has a null name. Other columns are ignored, and an
-    empty table gives no rows.
+    A class holds all rows that links connect, and is named after its smallest integer id. A null
+    text is empty, and empty texts are copies of each other. Every row counts on its own, also where
+    ids repeat or are null; a class of only null ids has a null name. Other columns are ignored, and
+    an empty table gives no rows.
     """
     graph = _Graph(documents, similarity, doc_id, text, chunk_nodes)
     links = graph.links(graph.members, own=_one_of("chunks"), others=_up_to(F.col("chunks")))

@@ -27,7 +27,7 @@ from airlytics.llm.prefix_table import PrefixCounter, Token
 from airlytics.llm.tasks import map_column, share, utf8
 
 # Capitals that Arrow lower-cases differently: the dotted I, and those that came with Unicode 17.
-_RARE_CAPITALS = "[İ꟎꟒꟔\U00016ea0-\U00016eb8]"
+_RARE_CAPITALS = "[İ\ua7ce\ua7d2\ua7d4\U00016ea0-\U00016eb8]"
 # In a vocabulary file these bytes stand for themselves, and the rest for code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -39,7 +39,8 @@ class TokenCounter:
     A null text is empty, and has no tokens. Positions count the characters of a text's composed
     form (NFC), which for most texts is the text itself.
 
-    ``tokenizer_file`` is read once, where the session runs, and broadcast.
+    Rows are treated one by one and whole, so repeats get the same result and other columns do not
+    matter. ``tokenizer_file`` is read once, where the session runs, and broadcast.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:

@@ -42,7 +42,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null or empty text has only the bias."""
+        """The probability that a whole text is toxic. A null or empty text has only the bias.
+
+        Rows are scored one by one, so repeats get the same score and other columns do not matter.
+        """
         shared = share(SparkSession.active(), (_numbering(self.features), self.weights, self.bias))
 
         def probabilities(texts: pa.Array) -> pa.Array:

@@ -66,7 +66,8 @@ def write_warc(
     or more, the rows with the smallest id are ``response`` records, and the others ``revisit``
     records that refer to it and hold no payload. A null id ranks last. The fields ``Page-ID`` and
     ``Refers-To-Page-ID`` carry the ids, and are left out for null. A null URL becomes
-    ``about:blank``, and line breaks in one are percent-encoded. Other columns are ignored.
+    ``about:blank``, and line breaks in one are percent-encoded. Other columns are ignored, and an
+    empty table gives an archive without records.
     """
     payload = utf8(html)
     rows = pages.select(

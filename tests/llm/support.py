@@ -5,15 +5,29 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import frame, rows
+from tests.support import arrow_table, frame, rows
 
 DOCUMENTS = "doc_id long, text string"
+CORPUS = {
+    "documents": f"{DOCUMENTS}, n_chars long",
+    "labels": "doc_id long, toxic int",
+    "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
+    "pages": "page_id long, url string, html string",
+}
+# The names of the operators' working columns and outputs, and one that needs quoting.
+CLASHING_NAMES = """id ids key row found slot bucket shard node digest sketch size data variant
+    spans vector asks tile score rank query_id label payload original copies class_id n_links
+    n_tokens n_bytes token_ids kept_text kept_bytes removed_spans hit_words item_ids n_words
+    licenses license_matches held_out a.b""".split()
 # Bits of text on which tokenizers are known to differ: contractions, blanks, marks and cases.
 AWKWARD_BITS = [
-    "'", "s", "t", "re", "l", "ll", "v", "e", " ", " ", "\n", "\t", " ", "　", "\x1c", "\0",
-    "é", "é", "İ", "Σ", "A", "the", "1", "٣", "!", "中", "😀", "<|endoftext|>", "<|",
+    *["'", "s", "t", "re", "l", "ll", "v", "e", "A", "the", "1", "!", "<|endoftext|>", "<|"],
+    *[" ", " ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\0"],
+    *["é", "e\u0301", "İ", "Σ", "٣", "中", "😀"],
 ]
 
 
@@ -21,6 +35,16 @@ def documents(spark, tuples):
     return frame(spark, DOCUMENTS, tuples)
 
 
+def write_corpus(folder, extra_columns=(), **tables):
+    """Write a folder of corpus tables. Those that are not given are empty."""
+    for name, schema in CORPUS.items():
+        table = arrow_table(schema, tables.get(name, []))
+        for column in extra_columns:
+            table = table.append_column(column, pa.repeat("extra", len(table)))
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def table_rows(data_dir, name, *columns):
     return rows(pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)))
 

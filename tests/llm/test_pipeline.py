@@ -1,42 +1,14 @@
-"""The pipeline on planted cases, and all corpus queries on empty tables."""
+"""The pipeline on planted cases, awkward rows and columns of clashing names."""
 
 from __future__ import annotations
 
-import inspect
-
-import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from airlytics.llm import queries
 from airlytics.llm.inputs import byte_tokenizer, read
 from airlytics.llm.tasks import settle
-from tests.llm.support import prose
-from tests.support import arrow_table, assert_same_rows, rows
-
-# The further columns of the documents are named like working columns and outputs of the stages.
-SCHEMAS = {
-    "documents": (
-        "doc_id long, text string, n_chars long, "
-        "key int, kept_text int, row int, rest int, token_ids int"
-    ),
-    "labels": "doc_id long, toxic int",
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>",
-    "pages": "page_id long, url string, html string",
-}
-QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_")
-]
-
-
-def write_corpus(folder, **tables):
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
+from tests.llm.support import CLASHING_NAMES, prose, write_corpus
+from tests.support import assert_same_rows, rows
 
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
@@ -50,6 +22,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     leak = (500, f"{prose(6, 50)} {item.upper().replace('Ä', 'ä').replace('É', 'é')}.")
     folder = write_corpus(
         tmp_path,
+        CLASHING_NAMES,
         documents=[*clean, *toxic, *copies, quoting, all_quote, leak],
         labels=[(number, int(number >= 200)) for number in range(100, 230)],
         benchmark=[(1, item)],
@@ -73,6 +46,5 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert_same_rows(rows(found), [(doc_id, text or "", True) for doc_id, text in survivors[-1]])
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
-    assert rows(query(spark, write_corpus(tmp_path))) == []
+def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
+    assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []

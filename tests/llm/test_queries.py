@@ -1,14 +1,47 @@
-"""The corpus queries that have a SQL statement, against that statement in DuckDB."""
+"""All corpus queries on awkward and empty tables, and against their SQL where they have one."""
 
 from __future__ import annotations
 
+import inspect
+
 import duckdb
 import pyarrow as pa
 import pytest
 
 from airlytics.llm import queries
+from tests.llm.support import CLASHING_NAMES, prose, write_corpus
 from tests.support import assert_same_rows, rows
 
+QUERIES = {
+    name: function
+    for name, function in inspect.getmembers(queries, inspect.isfunction)
+    if function.__module__ == queries.__name__ and not name.startswith("_")
+}
+TEXTS = [(1, prose(1, 40)), (1, prose(1, 40)), (2, prose(1, 39)), (None, "x"), (3, ""), (4,), ()]
+AWKWARD_TABLES = {
+    "documents": TEXTS,
+    "benchmark": TEXTS,
+    "labels": [(1, 1), (1, 1), (2, 0), (3, None), (None, 1), ()],
+    "embeddings": [(0, [1, 2]), (0, [1, 2]), (1, [2, 1]), (2, [2, 1]), (None, [1, 1]), (20,), ()],
+    "pages": [(*row[:1], None, *row[1:]) for row in TEXTS],
+}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_nulls_repeats_and_columns_of_clashing_names_do_no_harm(spark, tmp_path_factory, name):
+    plain, crowded = (
+        QUERIES[name](spark, write_corpus(tmp_path_factory.mktemp(name), extras, **AWKWARD_TABLES))
+        for extras in ([], CLASHING_NAMES)
+    )
+    assert plain.dtypes == crowded.dtypes
+    assert_same_rows(found := rows(crowded), rows(plain))
+    assert len(found) == (2 if name == "embedding_neighbors" else len(TEXTS))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    assert rows(QUERIES[name](spark, write_corpus(tmp_path))) == []
+
 
 @pytest.mark.parametrize("name", ["archived_pages", "benchmark_overlap"])
 def test_query_equals_its_sql(spark, small_dir, name):
