@@ -26,6 +26,7 @@ from airlytics.llm.arrays import lists, owners, ranges, run_offsets
 from airlytics.llm.cross_polytope import CrossPolytopeHash, padded_width
 from airlytics.llm.tasks import Batches, bound_batches, settle, share, whole_groups
 from airlytics.operators.joins import spread
+from airlytics.operators.ranking import first_per_group
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +78,10 @@ def nearest_neighbors(
     family = CrossPolytopeHash(dimension, bits, settings.tables, settings.seed)
     probes = _tuned_probes(queries, corpus, family, dimension, k, settings)
 
-    filed = _in_buckets(corpus.distinct(), family, dimension, 1)
+    # Equal vectors tie in every search, so their k smallest ids, and one more in case the query is
+    # among them, stand for all of them exactly.
+    standing = first_per_group(corpus.distinct(), ["vector"], ["id"], k + 1).drop("position")
+    filed = _in_buckets(standing, family, dimension, 1)
     visiting = _in_buckets(queries.distinct(), family, dimension, probes)
     tiles = _tiles(settle(filed.union(visiting)), settings.tile_rows)
     hits = spread(tiles, "tile").sortWithinPartitions("tile")
