@@ -41,7 +41,9 @@ class Texts(NamedTuple):
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """A copy of the byte ranges, one string for each."""
-        return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+        lengths = ends - starts
+        parts = (self.data[ranges(starts[part], lengths[part])] for part in slices(lengths, 2**18))
+        return Texts(np.concatenate([self.data[:0], *parts]), offsets_of(lengths))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -122,6 +124,12 @@ class HashTable:
         self._values = np.full(size, missing, values.dtype)
         self._keys[slots], self._values[slots] = keys[order], values[order]
 
+    @classmethod
+    def of(cls, members: np.ndarray | pa.ChunkedArray) -> HashTable:
+        """A set: the map that is true for its members and false for all other keys."""
+        keys = np.unique(members)
+        return cls(keys, np.ones(len(keys), bool), False)
+
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key, or ``missing``, which no key of the table may have."""
         wanted = keys.ravel().view(np.uint64)

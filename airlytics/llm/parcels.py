@@ -18,9 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airlytics.llm.arrays import mix, run_offsets
+from airlytics.llm.tasks import Batches
 
 _PARCELS = pa.schema([("stop", pa.int64()), ("parcel", pa.binary())])
 _PARCELS_DDL = "stop long, parcel binary"
+_STOPS_PER_TASK = 4
+
+Step = Callable[[pa.Table], pa.Table]
+Thinning = Callable[["Route", pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -41,39 +46,47 @@ class Route:
         return (mix(keys) % np.uint64(self.fan_out**self.hops)).astype(np.int32)
 
     def send(
-        self,
-        rows: DataFrame,
-        make_records: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]],
+        self, rows: DataFrame, key: list[str], make_records: Callable[[Batches], Iterator[pa.Table]]
     ) -> DataFrame:
-        """Parcels of the records that ``make_records`` derives from the batches of ``rows``."""
+        """Parcels of the records that ``make_records`` derives from the batches of ``rows``.
+
+        A record's way depends on its batch. Each task therefore sorts its rows by ``key``, so that
+        a second attempt after a lost executor sends everything exactly where the first did.
+        """
 
-        def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pack_all(batches: Batches) -> Batches:
             for records in make_records(batches):
                 yield from self._pack(records).to_batches()
 
-        return rows.mapInArrow(pack_all, _PARCELS_DDL)
+        return rows.sortWithinPartitions(key).mapInArrow(pack_all, _PARCELS_DDL)
 
-    def relay(self, parcels: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    def relay(self, parcels: DataFrame, answer: Step, thin: Thinning | None = None) -> DataFrame:
         """Parcels of the new records that ``answer`` derives from each bucket's."""
-        return self.receive(parcels, lambda records: self._pack(answer(records)), _PARCELS_DDL)
+        return self.receive(parcels, lambda got: self._pack(answer(got)), _PARCELS_DDL, thin)
 
     def receive(
-        self, parcels: DataFrame, reduce: Callable[[pa.Table], pa.Table], schema: str
+        self, parcels: DataFrame, reduce: Step, schema: str, thin: Thinning | None = None
     ) -> DataFrame:
-        """The rows that ``reduce`` makes of each bucket's records."""
+        """The rows that ``reduce`` makes of each bucket's records.
+
+        Between hops, ``thin`` may combine records or send them elsewhere. What it leaves of a hot
+        key at one stop is all that this key brings from there to the next.
+        """
         for hop in range(1, self.hops):
-            parcels = self._at_stops(parcels, self._repacker(hop), _PARCELS_DDL)
+            parcels = self._at_stops(parcels, self._repacker(hop, thin), _PARCELS_DDL)
         return self._at_stops(parcels, lambda arrived: reduce(_unpack(arrived)), schema)
 
-    def _at_stops(
-        self, parcels: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str
-    ) -> DataFrame:
+    def _at_stops(self, parcels: DataFrame, function: Step, schema: str) -> DataFrame:
         # Parcels are much work for their size, so their tasks are not left to be merged by size.
-        tasks = math.ceil(self.fan_out**self.hops / 4)
+        tasks = math.ceil(self.fan_out**self.hops / _STOPS_PER_TASK)
         return parcels.repartition(tasks, "stop").groupBy("stop").applyInArrow(function, schema)
 
-    def _repacker(self, hop: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda arrived: self._pack(_unpack(arrived), hop, arrived["stop"][0].as_py())
+    def _repacker(self, hop: int, thin: Thinning | None) -> Step:
+        def repack(arrived: pa.Table) -> pa.Table:
+            records = thin(self, _unpack(arrived)) if thin else _unpack(arrived)
+            return self._pack(records, hop, arrived["stop"][0].as_py())
+
+        return repack
 
     def _pack(self, records: pa.Table, hop: int = 0, stop: int | None = None) -> pa.Table:
         """One parcel for each next stop: this stop, with one more digit taken from the bucket."""

@@ -1,16 +1,16 @@
 """Removing every passage that an earlier document holds too, found exactly by suffix sorting.
 
-No task can sort the suffixes of a whole corpus, but equal windows need only meet each other. A
-window's *anchor* is its inner string of lowest hash, so equal windows have equal anchors. A run of
-consecutive windows with one anchor is a *fragment*.
+No task can sort the suffixes of a whole corpus, but equal windows need only meet each other. Texts
+are therefore cut into the fragments of ``anchors``, and dealt into buckets by anchor.
 
 1. Short tags of the anchors are shuffled, to learn which fragments share theirs with another
    document. No other fragment can hold a repeat, and that rules out most of the text.
-2. The bytes of those fragments are shuffled by anchor. Each bucket sorts their suffixes, which
-   brings equal windows together; all but those of the earliest document are repeats.
+2. The bytes of those fragments are shuffled. Each bucket sorts their suffixes, which brings equal
+   windows together; all but those of the earliest document are repeats.
 
-The number of buckets follows the size of the corpus. Copies within one block of input are settled
-on the spot, so a passage that a third of all documents share reaches its bucket once per block.
+The number of buckets follows the size of the corpus, and a passage that a third of all documents
+share does not swell one. Copies of a fragment are settled wherever they meet on the way. An anchor
+with very many different fragments, as at the edge of such a passage, is dealt out window by window.
 """
 
 from __future__ import annotations
@@ -21,17 +21,31 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlytics.llm.arrays import GOLDEN, Texts, lists, octets, offsets_of, owners, ranges, run_offsets, slices
+from airlytics.llm.anchors import Fragments
+from airlytics.llm.arrays import (
+    HashTable,
+    Texts,
+    lists,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    slices,
+)
 from airlytics.llm.parcels import Route
 from airlytics.llm.suffix_sort import sort_suffixes
-from airlytics.llm.tasks import bound_batches, document_key, free_name, settle, utf8
+from airlytics.llm.tasks import Batches, bound_batches, document_key, free_name, settle, share, utf8
+from airlytics.llm.words import hash_ranges
 
-# How many windows are hashed, and how many sorted, at a time.
-_HASHED_AT_ONCE = 2**15
+# The bound on the hot anchors, which are broadcast. Any other is rarer than all of these.
+MAX_HOT_ANCHORS = 1_000_000
+_CUT_AT_ONCE = 2 * 1024**2
 _SORTED_AT_ONCE = 2**17
+_KEY = ["id", "variant"]
 _SPANS = "id long, variant long, spans array<struct<start: int, end: int>>"
 
 
@@ -42,6 +56,7 @@ def remove_repeated_passages(
     doc_id: str = "doc_id",
     text: str = "text",
     bucket_bytes: int = 6 * 1024**2,
+    hot_fragments: int = 16_384,
     max_fan_out: int = 1024,
 ) -> DataFrame:
     """Remove each byte covered by ``min_bytes`` bytes that a document of smaller id also holds.
@@ -53,9 +68,12 @@ def remove_repeated_passages(
     - ``kept_bytes``: exactly the remaining bytes.
     - ``kept_text``: the same, less what remains of characters that a span cuts through.
 
-    A null text is empty. Rows with the same id remove nothing from each other, and neither does a
-    text from itself. A row without an id has no place in the order: it is left whole and removes
-    nothing. ``bucket_bytes``, the corpus bytes per bucket, bounds the memory of a task.
+    Ids are integers. A null text is empty. Rows with the same id remove nothing from each other,
+    and neither does a text from itself. A row without an id has no place in the order: it is left
+    whole and removes nothing. An empty table stays empty.
+
+    The last three settings shape the work and never the result: the corpus bytes per bucket, the
+    number of different fragments that make an anchor hot, and the parcels per task.
     """
     bound_batches(documents.sparkSession)
     key = document_key(doc_id, text)
@@ -65,12 +83,14 @@ def remove_repeated_passages(
     corpus_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 1
     route = Route.to(math.ceil(corpus_bytes / bucket_bytes), max_fan_out)
 
-    tags = route.send(texts.drop("variant"), partial(_anchor_tags, route, min_bytes))
-    shared = route.relay(tags, partial(_with_shared_tag, route, min_bytes))
+    tags = route.send(texts, _KEY, partial(_anchor_tags, route, min_bytes))
+    shared = route.relay(tags, partial(_with_shared_tag, route, min_bytes), _thin_tags)
     regions = settle(route.receive(shared, _merge_ranges, _SPANS).drop("variant"))
 
-    fragments = route.send(texts.join(regions, "id"), partial(_region_fragments, route, min_bytes))
-    repeats = route.relay(fragments, partial(_repeated_ranges, route, min_bytes))
+    hot = share(documents.sparkSession, _hot_anchors(texts, min_bytes, hot_fragments))
+    cut = partial(_region_fragments, route, min_bytes, hot)
+    fragments = route.send(texts.join(regions, "id"), _KEY, cut)
+    repeats = route.relay(fragments, partial(_repeated_ranges, route, min_bytes), _thin_fragments)
     spans = settle(route.receive(repeats, _merge_ranges, _SPANS))
 
     found = free_name(documents, "found")
@@ -82,107 +102,101 @@ def remove_repeated_passages(
     return joined.withColumns(outputs).drop(found)
 
 
-def fragments_of(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first byte, the number of windows and the anchor of each fragment of the texts."""
-    lengths = np.diff(texts.offsets)
-    tails = np.minimum(lengths, width - 1)
-    fits = np.ones(len(texts.data), bool)
-    fits[ranges(texts.offsets[1:] - tails, tails)] = False
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-    for first in range(0, len(fits) - width + 1, _HASHED_AT_ONCE):
-        anchors = _anchors(texts.data[first : first + _HASHED_AT_ONCE + width - 1], width)
-        bounds = run_offsets(anchors, fits[first : first + len(anchors)])
-        real = np.flatnonzero(fits[first + bounds[:-1]])
-        found.append((first + bounds[real], np.diff(bounds)[real], anchors[bounds[real]]))
-    starts, windows, anchors = (np.concatenate(column) for column in zip(*found))
-    return starts, windows, anchors
-
-
-def _anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """For each window of ``data``: the lowest hash of its strings of half the width."""
-    length, eights = (width + 1) // 2, octets(data)
-    hashes = np.zeros(len(data) - length + 1, np.uint64)
-    for offset in range(0, length, 8):
-        surplus_bits = np.uint64(8 * max(offset + 8 - length, 0))
-        hashes += eights[offset : offset + len(hashes)] << surplus_bits >> surplus_bits
-        hashes *= GOLDEN
-        hashes ^= hashes >> np.uint64(32)
-    covered, strings = 1, width - length + 1
-    while step := min(covered, strings - covered):
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes
-
-
-def _anchor_tags(route: Route, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _hot_anchors(texts: DataFrame, width: int, hot_fragments: int) -> HashTable:
+    """The anchors with about so many different fragments or more, as a thin sample shows them."""
+    one_in = math.isqrt(max(hot_fragments // 16, 1))
+
+    def sample(batches: Batches) -> Batches:
+        for batch in batches:
+            data = Texts.of(batch["data"])
+            starts, windows, anchors = Fragments.of(data, width)
+            hashes = hash_ranges(data.data, starts, starts + windows + (width - 1)).view(np.int64)
+            drawn = hashes % one_in == 0
+            yield pa.record_batch({"anchor": anchors[drawn].view(np.int64), "hash": hashes[drawn]})
+
+    documents = texts.where(F.col("variant") % one_in == 0)
+    counts = documents.mapInArrow(sample, "anchor long, hash long").distinct().groupBy("anchor")
+    frequent = counts.count().where(F.col("count") * one_in**2 >= hot_fragments)
+    return HashTable.of(frequent.orderBy(F.desc("count")).limit(MAX_HOT_ANCHORS).toArrow()[0])
+
+
+def _anchor_tags(route: Route, width: int, batches: Batches) -> Iterator[pa.Table]:
     """A record without bytes for each fragment. Tags that collide only cause needless sorting."""
-    for batch in batches:
+    for batch in map(_distinct_rows, batches):
         texts = Texts.of(batch["data"])
-        starts, windows, anchors = fragments_of(texts, width)
+        starts, windows, anchors = Fragments.of(texts, width)
         rows = texts.row_of(starts)
-        ids = batch["id"].to_numpy()[rows]
-        earliest, latest = _id_range(anchors, ids)
-        # One document speaks for an anchor that is shared within the block. The rest may go anywhere.
-        salts = np.where(ids > earliest, ids.view(np.uint64) * GOLDEN, np.uint64(0))
-        yield pa.table(
-            {
-                "bucket": route.bucket_of(anchors + salts),
-                "tag": anchors.astype(np.uint32),
-                "settled": earliest < latest,
-                "id": ids,
-                "start": (starts - texts.offsets[rows]).astype(np.int32),
-                "windows": windows.astype(np.uint16),
-            }
-        )
+        records = {
+            "bucket": route.bucket_of(anchors),
+            "tag": anchors.astype(np.uint32),
+            "shared": np.zeros(len(rows), bool),
+            "id": batch["id"].take(rows),
+            "start": (starts - texts.offsets[rows]).astype(np.int32),
+            "windows": windows.astype(np.uint16),
+        }
+        yield _thin_tags(route, pa.table(records))
+
+
+def _thin_tags(route: Route, records: pa.Table) -> pa.Table:
+    """Mark the tags that are shared here already. Only the earliest id need go on to its bucket."""
+    buckets, tags, shared, ids = _columns(records, "bucket tag shared id")
+    earliest, latest = _id_range(buckets.astype(np.int64) << 32 | tags, ids)
+    buckets = np.where(ids > earliest, route.bucket_of(ids ^ tags), buckets)
+    return _replaced(records, bucket=buckets, shared=shared | (earliest < latest))
 
 
 def _with_shared_tag(route: Route, width: int, records: pa.Table) -> pa.Table:
     """The byte ranges of those fragments of a bucket whose tag occurs under several ids."""
-    tags, settled, ids, starts, windows = _columns(records, "tag settled id start windows")
+    tags, marked, ids = _columns(records, "tag shared id")
     earliest, latest = _id_range(tags, ids)
-    shared = np.flatnonzero(settled | (earliest < latest))
-    ends = starts[shared] + windows[shared] + (width - 1)
-    return _range_records(route, ids[shared], np.zeros_like(shared), starts[shared], ends)
+    shared = records.filter(HashTable.of(tags[marked]).get(tags.astype(int)) | (earliest < latest))
+    ids, starts, windows = _columns(shared, "id start windows")
+    return _range_records(route, ids, np.zeros_like(ids), starts, windows + np.int32(width - 1))
 
 
 def _region_fragments(
-    route: Route, width: int, batches: Iterator[pa.RecordBatch]
+    route: Route, width: int, hot: Broadcast, batches: Batches
 ) -> Iterator[pa.Table]:
     """A record with bytes for each fragment in the regions ``spans`` of the texts."""
-    for batch in batches:
+    for batch in map(_distinct_rows, batches):
         texts, rows = Texts.of(batch["data"]), owners(batch["spans"].value_lengths().to_numpy())
         # Regions are kept by id, so they may reach beyond one of several texts of an id.
         lengths = np.diff(texts.offsets)[rows]
         firsts, ends = (np.minimum(edge, lengths) for edge in batch["spans"].flatten().flatten())
-        for part in slices(ends - firsts, 2 * 1024**2):
+        for part in slices(ends - firsts, _CUT_AT_ONCE):
             origins = texts.offsets[rows[part]]
             regions = texts.cut(origins + firsts[part], origins + ends[part])
-            starts, windows, anchors = fragments_of(regions, width)
+            starts, windows, anchors = Fragments.of(regions, width).split(hot.value, regions, width)
             region = regions.row_of(starts)
-            ids, variants = (column[rows[part][region]] for column in _columns(batch, "id variant"))
-            data = regions.cut(starts, starts + windows + (width - 1)).to_arrow()
-            copies = _later_copies(data, ids)
-            salts = np.where(copies, ids.view(np.uint64) * GOLDEN, np.uint64(0))
-            yield pa.table(
-                {
-                    "bucket": route.bucket_of(anchors + salts),
-                    "tag": anchors.astype(np.uint16),
-                    "id": ids,
-                    "variant": variants,
-                    "start": (starts - regions.offsets[region] + firsts[part][region]).astype(np.int32),
-                    "windows": windows.astype(np.uint16),
-                    "data": data.take(pa.array(np.arange(len(data)), mask=copies)),
-                }
-            )
+            in_text = starts - regions.offsets[region] + firsts[part][region]
+            records = {
+                "bucket": route.bucket_of(anchors),
+                "tag": anchors.astype(np.uint16),
+                "id": batch["id"].take(rows[part][region]),
+                "variant": batch["variant"].take(rows[part][region]),
+                "start": in_text.astype(np.int32),
+                "windows": windows.astype(np.uint16),
+                "data": regions.cut(starts, starts + windows + (width - 1)).to_arrow(),
+            }
+            yield _thin_fragments(route, pa.table(records))
+
+
+def _thin_fragments(route: Route, records: pa.Table) -> pa.Table:
+    """A copy of a fragment of smaller id is repeated whole. It needs no bytes, nor its bucket."""
+    data, (buckets, ids, starts) = records["data"].chunk(0), _columns(records, "bucket id start")
+    copies = ids > _id_range(data.dictionary_encode().indices.fill_null(-1).to_numpy(), ids)[0]
+    kept = data.take(pa.array(np.arange(len(data)), mask=copies))
+    buckets = np.where(copies, route.bucket_of(ids ^ starts), buckets)
+    return _replaced(records, bucket=buckets, data=kept)
 
 
 def _repeated_ranges(route: Route, width: int, records: pa.Table) -> pa.Table:
-    """The repeated byte ranges of a bucket's fragments. One without bytes is repeated whole."""
+    """The repeated byte ranges of a bucket's fragments."""
     tags, ids, variants, starts, windows = _columns(records, "tag id variant start windows")
-    data, windows = records["data"].chunk(0), windows.astype(np.int64)
-    whole = np.asarray(data.is_null()) | _later_copies(data.fill_null(b""), ids)
-    found = [(np.flatnonzero(whole), np.zeros(whole.sum(), np.int64), windows[whole])]
+    data, windows = _thin_fragments(route, records)["data"].chunk(0), windows.astype(np.int64)
+    copies, distinct = np.flatnonzero(data.is_null()), np.flatnonzero(data.is_valid())
+    found = [np.stack([copies, np.zeros_like(copies), windows[copies]])]
 
-    distinct = np.flatnonzero(~whole)
     distinct = distinct[np.argsort(tags[distinct], kind="stable")]
     bounds = run_offsets(tags[distinct])
     tag_sizes = np.diff(offsets_of(windows[distinct])[bounds])
@@ -192,27 +206,28 @@ def _repeated_ranges(route: Route, width: int, records: pa.Table) -> pa.Table:
         suffixes = ranges(texts.offsets[:-1], windows[members])
         order, runs = sort_suffixes(texts.data, suffixes, offsets_of(tag_sizes[part]), width)
         sorted_ids, repeated = ids[owner[order]], np.zeros(len(order), bool)
-        repeated[order] = sorted_ids > np.minimum.reduceat(sorted_ids, runs[:-1]).repeat(np.diff(runs))
+        earliest = np.minimum.reduceat(sorted_ids, runs[:-1])
+        repeated[order] = sorted_ids > np.repeat(earliest, np.diff(runs))
         edges = run_offsets(owner, repeated)
         firsts, counts = (side[repeated[edges[:-1]]] for side in (edges[:-1], np.diff(edges)))
-        found.append((owner[firsts], ranges(0, windows[members])[firsts], counts))
+        found.append(np.stack([owner[firsts], ranges(0, windows[members])[firsts], counts]))
 
-    at, skipped, counts = (np.concatenate(column) for column in zip(*found))
-    firsts = starts[at] + skipped
-    return _range_records(route, ids[at], variants[at], firsts, firsts + counts + (width - 1))
+    at, skipped, counts = np.concatenate(found, axis=1)
+    return _range_records(route, ids[at], variants[at], starts[at] + skipped, counts + (width - 1))
 
 
 def _range_records(
-    route: Route, ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    route: Route, ids: np.ndarray, variants: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> pa.Table:
     """Byte ranges on their way to the bucket of their document."""
-    columns = [ids, variants, starts.astype(np.int32), (ends - starts).astype(np.int32)]
-    return pa.table([route.bucket_of(ids ^ variants), *columns], ["bucket", "id", "variant", "start", "length"])
+    document = {"bucket": route.bucket_of(ids ^ variants), "id": ids, "variant": variants}
+    extent = {"start": starts.astype(np.int32), "length": lengths.astype(np.int32)}
+    return pa.table(document | extent)
 
 
 def _merge_ranges(records: pa.Table) -> pa.Table:
     """One row for each document of a bucket, with its overlapping or adjacent ranges united."""
-    records = records.sort_by([(name, "ascending") for name in ("id", "variant", "start")])
+    records = records.sort_by([(name, "ascending") for name in (*_KEY, "start")])
     ids, variants, starts, lengths = _columns(records, "id variant start length")
     documents = run_offsets(ids, variants)
     # With the document's number in the high bits, one running maximum serves all documents.
@@ -237,9 +252,9 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["bytes", "text"])
 
 
-def _later_copies(data: pa.Array, ids: np.ndarray) -> np.ndarray:
-    """Whether each fragment has the same bytes as one of a smaller id."""
-    return ids > _id_range(data.dictionary_encode().indices.to_numpy(), ids)[0]
+def _distinct_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    keys = np.column_stack(_columns(batch, "id variant"))
+    return batch.take(np.unique(keys, axis=0, return_index=True)[1])
 
 
 def _id_range(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -253,3 +268,7 @@ def _id_range(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _columns(records: pa.Table | pa.RecordBatch, names: str) -> list[np.ndarray]:
     return [np.asarray(records[name]) for name in names.split()]
+
+
+def _replaced(records: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    return pa.table(dict(zip(records.column_names, records.columns)) | columns)

@@ -8,6 +8,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airlytics.llm import queries
 from airlytics.llm.substring_dedup import remove_repeated_passages
@@ -49,7 +50,8 @@ def test_suffixes_come_sorted_with_their_runs_of_equals(alphabet, depth):
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"bucket_bytes": 20_000, "max_fan_out": 3}, {"min_bytes": 7}]
+    "options",
+    [{}, {"bucket_bytes": 20_000, "max_fan_out": 3}, {"hot_fragments": 3}, {"min_bytes": 7}],
 )
 def test_awkward_rows_equal_brute_force(spark, options):
     pick, base, long = random.Random(1), prose(1, 400), prose(2, 12_000)
@@ -69,6 +71,30 @@ def test_awkward_rows_equal_brute_force(spark, options):
     assert_same_rows(found, list(brute_force(texts, options.get("min_bytes", 50))))
 
 
+def test_texts_of_one_id_in_different_tasks_all_count(spark):
+    # The third text shares most anchors with the first, but a window only with the second.
+    inner = prose(1, 20).encode("ascii", "ignore").decode()[:49]
+    first, second, third = (1, f"<{inner}>"), (1, f"{inner}!"), (2, f"{inner}!")
+    apart = documents(spark, [first, third]).coalesce(1).union(documents(spark, [second]))
+    cut = remove_repeated_passages(apart).select("doc_id", "kept_text")
+    assert_same_rows(rows(cut), [first, second, (2, "")])
+
+
+def test_no_bucket_swells_when_every_document_shares_a_passage(spark, monkeypatch):
+    frame_type, shared, loads = type(spark.range(0)), prose(1, 10), []
+    repartition = frame_type.repartition
+
+    def measuring(parcels, *how):
+        sizes = parcels.groupBy("stop").agg(F.sum(F.length("parcel"))).toArrow()[1].to_numpy()
+        loads.append(sizes.max() / sizes.sum())
+        return repartition(parcels, *how)
+
+    monkeypatch.setattr(frame_type, "repartition", measuring)
+    texts = [(n, f"{prose(10 + n, 6)} {shared} {prose(9000 + n, 6)}") for n in range(4000)]
+    remove_repeated_passages(documents(spark, texts), bucket_bytes=16_000, hot_fragments=256)
+    assert max(loads) < 0.06
+
+
 def test_kept_text_has_no_broken_characters_and_other_columns_pass(spark):
     shared = "x" * 50
     table = frame(
