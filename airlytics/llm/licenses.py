@@ -1,12 +1,13 @@
 """Finding licence texts and notices by their Dice similarity to templates, over word bigrams.
 
 The scan is one expression of built-in functions per row, with the templates as its constants: no
-shuffle, no join and no Python. A licence may be a whole text or one sentence in it, so the text is
-compared as a whole, and sentence by sentence.
+shuffle, no join and no Python. A licence may be a whole text or a small part of one, so the text,
+its paragraphs, its sentences and its lines are all compared.
 
-The Dice coefficient of two sets is ``2 * common / (size + size)``. They have no more in common than
-the template's size, nor than the passage has in common with all templates together. A template for
-which even that bound misses the threshold is never intersected.
+The Dice coefficient of two sets is ``2 * common / (size + size)``, which gives two bounds. To reach
+the threshold ``t``, a passage needs ``t / (2 - t)`` of a template's bigrams; so only templates of
+which the whole text has that many are candidates, and most texts have none. And a passage is
+intersected only with the candidates that are close enough to it in size.
 """
 
 from __future__ import annotations
@@ -21,18 +22,21 @@ from airlytics.llm.license_templates import TEMPLATES
 # The templates travel in the query plan, so their size is bounded.
 MAX_TEMPLATE_CHARACTERS = 8_000_000
 
+Templates = Sequence[tuple[str, str]]
+
 _WORD = r"[\p{L}\p{N}]+"
-# Wordings that mean the same in a notice, as patterns on lower-case text and what replaces them.
-_REWORDINGS = {
-    "licenc": "licens",
-    r"\b(?:this \w+ is )?(?:licensed|released|distributed|available) under(?: the terms of)?(?: the| an?)?\b": "licensed under",
-}
+# The ways in which a notice begins. All of them are read as "licensed under".
+_NOTICE_OPENING = (
+    r"(?:this \w+ is )?(?:licensed|released|distributed|available) under"
+    r"(?: the terms of)?(?: the| an?)?\b"
+)
+_PARAGRAPH_END = r"\n\s*\n"
 _SENTENCE_END = r"[.!?]\s+(?=\D)"
 
 
 def scan_licenses(
     documents: DataFrame,
-    templates: Sequence[tuple[str, str]] = tuple(TEMPLATES),
+    templates: Templates = tuple(TEMPLATES),
     *,
     threshold: float = 0.85,
     text: str = "text",
@@ -42,38 +46,37 @@ def scan_licenses(
     Every row comes back with these columns, which replace any of the same name:
 
     - ``license_matches``: for each matching passage its best ``license``, the ``dice`` coefficient
-      and the ``passage`` in lower case. The best match is first; ties go to the smaller name.
+      and the normalised ``passage``. The best match is first; ties go to the smaller name.
     - ``licenses``: the sorted, distinct names among them.
 
     Both are empty for a null or empty text, or one that matches nothing. Rows are judged one by
-    one, so repeats get the same result.
+    one, so repeats get the same result. An empty table stays empty.
     """
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARACTERS} characters at a time.")
     table, vocabulary = _prepared(documents.sparkSession, templates)
 
-    def matches_of(passage: Column) -> Column:
-        def by_size(bigrams: Column) -> Column:
-            known = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
-            return _let(known, lambda known: F.when(F.size(known) > 0, _let(
-                F.size(F.array_distinct(bigrams)), lambda size: _best(table, known, size, threshold, passage)
-            )))
+    def matches(whole: Column) -> Column:
+        def among(candidates: Column) -> Column:
+            best = F.transform(_passages(whole), lambda part: _best(part, candidates, threshold))
+            return F.when(F.size(candidates) > 0, F.array_compact(best)).otherwise(F.array())
 
-        return _let(_bigrams(passage), by_size)
+        known = F.array_distinct(F.filter(_bigrams(whole), lambda bigram: bigram.isin(vocabulary)))
+        return _let(_let(known, lambda bigrams: _candidates(bigrams, table, threshold)), among)
 
-    found = F.array_compact(F.transform(_let(_normalized(F.col(text)), _passages), matches_of))
-    ranked = F.transform(F.sort_array(found), lambda match: match.dropFields("order"))
+    found = F.sort_array(F.array_distinct(_let(_normalized(F.col(text)), matches)))
+    ranked = F.transform(found, lambda match: match.dropFields("order"))
     names = F.sort_array(F.array_distinct(F.col("license_matches.license")))
     return documents.withColumn("license_matches", ranked).withColumn("licenses", names)
 
 
-def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[Column, list[str]]:
+def _prepared(spark: SparkSession, templates: Templates) -> tuple[Column, list[str]]:
     """The templates' names and bigram sets as a constant, and all their bigrams."""
     wordings = F.array(*(F.lit(wording) for _, wording in templates)).cast("array<string>")
     sets = F.transform(wordings, lambda wording: F.array_distinct(_bigrams(_normalized(wording))))
     (bigram_sets,) = spark.sql("SELECT 1").select(sets).first()
     entries = (
-        F.struct(F.lit(name).alias("license"), F.split(F.lit(",".join(bigrams)), ",").alias("bigrams"))
+        F.struct(F.lit(name), F.split(F.lit(",".join(bigrams)), ","))
         for (name, _), bigrams in zip(templates, bigram_sets)
     )
     table = F.array(*entries).cast("array<struct<license: string, bigrams: array<string>>>")
@@ -81,43 +84,63 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tupl
 
 
 def _normalized(text: Column) -> Column:
-    normalized = F.lower(F.coalesce(text, F.lit("")))
-    for pattern, replacement in _REWORDINGS.items():
-        normalized = F.regexp_replace(normalized, pattern, replacement)
-    return normalized
+    lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("licenc"), F.lit("licens"))
+    reworded = F.regexp_replace(lowered, _NOTICE_OPENING, "licensed under")
+    return F.when(text.rlike("(?i) under"), reworded).otherwise(lowered)
 
 
 def _passages(text: Column) -> Column:
-    """The text and its sentences. A line break may end a sentence or merely wrap it."""
+    """The parts of a text to compare. A line break may end a sentence or merely wrap it."""
     sentences = F.split(text, _SENTENCE_END)
     lines = F.flatten(F.transform(sentences, lambda sentence: F.split(sentence, "\n")))
-    return F.array_distinct(F.concat(F.array(text), sentences, lines))
+    larger = F.array(text), F.split(text, _PARAGRAPH_END), F.split(text, "\n")
+    return F.array_distinct(F.concat(*larger, sentences, lines))
 
 
 def _bigrams(passage: Column) -> Column:
     def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
+        seconds = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+        return F.transform(seconds, lambda word, at: F.concat(words[at], F.lit(" "), word))
 
     return _let(F.regexp_extract_all(passage, F.lit(_WORD), 0), pairs)
 
 
-def _best(table: Column, known: Column, size: Column, threshold: float, passage: Column) -> Column:
-    """The best match of a passage with ``size`` bigrams, ``known`` of which are in some template."""
+def _candidates(bigrams: Column, table: Column, threshold: float) -> Column:
+    """The templates of which a text has enough bigrams for some passage to match."""
+
+    def enough(common: Column, template: Column) -> Column:
+        return _dice(common, common, template) >= threshold
+
+    def possible(template: Column) -> Column:
+        common = F.size(F.array_intersect(template["bigrams"], bigrams))
+        return enough(F.size(bigrams), template) & enough(common, template)
+
+    return F.filter(table, possible)
+
+
+def _best(passage: Column, candidates: Column, threshold: float) -> Column:
+    """The best match of a passage, or null if none reaches the threshold."""
+
+    def best_for(bigrams: Column) -> Column:
+        size = F.size(bigrams)
+
+        def close_in_size(template: Column) -> Column:
+            return _dice(F.least(size, F.size(template["bigrams"])), size, template) >= threshold
+
+        def match(template: Column) -> Column:
+            dice = _dice(F.size(F.array_intersect(template["bigrams"], bigrams)), size, template)
+            fields = dict(order=-dice, license=template["license"], dice=dice, passage=words)
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def dice(common: Column, template: Column) -> Column:
-        return 2 * common / (size + F.size(template["bigrams"]))
+        scored = F.transform(F.filter(candidates, close_in_size), match)
+        return F.array_min(F.filter(scored, lambda found: found["dice"] >= threshold))
 
-    def within_reach(template: Column) -> Column:
-        return dice(F.least(F.size(known), F.size(template["bigrams"])), template) >= threshold
+    words = F.array_join(F.regexp_extract_all(passage, F.lit(_WORD), 0), " ")
+    return _let(F.array_distinct(_bigrams(passage)), best_for)
 
-    def match(template: Column) -> Column:
-        score = dice(F.size(F.array_intersect(template["bigrams"], known)), template)
-        fields = {"order": -score, "license": template["license"], "dice": score, "passage": passage}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    scored = F.transform(F.filter(table, within_reach), match)
-    return F.array_min(F.filter(scored, lambda match: match["dice"] >= threshold))
+def _dice(common: Column, size: Column, template: Column) -> Column:
+    return 2 * common / (size + F.size(template["bigrams"]))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

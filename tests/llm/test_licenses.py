@@ -60,7 +60,8 @@ def test_pruning_by_size_loses_no_match(spark):
         score, name = min((-dice(text, wording), name) for name, wording in templates)
         expected += [(number, name, -score)] * (-score >= 0.7)
     scanned = scan_licenses(documents(spark, enumerate(texts)), templates, threshold=0.7)
-    assert_same_rows(rows(scanned.select("doc_id", F.inline("license_matches")).drop("passage")), expected)
+    matches = scanned.select("doc_id", F.inline("license_matches"))
+    assert_same_rows(rows(matches.drop("passage")), expected)
 
 
 def test_the_query_finds_the_notices_with_built_in_functions_alone(spark, medium_dir):
