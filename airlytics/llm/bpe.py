@@ -53,6 +53,24 @@ class ByteBpe:
         present = F.coalesce(ids, F.array()).cast("array<int>")
         return map_column(lambda rows: codec.value.decode(rows), present, "binary")
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one visit to Python.
+
+        ``packed`` ids are little-endian 32-bit integers end to end, as training jobs map them.
+        """
+        codec = self._codec
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = codec.value.encode(texts)
+            decoded = codec.value.decode(ids)
+            if packed:
+                words = ids.values.to_numpy().astype("<u4")
+                ids = Texts(words.view(np.uint8), ids.offsets.to_numpy() * np.int64(4)).to_arrow()
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        ids_type = "binary" if packed else "array<int>"
+        return map_column(there_and_back, utf8(text), f"ids {ids_type}, decoded binary")
+
 
 class Codec:
     """The tables of one vocabulary, and the work on one block of rows."""

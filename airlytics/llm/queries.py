@@ -7,9 +7,6 @@ toxic). Long outputs are reported as SHA-256 digests; the operators return the o
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +24,7 @@ from airlytics.llm.licenses import scan_licenses
 from airlytics.llm.neighbors import nearest_neighbors
 from airlytics.llm.sharding import write_shards
 from airlytics.llm.substring_dedup import remove_repeated_passages
-from airlytics.llm.tasks import map_column, utf8
+from airlytics.llm.tasks import utf8
 from airlytics.llm.warc import normalize_warc, read_warc, write_warc
 from airlytics.storage.scratch import scratch_folder
 
@@ -45,12 +42,12 @@ def embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
-    tokenizer, documents = byte_tokenizer(spark), read(spark, data_dir, "documents")
-    return documents.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    coded = byte_tokenizer(spark).round_trip("text", packed=True)
+    return read(spark, data_dir, "documents").select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        map_column(_id_digests, F.col("ids"), "string").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length(coded["ids"]) / 4).cast("long").alias("n_tokens"),
+        F.sha2(coded["ids"], 256).alias("ids_sha256"),
+        F.sha2(coded["decoded"], 256).alias("decoded_sha256"),
     )
 
 
@@ -180,9 +177,3 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         score.alias("score"),
         (score >= TOXIC_FROM).cast("int").alias("predicted"),
     )
-
-
-def _id_digests(rows: pa.Array) -> pa.Array:
-    """The SHA-256 of each list of ids, as little-endian 32-bit integers."""
-    packed = (ids.values.to_numpy().astype("<u4") for ids in rows)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed])
