@@ -58,13 +58,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no ids."""
-    tokenizer = byte_tokenizer(spark)
-    encoded = docs.select("doc_id", "text", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
+    coded = byte_tokenizer(spark).round_trip("text")
+    return docs.select(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == utf8("text")).alias("decodes_to_text"),
+        coded["ids"].alias("token_ids"),
+        F.size(coded["ids"]).cast("long").alias("n_tokens"),
+        (coded["decoded"] == utf8("text")).alias("decodes_to_text"),
     )
 
 
