@@ -95,6 +95,8 @@ def fit_toxicity(
     totals = labelled.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
     thinning = [(total + 1) / (len(sample) + 1) for total, sample in zip(totals, samples)]
     model = _fit(*samples, solver)
+    # The allocator would keep the fit's arrays for as long as the session lasts.
+    pa.system_memory_pool().release_unused()
     return replace(model, bias=model.bias + math.log(thinning[1] / thinning[0]))
 
 
