@@ -30,6 +30,8 @@ from airlytics.operators.joins import spread
 # A chunk of a bucket has about so many nodes, and so many shingles, at most.
 CHUNK_NODES = 1024
 CHUNK_SHINGLES = 500_000
+# Where most chunks never meet each other, smaller ones mean fewer comparisons.
+SMALL_CHUNK_NODES = 192
 
 
 def similarity_classes(
@@ -64,7 +66,7 @@ def drop_near_duplicates(
     *,
     doc_id: str = "doc_id",
     text: str = "text",
-    chunk_nodes: int = CHUNK_NODES,
+    chunk_nodes: int = SMALL_CHUNK_NODES,
 ) -> DataFrame:
     """One row of each class of :func:`similarity_classes`, unchanged: that of smallest id."""
     graph = _Graph(documents, similarity, doc_id, text, chunk_nodes)
