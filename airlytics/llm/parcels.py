@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from airlytics.llm.arrays import mix, run_offsets
 from airlytics.llm.tasks import Batches
 
-_PARCELS = pa.schema([("stop", pa.int64()), ("parcel", pa.binary())])
-_PARCELS_DDL = "stop long, parcel binary"
+_PARCELS = pa.schema([("stop", pa.int32()), ("parcel", pa.binary())])
+_PARCELS_DDL = "stop int, parcel binary"
 _STOPS_PER_TASK = 4
 
 Step = Callable[[pa.Table], pa.Table]
@@ -77,9 +77,9 @@ class Route:
         return self._at_stops(parcels, lambda arrived: reduce(_unpack(arrived)), schema)
 
     def _at_stops(self, parcels: DataFrame, function: Step, schema: str) -> DataFrame:
-        # Parcels are much work for their size, so their tasks are not left to be merged by size.
+        # Stops are numbered without gaps, so dealing them out in turn is more even than hashing.
         tasks = math.ceil(self.fan_out**self.hops / _STOPS_PER_TASK)
-        return parcels.repartition(tasks, "stop").groupBy("stop").applyInArrow(function, schema)
+        return parcels.repartitionById(tasks, "stop").groupBy("stop").applyInArrow(function, schema)
 
     def _repacker(self, hop: int, thin: Thinning | None) -> Step:
         def repack(arrived: pa.Table) -> pa.Table:

@@ -82,14 +82,14 @@ def test_texts_of_one_id_in_different_tasks_all_count(spark):
 
 def test_no_bucket_swells_when_every_document_shares_a_passage(spark, monkeypatch):
     frame_type, shared, loads = type(spark.range(0)), prose(1, 10), []
-    repartition = frame_type.repartition
+    repartition = frame_type.repartitionById
 
     def measuring(parcels, *how):
         sizes = parcels.groupBy("stop").agg(F.sum(F.length("parcel"))).toArrow()[1].to_numpy()
         loads.append(sizes.max() / sizes.sum())
         return repartition(parcels, *how)
 
-    monkeypatch.setattr(frame_type, "repartition", measuring)
+    monkeypatch.setattr(frame_type, "repartitionById", measuring)
     texts = [(n, f"{prose(10 + n, 6)} {shared} {prose(9000 + n, 6)}") for n in range(4000)]
     remove_repeated_passages(documents(spark, texts), bucket_bytes=16_000, hot_fragments=256)
     assert max(loads) < 0.06
