@@ -110,9 +110,11 @@ def _wide_totals(name: str) -> tuple[Column, Column, Column]:
     They hold the whole hundredths, all further decimals, and the values too small for those.
     Ordinary values have no further decimals, and so cost no decimal arithmetic.
     """
-    value, whole = F.col(name), _hundredths(name)
-    rounded, is_tiny = whole / 10**DIGITS, F.abs(value) < _TINY
-    rest = (value.try_cast(_WIDE) - rounded.try_cast(_WIDE)).try_cast("decimal(24,24)")
-    finer = F.sum(F.when((rounded != value) & ~is_tiny, (rest * 10**DIGITS).cast("decimal(26,22)")))
-    tiny = F.sum(F.when(is_tiny, value * 10**DIGITS))
-    return F.sum(whole), F.zeroifnull(finer), F.zeroifnull(tiny)
+    value, rounded = f"`{name}`", f"rint(`{name}` * 100) / 100"
+    rest = f"try_cast({value} AS {_WIDE}) - try_cast({rounded} AS {_WIDE})"
+    finer = F.expr(
+        f"sum(CAST(try_cast({rest} AS decimal(24,24)) * 100 AS decimal(26,22))) "
+        f"FILTER (WHERE {value} != {rounded} AND abs({value}) >= {_TINY})"
+    )
+    tiny = F.sum(F.when(F.abs(name) < _TINY, F.col(name) * 100))
+    return F.sum(_hundredths(name)), F.zeroifnull(finer), F.zeroifnull(tiny)
