@@ -32,6 +32,8 @@ CHUNK_NODES = 1024
 CHUNK_SHINGLES = 500_000
 # Where most chunks never meet each other, smaller ones mean fewer comparisons.
 SMALL_CHUNK_NODES = 192
+# The bound on the rows of the bitmap of wanted texts, which is broadcast. Each has 64 bits.
+BITMAP_WORDS = 2**21
 
 
 def similarity_classes(
@@ -52,8 +54,8 @@ def similarity_classes(
     graph = _Graph(documents, similarity, doc_id, text, chunk_nodes)
     links = graph.links(graph.members, own=_one_of("chunks"), others=_up_to(F.col("chunks")))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    nodes = graph.with_leaders(_components(links)).join(counts, "node", "left")
-    return graph.rows.join(nodes, "digest").select(
+    nodes = _join(graph.with_leaders(_components(links)), counts, "node", "left")
+    return _join(graph.rows, nodes, "digest").select(
         F.col("id").alias(doc_id),
         F.col("leader.id").alias("class_id"),
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
@@ -79,7 +81,7 @@ def drop_near_duplicates(
     key = free_name(documents, "key")
     leaders = graph.with_leaders(components).where(F.col("leader.key") == F.col("first.key"))
     distinct = documents.withColumn(key, document_key(doc_id, text)).dropDuplicates([key])
-    return distinct.join(leaders.select(F.col("first.key").alias(key)), key, "semi").drop(key)
+    return _join(distinct, leaders.select(F.col("first.key").alias(key)), key, "semi").drop(key)
 
 
 class _Graph:
@@ -105,7 +107,7 @@ class _Graph:
         """The verified links in the tiles that pair each member's ``own`` chunk with ``others``."""
         other = F.col("other")
         tiles = (
-            members.join(self.nodes.select("node", "signature"), "node")
+            _join(members, self.nodes.select("node", "signature"), "node")
             .withColumn("other", F.explode(others))
             .select(
                 F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
@@ -115,9 +117,10 @@ class _Graph:
         )
         prune, verify = (partial(step, self._similarity) for step in (prune_tiles, verify_tiles))
         plausible = settle(_by_tile(tiles, "side", "node").mapInArrow(prune, PRUNED))
-        wanted = self.nodes.join(plausible, "node", "semi").select("node", "copies", "first.key")
-        fetched = self._texts.join(settle(wanted), "key").select("node", "copies", "text")
-        with_texts = plausible.join(fetched.distinct(), "node")
+        keyed = self.nodes.select("node", "copies", "first.key")
+        wanted = settle(_join(keyed, plausible, "node", "semi"))
+        fetched = _join(_possibly_among(self._texts, wanted), wanted, "key").drop("id", "key")
+        with_texts = _join(plausible, fetched.distinct(), "node")
         return settle(_by_tile(with_texts, "place").mapInArrow(verify, VERIFIED))
 
     def links_across_chunks(self, components: DataFrame) -> DataFrame | None:
@@ -128,7 +131,7 @@ class _Graph:
         members = self.members.where(F.col("chunks") > 1)
         if members.isEmpty():
             return None
-        members = members.join(components, "node", "left")
+        members = _join(members, components, "node", "left")
         members = settle(members.withColumn("component", F.coalesce("component", "node")))
         rest_share = 1 - F.max("count") / F.sum("count")
         divided = settle(
@@ -143,16 +146,16 @@ class _Graph:
         rest = F.ceil(F.col("chunks") * F.col("rest_share"))
         in_rest = F.col("component") != F.col("largest")
         return self.links(
-            members.join(divided, "bucket"),
+            _join(members, divided, "bucket"),
             own=F.when(in_rest, _one_of(rest)).otherwise(rest + _one_of("chunks")),
             others=_up_to(F.when(in_rest, rest + F.col("chunks")).otherwise(rest)),
         )
 
     def with_leaders(self, components: DataFrame) -> DataFrame:
         """The nodes, each with the first row of its class as ``leader``."""
-        linked = self.nodes.join(components, "node")
+        linked = _join(self.nodes, components, "node")
         leaders = settle(linked.groupBy("component").agg(F.min("first").alias("leader")))
-        led = self.nodes.join(components.join(leaders, "component"), "node", "left")
+        led = _join(self.nodes, _join(components, leaders, "component"), "node", "left")
         return led.withColumn("leader", F.coalesce("leader", "first"))
 
     def _shared_buckets(self, chunk_nodes: int) -> DataFrame:
@@ -169,7 +172,21 @@ class _Graph:
             .where(F.col("nodes") > 1)
         )
         # Staged, the counts no longer share a stage with the join, so Spark can split a hot bucket.
-        return filed.join(settle(shared), "bucket").select("node", "band", "bucket", "chunks")
+        return _join(filed, settle(shared), "bucket").select("node", "band", "bucket", "chunks")
+
+
+def _join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus, and so are never broadcast."""
+    return left.join(right.hint("merge"), key, how)
+
+
+def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is wanted, and few others unless a hundred million keys are."""
+    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), BITMAP_WORDS).alias("word")
+    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    marked = rows.select("*", word).join(bitmap, "word").where(bit.bitwiseAND(F.col("bits")) != 0)
+    return marked.select(rows.columns)
 
 
 def _one_of(chunks: Column | str) -> Column:
