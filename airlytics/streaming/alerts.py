@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlytics.functions.instants import utc_day
 from airlytics.functions.labels import is_poor
 from airlytics.operators.joins import Lookup
 from airlytics.operators.medians import group_medians
 from airlytics.operators.spells import merge_spells, partial_spells
 from airlytics.storage.stored_tables import AppendTable, MergeTable
-from airlytics.streaming.feed import FeedJob, located, utc_day
+from airlytics.streaming.feed import FeedJob, located
 
 
 class PoorSessions(FeedJob):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlytics.functions.exact import mean_of_units, to_units
+from airlytics.functions.instants import SECONDS_PER_DAY, utc_date, utc_day
 from airlytics.functions.labels import aqi_category, is_poor
 from airlytics.jobs.parallel import run_together
 from airlytics.operators.spells import seconds_between
@@ -19,13 +20,6 @@ from airlytics.storage.scratch import materialize, materialize_and_measure
 from airlytics.storage.stored_tables import AppendTable, MergeTable
 from airlytics.streaming.base import StreamJob
 
-SECONDS_PER_DAY = 86_400
-
-
-def utc_day(timestamp: str) -> str:
-    """A SQL expression for the number of a timestamp's UTC date, in any session time zone."""
-    return f"floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})"
-
 
 def located(messages: DataFrame) -> DataFrame:
     """The messages that say where and when they were observed."""
@@ -109,8 +103,7 @@ class DailyReadings(FeedJob):
         return located(stream).drop("monitor_id", "received_at")
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
-        date = F.date_from_unix_date(F.expr(utc_day("observed_at")).cast("int"))
-        days = messages.groupBy("city", date.alias("reading_date")).agg(*_totals(*MEASURES))
+        days = messages.groupBy("city", utc_date("observed_at")).agg(*_totals(*MEASURES))
         self._table.merge(days, lambda old, new: _added_up(old, new, *DAY_KEY), batch_id)
 
     def read(self) -> DataFrame:

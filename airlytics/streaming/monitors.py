@@ -11,13 +11,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airlytics.functions.instants import utc_day
 from airlytics.functions.labels import aqi_category
 from airlytics.operators.ranking import latest_per_key
 from airlytics.operators.spells import merge_spells, partial_spells, seconds_between
 from airlytics.storage.scratch import materialize_and_measure
 from airlytics.storage.stored_tables import DEFAULT_BUCKETS, MergeTable, hash_buckets
 from airlytics.streaming.base import StreamJob
-from airlytics.streaming.feed import rated, utc_day
+from airlytics.streaming.feed import rated
 
 
 class LatestStatus(StreamJob):
