@@ -45,9 +45,12 @@ def exact_mean(value: Column | str) -> Column:
 
 def wide_sum(name: str) -> Column:
     """Aggregate: the decimal sum of numbers of any size, with any number of decimals."""
-    whole, finer, tiny = _wide_totals(name)
-    exact = (whole.try_cast("decimal(15,0)") + finer).cast("double")
-    return (F.coalesce(exact, whole + finer.cast("double")) + tiny) / 10**DIGITS
+    return _wide_units(name) / 10**DIGITS
+
+
+def wide_unrounded_mean(name: str) -> Column:
+    """Aggregate: the unrounded decimal mean of any numbers."""
+    return mean_of_units(_wide_units(name), F.count(name))
 
 
 def wide_mean(name: str) -> Column:
@@ -104,6 +107,12 @@ def _hundredths(value: Column | str) -> Column:
     return F.rint((F.col(value) if isinstance(value, str) else value) * 10**DIGITS)
 
 
+def _wide_units(name: str) -> Column:
+    whole, finer, tiny = _wide_totals(name)
+    exact = (whole.try_cast("decimal(15,0)") + finer).cast("double")
+    return F.coalesce(exact, whole + finer.cast("double")) + tiny
+
+
 def _wide_totals(name: str) -> tuple[Column, Column, Column]:
     """Three sums that together are the total in hundredths.
 

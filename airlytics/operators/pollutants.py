@@ -1,15 +1,19 @@
-"""The single pollutants behind the index: how they follow it, and when they break their limits."""
+"""The single pollutants behind the index: which drives it, and when they break their limits."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlytics.functions.exact import exact_mean
+from airlytics.functions.exact import DIGITS, exact_mean, to_units
+from airlytics.functions.labels import aqi_category, first_label
 from airlytics.functions.statistics import correlation
 from airlytics.operators.joins import Lookup
 from airlytics.operators.rollups import keyed, reading_year
-from airlytics.standards import DAY_KEY, POLLUTANTS
+from airlytics.standards import BREAKPOINTS, DAY_KEY, INDEX_STEPS, POLLUTANTS
 
 
 def pollutant_correlation(readings: DataFrame, min_pairs: int = 3) -> DataFrame:
@@ -62,3 +66,45 @@ def limit_exceedances(readings: DataFrame, cities: DataFrame, limits: DataFrame)
             F.max("concentration").alias("max_concentration"),
         )
     )
+
+
+def dominant_pollutant(
+    readings: DataFrame, breakpoints: Mapping[str, Sequence[float]] = BREAKPOINTS
+) -> DataFrame:
+    """Per city and date: each pollutant's mean on the index scale, and the highest of them.
+
+    ``breakpoints`` gives the rising concentrations at which a pollutant reaches ``INDEX_STEPS``,
+    and a tie goes to the pollutant that it names first. Missing and negative values are skipped,
+    and a day without any other has no row.
+    """
+    units = {name: F.when(F.col(name) >= 0, to_units(name)) for name in breakpoints}
+    indices = {
+        f"{name}_index": _index(F.sum(units[name]), F.count(units[name]), concentrations)
+        for name, concentrations in breakpoints.items()
+    }
+    highest = F.col("computed_aqi")
+    leader = first_label((name, F.col(f"{name}_index") == highest) for name in breakpoints)
+    return (
+        keyed(readings)
+        .where(F.coalesce(*units.values()).isNotNull())
+        .groupBy(*DAY_KEY)
+        .agg(*(index.alias(name) for name, index in indices.items()))
+        .withColumn("computed_aqi", F.array_max(F.array(*indices)))
+        .withColumns({"pollutant": leader, "aqi_category": aqi_category("computed_aqi")})
+    )
+
+
+def _index(total: Column, count: Column, concentrations: Sequence[float]) -> Column:
+    """The index of a mean, given in hundredths. The last line of the scale has no end.
+
+    It is one quotient of whole numbers, so indices that are equal come out as the same double.
+    """
+    edges = [0, *(round(concentration * 10**DIGITS, 6) for concentration in concentrations)]
+    if len(concentrations) != len(INDEX_STEPS) or any(a >= b for a, b in pairwise(edges)):
+        raise ValueError(f"Expected {len(INDEX_STEPS)} rising concentrations: {concentrations}")
+    index = F.lit(None)
+    for (low, high), (base, top) in zip(pairwise(edges), pairwise([0, *INDEX_STEPS])):
+        width = count * (high - low)
+        on_line = (width * base + (total - count * low) * float(top - base)) / width
+        index = F.when(total >= count * low, on_line).otherwise(index)
+    return index

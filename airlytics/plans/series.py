@@ -103,3 +103,36 @@ POLLUTANT_CORRELATION_SQL = f"""
            if(pair_count >= 3 AND count(DISTINCT x) > 1 AND count(DISTINCT y) > 1,
               corr(x, y), NULL) AS correlation
     FROM pairs GROUP BY city, pollutant"""
+
+
+def dominant_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pollutant's daily mean on the index scale, and the one that drives a city's day."""
+    return pollutants.dominant_pollutant(inputs.readings(spark, data_dir))
+
+
+DOMINANT_POLLUTANT_SQL = f"""
+    WITH {sql.READINGS},
+    scales(pollutant, edges) AS (
+        VALUES ('pm25', [0, 30, 60, 90, 120, 250]), ('pm10', [0, 50, 100, 250, 350, 430]),
+               ('no2', [0, 40, 80, 180, 280, 400])),
+    totals AS (
+        SELECT city, reading_date, pollutant, sum({sql.hundredths("amount")}) AS total_h,
+               100 * count(*) AS count_h
+        FROM (UNPIVOT readings ON pm25, pm10, no2 INTO NAME pollutant VALUE amount)
+        WHERE city IS NOT NULL AND reading_date IS NOT NULL AND amount >= 0 GROUP BY ALL),
+    placed AS (
+        SELECT *, [0, 50, 100, 200, 300, 400] AS steps,
+               len([edge FOR edge IN edges[:5] IF edge * count_h <= total_h]) AS i,
+               (steps[i] * (edges[i + 1] * count_h - total_h)
+                + steps[i + 1] * (total_h - edges[i] * count_h))
+               / ((edges[i + 1] - edges[i]) * count_h) AS level
+        FROM totals JOIN scales USING (pollutant)),
+    days AS (
+        SELECT city, reading_date, max(level) FILTER (pollutant = 'pm25') AS pm25_index,
+               max(level) FILTER (pollutant = 'pm10') AS pm10_index,
+               max(level) FILTER (pollutant = 'no2') AS no2_index, max(level) AS computed_aqi
+        FROM placed GROUP BY ALL)
+    SELECT *, CASE computed_aqi WHEN pm25_index THEN 'pm25' WHEN pm10_index THEN 'pm10'
+                                ELSE 'no2' END AS pollutant,
+           {sql.category("computed_aqi")} AS aqi_category
+    FROM days"""

@@ -15,6 +15,14 @@ CATEGORY_BOUNDS = {
     "Severe": float("inf"),
 }
 
+# The index values at which the scale bends, and the concentrations in µg/m³ that reach them.
+INDEX_STEPS = (50, 100, 200, 300, 400)
+BREAKPOINTS = {
+    "pm25": (30, 60, 90, 120, 250),
+    "pm10": (50, 100, 250, 350, 430),
+    "no2": (40, 80, 180, 280, 400),
+}
+
 # Air is poor when the index is strictly above this value.
 POOR_ABOVE = 200
 
