@@ -85,8 +85,8 @@ def _etl(options: argparse.Namespace) -> int:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run SQL on the published tables."""
-    _deliver(_warehouse(options).sql(options.statement), options)
+    """Run SQL statements on the published tables, and give the result of the last."""
+    _deliver(_warehouse(options).run_script(options.script), options)
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--missing", **repeatable, help="a further mark of a missing value, as N/A")
     etl.add_argument("--date-format", **repeatable, help="a further date format, as yyyy/MM/dd")
 
-    command(_sql, warehouse, output).add_argument("statement")
+    command(_sql, warehouse, output).add_argument("script", help="statements between semicolons")
     command(_export, warehouse).add_argument("folder")
     command(_unused).add_argument("folder")
 

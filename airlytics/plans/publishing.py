@@ -18,6 +18,21 @@ from airlytics.plans import shared_sql as sql
 from airlytics.plans.inputs import BASELINE_CITY, HOME_CITY
 from airlytics.storage.warehouse import Warehouse
 
+# An analyst's views of the months that were worse than their year.
+BAD_MONTHS_SCRIPT = """
+    CREATE OR REPLACE VIEW bad_months AS
+    SELECT city, year, month, avg_aqi, annual_avg_aqi, days_poor,
+           (rint(avg_aqi * 100) - rint(annual_avg_aqi * 100)) / 100 AS excess
+    FROM monthly_aqi JOIN city_annual USING (city, year)
+    WHERE avg_aqi > annual_avg_aqi;
+
+    CREATE OR REPLACE VIEW bad_month_summary AS
+    SELECT city, year, count(*) AS month_count, sum(days_poor) AS poor_days,
+           max(excess) AS max_excess
+    FROM bad_months
+    GROUP BY city, year;
+"""
+
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the two tables and the view, and return control totals read back from each."""
@@ -133,6 +148,24 @@ PUBLISHED_DRILLDOWN_SQL = f"""
     WHERE reading_date BETWEEN DATE '2024-11-01' AND DATE '2024-12-31' AND aqi > 300"""
 
 
+def saved_views(
+    spark: SparkSession, data_dir: str, first_load_before: date = date(2024, 7, 1)
+) -> DataFrame:
+    """Save views of each year's worse months over one load, and read them after the next."""
+    readings = inputs.readings(spark, data_dir)
+    warehouse = _published(readings.where(F.col("reading_date") < first_load_before))
+    warehouse.run_script(BAD_MONTHS_SCRIPT)
+    load.publish(warehouse, readings)
+    return warehouse.table("bad_month_summary")
+
+
+SAVED_VIEWS_SQL = f"""
+    WITH {sql.ROLLUPS}
+    SELECT city, year, count(*) AS month_count, CAST(sum(days_poor) AS BIGINT) AS poor_days,
+           max(avg_h - annual_h) / 100 AS max_excess
+    FROM monthly JOIN annual USING (city, year) WHERE avg_h > annual_h GROUP BY city, year"""
+
+
 def _published(readings: DataFrame) -> Warehouse:
     warehouse = Warehouse.scratch(readings.sparkSession)
     load.publish(warehouse, readings)

@@ -17,6 +17,11 @@ from airlytics.storage.versions import CommitLog, new_version, tables_in
 
 log = logging.getLogger(__name__)
 
+# A semicolon ends a statement unless it stands in a comment or between quotes.
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_QUOTED = r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_STATEMENT = rf"(?:{_COMMENT}|{_QUOTED}|[^;])+"
+
 
 class Warehouse:
     """The tables and views of one catalog database, stored under ``folder``.
@@ -65,6 +70,17 @@ class Warehouse:
             self._commit(name, {"locations": {}, "statement": after.get(name)})
         return result
 
+    def run_script(self, script: str, args: dict[str, Any] | None = None) -> DataFrame:
+        """Run the statements between semicolons through :meth:`sql`, and return the last result.
+
+        If one fails, those before it have taken effect and those after it are not run.
+        """
+        parts = re.findall(_STATEMENT, script, re.DOTALL)
+        statements = [part for part in parts if re.sub(_COMMENT, "", part, flags=re.DOTALL).strip()]
+        if not statements:
+            raise ValueError("The script has no statement.")
+        return [self.sql(statement, args) for statement in statements][-1]
+
     def replace_table(
         self,
         name: str,
