@@ -7,6 +7,7 @@ with string expressions.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -18,7 +19,8 @@ MISSING_MARKERS = ("", "NA", "NaN")
 # RFC 4180. The quantifiers are possessive, so that long fields neither backtrack nor recurse.
 _FIELD = r'"((?:[^"]++|"")*+)"|([^",]*+)'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+# The digits that the numeric fields of a date pattern stand for.
+_DATE_DIGITS = dict(yyyy=r"(?!0000)\d{4}", MM=r"\d\d", M=r"\d\d?", dd=r"\d\d", d=r"\d\d?")
 _PLAIN_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 
 
@@ -48,10 +50,17 @@ class Dialect:
 
     def date(self, text: Column) -> Column:
         """A real date as ``yyyy-MM-dd`` or in one of the formats; null for any other text."""
-        others = (F.try_to_date(text, date_format) for date_format in self.date_formats)
-        return F.coalesce(F.when(text.rlike(_ISO_DATE), text.try_cast("date")), *others)
+        others = (F.try_to_date(_if_shaped(text, form), form) for form in self.date_formats)
+        return F.coalesce(_if_shaped(text, "yyyy-MM-dd").try_cast("date"), *others)
 
 
 def strict_number(text: Column) -> Column:
     """A plain decimal such as ``-12.5``; null for exponents, signs, blanks and any other text."""
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
+
+
+def _if_shaped(text: Column, date_format: str) -> Column:
+    """``text`` if it has the pattern's digits. Spark alone also takes signs and further zeros."""
+    parts = re.findall(r"(([A-Za-z])\2*|'[^']*'|\[.*\])|(.)", date_format)
+    shape = "".join(re.escape(mark) or _DATE_DIGITS.get(field, ".*") for field, _, mark in parts)
+    return F.when(text.rlike(rf"\A{shape}\z"), text)

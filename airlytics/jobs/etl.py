@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from airlytics.functions.csv_fields import Dialect
-from airlytics.jobs.load import publish
+from airlytics.jobs.load import DAILY, publish
 from airlytics.jobs.parallel import run_together
 from airlytics.jobs.summary import write_summary
 from airlytics.jobs.validation import Outcome, standard_reports, validate
 from airlytics.operators import quality
-from airlytics.operators.deliveries import loaded_readings, problem_lines, with_extra_columns
+from airlytics.operators.delivered_columns import column_profile, delivered_columns, typed_readings
+from airlytics.operators.deliveries import loaded_readings, problem_lines
 from airlytics.sources.deliveries import read_deliveries
 from airlytics.storage.warehouse import Warehouse
 
@@ -46,6 +47,13 @@ def quarantine_lines(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     return warehouse.table(QUARANTINE)
 
 
+def publish_all_columns(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Replace the daily table by one with every delivered column, and profile it as stored."""
+    columns = delivered_columns(parsed)
+    publish(warehouse, typed_readings(parsed, columns), stop_after=DAILY)
+    return column_profile(warehouse.table(DAILY), columns)
+
+
 def run_etl(
     source: str,
     warehouse: Warehouse,
@@ -78,4 +86,4 @@ def run_etl(
 
 
 def _readings(parsed: DataFrame) -> DataFrame:
-    return with_extra_columns(loaded_readings(parsed).drop("file_id", "line_no"))
+    return typed_readings(parsed, delivered_columns(parsed))

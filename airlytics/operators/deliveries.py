@@ -6,7 +6,6 @@ No header, line or field can fail a run. Each defect is either loaded as null or
 from __future__ import annotations
 
 import operator
-import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +20,11 @@ from airlytics.standards import DELIVERY_COLUMNS, MEASURES
 KNOWN_HEADERS = {**DELIVERY_COLUMNS, "Remarks": "remarks"}
 REQUIRED_COLUMNS = ("city", "reading_date", "aqi", "pm25")
 TYPED_COLUMNS = ("reading_date", *MEASURES)
-# Cleaning adds these columns, so no further column of a delivery may take their names.
-_DERIVED_COLUMNS = ("aqi_category", "median_aqi", "month", "year", "season")
+# The columns that :func:`with_layout` adds.
+LAYOUT_SCHEMA = (
+    "".join(f"{column}_at int, " for column in KNOWN_HEADERS.values())
+    + "width int, extra_names string, extras_at array<int>"
+)
 
 
 def with_layout(headers: DataFrame) -> DataFrame:
@@ -58,8 +60,9 @@ def names_a_column() -> Column:
 
 
 def except_headers(parsed: DataFrame, is_header: Column) -> DataFrame:
-    """Take back what :func:`parse_as_data` concluded about the lines that are headers."""
+    """Take back what :func:`parse_as_data` concluded about headers, and mark the usable ones."""
     flags = {name: ~is_header & F.col(name) for name in ("is_data", "loaded")}
+    flags["is_usable_header"] = is_header & F.col("loaded")
     return parsed.withColumns({**flags, "reason": F.when(~is_header, F.col("reason"))})
 
 
@@ -107,24 +110,6 @@ def loaded_readings(parsed: DataFrame) -> DataFrame:
     return parsed.where("loaded").select("file_id", "line_no", *KNOWN_HEADERS.values(), "extras")
 
 
-def with_extra_columns(readings: DataFrame) -> DataFrame:
-    """Turn the map of ``extras`` into one column for each header that occurs in it.
-
-    A column is numeric if all its values are. Its name is the header in lower case, with an
-    underscore for punctuation, and with more of them at the end if that name is taken.
-    """
-    is_number = F.col("value").isNull() | strict_number(F.col("value")).isNotNull()
-    headers = readings.select(F.explode("extras")).groupBy("key").agg(F.every(is_number))
-    columns: dict[str, Column] = {}
-    for header, numeric in sorted(headers.collect()):
-        name = re.sub(r"\W+", "_", header.lower()).strip("_") or "unnamed"
-        while name in (*readings.columns, *_DERIVED_COLUMNS, *columns):
-            name += "_"
-        text = F.col("extras")[header]
-        columns[name] = strict_number(text) if numeric else text
-    return readings.withColumns(columns).drop("extras")
-
-
 def problem_lines(parsed: DataFrame) -> DataFrame:
     """The lines that were ``rejected`` or loaded with damage, each with its first ``reason``."""
     rejected = (~F.col("loaded")).alias("rejected")

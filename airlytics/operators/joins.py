@@ -64,7 +64,7 @@ class Lookup:
         hot = materialize(counts.orderBy(counts[1].desc()).limit(self._hot_keys).select("hot_hash"))
 
         def split(frame: DataFrame) -> list[DataFrame]:
-            is_hot = key_hash == F.col("hot_hash")
+            is_hot = key_hash == hot["hot_hash"]
             return [frame.join(F.broadcast(hot), is_hot, side) for side in ("semi", "anti")]
 
         (hot_rows, cold_rows), (hot_table, cold_table) = split(rows), split(self.table)

@@ -4,18 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlytics.jobs.etl import extract, quarantine_lines, run_etl
+from airlytics.functions.csv_fields import Dialect
+from airlytics.jobs.etl import extract, publish_all_columns, quarantine_lines, run_etl
 from airlytics.jobs.load import ANNUAL
+from airlytics.jobs.recovery import DeliveryStore
+from airlytics.operators.consolidation import consolidate
 from airlytics.operators.deliveries import file_audit, loaded_readings, parse_lines
 from airlytics.operators.quality import profile
 from airlytics.plans import shared_sql as sql
 from airlytics.plans.inputs import BASELINE_CITY, HOME_CITY
-from airlytics.sources.deliveries import archived_lines
+from airlytics.sources.deliveries import archived_lines, read_archived_deliveries
 from airlytics.sources.replay import restore_deliveries
 from airlytics.sources.tables import read_table
 from airlytics.storage.scratch import scratch_folder
 from airlytics.storage.warehouse import Warehouse
 
+CONSOLIDATED = "consolidated_aqi"
+# What hand-run samplers are known to write besides the standard forms.
+SAMPLER_DIALECT = Dialect(
+    missing_markers=("N/A", "n/a", "NULL", "null", "--"),
+    date_formats=("yyyy-M-d", "yyyy/M/d", "M/d/yyyy", "d/M/yyyy"),
+)
+
 # The table expressions ``files``, ``parsed`` and ``loaded`` for the statements below.
 PARSED_LINES = r"""
     records AS (
@@ -41,7 +51,8 @@ PARSED_LINES = r"""
                 FOR text IN texts[3:6]] AS numbers
         FROM texts),
     parsed AS (
-        SELECT file_id, line_no, line, texts[1] AS city, reading_date, numbers[1] AS aqi,
+        SELECT file_id, line_no, line, header, fields, texts,
+               texts[1] AS city, reading_date, numbers[1] AS aqi,
                numbers[2] AS pm25, numbers[3] AS pm10, numbers[4] AS no2, texts[7] AS remarks,
                CAST(texts[2] IS NOT NULL AND reading_date IS NULL AS INTEGER) AS bad_dates,
                list_count(texts[3:6]) - list_count(numbers) AS bad_numbers,
@@ -118,6 +129,97 @@ ETL_FULL_RUN_SQL = f"""
     SELECT city, year, annual_avg_aqi, total_poor_days FROM annual"""
 
 
+def publish_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish deliveries of differing headers as one daily table, and profile each column of it."""
+    return publish_all_columns(Warehouse.scratch(spark), read_archived_deliveries(spark, data_dir))
+
+
+PUBLISH_EVOLVING_SCHEMA_SQL = rf"""
+    WITH {PARSED_LINES},
+    names AS (SELECT DISTINCT unnest(header) AS name FROM files WHERE usable),
+    filled AS (
+        SELECT *, if(city IS NULL, NULL, median(aqi) OVER (PARTITION BY city)) AS fill FROM loaded),
+    cells AS (
+        SELECT name, fields[list_position(header, name)] AS field,
+               coalesce(if(regexp_full_match(field, '-?\d+(\.\d+)?'), TRY_CAST(field AS DOUBLE),
+                           NULL), if(name = 'AQI', fill, NULL)) AS number,
+               CASE WHEN name = 'Date' THEN reading_date IS NOT NULL
+                    WHEN name IN ('AQI', 'PM2.5', 'PM10', 'NO2') THEN number IS NOT NULL
+                    ELSE field NOT IN ('', 'NA', 'NaN') END AS present
+        FROM (SELECT *, unnest(list_distinct(header)) AS name FROM filled))
+    SELECT name AS column_name,
+           CASE WHEN name = 'Date' THEN 'date'
+                WHEN name = 'City' OR count(number) < count(present) THEN 'string'
+                ELSE 'double' END AS column_type,
+           count(present) AS value_count,
+           (SELECT count(*) FROM loaded) - count(present) AS null_count,
+           CASE column_type WHEN 'double' THEN fsum(number)
+                            WHEN 'string' THEN sum(length(field)) END AS total
+    FROM names LEFT JOIN (FROM cells WHERE present) USING (name) WHERE name <> '' GROUP BY name"""
+
+
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, dialect: Dialect = SAMPLER_DIALECT
+) -> DataFrame:
+    """Load strictly, then mend the quarantined lines with further date formats and markers."""
+    store = DeliveryStore(spark, scratch_folder(spark, "delivered"), file_id_type="bigint")
+    store.load(parse_lines(archived_lines(spark, data_dir)))
+    return store.replay(dialect).drop("remarks")
+
+
+QUARANTINE_REPLAY_SQL = rf"""
+    WITH {PARSED_LINES},
+    damaged AS (
+        SELECT file_id, line_no, [if(text IN ('N/A', 'n/a', 'NULL', 'null', '--'), NULL, text)
+                                  FOR text IN texts] AS given
+        FROM loaded WHERE bad_dates + bad_numbers > 0),
+    reread AS (
+        SELECT *,
+               list_any_value([TRY_CAST(iso AS DATE) FOR iso IN [
+                   given[2], regexp_replace(given[2], '^(\d+)/(\d+)/(\d+)$', '\1-\2-\3'),
+                   regexp_replace(given[2], '^(\d+)/(\d+)/(\d+)$', '\3-\1-\2'),
+                   regexp_replace(given[2], '^(\d+)/(\d+)/(\d+)$', '\3-\2-\1')]
+                   IF regexp_full_match(iso, '\d\d\d\d-\d\d?-\d\d?') AND iso >= '0001']) AS date,
+               [if(regexp_full_match(text, '-?\d+(\.\d+)?'), TRY_CAST(text AS DOUBLE), NULL)
+                FOR text IN given[3:6]] AS numbers
+        FROM damaged)
+    SELECT file_id, line_no, given[1] AS city, date AS reading_date, numbers[1] AS aqi,
+           numbers[2] AS pm25, numbers[3] AS pm10, numbers[4] AS no2,
+           if(list_count(given[2:6]) = list_count(numbers) + list_count([date]),
+              'released', 'held') AS outcome
+    FROM reread"""
+
+
+def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One index per city and day from filings, feed and deliveries, and where they disagree."""
+    filed, messages = (read_table(spark, data_dir, name) for name in ("city_day", "live_readings"))
+    warehouse = Warehouse.scratch(spark)
+    warehouse.replace_table(CONSOLIDATED, consolidate(filed, messages, csv_ingest(spark, data_dir)))
+    return warehouse.table(CONSOLIDATED)
+
+
+CONSOLIDATE_SOURCES_SQL = f"""
+    WITH {PARSED_LINES},
+    daily AS (
+        SELECT city, reading_date, {sql.mean("aqi")} AS daily_aqi
+        FROM {sql.without_nan("city_day")} GROUP BY ALL),
+    live AS (
+        SELECT city, CAST(make_timestamp(epoch_us(observed_at)) AS DATE) AS reading_date,
+               {sql.mean("aqi")} AS live_aqi
+        FROM (SELECT DISTINCT * FROM {sql.without_nan("live_readings")}) GROUP BY ALL),
+    csv AS (
+        SELECT city, reading_date, avg(CAST(aqi AS DECIMAL(38, 9))) AS csv_aqi
+        FROM loaded GROUP BY ALL)
+    SELECT city, reading_date, coalesce(daily_aqi, live_aqi, csv_aqi) AS aqi,
+           CASE WHEN daily_aqi IS NOT NULL THEN 'daily' WHEN live_aqi IS NOT NULL THEN 'live'
+                ELSE 'csv' END AS source,
+           daily_aqi, live_aqi, csv_aqi,
+           list_unique([{sql.category("mean")} FOR mean IN [daily_aqi, live_aqi, csv_aqi]]) > 1
+               AS disputed
+    FROM daily FULL JOIN live USING (city, reading_date) FULL JOIN csv USING (city, reading_date)
+    WHERE city IS NOT NULL AND reading_date IS NOT NULL AND aqi IS NOT NULL"""
+
+
 def _delivery_folder(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "deliveries")
     restore_deliveries(read_table(spark, data_dir, "city_day_csv"), folder)

@@ -21,6 +21,7 @@ from airlytics.operators.deliveries import (
 from airlytics.operators.joins import Lookup
 from airlytics.sources.lines import read_lines, with_line_numbers
 from airlytics.sources.tables import folder_watcher, read_table
+from airlytics.storage.scratch import stage
 from airlytics.storage.task_files import with_first_line
 
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -33,6 +34,12 @@ def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lookup(with_layout(headers), ["file_id"]).join(lines)
 
 
+def read_archived_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived lines, parsed once and staged like those of :func:`read_deliveries`."""
+    parsed = parse_as_data(archived_lines(spark, data_dir), Dialect())
+    return except_headers(stage(_without_sound_text(parsed)), F.col("line_no") == 1)
+
+
 def read_deliveries(
     spark: SparkSession, paths: str | list[str], dialect: Dialect = Dialect()
 ) -> DataFrame:
@@ -46,9 +53,8 @@ def read_deliveries(
     files = with_first_line(listing.select(F.col("_metadata.file_path").alias("file_id"), "path"))
     layouts = with_layout(files.select("file_id", F.col("first_line").alias("header")))
     parsed = parse_as_data(Lookup(layouts, ["file_id"]).join(read_lines(spark, paths)), dialect)
-    kept = {"line": F.nvl2("reason", "line", F.lit(None)), "has_header": names_a_column()}
-    numbered = with_line_numbers(parsed.withColumns(kept).drop(*layouts.columns[1:]))
-    return except_headers(numbered, F.col("has_header") & (F.col("line_no") == 1))
+    numbered = with_line_numbers(_without_sound_text(parsed))
+    return except_headers(numbered, names_a_column() & (F.col("line_no") == 1))
 
 
 def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +65,8 @@ def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def arrived_paths(batch: DataFrame) -> list[str]:
     """The files of one batch of :func:`watch_deliveries`, as patterns that match just them."""
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in batch.collect()]
+
+
+def _without_sound_text(parsed: DataFrame) -> DataFrame:
+    """Only lines with a ``reason`` keep their text. Read as data, a header has one too."""
+    return parsed.withColumn("line", F.nvl2("reason", "line", F.lit(None)))

@@ -8,14 +8,15 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from airlytics.functions.csv_fields import Dialect, split_record
-from airlytics.jobs.etl import extract
+from airlytics.jobs.etl import extract, publish_all_columns
 from airlytics.operators.deliveries import loaded_readings, parse_lines, problem_lines
-from airlytics.plans.deliveries import csv_ingest, extract_profile
+from airlytics.plans.deliveries import csv_ingest, extract_profile, publish_evolving_schema
 from airlytics.plans.streams import stream_csv_ingest
 from airlytics.session import session_settings
 from airlytics.sources.deliveries import archived_lines, read_deliveries
 from airlytics.sources.replay import restore_deliveries, with_archived_file_id
 from airlytics.sources.tables import read_table
+from airlytics.storage.warehouse import Warehouse
 from tests.support import AS_IF_LARGE, assert_same_rows, day, frame, rows, write_tables
 
 
@@ -122,3 +123,45 @@ def test_other_dates_and_markers_need_a_dialect(spark, tmp_path):
 
     assert read() == [(None, "bad_date")] * 2
     assert read(Dialect(("N/A",), ("yyyy/MM/dd",))) == [(day(4), None), (None, "bad_date")]
+
+
+def test_date_formats_are_tried_in_order_and_take_only_their_own_digits(spark):
+    dialect = Dialect(date_formats=("yyyy-M-d", "M/d/yyyy", "d/M/yyyy", "d MMM yyyy"))
+    expected = {"2023-1-5": day(4), "01/02/2023": day(1), "13/1/2023": day(12)}
+    expected |= {"3 Jan 2023": day(2)}
+    expected |= dict.fromkeys(["2023-001-5", "+12023-1-5", "0000-1-5", " 2023-1-5", "30/2/2023"])
+    texts = frame(spark, "text string", zip(expected))
+    assert dict(rows(texts.select("text", dialect.date(F.col("text"))))) == expected
+
+
+def test_every_header_of_a_usable_file_is_published_and_profiled(spark, tmp_path):
+    files = [
+        ["City,Date,AQI,PM2.5,SO2,,so2", "A,2023-01-01,10,x,0.1,lost,hé😀", "A,never,,2,0.2"],
+        ["AQI,PM2.5,Date,City,Remarks,hot hash", "21,,,A,7,1", ",,,,8,2", "1,,,B,too,many,fields"],
+        ["City,Date,AQI,PM2.5,O3"],
+        ["City,Date,PM2.5,CO", "A,2023-01-01,1,2"],
+    ]
+    expected = [
+        ("City", "string", 3, 1, 3.0),
+        ("Date", "date", 1, 3, None),
+        ("AQI", "double", 3, 1, 46.5),
+        ("PM2.5", "double", 1, 3, 2.0),
+        ("SO2", "double", 2, 2, 0.3),
+        ("so2", "string", 1, 3, 3.0),
+        ("Remarks", "double", 2, 2, 15.0),
+        ("hot hash", "double", 2, 2, 3.0),
+        ("O3", "double", 0, 4, None),
+    ]
+    lines = [(n, *line) for n, texts in enumerate(files) for line in enumerate(texts, 1)]
+    archive = write_tables(tmp_path, {"city_day_csv": lines})
+    with session_settings(spark, AS_IF_LARGE):
+        assert sorted(rows(publish_evolving_schema(spark, archive))) == sorted(expected)
+
+    (inbox := tmp_path / "inbox").mkdir()
+    for number, texts in enumerate(files):
+        (inbox / f"{number}.csv").write_text("\n".join(texts), encoding="utf-8")
+    warehouse = Warehouse.scratch(spark)
+    profile = publish_all_columns(warehouse, read_deliveries(spark, str(inbox)))
+    assert sorted(rows(profile)) == sorted(expected)
+    dated = warehouse.sql("SELECT so2, so2_, o3, season FROM raw_aqi WHERE year = 2023")
+    assert rows(dated) == [(0.1, "hé😀", None, "Winter")]
