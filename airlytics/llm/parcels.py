@@ -9,7 +9,6 @@ and no task packs more than ``max_fan_out`` parcels at a time.
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -92,7 +91,8 @@ class Route:
         """One parcel for each next stop: this stop, with one more digit taken from the bucket."""
         buckets, place = records["bucket"].to_numpy(), self.fan_out**hop
         if stop is None:
-            stop = zlib.crc32(buckets) % self.fan_out**self.hops
+            # A sum, because a task that runs again may get the same records in another order.
+            stop = int(mix(buckets).sum()) % self.fan_out**self.hops
         digits = (buckets // place % self.fan_out).astype(np.uint16)
         order = np.argsort(digits, kind="stable")
         records, digits = records.take(order), digits[order].astype(np.int64)
