@@ -57,7 +57,8 @@ class Directory:
         copies = Window.partitionBy(entry["depth"], entry["prefix"], slot).orderBy(self.row_bytes)
         per_page = F.greatest(F.floor(self.max_bytes / entry["widest"]), F.lit(1))
         page = F.floor((F.row_number().over(copies) - 1) / per_page)
-        paged = (
+        # Which of two equal rows comes first is chance, so it is fixed before any shuffle by shard.
+        paged = settle(
             rows.where(overflows & (entry["rows"] > 1))
             .withColumn(slot, F.spark_partition_id())
             .withColumn("shard", F.concat_ws("-", name, slot, page))

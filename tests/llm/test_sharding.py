@@ -47,3 +47,13 @@ def test_the_query_places_every_document(spark, small_dir):
     texts = table_rows(small_dir, "documents", "doc_id", "text")
     expected = [(doc_id, len(text.encode())) for doc_id, text in texts]
     assert_same_rows(rows(queries.document_shards(spark, small_dir).drop("shard")), expected)
+
+
+def test_copies_keep_their_overflow_shard_when_they_arrive_in_another_order(spark):
+    def shuffled(batches):
+        for batch in batches:
+            yield batch.take(random.SystemRandom().sample(range(len(batch)), len(batch)))
+
+    copies = spark.range(0, 200, 1, 1).mapInArrow(shuffled, "id long")
+    assigned = build_directory(copies, F.xxhash64(F.lit(0)), F.lit(10), 100).assign(copies)
+    assert sorted(rows(assigned.select("id", "shard"))) == sorted(rows(assigned))
