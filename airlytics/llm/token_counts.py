@@ -51,7 +51,7 @@ class TokenCounter:
         tables = self._tables
 
         def tabulate(texts: pa.Array) -> pa.Array:
-            return pa.array(tables.value.of(_composed(texts)), pa.list_(pa.int32()))
+            return pa.array(tables.value.of(tables.value.composed(texts)), pa.list_(pa.int32()))
 
         return map_column(tabulate, utf8(text), "array<int>")
 
@@ -60,7 +60,7 @@ class TokenCounter:
         tables = self._tables
 
         def read_off(texts: pa.Array) -> pa.Array:
-            found = tables.value.of(_composed(texts))
+            found = tables.value.of(tables.value.composed(texts))
             totals = pa.array([counts[-1] for counts in found], pa.int64())
             cuts = [_longest_within(counts, budget) for counts in found for budget in budgets]
             by_text = lists(np.arange(len(found) + 1) * len(budgets), pa.array(cuts, pa.int64()))
@@ -73,7 +73,7 @@ class TokenCounter:
         tables = self._tables
 
         def cut(texts: pa.Array) -> pa.Array:
-            composed = _composed(texts)
+            composed = tables.value.composed(texts)
             ends = (_longest_within(counts, budget) for counts in tables.value.of(composed))
             return pa.array([whole[:end] for whole, end in zip(composed, ends)], pa.string())
 
@@ -90,6 +90,17 @@ class PrefixTables:
         specials = sorted((token["content"] for token in config["added_tokens"]), key=len)
         self._special = re.compile(f"({'|'.join(map(re.escape, reversed(specials))) or '(?!)'})")
 
+    def composed(self, texts: pa.Array) -> list[str]:
+        """The texts in NFC, by the tokenizer's own Unicode tables. Special strings stay whole."""
+
+        def compose(text: str) -> str:
+            parts = self._special.split(text)
+            parts[::2] = map(NFC().normalize_str, parts[::2])
+            return "".join(parts)
+
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        return [t if unicodedata.is_normalized("NFC", t) else compose(t) for t in decoded]
+
     def of(self, texts: Sequence[str]) -> list[np.ndarray]:
         """For each composed text: the token counts of its prefixes, from the empty one on."""
         # Until its last character is there, a special string is plain text after what precedes it.
@@ -142,12 +153,6 @@ def _longest_within(counts: np.ndarray, budget: int) -> int:
     return int(np.flatnonzero(counts <= max(budget, 0))[-1])
 
 
-def _composed(texts: pa.Array) -> list[str]:
-    """The texts in NFC. Those that need composing follow the tokenizer's own Unicode tables."""
-    decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-    return [t if unicodedata.is_normalized("NFC", t) else NFC().normalize_str(t) for t in decoded]
-
-
 def _lowered(texts: list[str]) -> pa.Array:
     array = pa.array(texts, pa.string())
     rare = pc.match_substring_regex(array, _RARE_CAPITALS)

@@ -37,7 +37,9 @@ def test_totals_hold_for_long_texts_and_all_of_unicode(spark, counter, count):
     points = [*range(0xD800), *range(0xE000, 0x20000)]
     scripts = [" ".join(f"a{chr(p)}b" for p in points[at::64]) for at in range(64)]
     unbroken = [prose(3, 15_000).replace(" ", ""), "a" * 100_001]
-    texts = [prose(2, 700_000), *unbroken, "same", "same", *scripts]
+    # Outside a special string, this mark would fuse with the bracket before it.
+    struck = ["<|endoftext|>\u0338", "e\u0301 >\u0338 <|startoftext|>\u0338 x"]
+    texts = [prose(2, 700_000), *unbroken, "same", "same", *struck, *scripts]
     totals = documents(spark, enumerate(texts)).select("doc_id", counter.measure("text").n_tokens)
     assert_same_rows(rows(totals), list(enumerate(map(count, texts))))
 
