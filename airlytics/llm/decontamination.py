@@ -2,12 +2,13 @@
 
 The benchmark's word windows become Wu-Manber tables, which are broadcast, and every document is
 searched where it lies. A benchmark too large for one broadcast is cut into shards of measured
-size, and the corpus is searched once for each.
+size. The corpus is then read once for each, and only the hits are stored in between.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from airlytics.llm.arrays import lists, offsets_of, ranges
 from airlytics.llm.sharding import build_directory
-from airlytics.llm.tasks import map_column, settle, share, utf8
+from airlytics.llm.tasks import free_name, map_column, settle, share, utf8
 from airlytics.llm.words import Words
 from airlytics.llm.wu_manber import PatternSet
 
@@ -47,15 +48,20 @@ def find_benchmark_overlap(
     tables are up to thirty times as large.
     """
     items = benchmark.select(F.col(item_id).alias("id"), utf8(item_text).alias("text"))
-    for number, shard in enumerate(_shards(items, max_broadcast_bytes)):
-        found = _search(shard, window, utf8(text))
-        outputs = {name: found[name] for name in ("n_words", "hit_words", "item_ids")}
-        if number:
-            documents = settle(documents)
-            outputs["hit_words"] = F.sort_array(F.array_union("hit_words", found["hit_words"]))
-            outputs["item_ids"] = F.array_union("item_ids", found["item_ids"])
-        documents = documents.withColumns(outputs)
-    return documents
+    *earlier, last = _shards(items, max_broadcast_bytes)
+    found = _search(last, window, utf8(text))
+    outputs = {name: found[name] for name in ("n_words", "hit_words", "item_ids")}
+    if not earlier:
+        return documents.withColumns(outputs)
+
+    before = free_name(documents, "before")
+    hits = _hits_by_digest(documents, earlier, window, utf8(text))
+    for name in ("hit_words", "item_ids"):
+        more = F.coalesce(F.col(before)[name], F.array())
+        outputs[name] = F.sort_array(F.array_union(found[name], more))
+    same_text = F.sha2(utf8(text), 256) == F.col(before)["digest"]
+    joined = documents.join(hits.select(F.struct("*").alias(before)), same_text, "left")
+    return joined.withColumns(outputs).drop(before)
 
 
 def drop_contaminated(
@@ -135,5 +141,21 @@ def _search(items: DataFrame, window: int, text: Column) -> Column:
     return map_column(lambda block: index.value.search(block), text, returns)
 
 
+def _hits_by_digest(
+    documents: DataFrame, shards: list[DataFrame], window: int, text: Column
+) -> DataFrame:
+    """What any of the shards hits, once for each text however many rows hold it."""
+
+    def hits_of(shard: DataFrame) -> DataFrame:
+        searched = documents.select(F.sha2(text, 256), _search(shard, window, text))
+        found = searched.toDF("digest", "found").select("digest", "found.*")
+        return settle(found.where(F.size("hit_words") > 0).distinct())
+
+    hits = reduce(DataFrame.union, map(hits_of, shards))
+    united = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_words", "item_ids"))
+    # Staged, the hits no longer share a stage with the join, so Spark can split a hot text.
+    return settle(hits.groupBy("digest").agg(*united))
+
+
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.unique(left.astype(np.int64) << 32 | right), 1 << 32)
