@@ -102,7 +102,7 @@ CSV_FILE_AUDIT_SQL = f"""
            CAST(sum(if(NOT rejected, bad_dates + bad_numbers, 0)) AS BIGINT) AS malformed_fields,
            min(reading_date) FILTER (NOT rejected) AS first_date,
            max(reading_date) FILTER (NOT rejected) AS last_date
-    FROM files LEFT JOIN parsed USING (file_id) GROUP BY file_id, header, usable"""
+    FROM files LEFT JOIN parsed USING (file_id, header) GROUP BY file_id, header, usable"""
 
 
 def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
