@@ -1,18 +1,21 @@
 """Finding licence texts and notices by their Dice similarity to templates, over word bigrams.
 
 The scan is one expression of built-in functions per row, with the templates as its constants: no
-shuffle, no join and no Python. A licence may be a whole text or a small part of one, so the text,
-its paragraphs, its sentences and its lines are all compared.
-
-The Dice coefficient of two sets is ``2 * common / (size + size)``, which gives two bounds. To reach
-the threshold ``t``, a passage needs ``t / (2 - t)`` of a template's bigrams; so only templates of
-which the whole text has that many are candidates, and most texts have none. And a passage is
-intersected only with the candidates that are close enough to it in size.
+shuffle, no join and no Python. A licence may span many paragraphs or lie inside a sentence, so any
+window of consecutive words can match, whatever the layout.
+
+The Dice coefficient of two sets is ``2 * common / (size + size)``, which bounds the search. To
+reach the threshold ``t``, a window needs ``t / (2 - t)`` of a template's bigrams; so only templates
+of which the whole text has that many are candidates, and most texts have none. One more of the
+template's bigrams never lowers a score, so windows need only start where a run of them starts. And
+a window grows only until it has too many other bigrams, or none of the template's are left to gain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import zlib
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +33,7 @@ _NOTICE_OPENING = (
     r"(?:this \w+ is )?(?:licensed|released|distributed|available) under"
     r"(?: the terms of)?(?: the| an?)?\b"
 )
-_PARAGRAPH_END = r"\n\s*\n"
-_SENTENCE_END = r"[.!?]\s+(?=\D)"
+_HASH_SET = "array<array<string>>"
 
 
 def scan_licenses(
@@ -46,7 +48,8 @@ def scan_licenses(
     Every row comes back with these columns, which replace any of the same name:
 
     - ``license_matches``: for each matching passage its best ``license``, the ``dice`` coefficient
-      and the normalised ``passage``. The best match is first; ties go to the smaller name.
+      and the normalised ``passage``. The best match is first; ties go to the smaller name. Windows
+      that share over a third of the longer one are readings of one passage, and the best stands.
     - ``licenses``: the sorted, distinct names among them.
 
     Both are empty for a null or empty text, or one that matches nothing. Rows are judged one by
@@ -56,31 +59,59 @@ def scan_licenses(
         raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARACTERS} characters at a time.")
     table, vocabulary = _prepared(documents.sparkSession, templates)
 
-    def matches(whole: Column) -> Column:
-        def among(candidates: Column) -> Column:
-            best = F.transform(_passages(whole), lambda part: _best(part, candidates, threshold))
-            return F.when(F.size(candidates) > 0, F.array_compact(best)).otherwise(F.array())
+    def matches(words: Column) -> Column:
+        def worded(window: Column) -> Column:
+            passage = F.array_join(F.slice(words, window["start"], window["length"] + 1), " ")
+            order = window["order"]
+            return _struct(order=order, license=window["license"], dice=-order, passage=passage)
+
+        def windows(bigrams: Column) -> Column:
+            known = F.array_distinct(_among(bigrams, vocabulary))
+            candidates = _let(known, lambda distinct: _candidates(distinct, table, threshold))
+            return F.flatten(F.transform(candidates, lambda one: _windows(bigrams, one, threshold)))
 
-        known = F.array_distinct(F.filter(_bigrams(whole), lambda bigram: bigram.isin(vocabulary)))
-        return _let(_let(known, lambda bigrams: _candidates(bigrams, table, threshold)), among)
+        return F.transform(_let(_let(_bigrams(words), windows), _without_rivals), worded)
 
-    found = F.sort_array(F.array_distinct(_let(_normalized(F.col(text)), matches)))
+    found = F.sort_array(F.array_distinct(_let(_words(F.col(text)), matches)))
     ranked = F.transform(found, lambda match: match.dropFields("order"))
     names = F.sort_array(F.array_distinct(F.col("license_matches.license")))
     return documents.withColumn("license_matches", ranked).withColumn("licenses", names)
 
 
-def _prepared(spark: SparkSession, templates: Templates) -> tuple[Column, list[str]]:
-    """The templates' names and bigram sets as a constant, and all their bigrams."""
+def _prepared(spark: SparkSession, templates: Templates) -> tuple[Column, Column]:
+    """Two constants: the templates' names and bigram sets, and the set of all their bigrams."""
     wordings = F.array(*(F.lit(wording) for _, wording in templates)).cast("array<string>")
-    sets = F.transform(wordings, lambda wording: F.array_distinct(_bigrams(_normalized(wording))))
+    sets = F.transform(wordings, lambda wording: F.array_distinct(_let(_words(wording), _bigrams)))
     (bigram_sets,) = spark.sql("SELECT 1").select(sets).first()
-    entries = (
-        F.struct(F.lit(name), F.split(F.lit(",".join(bigrams)), ","))
+    entries = [
+        {"license": name, "size": len(bigrams), "bigrams": _hash_set(bigrams)}
         for (name, _), bigrams in zip(templates, bigram_sets)
-    )
-    table = F.array(*entries).cast("array<struct<license: string, bigrams: array<string>>>")
-    return table, sorted({bigram for bigrams in bigram_sets for bigram in bigrams})
+        if bigrams
+    ]
+    vocabulary = _hash_set({bigram for bigrams in bigram_sets for bigram in bigrams})
+    schema = f"array<struct<license: string, size: int, bigrams: {_HASH_SET}>>"
+    return _constant(entries, schema), _constant(vocabulary, _HASH_SET)
+
+
+def _constant(value: list, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _hash_set(bigrams: Collection[str]) -> list[list[str]]:
+    """The bigrams in buckets by checksum, since Spark searches arrays and maps from end to end."""
+    buckets = [[] for _ in range(len(bigrams) + 1)]
+    for bigram in sorted(bigrams):
+        buckets[zlib.crc32(bigram.encode()) % len(buckets)].append(bigram)
+    return buckets
+
+
+def _holds(hash_set: Column, bigram: Column) -> Column:
+    bucket = (F.crc32(bigram.cast("binary")) % F.size(hash_set)).cast("int")
+    return F.array_contains(hash_set[bucket], bigram)
+
+
+def _among(bigrams: Column, hash_set: Column) -> Column:
+    return F.filter(bigrams, lambda bigram: _holds(hash_set, bigram))
 
 
 def _normalized(text: Column) -> Column:
@@ -89,58 +120,126 @@ def _normalized(text: Column) -> Column:
     return F.when(text.rlike("(?i) under"), reworded).otherwise(lowered)
 
 
-def _passages(text: Column) -> Column:
-    """The parts of a text to compare. A line break may end a sentence or merely wrap it."""
-    sentences = F.split(text, _SENTENCE_END)
-    lines = F.flatten(F.transform(sentences, lambda sentence: F.split(sentence, "\n")))
-    larger = F.array(text), F.split(text, _PARAGRAPH_END), F.split(text, "\n")
-    return F.array_distinct(F.concat(*larger, sentences, lines))
-
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_normalized(text), F.lit(_WORD), 0)
 
-def _bigrams(passage: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        seconds = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-        return F.transform(seconds, lambda word, at: F.concat(words[at], F.lit(" "), word))
 
-    return _let(F.regexp_extract_all(passage, F.lit(_WORD), 0), pairs)
+def _bigrams(words: Column) -> Column:
+    seconds = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.transform(seconds, lambda word, at: F.concat(words[at], F.lit(" "), word))
 
 
 def _candidates(bigrams: Column, table: Column, threshold: float) -> Column:
-    """The templates of which a text has enough bigrams for some passage to match."""
+    """The templates of which a text has enough bigrams to match, with that number as ``common``."""
 
-    def enough(common: Column, template: Column) -> Column:
-        return _dice(common, common, template) >= threshold
+    def common(template: Column) -> Column:
+        return F.size(F.array_intersect(bigrams, F.flatten(template["bigrams"])))
 
     def possible(template: Column) -> Column:
-        common = F.size(F.array_intersect(template["bigrams"], bigrams))
-        return enough(F.size(bigrams), template) & enough(common, template)
+        many = _enough(F.size(bigrams), template, threshold)
+        return many & _enough(common(template), template, threshold)
+
+    return F.transform(F.filter(table, possible), lambda one: one.withField("common", common(one)))
+
+
+def _windows(bigrams: Column, template: Column, threshold: float) -> Column:
+    """The best window from each start of a run of the template's bigrams, where it is a match."""
+    own = template["bigrams"]
+
+    def run_start(bigram: Column, at: Column) -> Column:
+        continues = F.coalesce(_holds(own, F.get(bigrams, at - 1)), F.lit(False))
+        return F.when(_holds(own, bigram) & ~continues, at + 1)
+
+    def grouped(starts: Column) -> Column:
+        size = F.sqrt(template["size"]).cast("int")
+        groups = F.transform(starts, lambda _, n: F.when(n % size == 0, F.slice(starts, n + 1, size)))
+        return F.filter(groups, F.isnotnull)
+
+    # Any prose has stray bigrams of a long template. Their starts are ruled out a group at a time.
+    def promising(starts: Column) -> Column:
+        first, last = F.array_min(starts), F.array_max(starts)
+        span = F.slice(bigrams, first, last - first + _reach(bigrams, last, template, threshold))
+        return _enough(F.size(_among(F.array_distinct(span), own)), template, threshold)
 
-    return F.filter(table, possible)
+    def best_from(start: Column) -> Column:
+        ahead = F.slice(bigrams, start, _reach(bigrams, start, template, threshold))
+        return _let(ahead, lambda span: _best_prefix(span, start, template))
 
+    groups = _let(F.filter(F.transform(bigrams, run_start), F.isnotnull), grouped)
+    scored = F.transform(F.flatten(F.filter(groups, promising)), best_from)
+    return F.filter(scored, lambda window: -window["order"] >= threshold)
 
-def _best(passage: Column, candidates: Column, threshold: float) -> Column:
-    """The best match of a passage, or null if none reaches the threshold."""
 
-    def best_for(bigrams: Column) -> Column:
-        size = F.size(bigrams)
+def _reach(bigrams: Column, start: Column, template: Column, threshold: float) -> Column:
+    """A length, found by doubling, beyond which a window from ``start`` gives no better match."""
 
-        def close_in_size(template: Column) -> Column:
-            return _dice(F.least(size, F.size(template["bigrams"])), size, template) >= threshold
+    def doubled(state: Column, _: Column) -> Column:
+        length, most = state["length"], template["common"]
 
-        def match(template: Column) -> Column:
-            dice = _dice(F.size(F.array_intersect(template["bigrams"], bigrams)), size, template)
-            fields = dict(order=-dice, license=template["license"], dice=dice, passage=words)
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
+        def exhausted(seen: Column) -> Column:
+            def judge(common: Column) -> Column:
+                at_best = _dice(most, most + F.size(seen) - common, template)
+                return (common == most) | (at_best < threshold)
 
-        scored = F.transform(F.filter(candidates, close_in_size), match)
-        return F.array_min(F.filter(scored, lambda found: found["dice"] >= threshold))
+            return _let(F.size(_among(seen, template["bigrams"])), judge)
 
-    words = F.array_join(F.regexp_extract_all(passage, F.lit(_WORD), 0), " ")
-    return _let(F.array_distinct(_bigrams(passage)), best_for)
+        at_end = start + length > F.size(bigrams)
+        final = at_end | _let(F.array_distinct(F.slice(bigrams, start, length)), exhausted)
+        settled = F.when(state["final"] | final, _struct(length=length, final=F.lit(True)))
+        return settled.otherwise(_struct(length=length * 2, final=F.lit(False)))
+
+    steps = F.sequence(F.lit(0), F.log2(F.size(bigrams)).cast("int"))
+    shortest = _struct(length=(template["size"] / 2 + 1).cast("int"), final=F.lit(False))
+    return F.aggregate(steps, shortest, doubled)["length"]
+
+
+def _best_prefix(span: Column, start: Column, template: Column) -> Column:
+    """The shortest of the best windows that ``span`` begins with. Windows sort best first."""
+
+    def extended(state: Column, bigram: Column) -> Column:
+        def scored(common: Column) -> Column:
+            size = state["size"] + 1
+            dice = _dice(common, size, template)
+            last = F.when(dice > state["dice"], bigram).otherwise(state["last"])
+            return _struct(size=size, common=common, dice=F.greatest(dice, state["dice"]), last=last)
+
+        return _let(state["common"] + _holds(template["bigrams"], bigram).cast("int"), scored)
+
+    def window(state: Column) -> Column:
+        length = F.array_position(span, state["last"]).cast("int")
+        rank = dict(order=-state["dice"], license=template["license"], longest_first=-length)
+        return _struct(**rank, start=start, length=length)
+
+    # Distinct bigrams keep the order in which they first occur, and a repeat changes no score.
+    empty = _struct(size=F.lit(0), common=F.lit(0), dice=F.lit(0.0), last=F.lit(""))
+    return F.aggregate(F.array_distinct(span), empty, extended, window)
+
+
+def _without_rivals(windows: Column) -> Column:
+    """The best window of each passage. A notice inside a far longer text is its own passage."""
+
+    def admit(kept: Column, window: Column) -> Column:
+        def rival(other: Column) -> Column:
+            end = F.least(window["start"] + window["length"], other["start"] + other["length"])
+            shared = end - F.greatest(window["start"], other["start"])
+            return 3 * shared > F.greatest(window["length"], other["length"])
+
+        return F.when(F.exists(kept, rival), kept).otherwise(F.concat(kept, F.array(window)))
+
+    return F.aggregate(F.sort_array(windows), F.slice(windows, 1, 0), admit)
+
+
+def _enough(common: Column, template: Column, threshold: float) -> Column:
+    """Whether so many of a template's bigrams would match if no others stood between them."""
+    return _let(common, lambda count: _dice(count, count, template) >= threshold)
 
 
 def _dice(common: Column, size: Column, template: Column) -> Column:
-    return 2 * common / (size + F.size(template["bigrams"]))
+    return 2 * common / (size + template["size"])
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -23,6 +24,31 @@ NOTICES = {
 }
 
 
+def pairs(words):
+    return set(zip(words, words[1:]))
+
+
+def dice(one, other):
+    return 2 * len(one & other) / (len(one) + len(other))
+
+
+def brute_force(text, templates, threshold):
+    """The licence, score and wording of each passage, from windows of every length."""
+    words, windows, kept = text.split(), [], []
+    for name, wording in templates:
+        own = pairs(wording.split())
+        hits = {at for at, pair in enumerate(zip(words, words[1:])) if pair in own}
+        for start in (at for at in hits if at - 1 not in hits):
+            ends = range(start + 1, len(words))
+            order, end = min((-dice(pairs(words[start : end + 1]), own), end) for end in ends)
+            windows += [(order, name, start - end, start, end)] * (-order >= threshold)
+    for order, name, _, start, end in sorted(windows):
+        span = set(range(start, end))
+        if all(3 * len(span & other) <= max(len(span), len(other)) for other, _ in kept):
+            kept.append((span, (name, -order, " ".join(words[start : end + 1]))))
+    return {match for _, match in kept}
+
+
 def test_every_template_is_its_own_best_match_when_wrapped_in_a_comment(spark):
     comments = (textwrap.indent(textwrap.fill(wording, 60), " * ") for _, wording in TEMPLATES)
     texts = [f"Copyright 2020 Somebody.\n{comment}" for comment in comments]
@@ -51,17 +77,56 @@ def test_pruning_by_size_loses_no_match(spark):
     wordings = [" ".join(pick.choices("abcd", k=pick.randint(2, 25))) for _ in range(330)]
     templates, texts = [(f"t{n:02}", wordings[n]) for n in range(30)], wordings[30:]
 
-    def dice(one, other):
-        a, b = (set(zip(text.split(), text.split()[1:])) for text in (one, other))
-        return 2 * len(a & b) / (len(a) + len(b))
-
-    expected = []
-    for number, text in enumerate(texts):
-        score, name = min((-dice(text, wording), name) for name, wording in templates)
-        expected += [(number, name, -score)] * (-score >= 0.7)
+    expected = [
+        (number, *match)
+        for number, text in enumerate(texts)
+        for match in brute_force(text, templates, 0.7)
+    ]
     scanned = scan_licenses(documents(spark, enumerate(texts)), templates, threshold=0.7)
-    matches = scanned.select("doc_id", F.inline("license_matches"))
-    assert_same_rows(rows(matches.drop("passage")), expected)
+    assert_same_rows(rows(scanned.select("doc_id", F.inline("license_matches"))), expected)
+
+    # The first match is the best of all windows, wherever they start. The whole text is one.
+    best = []
+    for number, words in enumerate(map(str.split, texts)):
+        windows = [pairs(words[a:b]) for a, b in combinations(range(len(words) + 1), 2)]
+        own = [(name, pairs(wording.split())) for name, wording in templates]
+        score, name = min((-dice(one, other), name) for one in windows for name, other in own)
+        best += [(number, name, -score)] * (-score >= 0.7)
+    firsts = scanned.select("doc_id", F.inline(F.slice("license_matches", 1, 1)))
+    assert_same_rows(rows(firsts.drop("passage")), best)
+
+
+def test_a_licence_of_several_paragraphs_is_found_in_a_long_text(spark):
+    two, three = (
+        re.sub(r"\s(?=\d\.\s|THIS SOFTWARE IS)", "\n\n", dict(TEMPLATES)[f"BSD-{clauses}-Clause"])
+        for clauses in (2, 3)
+    )
+    reworded = two.replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", prose(3, 30))
+    cases = [
+        (two, ["BSD-2-Clause"]),
+        (three, ["BSD-3-Clause"]),
+        (reworded, ["BSD-2-Clause"]),
+        (two.replace("\n\nTHIS", f"\n\n{'x ' * 2000}\n\nTHIS"), ["BSD-2-Clause"]),
+        (two.replace("\n\nTHIS", " All rights reserved.\n\nTHIS"), ["BSD-2-Clause", RESERVED]),
+        (f"{three}\n\n{prose(4, 40)}\n\n{three}", ["BSD-3-Clause"]),
+        (f"{three}\n\n{reworded}", ["BSD-2-Clause", "BSD-3-Clause"]),
+    ]
+    texts = [f"{prose(1, 500)}\n\n{text}\n\n{prose(2, 500)}" for text, _ in cases]
+    found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "licenses")
+    assert_same_rows(rows(found), [(number, names) for number, (_, names) in enumerate(cases)])
+
+
+def test_a_notice_is_found_inside_a_sentence(spark):
+    # These notices and their holders are made up for the test.
+    cases = [
+        ("The code is released under the MIT License.", "MIT"),
+        ("Photo by Ann, licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Copyright 2020 Foo, all rights reserved.", RESERVED),
+        ("Foo is now available under the GNU General Public License, version 3, too.", "GPL-3.0"),
+    ]
+    scanned = scan_licenses(frame(spark, "text string, expected string", cases))
+    found = scanned.select("text", F.inline("license_matches")).drop("passage")
+    assert_same_rows(rows(found), [(*case, 1.0) for case in cases])
 
 
 def test_the_query_finds_the_notices_with_built_in_functions_alone(spark, medium_dir):
