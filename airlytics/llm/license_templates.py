@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The names by which a one-sentence notice refers to a licence.
@@ -89,6 +91,14 @@ v. 2.0."""
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
+# The licences whose whole text is a file in this package.
+_WHOLE_TEXTS = "Apache-2.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0 Unlicense".split()
+
+
+def _whole_text(spdx: str) -> str:
+    return (files(__package__) / "license_texts" / f"{spdx}.txt").read_text(encoding="utf-8")
+
+
 TEMPLATES: list[tuple[str, str]] = [
     *((spdx, f"Licensed under {name}") for spdx, names in _NAMES.items() for name in names),
     ("MIT", _MIT),
@@ -107,4 +117,5 @@ TEMPLATES: list[tuple[str, str]] = [
     # The granting sentences, which give a licence away where it stands amid other text.
     ("MIT", _MIT.partition(". ")[0]),
     ("ISC", _ISC.partition(". ")[0]),
+    *((spdx, _whole_text(spdx)) for spdx in _WHOLE_TEXTS),
 ]

@@ -33,6 +33,12 @@ _NOTICE_OPENING = (
     r"(?:this \w+ is )?(?:licensed|released|distributed|available) under"
     r"(?: the terms of)?(?: the| an?)?\b"
 )
+# A template that opens so and has at most this many bigrams holds no more than a licence's name.
+_NOTICE_BIGRAMS = 12
+_GAP = r"[^\p{L}\p{N}]"
+_UNDER = rf"\bunder{_GAP}+(?:(?:the|terms|of|an?){_GAP}+){{0,4}}"
+_SENTENCE_START = r"(?:^|\n|[.!?]\s)[^\p{L}\p{N}\n]*"
+_SENTENCE_END = rf"{_GAP}*?(?:$|\n|[.!?]\s)"
 _HASH_SET = "array<array<string>>"
 
 
@@ -66,9 +72,15 @@ def scan_licenses(
             return _struct(order=order, license=window["license"], dice=-order, passage=passage)
 
         def windows(bigrams: Column) -> Column:
+            def stated(template: Column) -> Column:
+                return F.filter(
+                    _windows(bigrams, template, threshold),
+                    lambda one: ~template["notice"] | _states(F.col(text), worded(one)["passage"]),
+                )
+
             known = F.array_distinct(_among(bigrams, vocabulary))
             candidates = _let(known, lambda distinct: _candidates(distinct, table, threshold))
-            return F.flatten(F.transform(candidates, lambda one: _windows(bigrams, one, threshold)))
+            return F.flatten(F.transform(candidates, stated))
 
         return F.transform(_let(_let(_bigrams(words), windows), _without_rivals), worded)
 
@@ -84,12 +96,17 @@ def _prepared(spark: SparkSession, templates: Templates) -> tuple[Column, Column
     sets = F.transform(wordings, lambda wording: F.array_distinct(_let(_words(wording), _bigrams)))
     (bigram_sets,) = spark.sql("SELECT 1").select(sets).first()
     entries = [
-        {"license": name, "size": len(bigrams), "bigrams": _hash_set(bigrams)}
+        {
+            "license": name,
+            "notice": bigrams[0] == "licensed under" and len(bigrams) <= _NOTICE_BIGRAMS,
+            "size": len(bigrams),
+            "bigrams": _hash_set(bigrams),
+        }
         for (name, _), bigrams in zip(templates, bigram_sets)
         if bigrams
     ]
     vocabulary = _hash_set({bigram for bigrams in bigram_sets for bigram in bigrams})
-    schema = f"array<struct<license: string, size: int, bigrams: {_HASH_SET}>>"
+    schema = f"array<struct<license: string, notice: boolean, size: int, bigrams: {_HASH_SET}>>"
     return _constant(entries, schema), _constant(vocabulary, _HASH_SET)
 
 
@@ -152,8 +169,8 @@ def _windows(bigrams: Column, template: Column, threshold: float) -> Column:
 
     def grouped(starts: Column) -> Column:
         size = F.sqrt(template["size"]).cast("int")
-        groups = F.transform(starts, lambda _, n: F.when(n % size == 0, F.slice(starts, n + 1, size)))
-        return F.filter(groups, F.isnotnull)
+        cuts = F.transform(starts, lambda _, n: F.when(n % size == 0, F.slice(starts, n + 1, size)))
+        return F.filter(cuts, F.isnotnull)
 
     # Any prose has stray bigrams of a long template. Their starts are ruled out a group at a time.
     def promising(starts: Column) -> Column:
@@ -201,7 +218,8 @@ def _best_prefix(span: Column, start: Column, template: Column) -> Column:
             size = state["size"] + 1
             dice = _dice(common, size, template)
             last = F.when(dice > state["dice"], bigram).otherwise(state["last"])
-            return _struct(size=size, common=common, dice=F.greatest(dice, state["dice"]), last=last)
+            best = F.greatest(dice, state["dice"])
+            return _struct(size=size, common=common, dice=best, last=last)
 
         return _let(state["common"] + _holds(template["bigrams"], bigram).cast("int"), scored)
 
@@ -215,6 +233,13 @@ def _best_prefix(span: Column, start: Column, template: Column) -> Column:
     return F.aggregate(F.array_distinct(span), empty, extended, window)
 
 
+def _states(text: Column, passage: Column) -> Column:
+    """Whether a licence's name follows "under" or stands alone, and so is not merely mentioned."""
+    name = F.replace(passage, F.lit(" "), F.lit(f"{_GAP}+"))
+    uses = F.format_string(f"{_UNDER}%1$s|{_SENTENCE_START}%1$s{_SENTENCE_END}", name)
+    return passage.rlike(r"\bunder\b") | F.regexp_like(_normalized(text), uses)
+
+
 def _without_rivals(windows: Column) -> Column:
     """The best window of each passage. A notice inside a far longer text is its own passage."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+from importlib.resources import files
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -116,6 +117,29 @@ def test_a_licence_of_several_paragraphs_is_found_in_a_long_text(spark):
     assert_same_rows(rows(found), [(number, names) for number, (_, names) in enumerate(cases)])
 
 
+def test_whole_licence_texts_are_found_without_their_notices(spark):
+    names = "Apache-2.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0 Unlicense".split()
+    cases = []
+    for name in names:
+        whole = (files("airlytics.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+        terms = re.split(r"END OF TERMS AND CONDITIONS|\nExhibit A - ", whole)[0]
+        cases.append((f"{prose(1, 3000)}\n{terms}\n{prose(2, 3000)}", name))
+    scanned = scan_licenses(frame(spark, "text string, name string", cases))
+    assert_same_rows(rows(scanned.select("name", "licenses")), [(name, [name]) for name in names])
+
+
+def test_a_long_name_counts_where_it_is_stated_and_not_where_it_is_mentioned(spark):
+    name = "GNU Affero General Public License, version 3"
+    # These sentences are made up for the test.
+    cases = [
+        (f"We compared the {name} with others.", []),
+        (f"Some title\n * {name}\nSome words", ["AGPL-3.0"]),
+        (f"Foo is offered under the terms of the {name} to all.", ["AGPL-3.0"]),
+    ]
+    scanned = scan_licenses(frame(spark, "text string, expected array<string>", cases))
+    assert_same_rows(rows(scanned.select("text", "licenses")), cases)
+
+
 def test_a_notice_is_found_inside_a_sentence(spark):
     # These notices and their holders are made up for the test.
     cases = [
