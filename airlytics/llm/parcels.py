@@ -1,9 +1,7 @@
 """Grouping very many very small records, by shuffling compressed parcels of them as single rows.
 
-A record of a dozen bytes costs Spark several times that as a row. Here a task packs all records
-that it has for one bucket into one row. With thousands of buckets the parcels would be nearly
-empty, so the records then travel in several hops: each settles one digit of the bucket's number,
-and no task packs more than ``max_fan_out`` parcels at a time.
+A record of a dozen bytes costs Spark several times that as a row. Here all records that a batch has
+for one bucket become one row, keyed by that bucket, and Spark groups the rows in one exchange.
 """
 
 from __future__ import annotations
@@ -19,87 +17,57 @@ from pyspark.sql import DataFrame
 from airlytics.llm.arrays import mix, run_offsets
 from airlytics.llm.tasks import Batches
 
-_PARCELS = pa.schema([("stop", pa.int32()), ("parcel", pa.binary())])
-_PARCELS_DDL = "stop int, parcel binary"
-_STOPS_PER_TASK = 4
+_PARCELS = pa.schema([("bucket", pa.int32()), ("parcel", pa.binary())])
+_PARCELS_DDL = "bucket int, parcel binary"
+_BUCKETS_PER_TASK = 4
 
 Step = Callable[[pa.Table], pa.Table]
-Thinning = Callable[["Route", pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
 class Route:
-    """Leads records to ``fan_out ** hops`` buckets. Each record names its own in ``bucket``."""
+    """Leads records to so many ``buckets``. Each record names its own in ``bucket``."""
 
-    fan_out: int
-    hops: int
-
-    @classmethod
-    def to(cls, buckets: int, max_fan_out: int) -> Route:
-        """The shortest route to at least this many buckets."""
-        hops = max(1, math.ceil(math.log(buckets, max_fan_out)))
-        return cls(math.ceil(buckets ** (1 / hops)), hops)
+    buckets: int
 
     def bucket_of(self, keys: np.ndarray) -> np.ndarray:
         """The bucket of each 64-bit key."""
-        return (mix(keys) % np.uint64(self.fan_out**self.hops)).astype(np.int32)
+        return (mix(keys) % np.uint64(self.buckets)).astype(np.int32)
 
     def send(
         self, rows: DataFrame, key: list[str], make_records: Callable[[Batches], Iterator[pa.Table]]
     ) -> DataFrame:
         """Parcels of the records that ``make_records`` derives from the batches of ``rows``.
 
-        A record's way depends on its batch. Each task therefore sorts its rows by ``key``, so that
-        a second attempt after a lost executor sends everything exactly where the first did.
+        Records may be thinned within their batch. Each task therefore sorts its rows by ``key``, so
+        that a second attempt after a lost executor makes the same records as the first.
         """
 
         def pack_all(batches: Batches) -> Batches:
             for records in make_records(batches):
-                yield from self._pack(records).to_batches()
+                yield from _pack(records).to_batches()
 
         return rows.sortWithinPartitions(key).mapInArrow(pack_all, _PARCELS_DDL)
 
-    def relay(self, parcels: DataFrame, answer: Step, thin: Thinning | None = None) -> DataFrame:
+    def relay(self, parcels: DataFrame, answer: Step) -> DataFrame:
         """Parcels of the new records that ``answer`` derives from each bucket's."""
-        return self.receive(parcels, lambda got: self._pack(answer(got)), _PARCELS_DDL, thin)
-
-    def receive(
-        self, parcels: DataFrame, reduce: Step, schema: str, thin: Thinning | None = None
-    ) -> DataFrame:
-        """The rows that ``reduce`` makes of each bucket's records.
-
-        Between hops, ``thin`` may combine records or send them elsewhere. What it leaves of a hot
-        key at one stop is all that this key brings from there to the next.
-        """
-        for hop in range(1, self.hops):
-            parcels = self._at_stops(parcels, self._repacker(hop, thin), _PARCELS_DDL)
-        return self._at_stops(parcels, lambda arrived: reduce(_unpack(arrived)), schema)
-
-    def _at_stops(self, parcels: DataFrame, function: Step, schema: str) -> DataFrame:
-        # Stops are numbered without gaps, so dealing them out in turn is more even than hashing.
-        tasks = math.ceil(self.fan_out**self.hops / _STOPS_PER_TASK)
-        return parcels.repartitionById(tasks, "stop").groupBy("stop").applyInArrow(function, schema)
-
-    def _repacker(self, hop: int, thin: Thinning | None) -> Step:
-        def repack(arrived: pa.Table) -> pa.Table:
-            records = thin(self, _unpack(arrived)) if thin else _unpack(arrived)
-            return self._pack(records, hop, arrived["stop"][0].as_py())
-
-        return repack
-
-    def _pack(self, records: pa.Table, hop: int = 0, stop: int | None = None) -> pa.Table:
-        """One parcel for each next stop: this stop, with one more digit taken from the bucket."""
-        buckets, place = records["bucket"].to_numpy(), self.fan_out**hop
-        if stop is None:
-            # A sum, because a task that runs again may get the same records in another order.
-            stop = int(mix(buckets).sum()) % self.fan_out**self.hops
-        digits = (buckets // place % self.fan_out).astype(np.uint16)
-        order = np.argsort(digits, kind="stable")
-        records, digits = records.take(order), digits[order].astype(np.int64)
-        bounds = run_offsets(digits)
-        stops = stop + (digits[bounds[:-1]] - stop // place % self.fan_out) * place
-        parcels = [_compress(records[start:end]) for start, end in zip(bounds, bounds[1:])]
-        return pa.table([stops, parcels], schema=_PARCELS)
+        return self.receive(parcels, lambda records: _pack(answer(records)), _PARCELS_DDL)
+
+    def receive(self, parcels: DataFrame, reduce: Step, schema: str) -> DataFrame:
+        """The rows that ``reduce`` makes of each bucket's records."""
+        # Buckets are numbered without gaps, so dealing them out in turn is more even than hashing.
+        tasks = math.ceil(self.buckets / _BUCKETS_PER_TASK)
+        groups = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+        return groups.applyInArrow(lambda arrived: reduce(_unpack(arrived)), schema)
+
+
+def _pack(records: pa.Table) -> pa.Table:
+    """One parcel for each bucket."""
+    records = records.sort_by("bucket")
+    buckets = records["bucket"].to_numpy()
+    bounds = run_offsets(buckets)
+    parcels = [_compress(records[start:end]) for start, end in zip(bounds, bounds[1:])]
+    return pa.table([buckets[bounds[:-1]], parcels], schema=_PARCELS)
 
 
 def _compress(records: pa.Table) -> bytes:

@@ -57,7 +57,6 @@ def remove_repeated_passages(
     text: str = "text",
     bucket_bytes: int = 6 * 1024**2,
     hot_fragments: int = 16_384,
-    max_fan_out: int = 1024,
 ) -> DataFrame:
     """Remove each byte covered by ``min_bytes`` bytes that a document of smaller id also holds.
 
@@ -72,8 +71,8 @@ def remove_repeated_passages(
     and neither does a text from itself. A row without an id has no place in the order: it is left
     whole and removes nothing. An empty table stays empty.
 
-    The last three settings shape the work and never the result: the corpus bytes per bucket, the
-    number of different fragments that make an anchor hot, and the parcels per task.
+    The last two settings shape the work and never the result: the corpus bytes per bucket, and the
+    number of different fragments that make an anchor hot.
     """
     bound_batches(documents.sparkSession)
     key = document_key(doc_id, text)
@@ -81,16 +80,16 @@ def remove_repeated_passages(
         key["id"].alias("id"), key["variant"].alias("variant"), utf8(text).alias("data")
     )
     corpus_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 1
-    route = Route.to(math.ceil(corpus_bytes / bucket_bytes), max_fan_out)
+    route = Route(math.ceil(corpus_bytes / bucket_bytes))
 
     tags = route.send(texts, _KEY, partial(_anchor_tags, route, min_bytes))
-    shared = route.relay(tags, partial(_with_shared_tag, route, min_bytes), _thin_tags)
+    shared = route.relay(tags, partial(_with_shared_tag, route, min_bytes))
     regions = settle(route.receive(shared, _merge_ranges, _SPANS).drop("variant"))
 
     hot = share(documents.sparkSession, _hot_anchors(texts, min_bytes, hot_fragments))
     cut = partial(_region_fragments, route, min_bytes, hot)
     fragments = route.send(texts.join(regions, "id"), _KEY, cut)
-    repeats = route.relay(fragments, partial(_repeated_ranges, route, min_bytes), _thin_fragments)
+    repeats = route.relay(fragments, partial(_repeated_ranges, route, min_bytes))
     spans = settle(route.receive(repeats, _merge_ranges, _SPANS))
 
     found = free_name(documents, "found")

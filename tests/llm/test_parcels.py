@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 
 from airlytics.llm.parcels import Route
+from tests.llm.support import plan_of
 from tests.support import rows
 
 
 def test_the_next_stop_of_a_record_does_not_depend_on_the_order_of_arrival(spark):
-    route = Route(fan_out=3, hops=2)
+    route = Route(buckets=9)
 
     def records(batches):
         for batch in batches:
@@ -30,3 +31,21 @@ def test_the_next_stop_of_a_record_does_not_depend_on_the_order_of_arrival(spark
 
     first, second = next_stops(1), next_stops(2)
     assert first == second and [number for number, _ in first] == list(range(500))
+
+
+def test_thousands_of_buckets_are_reached_in_one_exchange(spark, monkeypatch):
+    monkeypatch.setattr("airlytics.llm.parcels._BUCKETS_PER_TASK", 500)
+    route = Route(buckets=2000)
+
+    def records(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            yield pa.table({"bucket": (ids % 2000).astype(np.int32), "id": ids})
+
+    def gather(arrived):
+        return pa.table({"ids": [sorted(arrived["id"].to_pylist())]})
+
+    parcels = route.send(spark.range(4000), ["id"], records)
+    groups = route.receive(parcels, gather, "ids array<long>")
+    assert plan_of(groups).count("Exchange") == 1
+    assert sorted(rows(groups)) == [([number, number + 2000],) for number in range(2000)]

@@ -51,7 +51,7 @@ def test_suffixes_come_sorted_with_their_runs_of_equals(alphabet, depth):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"bucket_bytes": 20_000, "max_fan_out": 3}, {"hot_fragments": 3}, {"min_bytes": 7}],
+    [{}, {"bucket_bytes": 20_000}, {"hot_fragments": 3}, {"min_bytes": 7}],
 )
 def test_awkward_rows_equal_brute_force(spark, options):
     pick, base, long = random.Random(1), prose(1, 400), prose(2, 12_000)
@@ -85,7 +85,7 @@ def test_no_bucket_swells_when_every_document_shares_a_passage(spark, monkeypatc
     repartition = frame_type.repartitionById
 
     def measuring(parcels, *how):
-        sizes = parcels.groupBy("stop").agg(F.sum(F.length("parcel"))).toArrow()[1].to_numpy()
+        sizes = parcels.groupBy("bucket").agg(F.sum(F.length("parcel"))).toArrow()[1].to_numpy()
         loads.append(sizes.max() / sizes.sum())
         return repartition(parcels, *how)
 
