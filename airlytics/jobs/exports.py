@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from airlytics.functions.exact import exact_sum
 from airlytics.jobs.parallel import run_together
-from airlytics.operators.ranking import with_position
+from airlytics.operators.ranking import sorted_slices
 from airlytics.operators.reports import worst_first
 from airlytics.sources.lines import read_lines, with_line_numbers
 from airlytics.sources.tables import SCHEMAS
 from airlytics.standards import DELIVERY_COLUMNS, MEASURES
 from airlytics.storage.files import Folder
 from airlytics.storage.formats import FILE_FORMATS, read_files, write_files
-from airlytics.storage.scratch import materialize
+from airlytics.storage.scratch import materialize, scratch_folder
 
 # Every export has an entry of its own in the caller's folder, and replaces nothing else there.
 MANIFEST_FILE = "manifest.json"
@@ -101,23 +101,35 @@ def city_control_totals(readings: DataFrame) -> DataFrame:
 def write_ranked_documents(annual: DataFrame, folder: str) -> None:
     """Write one JSON document for each year that lists all its cities from worst to cleanest.
 
-    It is ``<folder>/ranked_summary/year=<year>/summary.json``. Many tasks rank the cities and
-    render them, one to a line. The lines are then streamed into the file, so no list is ever held.
+    It is ``<folder>/ranked_summary/year=<year>/summary.json``. Many tasks sort the cities and write
+    a slice of them each, one to a line. Only the bytes of the slices are then streamed into the
+    file, so no list is ever held and no task gets a whole year.
     """
+    spark, export = annual.sparkSession, f"{folder}/{RANKED_EXPORT}"
     figures = F.struct(F.col("city").alias("City"), "annual_avg_aqi", "total_poor_days")
-    opening = f'{{"generated_at": "{_now()}", "cities": [\n'
-    line = F.concat(
-        F.when(F.col("position") == 1, opening).otherwise(""),
-        F.to_json(figures, {"ignoreNullFields": "false"}),
-        F.when(F.col("position") == F.col("group_size"), "\n]}").otherwise(","),
-    )
-    lines = with_position(annual, worst_first(), ["year"]).select("year", "position", line)
-    in_order = lines.repartition("year").sortWithinPartitions("year", "position").drop("position")
-    write_files(in_order, f"{folder}/{RANKED_EXPORT}", "text", ["year"])
-    for year in Folder(annual.sparkSession, f"{folder}/{RANKED_EXPORT}").subfolders():
-        files = Folder(annual.sparkSession, f"{folder}/{RANKED_EXPORT}/{year}")
-        (written,) = files.files()
-        files.move(written, "summary.json")
+    line = F.concat(F.to_json(figures, {"ignoreNullFields": "false"}), F.lit(","))
+    slices, parts = sorted_slices(annual, ["year", *worst_first()]), scratch_folder(spark, "ranked")
+    lines = slices.sortWithinPartitions("year", "slice", "slice_row").select("year", "slice", line)
+    lines.write.partitionBy("year", "slice").text(parts, compression="none")
+
+    opening = F.lit(f'{{"generated_at": "{_now()}", "cities": [')
+    write_files(slices.select("year").distinct().select("year", opening), export, "text", ["year"])
+    for year in Folder(spark, export).subfolders():
+        files = Folder(spark, f"{export}/{year}")
+        (begun,) = files.files()
+        # The last entry has no comma after it.
+        files.extend(begun, _slice_files(spark, f"{parts}/{year}"), len(",\n"), "\n]}\n")
+        files.move(begun, "summary.json")
+
+
+def _slice_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of a year's part files in order. A longer name holds a larger number."""
+    in_order = partial(sorted, key=lambda name: (len(name), name))
+    return [
+        f"{folder}/{part}/{name}"
+        for part in in_order(Folder(spark, folder).subfolders())
+        for name in in_order(Folder(spark, f"{folder}/{part}").files())
+    ]
 
 
 def read_ranked_documents(spark: SparkSession, folder: str) -> DataFrame:

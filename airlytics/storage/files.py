@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,6 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._root = self._path_type(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -56,6 +59,23 @@ class Folder:
         finally:
             stream.close()
 
+    def extend(self, name: str, paths: Sequence[str], trim: int, ending: str) -> None:
+        """Add the files at ``paths`` to a small one, with ``ending`` for the last ``trim`` bytes.
+
+        The file is written anew, because not every file system can append.
+        """
+        streams = getattr(self._jvm, "org.apache.commons.io.IOUtils")
+        with closing(self._files.open(self._entry(name))) as source:
+            beginning = source.readAllBytes()
+        with closing(self._files.create(self._entry(name), True)) as target:
+            target.write(beginning)
+            for number, path in enumerate(map(self._path_type, paths), 1):
+                files = path.getFileSystem(self._files.getConf())
+                size = files.getFileStatus(path).getLen() - (trim if number == len(paths) else 0)
+                with closing(files.open(path)) as source:
+                    streams.copyLarge(source, target, 0, size)
+            target.write(ending.encode())
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, possibly into a subfolder. The new name must be free."""
         target = self._entry(new_name)

@@ -82,6 +82,23 @@ def test_a_year_spread_over_many_tasks_is_still_one_document(spark, tmp_path):
     assert [entry["City"] for entry in document["cities"]] == list(map(str, range(size)))
 
 
+def test_many_tasks_write_a_year_and_their_files_are_joined_in_order(spark, tmp_path, monkeypatch):
+    exports.write_ranked_documents(frame(spark, ANNUAL, [("Old", 2020, 1, 1)]), str(tmp_path))
+    parts = tmp_path / "scratch" / "parts"
+    monkeypatch.setattr(exports, "scratch_folder", lambda *_: str(parts), raising=False)
+    table = [(f"é{number}", 2023, -number, 0) for number in range(600)]
+    settings = {
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxRecordsPerFile": "20",
+    }
+    with session_settings(spark, settings):
+        exports.write_ranked_documents(frame(spark, ANNUAL, table), str(tmp_path))
+    assert len({path.name.split("-")[1] for path in parts.rglob("part-*")}) == 12
+    (document,) = documents_in(tmp_path)
+    assert [entry["City"] for entry in document["cities"]] == [city for city, *_ in table]
+
+
 def test_replacing_a_year_leaves_the_other_files_alone(spark, tmp_path):
     def other_files():
         paths = (path for path in tmp_path.rglob("*.parquet") if "year=2024" not in path.parts)
