@@ -61,7 +61,7 @@ def merge_versions(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Merge winning changes into versioned rows. A change replaces all originals of its key."""
     is_original = F.col("change_id").isNull()
     changed_keys = Lookup(winners.select(*DAY_KEY), DAY_KEY)
-    originals = changed_keys.join(stored.where(is_original), "left_anti")
+    originals = changed_keys.sift(stored.where(is_original), "left_anti")
     return originals.unionByName(newest_versions(stored.where(~is_original), winners))
 
 
@@ -88,7 +88,7 @@ def reading_history(readings: DataFrame, changes: DataFrame) -> DataFrame:
 
     changed_keys = Lookup(versions.select(*DAY_KEY).distinct(), DAY_KEY)
     originals = (
-        changed_keys.join(readings, "left_semi")
+        changed_keys.sift(readings, "left_semi")
         .groupBy(*DAY_KEY)
         .agg(exact_mean("aqi").alias("original_aqi"))
     )

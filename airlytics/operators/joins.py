@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from airlytics.session import broadcast_threshold, fixed_partitions
-from airlytics.storage.scratch import materialize, materialize_and_measure
+from airlytics.storage.scratch import materialize, materialize_and_measure, stage
 
 # The most that the rows of hot keys may add up to.
 MAX_HOT_BYTES = 64 * 1024**2
 _WORD_BYTES = 8
+# With 16 bits a key, a Bloom filter lets about one in 200 other keys through. Beyond its largest
+# size it lets more through, which costs shuffling and changes no result.
+_KEYS_PER_FILTER_WORD = 4
+MAX_FILTER_WORDS = 2**21
 
 
 class Lookup:
@@ -55,8 +59,7 @@ class Lookup:
 
         # Keys are compared by hash, so that null keys can be hot too. A collision only moves a
         # cold key to the broadcast side, on both sides alike.
-        schema = self.table.schema
-        key_hash = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys))
+        key_hash = self._key_hash()
         if self._frequency:
             counts = self.table.select(key_hash.alias("hot_hash"), self._frequency)
         else:
@@ -72,6 +75,36 @@ class Lookup:
             cold_rows.join(cold_table.hint("merge"), self.keys, how)
         )
 
+    def sift(self, rows: DataFrame, how: str) -> DataFrame:
+        """A ``left_semi`` or ``left_anti`` :meth:`join`, for many rows of which few have a match.
+
+        A table too large to broadcast sends a Bloom filter of its keys instead. Rows that the
+        filter rules out stay where they are, and only the others go through the exact join.
+        """
+        if how not in ("left_semi", "left_anti"):
+            raise ValueError("how must be left_semi or left_anti")
+        if self._fits:
+            return self.join(rows, how)
+
+        words = min(self.row_count // _KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+        bits = (f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (40, 46, 52, 58))
+        place = {"_word": F.pmod("_hash", words), "_bits": F.expr(" | ".join(bits))}
+
+        def placed(frame: DataFrame) -> DataFrame:
+            return frame.withColumn("_hash", self._key_hash()).withColumns(place)
+
+        bloom = placed(self.table).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+        tested = placed(rows).join(F.broadcast(materialize(bloom)), "_word", "left")
+        may_match = F.col("_set").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
+        joined = self.join(stage(tested.where(may_match).select(rows.columns)), how)
+        if how == "left_semi":
+            return joined
+        return joined.unionByName(tested.where(~may_match).select(rows.columns))
+
+    def _key_hash(self) -> Column:
+        schema = self.table.schema
+        return F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in self.keys))
+
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are few bytes now but will be unfolded into many.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Enough for five years of monthly partitions.
+OPEN_FILES_PER_TASK = 64
+
+_HOLDING = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_restorers: dict[tuple[SparkSession, str], ExitStack] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -72,3 +81,33 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes keep a file open per partition, so that rows stream through a task.
+
+    Spark otherwise sorts all of a task's rows by partition first. A task that meets more partitions
+    than ``OPEN_FILES_PER_TASK`` still sorts the rest of its rows.
+    """
+    with _held(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES_PER_TASK):
+        yield
+
+
+@contextmanager
+def _held(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Change a setting until the last of the threads that ask for it has finished."""
+    setting = (spark, key)
+    with _HOLDING:
+        if not _holders[setting]:
+            _restorers[setting] = ExitStack()
+            _restorers[setting].enter_context(session_settings(spark, {key: str(value)}))
+        _holders[setting] += 1
+    try:
+        yield
+    finally:
+        with _HOLDING:
+            _holders[setting] -= 1
+            if not _holders[setting]:
+                del _holders[setting]
+                _restorers.pop(setting).close()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlytics.session import unsorted_writes
 from airlytics.storage.files import Folder
 from airlytics.storage.formats import read_parquet_folders
 from airlytics.storage.scratch import materialize_and_measure
@@ -106,7 +108,8 @@ class MergeTable:
         rows = rows.withColumn("part", F.expr(state["partition"]))
         if self._rebalance:
             rows = rows.hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(f"{self._folder}/{name}")
+        with nullcontext() if self._rebalance else unsorted_writes(rows.sparkSession):
+            rows.write.partitionBy("part").parquet(f"{self._folder}/{name}")
         entries = Folder(self._spark, f"{self._folder}/{name}").subfolders()
         written = {entry.removeprefix("part="): f"{name}/{entry}" for entry in entries}
         kept = dict(state["locations"].items() - _locations(state, old).items())
