@@ -17,6 +17,7 @@ from airlytics.operators.changes import (
     winning_changes,
 )
 from airlytics.operators.joins import Lookup
+from airlytics.operators.medians import banded_medians
 from airlytics.operators.rollups import monthly_rollup
 from airlytics.sources.tables import SCHEMAS
 from airlytics.storage.stored_tables import DEFAULT_BUCKETS, MergeTable, hash_buckets
@@ -102,7 +103,7 @@ class MonthlyTable:
 
     def publish(self) -> None:
         """Build the whole table from the daily one."""
-        self._rows.replace(monthly_rollup(self._daily.read()).withColumn("refreshed", F.lit(False)))
+        self._rows.replace(_months_of(self._daily.read()).withColumn("refreshed", F.lit(False)))
 
     def refresh(self, changes: DataFrame, rewrite: bool = True) -> None:
         """Merge ``changes`` into the daily table, and rebuild from it the cities that they name.
@@ -114,7 +115,7 @@ class MonthlyTable:
 
         def combine(stored: DataFrame, cities: DataFrame) -> DataFrame:
             affected = Lookup(cities, ["city"])
-            rebuilt = monthly_rollup(affected.join(self._daily.read(), "left_semi"))
+            rebuilt = _months_of(affected.sift(self._daily.read(), "left_semi"))
             unaffected = affected.join(stored, "left_anti")
             return unaffected.unionByName(rebuilt.withColumn("refreshed", F.lit(True)))
 
@@ -124,3 +125,8 @@ class MonthlyTable:
     def read(self) -> DataFrame:
         """The current monthly rows. ``refreshed`` marks those rebuilt since the last full build."""
         return self._rows.read()
+
+
+def _months_of(readings: DataFrame) -> DataFrame:
+    """The monthly statistics. Medians that are worked out beforehand take one shuffle less."""
+    return monthly_rollup(readings, banded_medians(readings, ["city"], "aqi").table)

@@ -5,7 +5,8 @@ spreads a large group over its values. What one task then sees of a group is its
 which the one-decimal scale of stored measures bounds however many rows there are.
 
 Values without such a scale are counted by *band* instead, and the band that holds the median is
-divided again until the median stands alone.
+divided again until the median stands alone. Few values repeat in a small group, so counting them
+would shuffle nearly every row twice. There the bare values are shuffled once, and sorted.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 from airlytics.functions.exact import wide_midpoint
 from airlytics.functions.statistics import clamp
 from airlytics.operators.joins import Lookup
+from airlytics.storage.scratch import materialize_and_measure, stage
 
 # The first bands are a tenth wide up to this size, so a stored measure has a band to itself.
 _BANDED_UP_TO = 1e6
 _FINER_BANDS = 65_536
+# The values of a group with at most so many rows are sorted as one array.
+SMALL_GROUP_ROWS = 50_000
 
 
 def value_counts(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -67,9 +71,16 @@ def group_medians(
     return medians_from_counts(counts, keys, value)
 
 
-def banded_medians(frame: DataFrame, keys: Sequence[str], value: str) -> Lookup:
+def banded_medians(
+    frame: DataFrame, keys: Sequence[str], value: str, small_group_rows: int = SMALL_GROUP_ROWS
+) -> Lookup:
     """The exact ``median_<value>`` of each group, however many different values it has."""
-    values = frame.select(*keys, F.col(value).alias("value"))
+    values = stage(frame.select(*keys, F.col(value).alias("value")))
+    small, large = _split_by_group_size(values, keys, small_group_rows)
+    middles = _middle_values(small, keys)
+    if large is None:
+        return Lookup(middles, keys, "_rows").renamed(median=f"median_{value}")
+
     number, low, high = F.col("value"), F.col("_low"), F.col("_high")
     first_band = F.rint(10 * clamp(number, -_BANDED_UP_TO, _BANDED_UP_TO))
     # Both ends get bands of their own, so that every pass narrows the search.
@@ -80,14 +91,46 @@ def banded_medians(frame: DataFrame, keys: Sequence[str], value: str) -> Lookup:
         .when(number < high, F.floor(share * _FINER_BANDS))
         .otherwise(_FINER_BANDS + 1 + (number > high).cast("int"))
     )
-    medians = Lookup(_middle_bands(values, keys, first_band), keys, "_rows")
+    medians = Lookup(middles.unionByName(_middle_bands(large, keys, first_band)), keys, "_rows")
     settled = low.isNull() | (low >= high)
     while not (unsettled := medians.table.where(~settled)).isEmpty():
-        narrowed = _middle_bands(Lookup(unsettled, keys).join(values, "inner"), keys, finer_band)
+        narrowed = _middle_bands(Lookup(unsettled, keys).join(large, "inner"), keys, finer_band)
         medians = Lookup(medians.table.where(settled).union(narrowed), keys, "_rows")
     return medians.renamed(median=f"median_{value}")
 
 
+def _split_by_group_size(
+    values: DataFrame, keys: Sequence[str], most_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups with at most ``most_rows``, and those of the others, if any."""
+    # By hash a null key can be large too. A collision only makes a small group count as large.
+    key_hash = F.xxhash64(*keys)
+    sizes = values.groupBy(key_hash.alias("_large")).count()
+    large, found = materialize_and_measure(
+        sizes.where(F.col("count") > most_rows).select("_large"), groups=F.count("*")
+    )
+    if not found["groups"]:
+        return values, None
+    large, is_large = F.broadcast(large), key_hash == F.col("_large")
+    return values.join(large, is_large, "anti"), values.join(large, is_large, "semi")
+
+
+def _middle_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The columns of :func:`_middle_bands` for small groups, which one pass always settles."""
+    groups = (
+        values.repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("value")).alias("_sorted"), F.count("*").alias("_rows"))
+    )
+    size = F.array_size("_sorted")
+    return groups.select(
+        *keys,
+        F.get("_sorted", F.shiftright(size, 1)).alias("_low"),
+        F.get("_sorted", F.shiftright(size - 1, 1)).alias("_high"),
+        "_rows",
+    ).withColumn("median", wide_midpoint(F.col("_low"), F.col("_high")))
+
+
 def _middle_bands(values: DataFrame, keys: Sequence[str], band: Column) -> DataFrame:
     """Per group: its ``median``, unless ``_low < _high``, the ends of a wide middle band.
 

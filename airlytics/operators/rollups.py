@@ -105,9 +105,12 @@ def fill_month_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def filled_month_totals(readings: DataFrame) -> DataFrame:
-    """Month totals with the exact city medians in place of missing values."""
-    medians = group_medians(readings).select("city", "median_aqi")
+def filled_month_totals(readings: DataFrame, medians: DataFrame | None = None) -> DataFrame:
+    """Month totals with the exact city medians in place of missing values.
+
+    A caller that has each city's ``median_aqi`` already passes them as ``medians``.
+    """
+    medians = (group_medians(readings) if medians is None else medians).select("city", "median_aqi")
     return fill_month_totals(month_totals(readings).join(medians, "city", "left"))
 
 
@@ -129,9 +132,9 @@ def monthly_statistics(means: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return means.withColumns(labels).select(*MONTHLY_COLUMNS, *keep)
 
 
-def monthly_rollup(readings: DataFrame) -> DataFrame:
+def monthly_rollup(readings: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Statistics per city and month from stored readings that have not been filled yet."""
-    return monthly_statistics(with_monthly_means(filled_month_totals(readings)))
+    return monthly_statistics(with_monthly_means(filled_month_totals(readings, medians)))
 
 
 def rollup_of_filled(daily: DataFrame) -> DataFrame:

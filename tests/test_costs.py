@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import random
 import re
+import statistics
 from contextlib import ExitStack, contextmanager
+from fractions import Fraction
 from types import SimpleNamespace
 
 import pytest
 
 from airlytics.operators import joins
+from airlytics.operators.medians import banded_medians
 from airlytics.plans import changes
 from airlytics.session import session_settings, unsorted_writes
-from tests.support import assert_same_rows, day, frame, hour, rows, run_sql, write_tables
+from tests.support import assert_same_rows, day, frame, hour, readings, rows, run_sql, write_tables
 
 CITIES, DAYS = 30, 730
 READINGS = CITIES * DAYS
@@ -93,3 +96,29 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark):
             first.close()
             assert spark.conf.get(OPEN_FILES) != before
     assert spark.conf.get(OPEN_FILES) == before
+
+
+def test_a_refresh_shuffles_each_value_once_for_its_median(spark, two_years):
+    found = checked_costs(spark, two_years, changes, "incremental_monthly_refresh", NO_BROADCASTS)
+    assert found.shuffled_rows < 1.5 * READINGS
+
+
+@pytest.mark.parametrize("small_group_rows", [0, 4, 10_000])
+def test_medians_are_exact_whichever_groups_count_as_large(spark, small_group_rows):
+    draw = random.Random(3)
+    groups = {
+        "close": [round(50 + draw.random() / 10 ** draw.randint(1, 9), 12) for _ in range(4000)],
+        "huge": [10.0 ** draw.randint(7, 20) for _ in range(99)],
+        "apart": [1.01, 1.02, 500.01, 500.02],
+        "single": [-3.5],
+        None: [1.0, 2.0, 2.0, 7.0, 8.0, 9.0],
+    }
+    table = [(city, None, value) for city in groups for value in groups[city]]
+    given = readings(spark, [*table, ("single",), ("silent",)])
+    expected = [
+        (city, float(statistics.median(Fraction(repr(value)) for value in values)))
+        for city, values in groups.items()
+    ]
+    medians = banded_medians(given, ["city"], "aqi", small_group_rows)
+    assert set(rows(medians.table.select("city", "median_aqi"))) == {*expected, ("silent", None)}
+    assert medians.row_count == 6
