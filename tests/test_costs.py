@@ -13,7 +13,7 @@ import pytest
 
 from airlytics.operators import joins
 from airlytics.operators.medians import banded_medians
-from airlytics.plans import changes
+from airlytics.plans import changes, streams
 from airlytics.session import session_settings, unsorted_writes
 from tests.support import assert_same_rows, day, frame, hour, readings, rows, run_sql, write_tables
 
@@ -122,3 +122,10 @@ def test_medians_are_exact_whichever_groups_count_as_large(spark, small_group_ro
     medians = banded_medians(given, ["city"], "aqi", small_group_rows)
     assert set(rows(medians.table.select("city", "median_aqi"))) == {*expected, ("silent", None)}
     assert medians.row_count == 6
+
+
+def test_a_stream_loads_without_a_sort_and_shuffles_no_untouched_readings(spark, two_years):
+    found = checked_costs(spark, two_years, streams, "stream_apply_changes", NO_BROADCASTS)
+    assert found.shuffled_rows < READINGS / 4
+    load, _ = (stage for stage in found.stages if stage.outputRecords() == READINGS)
+    assert load.peakExecutionMemory() == 0
