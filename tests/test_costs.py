@@ -13,7 +13,7 @@ import pytest
 
 from airlytics.operators import joins
 from airlytics.operators.medians import banded_medians
-from airlytics.plans import changes, streams
+from airlytics.plans import changes, publishing, streams
 from airlytics.session import session_settings, unsorted_writes
 from tests.support import assert_same_rows, day, frame, hour, readings, rows, run_sql, write_tables
 
@@ -129,3 +129,9 @@ def test_a_stream_loads_without_a_sort_and_shuffles_no_untouched_readings(spark,
     assert found.shuffled_rows < READINGS / 4
     load, _ = (stage for stage in found.stages if stage.outputRecords() == READINGS)
     assert load.peakExecutionMemory() == 0
+
+
+def test_loads_under_saved_views_shuffle_each_value_once(spark, two_years):
+    found = checked_costs(spark, two_years, publishing, "saved_views")
+    assert found.shuffled_rows < 2.2 * READINGS
+    assert not sorts_by("year", found)
