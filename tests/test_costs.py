@@ -135,3 +135,9 @@ def test_loads_under_saved_views_shuffle_each_value_once(spark, two_years):
     found = checked_costs(spark, two_years, publishing, "saved_views")
     assert found.shuffled_rows < 2.2 * READINGS
     assert not sorts_by("year", found)
+
+
+def test_a_load_and_its_reload_shuffle_each_value_once(spark, two_years):
+    found = checked_costs(spark, two_years, publishing, "reload_and_compare")
+    assert found.shuffled_rows < 2.2 * READINGS
+    assert not sorts_by("year", found)
