@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlytics.functions.exact import exact_sum
+from airlytics.session import unsorted_writes
 from airlytics.sources.tables import SCHEMAS
 
 _SCHEMA = f"{SCHEMAS['city_day']}, aqi_category string, month int, season string, year int"
@@ -17,7 +18,8 @@ def write_years(cleaned: DataFrame, folder: str) -> None:
     Undated rows are kept together like one more year.
     """
     writer = cleaned.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="year")
+    with unsorted_writes(cleaned.sparkSession):
+        writer.parquet(folder, mode="overwrite", partitionBy="year")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 
 from airlytics.operators import joins
 from airlytics.operators.medians import banded_medians
-from airlytics.plans import changes, publishing, streams
+from airlytics.plans import changes, exports, publishing, streams
 from airlytics.session import session_settings, unsorted_writes
 from tests.support import assert_same_rows, day, frame, hour, readings, rows, run_sql, write_tables
 
@@ -141,3 +141,7 @@ def test_a_load_and_its_reload_shuffle_each_value_once(spark, two_years):
     found = checked_costs(spark, two_years, publishing, "reload_and_compare")
     assert found.shuffled_rows < 2.2 * READINGS
     assert not sorts_by("year", found)
+
+
+def test_the_archive_is_written_without_a_sort(spark, two_years):
+    assert not sorts_by("year", checked_costs(spark, two_years, exports, "archive_by_year"))
