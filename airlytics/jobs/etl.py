@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from airlytics.functions.csv_fields import Dialect
 from airlytics.jobs.load import DAILY, publish
 from airlytics.jobs.parallel import run_together
-from airlytics.jobs.summary import write_summary
+from airlytics.jobs.summary import input_profile, write_summary
 from airlytics.jobs.validation import Outcome, standard_reports, validate
-from airlytics.operators import quality
 from airlytics.operators.delivered_columns import column_profile, delivered_columns, typed_readings
 from airlytics.operators.deliveries import loaded_readings, problem_lines
 from airlytics.sources.deliveries import read_deliveries
@@ -72,7 +71,7 @@ def run_etl(
     parsed = read_deliveries(spark, source, dialect)
     profile, *_ = run_together(
         spark,
-        lambda: quality.profile(loaded_readings(parsed)).first(),
+        lambda: input_profile(loaded_readings(parsed)),
         lambda: quarantine_lines(warehouse, parsed),
         lambda: publish(warehouse, _readings(parsed), load_id=load_id),
     )

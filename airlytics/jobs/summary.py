@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from airlytics.jobs.load import ANNUAL, DAILY
 from airlytics.jobs.parallel import run_together
-from airlytics.operators.quality import coverage
+from airlytics.operators import quality
 from airlytics.operators.reports import city_lookup, top_cities
+from airlytics.session import small_tasks
 from airlytics.storage.warehouse import Warehouse
 
 SUMMARY, WORST_CITIES, HOME_CITY = "run_summary", "summary_worst_cities", "summary_home_city"
 
 
+def input_profile(readings: DataFrame) -> Row:
+    """The row of ``quality.profile``. A task holds each city-day it reads, so tasks are small."""
+    with small_tasks(readings.sparkSession):
+        return quality.profile(readings).first()
+
+
 def write_summary(warehouse: Warehouse, profile: Row, home_city: str) -> None:
     """Write the load's size and defects, its three worst city-years, and one city's figures.
 
@@ -24,7 +31,7 @@ def write_summary(warehouse: Warehouse, profile: Row, home_city: str) -> None:
     defects = {key: F.lit(profile[key]).cast("long") for key in ("missing_aqi", "duplicate_rows")}
     annual = warehouse.table(ANNUAL)
     tables = {
-        SUMMARY: coverage(warehouse.table(DAILY)).withColumns(defects),
+        SUMMARY: quality.coverage(warehouse.table(DAILY)).withColumns(defects),
         WORST_CITIES: top_cities(annual),
         HOME_CITY: city_lookup(annual, home_city),
     }

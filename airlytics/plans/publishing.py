@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from airlytics.jobs import load
 from airlytics.jobs.parallel import run_together
-from airlytics.jobs.summary import SUMMARY, write_summary
+from airlytics.jobs.summary import SUMMARY, input_profile, write_summary
 from airlytics.jobs.validation import OUTCOME_SCHEMA, standard_reports, validate
-from airlytics.operators import quality
 from airlytics.plans import inputs
 from airlytics.plans import shared_sql as sql
 from airlytics.plans.inputs import BASELINE_CITY, HOME_CITY
@@ -80,7 +79,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, write the summary tables, and return the load's size, dates and defects."""
     readings = inputs.readings(spark, data_dir)
     profile, warehouse = run_together(
-        spark, lambda: quality.profile(readings).first(), lambda: _published(readings)
+        spark, lambda: input_profile(readings), lambda: _published(readings)
     )
     write_summary(warehouse, profile, HOME_CITY)
     return warehouse.table(SUMMARY)

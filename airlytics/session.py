@@ -26,6 +26,7 @@ DEFAULT_SETTINGS = {
 
 # Enough for five years of monthly partitions.
 OPEN_FILES_PER_TASK = 64
+SMALL_TASK_BYTES = 16 * 1024**2
 
 _HOLDING = threading.Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()
@@ -62,9 +63,7 @@ def broadcast_threshold(spark: SparkSession) -> int:
     A session's own threshold holds. Spark's default is passed over, because it is set low to allow
     for sizes that are guessed from compressed files.
     """
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "64m").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return max(int(number), 0) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return _byte_count(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "64m"))
 
 
 @contextmanager
@@ -94,6 +93,20 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Cut scans and shuffles into small pieces, for steps that keep most of their rows in memory.
+
+    Compressed rows take over ten times their size there. A session's smaller pieces hold.
+    """
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with ExitStack() as settings:
+        for key in keys:
+            own = _byte_count(spark.conf.get(key, str(SMALL_TASK_BYTES)))
+            settings.enter_context(_held(spark, key, min(own, SMALL_TASK_BYTES)))
+        yield
+
+
 @contextmanager
 def _held(spark: SparkSession, key: str, value: int) -> Iterator[None]:
     """Change a setting until the last of the threads that ask for it has finished."""
@@ -111,3 +124,8 @@ def _held(spark: SparkSession, key: str, value: int) -> Iterator[None]:
             if not _holders[setting]:
                 del _holders[setting]
                 _restorers.pop(setting).close()
+
+
+def _byte_count(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return max(int(number), 0) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -11,10 +11,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from airlytics.operators import joins
+from airlytics.operators import joins, quality
 from airlytics.operators.medians import banded_medians
 from airlytics.plans import changes, exports, publishing, streams
-from airlytics.session import session_settings, unsorted_writes
+from airlytics.session import session_settings, small_tasks, unsorted_writes
 from tests.support import assert_same_rows, day, frame, hour, readings, rows, run_sql, write_tables
 
 CITIES, DAYS = 30, 730
@@ -145,3 +145,23 @@ def test_a_load_and_its_reload_shuffle_each_value_once(spark, two_years):
 
 def test_the_archive_is_written_without_a_sort(spark, two_years):
     assert not sorts_by("year", checked_costs(spark, two_years, exports, "archive_by_year"))
+
+
+def test_a_summary_counts_days_in_small_tasks(spark, two_years, monkeypatch):
+    profile, sizes = quality.profile, []
+
+    def watched(given):
+        sizes.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return profile(given)
+
+    monkeypatch.setattr(quality, "profile", watched)
+    assert not sorts_by("year", checked_costs(spark, two_years, publishing, "dataset_summary"))
+    assert sizes == [str(16 * 1024**2)]
+
+
+def test_a_session_keeps_its_own_smaller_tasks(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    with session_settings(spark, {key: "1k"}):
+        with small_tasks(spark):
+            assert spark.conf.get(key) == "1024"
+        assert spark.conf.get(key) == "1k"
