@@ -165,3 +165,7 @@ def test_a_session_keeps_its_own_smaller_tasks(spark):
         with small_tasks(spark):
             assert spark.conf.get(key) == "1024"
         assert spark.conf.get(key) == "1k"
+
+
+def test_a_restarted_load_is_written_without_a_sort(spark, two_years):
+    assert not sorts_by("year", checked_costs(spark, two_years, publishing, "etl_restart"))
