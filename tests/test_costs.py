@@ -169,3 +169,7 @@ def test_a_session_keeps_its_own_smaller_tasks(spark):
 
 def test_a_restarted_load_is_written_without_a_sort(spark, two_years):
     assert not sorts_by("year", checked_costs(spark, two_years, publishing, "etl_restart"))
+
+
+def test_published_tables_are_written_without_a_sort(spark, two_years):
+    assert not sorts_by("year", checked_costs(spark, two_years, publishing, "publish_tables"))
