@@ -173,3 +173,7 @@ def test_a_restarted_load_is_written_without_a_sort(spark, two_years):
 
 def test_published_tables_are_written_without_a_sort(spark, two_years):
     assert not sorts_by("year", checked_costs(spark, two_years, publishing, "publish_tables"))
+
+
+def test_the_load_before_a_drilldown_is_written_without_a_sort(spark, two_years):
+    assert not sorts_by("year", checked_costs(spark, two_years, publishing, "published_drilldown"))
