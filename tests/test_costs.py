@@ -52,7 +52,9 @@ def costs(spark):
     yield found
     ran = [statement for statement in latest_statements(200) if statement.executionId() > last]
     numbers = {number for statement in ran for number in as_list(statement.stages().toSeq())}
-    found.stages = [context.statusStore().lastStageAttempt(number) for number in sorted(numbers)]
+    # A long session soon forgets the stages that it skipped, which ran no task.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, sorted(numbers))
+    found.stages = [context.statusStore().lastStageAttempt(number) for number in known]
     found.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in found.stages)
     found.plans = "".join(statement.physicalPlanDescription() for statement in ran)
 
@@ -177,3 +179,7 @@ def test_published_tables_are_written_without_a_sort(spark, two_years):
 
 def test_the_load_before_a_drilldown_is_written_without_a_sort(spark, two_years):
     assert not sorts_by("year", checked_costs(spark, two_years, publishing, "published_drilldown"))
+
+
+def test_the_load_before_validation_is_written_without_a_sort(spark, two_years):
+    assert not sorts_by("year", checked_costs(spark, two_years, publishing, "validate_published"))
