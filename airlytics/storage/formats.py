@@ -15,6 +15,16 @@ FILE_FORMATS = ("csv", "json", "parquet")
 # A quoted CSV field may hold a line break, so a file is read by one task. This keeps files small.
 ROWS_PER_CSV_FILE = 2_000_000
 
+# For Parquet files of many readings. In date order a city comes again only after all the others,
+# and Parquet spells out every name unless its first page shows repeats and its dictionary has room.
+# These sizes do for about 200,000 cities. Beyond that, zstd keeps the spelt names short.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.page.row.count.limit": 250_000,
+    "parquet.page.size": 4 * 1024**2,
+    "parquet.dictionary.page.size": 4 * 1024**2,
+}
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airlytics.session import unsorted_writes
 from airlytics.storage.files import Folder
-from airlytics.storage.formats import read_parquet_folders
+from airlytics.storage.formats import COMPACT_PARQUET, read_parquet_folders
 from airlytics.storage.scratch import materialize_and_measure
 from airlytics.storage.versions import CommitLog, new_version
 
@@ -109,7 +109,8 @@ class MergeTable:
         if self._rebalance:
             rows = rows.hint("rebalance", "part")
         with nullcontext() if self._rebalance else unsorted_writes(rows.sparkSession):
-            rows.write.partitionBy("part").parquet(f"{self._folder}/{name}")
+            writer = rows.write.options(**COMPACT_PARQUET).partitionBy("part")
+            writer.parquet(f"{self._folder}/{name}")
         entries = Folder(self._spark, f"{self._folder}/{name}").subfolders()
         written = {entry.removeprefix("part="): f"{name}/{entry}" for entry in entries}
         kept = dict(state["locations"].items() - _locations(state, old).items())

@@ -11,10 +11,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from airlytics.jobs.corrections import DailyTable
 from airlytics.operators import joins, quality
 from airlytics.operators.medians import banded_medians
 from airlytics.plans import changes, exports, publishing, streams
 from airlytics.session import session_settings, small_tasks, unsorted_writes
+from airlytics.standards import MEASURES
 from tests.support import assert_same_rows, day, frame, hour, readings, rows, run_sql, write_tables
 
 CITIES, DAYS = 30, 730
@@ -183,3 +185,22 @@ def test_the_load_before_a_drilldown_is_written_without_a_sort(spark, two_years)
 
 def test_the_load_before_validation_is_written_without_a_sort(spark, two_years):
     assert not sorts_by("year", checked_costs(spark, two_years, publishing, "validate_published"))
+
+
+def days_of_many_cities(spark, cities, days=10):
+    """Made-up readings in date order, one for every city and day."""
+    return spark.range(0, cities * days, numPartitions=1).selectExpr(
+        f"hex(xxhash64(id % {cities})) AS city",
+        f"date_add(DATE '2024-01-01', int(id div {cities})) AS reading_date",
+        *(f"pmod(hash(id, '{name}'), 4000) / 10 AS {name}" for name in MEASURES),
+    )
+
+
+def parquet_bytes(folder):
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def test_a_stored_reading_takes_about_the_same_room_among_many_more_cities(spark, tmp_path):
+    for cities in (8_000, 80_000):
+        DailyTable(spark, str(tmp_path / str(cities))).load(days_of_many_cities(spark, cities))
+    assert 0 < parquet_bytes(tmp_path / "80000") < 12 * parquet_bytes(tmp_path / "8000")
