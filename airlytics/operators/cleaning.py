@@ -20,7 +20,14 @@ def fill_with_group_median(
     """
     median = f"median_{value}"
     medians = banded_medians(frame, keys, value)
-    return medians.join(frame).withColumn(value, F.coalesce(value, median)).select(frame.columns)
+
+    def filled(rows: DataFrame) -> DataFrame:
+        return medians.join(rows).withColumn(value, F.coalesce(value, median)).select(frame.columns)
+
+    if medians.fits:
+        return filled(frame)
+    # This join shuffles and sorts its rows, so those that have a value stay out of it.
+    return frame.where(F.isnotnull(value)).union(filled(frame.where(F.isnull(value))))
 
 
 def with_calendar(readings: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class Lookup:
             table, rows=F.count("*"), bytes=F.sum(width), widest=F.max(width)
         )
         self.row_count: int = size["rows"]
-        self._fits = (size["bytes"] or 0) <= broadcast_threshold(spark)
+        self.fits: bool = (size["bytes"] or 0) <= broadcast_threshold(spark)
         self._hot_keys = min(fixed_partitions(spark), MAX_HOT_BYTES // (size["widest"] or 1))
 
     def renamed(self, **new_names: str) -> Lookup:
@@ -54,7 +54,7 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
-        if self._fits:
+        if self.fits:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         # Keys are compared by hash, so that null keys can be hot too. A collision only moves a
@@ -83,7 +83,7 @@ class Lookup:
         """
         if how not in ("left_semi", "left_anti"):
             raise ValueError("how must be left_semi or left_anti")
-        if self._fits:
+        if self.fits:
             return self.join(rows, how)
 
         words = min(self.row_count // _KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)

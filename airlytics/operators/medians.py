@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from airlytics.functions.exact import wide_midpoint
 from airlytics.functions.statistics import clamp
 from airlytics.operators.joins import Lookup
+from airlytics.storage.formats import COMPACT_PARQUET
 from airlytics.storage.scratch import materialize_and_measure, stage
 
 # The first bands are a tenth wide up to this size, so a stored measure has a band to itself.
@@ -75,7 +76,7 @@ def banded_medians(
     frame: DataFrame, keys: Sequence[str], value: str, small_group_rows: int = SMALL_GROUP_ROWS
 ) -> Lookup:
     """The exact ``median_<value>`` of each group, however many different values it has."""
-    values = stage(frame.select(*keys, F.col(value).alias("value")))
+    values = stage(frame.select(*keys, F.col(value).alias("value")), **COMPACT_PARQUET)
     small, large = _split_by_group_size(values, keys, small_group_rows)
     middles = _middle_values(small, keys)
     if large is None:

@@ -44,10 +44,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize` but into Parquet, for many rows whose readers need few columns."""
+def stage(frame: DataFrame, **options: str | int) -> DataFrame:
+    """Like :func:`materialize` but into Parquet, for many rows whose readers need few columns.
+
+    ``options`` go to the Parquet writer.
+    """
     folder = scratch_folder(frame.sparkSession, "staged")
-    frame.write.parquet(folder)
+    frame.write.options(**options).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlytics.session import unsorted_writes
 from airlytics.storage.files import Folder
+from airlytics.storage.formats import COMPACT_PARQUET
 from airlytics.storage.scratch import scratch_folder, unique_name
 from airlytics.storage.versions import CommitLog, new_version, tables_in
 
@@ -92,7 +93,8 @@ class Warehouse:
         """Publish ``rows`` under ``name``, schema included."""
         version = new_version()
         with unsorted_writes(rows.sparkSession):
-            rows.write.partitionBy(*partition_by).parquet(f"{self._folder_of(name)}/{version}")
+            writer = rows.write.options(**COMPACT_PARQUET).partitionBy(*partition_by)
+            writer.parquet(f"{self._folder_of(name)}/{version}")
         layout = {"schema": rows.schema.toNullable().toDDL(), "partition_by": list(partition_by)}
         self._publish(name, {"locations": {"all": version}, **layout, "load_id": load_id})
 

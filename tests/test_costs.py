@@ -12,11 +12,13 @@ from types import SimpleNamespace
 import pytest
 
 from airlytics.jobs.corrections import DailyTable
+from airlytics.jobs.load import DAILY, publish
 from airlytics.operators import joins, quality
 from airlytics.operators.medians import banded_medians
 from airlytics.plans import changes, exports, publishing, streams
 from airlytics.session import session_settings, small_tasks, unsorted_writes
 from airlytics.standards import MEASURES
+from airlytics.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, day, frame, hour, readings, rows, run_sql, write_tables
 
 CITIES, DAYS = 30, 730
@@ -204,3 +206,17 @@ def test_a_stored_reading_takes_about_the_same_room_among_many_more_cities(spark
     for cities in (8_000, 80_000):
         DailyTable(spark, str(tmp_path / str(cities))).load(days_of_many_cities(spark, cities))
     assert 0 < parquet_bytes(tmp_path / "80000") < 12 * parquet_bytes(tmp_path / "8000")
+
+
+def test_only_missing_values_are_shuffled_to_medians_too_many_to_broadcast(spark, two_years):
+    found = checked_costs(spark, two_years, publishing, "reload_and_compare", NO_BROADCASTS)
+    assert found.shuffled_rows < 2.5 * READINGS
+
+
+def test_a_load_writes_about_as_much_per_reading_among_many_more_cities(spark):
+    written = []
+    for cities in (8_000, 80_000):
+        with costs(spark) as found:
+            publish(Warehouse.scratch(spark), days_of_many_cities(spark, cities), stop_after=DAILY)
+        written.append(sum(stage.outputBytes() for stage in found.stages))
+    assert 0 < written[1] < 12 * written[0]
