@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from airlytics.functions.exact import wide_midpoint
 from airlytics.functions.statistics import clamp
 from airlytics.operators.joins import Lookup
+from airlytics.session import fixed_partitions
 from airlytics.storage.formats import COMPACT_PARQUET
 from airlytics.storage.scratch import materialize_and_measure, stage
 
@@ -27,6 +28,8 @@ _BANDED_UP_TO = 1e6
 _FINER_BANDS = 65_536
 # The values of a group with at most so many rows are sorted as one array.
 SMALL_GROUP_ROWS = 50_000
+# A task holds all the values that it sorts, so it is given about this many.
+VALUES_PER_TASK = 1_000_000
 
 
 def value_counts(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -78,7 +81,7 @@ def banded_medians(
     """The exact ``median_<value>`` of each group, however many different values it has."""
     values = stage(frame.select(*keys, F.col(value).alias("value")), **COMPACT_PARQUET)
     small, large = _split_by_group_size(values, keys, small_group_rows)
-    middles = _middle_values(small, keys)
+    middles = _middle_values(small, keys, tasks=values.count() // VALUES_PER_TASK + 1)
     if large is None:
         return Lookup(middles, keys, "_rows").renamed(median=f"median_{value}")
 
@@ -116,12 +119,13 @@ def _split_by_group_size(
     return values.join(large, is_large, "anti"), values.join(large, is_large, "semi")
 
 
-def _middle_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _middle_values(values: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """The columns of :func:`_middle_bands` for small groups, which one pass always settles."""
-    groups = (
-        values.repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("value")).alias("_sorted"), F.count("*").alias("_rows"))
+    # Adaptive execution merges the session's partitions, but never makes more of them.
+    too_few = fixed_partitions(values.sparkSession) < tasks
+    dealt = values.repartition(tasks, *keys) if too_few else values.repartition(*keys)
+    groups = dealt.groupBy(*keys).agg(
+        F.sort_array(F.collect_list("value")).alias("_sorted"), F.count("*").alias("_rows")
     )
     size = F.array_size("_sorted")
     return groups.select(

@@ -10,6 +10,7 @@ from fractions import Fraction
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlytics.jobs.corrections import DailyTable
 from airlytics.jobs.load import DAILY, publish
@@ -220,3 +221,12 @@ def test_a_load_writes_about_as_much_per_reading_among_many_more_cities(spark):
             publish(Warehouse.scratch(spark), days_of_many_cities(spark, cities), stop_after=DAILY)
         written.append(sum(stage.outputBytes() for stage in found.stages))
     assert 0 < written[1] < 12 * written[0]
+
+
+def test_the_tasks_that_sort_values_multiply_with_the_readings(spark, monkeypatch):
+    monkeypatch.setattr("airlytics.operators.medians.VALUES_PER_TASK", 1000)
+    medians = banded_medians(days_of_many_cities(spark, 4000), ["city"], "aqi").table
+    per_task = medians.groupBy(F.spark_partition_id()).sum("_rows")
+    sizes = [size for _, size in rows(per_task)]
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 1500
