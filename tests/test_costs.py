@@ -230,3 +230,14 @@ def test_the_tasks_that_sort_values_multiply_with_the_readings(spark, monkeypatc
     sizes = [size for _, size in rows(per_task)]
     assert sum(sizes) == 40_000
     assert max(sizes) < 1500
+
+
+def test_publishing_among_many_cities_sorts_only_the_rows_to_fill(spark, two_years):
+    found = checked_costs(spark, two_years, publishing, "publish_tables", NO_BROADCASTS)
+    assert 0 < rows_joined_for_daily_table(found) < READINGS / 10
+
+
+def rows_joined_for_daily_table(found):
+    """How many rows reach the tasks that write the daily table through a shuffle and a sort."""
+    _, daily = (stage for stage in found.stages if stage.outputRecords() == READINGS)
+    return daily.shuffleReadRecords()
