@@ -241,3 +241,8 @@ def rows_joined_for_daily_table(found):
     """How many rows reach the tasks that write the daily table through a shuffle and a sort."""
     _, daily = (stage for stage in found.stages if stage.outputRecords() == READINGS)
     return daily.shuffleReadRecords()
+
+
+def test_the_load_before_a_drilldown_sorts_only_the_rows_to_fill(spark, two_years):
+    found = checked_costs(spark, two_years, publishing, "published_drilldown", NO_BROADCASTS)
+    assert 0 < rows_joined_for_daily_table(found) < READINGS / 10
