@@ -246,3 +246,8 @@ def rows_joined_for_daily_table(found):
 def test_the_load_before_a_drilldown_sorts_only_the_rows_to_fill(spark, two_years):
     found = checked_costs(spark, two_years, publishing, "published_drilldown", NO_BROADCASTS)
     assert 0 < rows_joined_for_daily_table(found) < READINGS / 10
+
+
+def test_the_load_before_validation_sorts_only_the_rows_to_fill(spark, two_years):
+    found = checked_costs(spark, two_years, publishing, "validate_published", NO_BROADCASTS)
+    assert 0 < rows_joined_for_daily_table(found) < READINGS / 10
