@@ -13,6 +13,7 @@ from airlytics.functions.labels import is_poor
 from airlytics.operators.cleaning import clean_daily
 from airlytics.operators.joins import Lookup
 from airlytics.operators.rollups import MONTH_KEY, rollup_of_filled
+from airlytics.session import small_tasks
 from airlytics.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,7 +60,9 @@ def publish(
     def publish_monthly() -> None:
         # The stored daily rows are filled already, so no median is computed a second time.
         monthly = rollup_of_filled(warehouse.table(DAILY))
-        warehouse.replace_table(MONTHLY, monthly, load_id=load_id)
+        # A task holds each city-month that it meets: nearly one per row, if rows are in no order.
+        with small_tasks(warehouse.spark):
+            warehouse.replace_table(MONTHLY, monthly, load_id=load_id)
 
     def publish_annual() -> None:
         warehouse.replace_view(ANNUAL, ANNUAL_VIEW, load_id)

@@ -19,6 +19,9 @@ from airlytics.storage.versions import CommitLog, new_version, tables_in
 
 log = logging.getLogger(__name__)
 
+# Tasks cannot share a Parquet row group, so its size decides how finely a scan can be cut.
+ROW_GROUP_ROWS = 2_000_000
+
 # A semicolon ends a statement unless it stands in a comment or between quotes.
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
@@ -92,8 +95,9 @@ class Warehouse:
     ) -> None:
         """Publish ``rows`` under ``name``, schema included."""
         version = new_version()
+        options = {**COMPACT_PARQUET, "parquet.block.row.count.limit": ROW_GROUP_ROWS}
         with unsorted_writes(rows.sparkSession):
-            writer = rows.write.options(**COMPACT_PARQUET).partitionBy(*partition_by)
+            writer = rows.write.options(**options).partitionBy(*partition_by)
             writer.parquet(f"{self._folder_of(name)}/{version}")
         layout = {"schema": rows.schema.toNullable().toDDL(), "partition_by": list(partition_by)}
         self._publish(name, {"locations": {"all": version}, **layout, "load_id": load_id})

@@ -251,3 +251,27 @@ def test_the_load_before_a_drilldown_sorts_only_the_rows_to_fill(spark, two_year
 def test_the_load_before_validation_sorts_only_the_rows_to_fill(spark, two_years):
     found = checked_costs(spark, two_years, publishing, "validate_published", NO_BROADCASTS)
     assert 0 < rows_joined_for_daily_table(found) < READINGS / 10
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Sizes at which the two years of readings are many times what one task should hold."""
+    monkeypatch.setattr("airlytics.session.SMALL_TASK_BYTES", 4096)
+    monkeypatch.setattr("airlytics.storage.warehouse.ROW_GROUP_ROWS", 1000)
+
+
+def rows_per_rollup_task(spark, found):
+    """How many rows each task reads from the daily table to total their months."""
+    _, daily = (stage for stage in found.stages if stage.outputRecords() == READINGS)
+    later = (stage for stage in found.stages if stage.stageId() > daily.stageId())
+    rollup = next(stage for stage in later if stage.inputRecords())
+    tasks = spark._jsc.sc().statusStore().taskList(rollup.stageId(), 0, rollup.numTasks())
+    metrics = (tasks.apply(number).taskMetrics().get() for number in range(tasks.size()))
+    return [task.inputMetrics().recordsRead() for task in metrics]
+
+
+def test_published_months_are_totalled_in_small_tasks(spark, two_years, tiny_tasks):
+    found = checked_costs(spark, two_years, publishing, "publish_tables")
+    sizes = rows_per_rollup_task(spark, found)
+    assert sum(sizes) == READINGS
+    assert max(sizes) <= 2000
