@@ -275,3 +275,10 @@ def test_published_months_are_totalled_in_small_tasks(spark, two_years, tiny_tas
     sizes = rows_per_rollup_task(spark, found)
     assert sum(sizes) == READINGS
     assert max(sizes) <= 2000
+
+
+def test_the_months_behind_a_drilldown_are_totalled_in_small_tasks(spark, two_years, tiny_tasks):
+    found = checked_costs(spark, two_years, publishing, "published_drilldown")
+    sizes = rows_per_rollup_task(spark, found)
+    assert sum(sizes) == READINGS
+    assert max(sizes) <= 2000
