@@ -282,3 +282,10 @@ def test_the_months_behind_a_drilldown_are_totalled_in_small_tasks(spark, two_ye
     sizes = rows_per_rollup_task(spark, found)
     assert sum(sizes) == READINGS
     assert max(sizes) <= 2000
+
+
+def test_the_months_to_validate_are_totalled_in_small_tasks(spark, two_years, tiny_tasks):
+    found = checked_costs(spark, two_years, publishing, "validate_published")
+    sizes = rows_per_rollup_task(spark, found)
+    assert sum(sizes) == READINGS
+    assert max(sizes) <= 2000
