@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from airlytics.functions.exact import wide_midpoint
 from airlytics.functions.statistics import clamp
 from airlytics.operators.joins import Lookup
-from airlytics.session import fixed_partitions
 from airlytics.storage.formats import COMPACT_PARQUET
 from airlytics.storage.scratch import materialize_and_measure, stage
 
@@ -121,9 +120,9 @@ def _split_by_group_size(
 
 def _middle_values(values: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """The columns of :func:`_middle_bands` for small groups, which one pass always settles."""
-    # Adaptive execution merges the session's partitions, but never makes more of them.
-    too_few = fixed_partitions(values.sparkSession) < tasks
-    dealt = values.repartition(tasks, *keys) if too_few else values.repartition(*keys)
+    # Unless their number is given, adaptive execution merges partitions by their compressed size.
+    cores = values.sparkSession.sparkContext.defaultParallelism
+    dealt = values.repartition(max(tasks, cores), *keys) if tasks > 1 else values.repartition(*keys)
     groups = dealt.groupBy(*keys).agg(
         F.sort_array(F.collect_list("value")).alias("_sorted"), F.count("*").alias("_rows")
     )

@@ -289,3 +289,18 @@ def test_the_months_to_validate_are_totalled_in_small_tasks(spark, two_years, ti
     sizes = rows_per_rollup_task(spark, found)
     assert sum(sizes) == READINGS
     assert max(sizes) <= 2000
+
+
+def task_metrics(spark, stage):
+    tasks = spark._jsc.sc().statusStore().taskList(stage.stageId(), 0, stage.numTasks())
+    return [tasks.apply(number).taskMetrics().get() for number in range(tasks.size())]
+
+
+def test_values_are_sorted_in_small_tasks_on_a_cluster_too(spark, two_years, monkeypatch):
+    monkeypatch.setattr("airlytics.session.is_local", lambda _: False)
+    monkeypatch.setattr("airlytics.operators.medians.VALUES_PER_TASK", DAYS)
+    settings = {"spark.sql.shuffle.partitions": "200"}
+    found = checked_costs(spark, two_years, publishing, "published_drilldown", settings)
+    (sort,) = (stage for stage in found.stages if stage.shuffleReadRecords() == READINGS)
+    sizes = [task.shuffleReadMetrics().recordsRead() for task in task_metrics(spark, sort)]
+    assert max(sizes) <= 5 * DAYS
