@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from airlytics.functions.exact import wide_midpoint
 from airlytics.functions.statistics import clamp
 from airlytics.operators.joins import Lookup
+from airlytics.session import small_tasks
 from airlytics.storage.formats import COMPACT_PARQUET
 from airlytics.storage.scratch import materialize_and_measure, stage
 
@@ -78,11 +79,19 @@ def banded_medians(
     frame: DataFrame, keys: Sequence[str], value: str, small_group_rows: int = SMALL_GROUP_ROWS
 ) -> Lookup:
     """The exact ``median_<value>`` of each group, however many different values it has."""
-    values = stage(frame.select(*keys, F.col(value).alias("value")), **COMPACT_PARQUET)
+
+    def first_pass(groups: DataFrame) -> Lookup:
+        # A task that deals rows out to many partitions first gathers them all in memory.
+        with small_tasks(frame.sparkSession):
+            return Lookup(groups, keys, "_rows")
+
+    # Tasks cannot share a row group, so small tasks need small ones.
+    options = {**COMPACT_PARQUET, "parquet.block.row.count.limit": VALUES_PER_TASK}
+    values = stage(frame.select(*keys, F.col(value).alias("value")), **options)
     small, large = _split_by_group_size(values, keys, small_group_rows)
     middles = _middle_values(small, keys, tasks=values.count() // VALUES_PER_TASK + 1)
     if large is None:
-        return Lookup(middles, keys, "_rows").renamed(median=f"median_{value}")
+        return first_pass(middles).renamed(median=f"median_{value}")
 
     number, low, high = F.col("value"), F.col("_low"), F.col("_high")
     first_band = F.rint(10 * clamp(number, -_BANDED_UP_TO, _BANDED_UP_TO))
@@ -94,7 +103,7 @@ def banded_medians(
         .when(number < high, F.floor(share * _FINER_BANDS))
         .otherwise(_FINER_BANDS + 1 + (number > high).cast("int"))
     )
-    medians = Lookup(middles.unionByName(_middle_bands(large, keys, first_band)), keys, "_rows")
+    medians = first_pass(middles.unionByName(_middle_bands(large, keys, first_band)))
     settled = low.isNull() | (low >= high)
     while not (unsettled := medians.table.where(~settled)).isEmpty():
         narrowed = _middle_bands(Lookup(unsettled, keys).join(large, "inner"), keys, finer_band)

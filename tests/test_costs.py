@@ -304,3 +304,11 @@ def test_values_are_sorted_in_small_tasks_on_a_cluster_too(spark, two_years, mon
     (sort,) = (stage for stage in found.stages if stage.shuffleReadRecords() == READINGS)
     sizes = [task.shuffleReadMetrics().recordsRead() for task in task_metrics(spark, sort)]
     assert max(sizes) <= 5 * DAYS
+
+
+def test_values_are_dealt_out_by_small_tasks(spark, two_years, tiny_tasks, monkeypatch):
+    monkeypatch.setattr("airlytics.operators.medians.VALUES_PER_TASK", 1000)
+    found = checked_costs(spark, two_years, publishing, "validate_published")
+    (deal,) = (stage for stage in found.stages if stage.shuffleWriteRecords() == READINGS)
+    sizes = [task.shuffleWriteMetrics().recordsWritten() for task in task_metrics(spark, deal)]
+    assert max(sizes) <= 2000
